@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.definitions import with_common_rows
 from tillroll.sources.tables import SCHEMAS
 
 
@@ -61,6 +62,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def valid_rows(data_dir: str) -> list[dict]:
+    """The valid sales according to DuckDB, with their exact ``amount`` and ``order_value``."""
+    return duckdb_over(data_dir).sql(with_common_rows("FROM valid_sales")).to_arrow_table().to_pylist()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*[column.to_pylist() for column in table.columns]))

@@ -11,7 +11,12 @@ _PACKAGE = Path(__file__).parent
 _COMMON = _PACKAGE / "operators" / "common_rows.sql"
 
 
+def with_common_rows(statement: str) -> str:
+    """The statement, preceded by the common expressions."""
+    return f"{_COMMON.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def sql_definition(name: str) -> str:
     """The complete statement for the report of that name."""
     (path,) = _PACKAGE.glob(f"*/{name}.sql")
-    return f"{_COMMON.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')})"
+    return with_common_rows(path.read_text("utf-8"))

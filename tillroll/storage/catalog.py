@@ -1,9 +1,10 @@
 """Listing stored tables in Spark's catalog, so that ``spark.table`` and SQL find them."""
 
+import json
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _OWNER_NOTE = "Kept by tillroll in "
 
@@ -17,6 +18,11 @@ class TableLayout:
     partition_column: str | None = None
 
 
+def schema_of(rows: DataFrame) -> str:
+    """The frame's columns in DDL, all nullable."""
+    return ", ".join(f"`{name}` {spark_type}" for name, spark_type in rows.dtypes)
+
+
 def checked_identifier(name: str) -> str:
     """The name itself, if it is safe as both an SQL identifier and a folder name."""
     if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -34,19 +40,21 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(location)}")
 
 
-def register(spark: SparkSession, name: str, layout: TableLayout, owner: str) -> None:
-    """Point an external catalog table at the layout's files. No file is touched.
+def register(spark: SparkSession, name: str, layout: TableLayout, owner: str) -> bool:
+    """Point an external catalog table at the layout's files, and say whether that was allowed.
 
     A table that someone else created is never taken over. Nor, in a shared metastore, is one of
     another ``owner``: a development run cannot redirect the names that production readers use.
     """
-    note = _OWNER_NOTE + owner
+    note, column = _OWNER_NOTE + owner, layout.partition_column
     if spark.catalog.tableExists(name):
         found = spark.catalog.getTable(name).description or ""
         if found != note and (is_shared(spark) or not found.startswith(_OWNER_NOTE)):
-            raise ValueError(f"catalog table {name} does not belong to the warehouse in {owner}")
+            return False
+        if found == note and not column and _has_plain_schema(spark, name, layout.schema):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(layout.location)}")
+            return True
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    column = layout.partition_column
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema}) USING parquet "
         + (f"PARTITIONED BY ({column}) " if column else "")
@@ -54,6 +62,7 @@ def register(spark: SparkSession, name: str, layout: TableLayout, owner: str) ->
     )
     if column:
         spark.catalog.recoverPartitions(name)
+    return True
 
 
 def add_partition(spark: SparkSession, name: str, column: str, value: str) -> None:
@@ -61,5 +70,10 @@ def add_partition(spark: SparkSession, name: str, column: str, value: str) -> No
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = {_literal(value)})")
 
 
+def _has_plain_schema(spark: SparkSession, name: str, schema: str) -> bool:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+    return "partition_columns" not in json.loads(described) and schema_of(spark.table(name)) == schema
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

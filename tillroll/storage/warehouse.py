@@ -7,6 +7,7 @@ without a metastore. Each table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.context import RunContext
 from tillroll.storage import catalog, files, scratch
-from tillroll.storage.catalog import TableLayout
+from tillroll.storage.catalog import TableLayout, schema_of
 
 NAMESPACES = ("sales", "analytics")
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """Tables named ``namespace.table``, kept under ``root/environment``.
@@ -65,12 +68,14 @@ class Warehouse:
                 self._namespaces.add(namespace)
 
     def attach(self) -> None:
-        """List every stored table in the session's catalog."""
+        """List every stored table in the session's catalog, or fail if a name means another."""
         self.create_namespaces()
         for records in files.matching(self.spark, f"{self.folder}/*/*/versions"):
             name = ".".join(records.split("/")[-3:-1])
             if layout := self._layout(name):
                 self._register(name, layout)
+                if name not in self._registered:
+                    raise ValueError(f"the catalog name {name} cannot be given to {self.folder}")
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
@@ -89,7 +94,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Create the table or replace all of it, schema included. Returns the number of rows."""
-        layout = TableLayout(self._new_location(name), _schema_of(rows))
+        layout = TableLayout(self._new_location(name), schema_of(rows))
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(layout.location)
         self._commit(name, layout)
@@ -109,7 +114,7 @@ class Warehouse:
         routed = rows.withColumn("table", target).observe(written, *counts)
         routed.write.partitionBy("table").parquet(location)
         for name, columns in tables.items():
-            layout = TableLayout(f"{location}/table={name}", _schema_of(rows.select(*columns)))
+            layout = TableLayout(f"{location}/table={name}", schema_of(rows.select(*columns)))
             files.make_folder(self.spark, layout.location)
             self._commit(name, layout)
         return written.get
@@ -122,7 +127,7 @@ class Warehouse:
         labelled = rows.withColumn(column, F.lit(value))
         stored = self._layout(name)
         location = stored.location if stored else self._new_location(name)
-        layout = TableLayout(location, _schema_of(labelled), column)
+        layout = TableLayout(location, schema_of(labelled), column)
         if stored not in (None, layout):
             raise ValueError(f"{name} is stored as {stored}, which does not fit {layout}")
 
@@ -154,7 +159,7 @@ class Warehouse:
         if widened.dtypes[: len(earlier.dtypes)] != earlier.dtypes:
             raise ValueError(f"the new rows change the type of a column of {name}")
         widened.write.parquet(stored.location, mode="append")
-        self._commit(name, replace(stored, schema=_schema_of(widened)))
+        self._commit(name, replace(stored, schema=schema_of(widened)))
 
     def upsert(
         self,
@@ -209,11 +214,11 @@ class Warehouse:
         self._register(name, layout)
 
     def _register(self, name: str, layout: TableLayout) -> None:
-        if self._prefix is not None:
-            self.create_namespaces([name.partition(".")[0]])
-            catalog.register(self.spark, self._prefix + name, layout, self.folder)
+        if self._prefix is None:
+            return
+        self.create_namespaces([name.partition(".")[0]])
+        if catalog.register(self.spark, self._prefix + name, layout, self.folder):
             self._registered.add(name)
-
-
-def _schema_of(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {spark_type}" for name, spark_type in rows.dtypes)
+        else:
+            self._registered.discard(name)
+            _log.warning("%s is stored in %s, but its catalog name is taken", name, self.folder)

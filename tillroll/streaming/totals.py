@@ -93,6 +93,11 @@ def start_live_dashboard(
     return runner.start(warehouse, "live_dashboard", daily_totals, republish, "update", interval)
 
 
+def live_dashboard_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of the live dashboard, numbered in the order in which it shows them."""
+    return with_position(latest_figures(warehouse.read(LIVE_DAILY_TOTALS)), _freshest_first())
+
+
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the feed as a stream, and return the stored summary."""
     warehouse, feed = Warehouse.temporary(spark), stream_table(spark, data_dir, "raw_transactions")
@@ -111,5 +116,4 @@ def stream_live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the live dashboard from the stream, and return its rows in the order shown."""
     warehouse, feed = Warehouse.temporary(spark), stream_table(spark, data_dir, "raw_transactions")
     start_live_dashboard(warehouse, feed).awaitTermination()
-    figures = latest_figures(warehouse.read(LIVE_DAILY_TOTALS))
-    return money.as_doubles(with_position(figures, _freshest_first()))
+    return money.as_doubles(live_dashboard_rows(warehouse))
