@@ -153,3 +153,10 @@ def test_a_sample_goes_by_the_seed_and_draws_copies_one_by_one(spark, monkeypatc
     assert draw(rows, 2) != drawn
     monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 64)
     assert draw(rows[::-1], 1) == drawn
+
+
+def test_a_draw_with_too_few_candidates_is_repeated_to_the_same_end(spark, monkeypatch):
+    rows = feed(spark, *[sale(id=n, region=f"r{n % 20}") for n in range(2000)])
+    expected = rows_of(sampling.stratified_sample(rows, "region", 0.1, 1))
+    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", 0.25)
+    assert_rows(sampling.stratified_sample(rows, "region", 0.1, 1), expected)

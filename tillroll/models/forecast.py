@@ -8,6 +8,7 @@ money. Weekday and season of a small region lean on those of all regions.
 
 import math
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ _WEEK_WEIGHTS = [round(1000 * 0.5 ** (week / 3)) for week in range(20)]
 # How many transactions of its own a region needs to count as much as the common pattern does.
 _WEEKDAY_PRIOR = 700
 _SEASON_PRIOR = 2000
-# A region has closed if it was silent for a week in which this many transactions were due.
+# A region was closed in a silent week if this many transactions were due in it.
 _CLOSED_IF_MISSING = 20
 
 
@@ -46,8 +47,7 @@ def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
         year_ago=F.zeroifnull(F.sum("year_ago")),
         year_ago_horizon=F.zeroifnull(F.sum("year_ago_horizon")),
     )
-    rate = F.col("recent") / (7 * sum(_WEEK_WEIGHTS[: max(pooled["weeks"], 1)]))
-    weekday = F.weekday("sale_date")
+    rate, weekday = _daily_rate(pooled), F.weekday("sale_date")
     common_share = F.lit([count / sum(pooled["weekdays"]) for count in pooled["weekdays"]])[weekday]
     weekday_share = (F.col("weekdays")[weekday] + _WEEKDAY_PRIOR * common_share) / (
         F.col("transactions") + _WEEKDAY_PRIOR
@@ -94,6 +94,21 @@ def _region_history(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _daily_rate(pooled: dict) -> Column:
+    """The weighted mean of recent transactions per day, over the weeks that a region was open.
+
+    For a region that sells only now and then, the weeks before its first sale were quiet ones.
+    """
+    weighted_days = F.lit([7 * weight for weight in accumulate(_WEEK_WEIGHTS)])
+
+    def mean_over(weeks: Column) -> Column:
+        return F.col("recent") / F.get(weighted_days, F.least(weeks, F.size(weighted_days)) - 1)
+
+    since_first_sale = mean_over(F.col("weeks"))
+    is_busy = since_first_sale * 7 > _CLOSED_IF_MISSING
+    return F.when(is_busy, since_first_sale).otherwise(mean_over(F.lit(pooled["weeks"])))
+
+
 def _season(pooled: dict) -> Column:
     """Last year's transactions in the horizon, over what the rate before it would have led to."""
     weights = _WEEK_WEIGHTS[: max(pooled["weeks"] - _WEEKS_PER_YEAR, 0)]

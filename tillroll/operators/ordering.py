@@ -51,19 +51,19 @@ def with_running_totals(
 
     earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
-    place = F.struct(*within, SLICE)
+    continues, part = F.count("*").over(earlier) > 0, F.struct(*within, SLICE)
     # Only the first group of a slice can continue an earlier slice: at most one row per slice.
     carries = (
         sliced.groupBy(*within, SLICE)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-        .select(place.alias("place"), F.when(F.count("*").over(earlier) > 0, carried).alias("carry"))
-        .where(F.col("carry").isNotNull())
+        .select(part.alias("_part"), F.when(continues, carried).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
     )
-    totals = {name: F.col(name) + F.zeroifnull(F.col("carry")[name]) for name in amounts}
+    totals = {name: F.col(name) + F.zeroifnull(F.col("_carry")[name]) for name in amounts}
     return (
-        running.join(F.broadcast(carries), place == F.col("place"), "left")
+        running.join(scratch.materialize(carries), part == F.col("_part"), "left")
         .withColumns(totals)
-        .drop(SLICE, "place", "carry")
+        .drop(SLICE, "_part", "_carry")
     )
 
 

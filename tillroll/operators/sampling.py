@@ -2,72 +2,74 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import with_position
 from tillroll.storage import scratch
 
 _COPIES_PER_TASK = 100_000
-_ROWS_PER_BAND = 20_000
+# By how many standard deviations the expected number of candidates exceeds a stratum's quota.
+_SPARE_DEVIATIONS = 6.0
 
 
 def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
     """Draw ``fraction`` of each stratum's rows, rounded up, and add each row's ``weight``.
 
     Every row draws a ticket, a hash of its values, and the lowest tickets of a stratum win; so the
-    sample does not depend on how the input is ordered. No stratum is sorted as a whole. Tickets
-    are counted per band of their range, and only the bands that hold winners are ranked.
+    sample does not depend on how the input is ordered. Only tickets low enough to stand a chance
+    are ranked. Should that leave a stratum short, the draw is repeated with more candidates.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    share = Fraction(str(fraction))
-    counted, size = scratch.materialize_measured(
-        rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")),
-        total=F.zeroifnull(F.sum("copies")),
-        most_copies=F.zeroifnull(F.max("copies")),
-    )
-    band_bits = max(size["total"] // _ROWS_PER_BAND, 32).bit_length()
-    tickets = (
-        _number_copies(counted, size["most_copies"])
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *rows.columns, "copy_no"))
-        .withColumn("band", F.shiftright("ticket", 64 - band_bits))
-        .withColumn("stratum_key", F.struct(stratum))
-    )
-
-    whole = Window.partitionBy("stratum_key")
-    population = F.sum("count").over(whole)
+    share, population, quota = Fraction(str(fraction)), F.col("population"), F.col("quota")
     rounded_up = population.cast("decimal(19,0)") * share.numerator + (share.denominator - 1)
-    bands = (
-        tickets.groupBy("stratum_key", "band")
-        .count()
+    strata, wanted = scratch.materialize_measured(
+        rows.groupBy(stratum)
+        .agg(F.count("*").alias("population"))
         .select(
-            "stratum_key",
-            "band",
-            population.alias("population"),
+            F.struct(stratum).alias("stratum_key"),
+            population,
             F.call_function("div", rounded_up, F.lit(share.denominator)).alias("quota"),
-            (F.sum("count").over(whole.orderBy("band")) - F.col("count")).alias("before"),
-        )
+        ),
+        size=F.zeroifnull(F.sum(quota)),
     )
-    winning_bands = scratch.materialize(bands.where(F.col("before") < F.col("quota")))
-    in_band = Window.partitionBy("stratum_key", "band").orderBy("ticket", *rows.columns)
-    return (
-        tickets.join(winning_bands, ["stratum_key", "band"])
-        .withColumn("place", F.col("before") + F.row_number().over(in_band))
-        .where(F.col("place") <= F.col("quota"))
-        .select(*rows.columns, (F.col("population") / F.col("quota")).alias("weight"))
+    tickets, spare = _with_tickets(rows, seed), _SPARE_DEVIATIONS
+    tickets = tickets.join(strata, F.struct(stratum) == F.col("stratum_key"))
+    while True:
+        candidates = tickets.where(
+            F.col("ticket") * population < quota + spare * (F.sqrt(quota) + spare)
+        ).select(*rows.columns, "ticket", quota, (population / quota).alias("weight"))
+        ranked = with_position(candidates, ["ticket", *rows.columns], within=[stratum])
+        sample, size = scratch.materialize_counted(
+            ranked.where(F.col("position") <= quota).select(*rows.columns, "weight")
+        )
+        if size == wanted["size"]:
+            return sample
+        spare *= 4
+
+
+def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
+    """Add a ``ticket`` between 0 and 1. Equal rows are numbered, so that each draws its own."""
+    # Grouping would turn -0.0 into 0.0, so zeros also travel as text.
+    zeros = {name: f"{name}_zero" for name, spark_type in rows.dtypes if spark_type == "double"}
+    keyed = rows.withColumns(
+        {zero: F.when(F.col(name) == 0, F.col(name).cast("string")) for name, zero in zeros.items()}
     )
+    counted = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))
+    ticket = F.xxhash64(F.lit(seed), *keyed.columns, "copy_no") / 2.0**64 + 0.5
+    restored = {name: F.coalesce(F.col(zero).cast("double"), name) for name, zero in zeros.items()}
+    return _number_copies(counted).withColumn("ticket", ticket).withColumns(restored)
 
 
-def _number_copies(counted: DataFrame, most_copies: int) -> DataFrame:
-    """One row per copy, told apart by ``copy_no``, so that equal rows draw different tickets."""
-    chunks = counted.withColumn("first_copy", F.lit(1).cast("bigint"))
-    if most_copies > _COPIES_PER_TASK:
-        later = F.sequence(F.lit(_COPIES_PER_TASK + 1), "copies", F.lit(_COPIES_PER_TASK))
-        spread = (
-            counted.where(F.col("copies") > _COPIES_PER_TASK)
-            .withColumn("first_copy", F.explode(later))
-            .repartition(counted.sparkSession.sparkContext.defaultParallelism, "first_copy")
-        )
-        chunks = chunks.unionByName(spread)
+def _number_copies(counted: DataFrame) -> DataFrame:
+    """One row per copy, with its ``copy_no``. Many copies of one row are spread over tasks."""
+    later = F.sequence(F.lit(_COPIES_PER_TASK + 1), "copies", F.lit(_COPIES_PER_TASK))
+    spread = (
+        counted.where(F.col("copies") > _COPIES_PER_TASK)
+        .withColumn("first_copy", F.explode(later))
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "first_copy")
+    )
+    chunks = counted.withColumn("first_copy", F.lit(1).cast("bigint")).unionByName(spread)
     last_copy = F.least("copies", F.col("first_copy") + (_COPIES_PER_TASK - 1))
     return chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))

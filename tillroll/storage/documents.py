@@ -20,7 +20,7 @@ def publish(warehouse: Warehouse, viz_id: str, document: DataFrame) -> str:
     """
     spark, path = warehouse.spark, document_path(warehouse, viz_id)
     drafts = files.make_temporary_folder(spark, f"{warehouse.folder}/published/_drafts")
-    document.write.option("compression", "none").mode("append").text(drafts)
+    document.repartition(1).write.mode("append").text(drafts, compression="none")
     (draft,) = files.matching(spark, f"{drafts}/part-*")
     files.move_into_place(spark, draft, path)
     return path

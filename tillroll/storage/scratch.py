@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.storage import files
 
+# Up to this many bytes, moving a table between tasks takes longer than working on it.
+_TOO_SMALL_TO_SPLIT = 2**20
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -35,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    # Spark plans no shuffles for what it knows to be a single partition.
+    return stored.coalesce(1) if files.size(spark, folder) <= _TOO_SMALL_TO_SPLIT else stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

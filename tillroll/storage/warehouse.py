@@ -180,7 +180,9 @@ class Warehouse:
             both = stored.unionByName(rows.withColumn("is_new", F.lit(True)))
             winner = F.max_by(F.struct(*rows.columns), F.struct(*newest_by, "is_new"))
             rows = both.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
-        self.replace(name, rows if drop_where is None else rows.where(~drop_where))
+        if drop_where is not None:
+            rows = rows.where(~drop_where.eqNullSafe(True))
+        self.replace(name, rows)
 
     def superseded_locations(self, name: str) -> list[str]:
         """Folders of the table's earlier contents. Expiring them is left to a retention job."""
