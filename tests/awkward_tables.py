@@ -14,6 +14,9 @@ NAN, INFINITY = float("nan"), float("inf")
 
 def _transactions() -> list[dict]:
     draw = random.Random(7)
+    regions = ["north"] * 6 + ["south", "south", "North ", "", "s\u00fcd", None]
+    revenues = [10.0, 10.0, 0.005, 2.675, 99.9999, 250.5, 12000.0, -7.125, 0.0]
+    delays = [-1, 0, 60, 121, 1559, 1560, 90000]
     rows = []
     for number in range(100, 900):
         day = at("2023-01-03") + timedelta(days=draw.choice([7 * draw.randrange(104), 696, 698]))
@@ -21,17 +24,18 @@ def _transactions() -> list[dict]:
             sale(
                 id=draw.choice([number, number, number, 1, None]),
                 date=f"{day:%Y-%m-%d}",
-                region=draw.choice(["north"] * 6 + ["south", "south", "North ", "", "s\u00fcd", None]),
+                region=draw.choice(regions),
                 category=draw.choice(["tea"] * 4 + ["Other", None, *"abcdefghij"]),
                 orders=draw.choice([1, 2, 3, 8, 8, 40, 40, 0]),
-                revenue=draw.choice([10.0, 10.0, 0.005, 2.675, 99.9999, 250.5, 12000.0, -7.125, 0.0]),
-                received_at=day + timedelta(minutes=draw.choice([-1, 0, 60, 121, 1559, 1560, 90000])),
+                revenue=draw.choice(revenues),
+                received_at=day + timedelta(minutes=draw.choice(delays)),
             )
         )
-    dates = [None, "", "2024-3-5", "2023-02-29", "2024-02-29", " 2024-03-05", "2024-03-05\n", "0000-01-01"]
+    padded = [" 2024-03-05", "2024-03-05\n"]
+    dates = [None, "", "2024-3-5", "2023-02-29", "2024-02-29", *padded, "0000-01-01"]
     amounts = [None, NAN, INFINITY, -INFINITY, 1e14, 1e300, -0.0, 0.00004, 123456789012.25]
     # The hour from 02:00 does not exist on this day in the time zone of the test session.
-    skipped_hour = [at("2024-03-10 01:30"), at("2024-03-10 02:30"), at("2024-03-10 03:30:00.000001")]
+    skipped_hour = [at(f"2024-03-10 {time}") for time in ("01:30", "02:30", "03:30:00.000001")]
     return [
         *rows,
         *rows[:40],
@@ -100,7 +104,8 @@ def _export_lines() -> list[tuple]:
         '{"id": 1}, {"id": 2}',
         "{'id': 1}",
     ]
-    lines = [("csv", 1, text) for text in csv] + [("json", n, t) for n in (1, 2, 3) for t in objects]
+    lines = [("csv", 1, text) for text in csv]
+    lines += [("json", layout, text) for layout in (1, 2, 3) for text in objects]
     return [(n, f"till/{n % 2}.{line[0]}", n, *line) for n, line in enumerate(lines, start=1)]
 
 
@@ -128,11 +133,12 @@ def _task_definitions() -> list[dict]:
 def _task_runs() -> list[tuple]:
     start, end = at("2024-03-10 01:59:30"), at("2024-03-10 03:00:00.25")
     metrics = {"total_revenue": 7, "total_orders": 2.0, "unique_regions": None}
+    transform_report = json.dumps({"records_input": 5, "metrics": metrics})
     runs = [
         ("a", "extract", end, "success", 0.25, '{"records_extracted": 4}'),
         ("a", "extract", end, "success", NAN, '{\n  "records_extracted": 5,\n  "table": "t"\n}'),
         ("a", "transform", end, "failed", 0.5, "a made-up error trace"),
-        ("a", "transform", end, "success", None, json.dumps({"records_input": 5, "metrics": metrics})),
+        ("a", "transform", end, "success", None, transform_report),
         ("b", "extract", end, "success", 1.0, '{"records_extracted": 5, "table": 3}'),
         ("b", "transform", None, "success", INFINITY, '{"records_input": 3, "metrics": 1}'),
         ("c", "extract", end, "success", 1.0, '{"records_extracted": 5}'),
@@ -153,13 +159,15 @@ def _task_runs() -> list[tuple]:
 
 
 def _chart_payloads() -> list[tuple]:
-    data = [{"x.y": "a", "n": 1.5}, {"x.y": 7, "n": "2"}, {"x.y": 7.0, "n": 3}, {"x": {"y": 1}}, 4, None]
+    points = [{"x.y": "a", "n": 1.5}, {"x.y": 7, "n": "2"}, {"x.y": 7.0, "n": 3}, {"x": {"y": 1}}]
+    data = [*points, 4, None]
+    tables = [{"type": "table", "data": []}, {"type": "table", "Data": []}]
     plot = {"type": "bar", "xKey": "x.y", "data": data, "series": [{"key": "n"}, {"key": 1}, "n"]}
     values = [
         plot,
         [plot | {"type": "pie"}, plot | {"xKey": 1}, plot | {"data": {}}, plot | {"type": "Bar"}],
         [{"type": "metric", "value": 0}, {"type": "metric", "value": None}, {"type": "line"}],
-        [{"type": "table", "data": []}, {"type": "table", "Data": []}, {"type": 3}, "note", None, []],
+        [*tables, {"type": 3}, "note", None, []],
         {},
         [],
         "done",
@@ -173,7 +181,10 @@ def _chart_payloads() -> list[tuple]:
     ] + [(99, 3, "production", "never-usable", at("2024-01-01"), "[]")]
 
 
-_EVENT_TIMES = ["2024-01-14 23:59:59.999999", "2024-01-15", "2024-01-15 23:59:59.999999", "2024-01-16"]
+def _events() -> list[tuple]:
+    times = ["2024-01-14 23:59:59.999999", "2024-01-15", "2024-01-15 23:59:59.999999", "2024-01-16"]
+    return [(1, at(moment), None, "view", NAN, "{}") for moment in times] * 2 + [(2, None)]
+
 
 TABLES = {
     "raw_transactions": _transactions(),
@@ -187,13 +198,18 @@ TABLES = {
     "task_definitions": _task_definitions(),
     "task_runs": _task_runs(),
     "chart_payloads": _chart_payloads(),
-    "events": [(1, at(moment), None, "view", NAN, "{}") for moment in _EVENT_TIMES] * 2 + [(2, None)],
+    "events": _events(),
     "lineitem": [
         *[(1, 1, 10.005, 0.125)] * 2,
         *[(1, 2, 5.0, None), (2, 1, NAN, 0.0), (3, 1, 1.0, 0.0), (4, 1, 7.5, 0.1)],
         *[(9, 1, 1.0, 0.0), (1, None, 1.0, 0.0)],
     ],
-    "orders": [(1, 1, at("2024-01-01 23:30")), (2, 1, None), (3, 2, None), (4, 1, at("2024-01-01"))],
+    "orders": [
+        (1, 1, at("2024-01-01 23:30")),
+        (2, 1, None),
+        (3, 2, None),
+        (4, 1, at("2024-01-01")),
+    ],
     "customer": [(1, 1), (2, None)],
     "nation": [(1, 1)],
     "region": [(1, "EUROPE")],

@@ -58,13 +58,15 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
 def valid_rows(data_dir: str) -> list[dict]:
     """The valid sales according to DuckDB, with their exact ``amount`` and ``order_value``."""
-    return duckdb_over(data_dir).sql(with_common_rows("FROM valid_sales")).to_arrow_table().to_pylist()
+    valid = duckdb_over(data_dir).sql(with_common_rows("FROM valid_sales"))
+    return valid.to_arrow_table().to_pylist()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

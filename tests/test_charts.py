@@ -5,8 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, feed, frame, rows_of, sale, valid_rows
+from tests.support import assert_rows, at, duckdb_over, feed, frame, rows_of, sale, valid_rows
 from tillroll.charts import payloads, regions, sales, specs
+from tillroll.definitions import sql_definition
 from tillroll.operators.validation import valid_sales
 from tillroll.storage import documents, files
 
@@ -29,7 +30,8 @@ def test_region_dashboards_equal_a_plain_python_version(spark, data_dir):
     assert [row[0] for row in found] == list(expected)
     for region, *figures, document in found:
         rows = expected[region]
-        months = [{"month": m, "revenue": shown(r)["revenue"]} for m, r in grouped(rows, "month").items()]
+        by_month = grouped(rows, "month")
+        months = [{"month": m, "revenue": shown(r)["revenue"]} for m, r in by_month.items()]
         categories = [{"category": c, **shown(r)} for c, r in grouped(rows, "category").items()]
         assert figures == [*shown(rows).values(), len(months), len(categories)]
         revenue, orders, line, table = json.loads(document)["charts"]
@@ -43,24 +45,26 @@ def test_each_spelling_has_its_own_document_and_earlier_ones_are_replaced(spark,
         rows = feed(spark, *[sale(region=name) for name in names])
         regions.run_region_dashboards(warehouse, valid_sales(rows))
     pages = documents.read_collection(warehouse, regions.REGION_COLLECTION)
-    assert pages.select(F.lower("viz_id")).distinct().count() == len(pages.inputFiles()) == len(names)
+    assert pages.select(F.lower("viz_id")).distinct().count() == len(names)
+    assert len(pages.inputFiles()) == len(names)
     stored = warehouse.read(regions.REGION_DASHBOARDS).select("dashboard_json")
     assert_rows(pages.select("document"), rows_of(stored))
 
 
 def test_monthly_revenue_is_published_as_a_single_chart(spark, warehouse):
-    rows = feed(spark, sale(date="2024-10-01", revenue=None), sale(date="2024-02-29", revenue=0.125))
-    path = sales.publish_monthly_revenue(warehouse, sales.revenue_by_month(rows))
+    rows = sale(date="2024-10-01", revenue=None), sale(date="2024-02-29", revenue=0.125)
+    path = sales.publish_monthly_revenue(warehouse, sales.revenue_by_month(feed(spark, *rows)))
     chart = json.loads(files.read_text(spark, path))
-    assert chart.pop("data") == [{"month": "2024-02", "revenue": 0.125}, {"month": "2024-10", "revenue": 0}]
+    months = [{"month": "2024-02", "revenue": 0.125}, {"month": "2024-10", "revenue": 0}]
+    assert chart.pop("data") == months
     assert chart.pop("series") == [vars(specs.REVENUE)]
     assert chart == {"type": "bar", "title": "Monthly Revenue", "xKey": "month"}
 
 
 def test_a_pie_without_further_categories_has_no_rest(spark):
-    rows = feed(spark, sale(category="Other", revenue=30.0), sale(), sale(category="x", revenue=-1.0))
+    rows = sale(category="Other", revenue=30.0), sale(), sale(category="x", revenue=-1.0)
     expected = [(1, "Other", False, 1, 30.0, 0.75), (2, "tea", False, 1, 10.0, 0.25)]
-    assert_rows(sales.pie_slices(rows), expected)
+    assert_rows(sales.pie_slices(feed(spark, *rows)), expected)
 
 
 def test_only_a_newer_usable_payload_replaces_a_stored_document(spark, warehouse):
@@ -75,3 +79,16 @@ def test_only_a_newer_usable_payload_replaces_a_stored_document(spark, warehouse
 def test_an_unknown_plot_type_is_refused(spark):
     with pytest.raises(ValueError, match="scatter"):
         specs.plot("scatter", F.array(), "x", [specs.REVENUE])
+
+
+def test_the_trend_dashboard_shows_the_daily_line_and_the_category_pie(spark, data_dir):
+    def expected(name, *fields):
+        rows = duckdb_over(data_dir).sql(sql_definition(name)).to_arrow_table().sort_by("position")
+        return json.loads(json.dumps(rows.select(fields).to_pylist(), default=str))
+
+    charts = sorted(rows_of(sales.publish_trend_dashboard(spark, data_dir)))
+    line, pie = (json.loads(chart[-1]) for chart in charts)
+    assert (line["type"], line["xKey"]) == ("line", "sale_date")
+    assert line["data"] == expected("daily_revenue_line", "sale_date", "revenue", "orders")
+    assert (pie["type"], pie["xKey"]) == ("pie", "slice_label")
+    assert pie["data"] == expected("category_pie_slices", "slice_label", "revenue")

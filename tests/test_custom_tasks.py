@@ -52,7 +52,8 @@ def test_a_returned_frame_is_stored(spark, warehouse, task_file):
 def test_charts_are_published_in_one_envelope_unless_incomplete(spark, warehouse, task_file):
     for entrypoint, types in [("one_chart", ["metric"]), ("two_charts", ["metric", "table"])]:
         path = run_task(warehouse, "chart", task_file, entrypoint, viz_id="team")["document"]
-        assert [chart["type"] for chart in json.loads(files.read_text(spark, path))["charts"]] == types
+        charts = json.loads(files.read_text(spark, path))["charts"]
+        assert [chart["type"] for chart in charts] == types
     with pytest.raises(ValueError, match="xKey"):
         run_task(warehouse, "chart", task_file, "incomplete_chart", viz_id="team")
     assert len(json.loads(files.read_text(spark, path))["charts"]) == 2
@@ -64,11 +65,12 @@ def test_an_unknown_entry_point_is_named(warehouse, task_file):
 
 
 def test_the_example_tasks_report_and_chart_refunds(spark, warehouse):
-    refunds = [sale(region=name, orders=-1, revenue=-2.5 * n) for n, name in enumerate("ab", start=1)]
+    refunds = [sale(region="a", orders=-1, revenue=-2.5), sale(region="b", orders=-1, revenue=-5.0)]
     run_extract(warehouse, feed(spark, sale(), *refunds))
     example = "tillroll.examples.refunds"
     table = run_task(warehouse, "refunds", example, args=["region"])["table"]
-    assert run_task(warehouse, "sum", example, "totals", [table])["result"] == {"orders": 2, "revenue": 7.5}
+    report = run_task(warehouse, "sum", example, "totals", [table])
+    assert report["result"] == {"orders": 2, "revenue": 7.5}
     path = run_task(warehouse, "chart", example, "chart", [table, "region"], "refunds")["document"]
     (chart,) = json.loads(files.read_text(spark, path))["charts"]
     assert chart["data"] == [{"region": "b", "revenue": 5}, {"region": "a", "revenue": 2.5}]

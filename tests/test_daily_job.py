@@ -1,10 +1,9 @@
 import json
-from datetime import date, datetime, timedelta, timezone
+from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, at, duckdb_over, feed, rows_of, sale, write_tables
-from tillroll import cli
+from tests.support import assert_rows, at, duckdb_over, feed, rows_of, sale
 from tillroll.definitions import sql_definition
 from tillroll.functions import money
 from tillroll.operators.extraction import ExtractionWindow
@@ -73,7 +72,8 @@ def test_the_dashboard_shows_the_region_rollup(spark, data_dir):
     rollup = sorted(duckdb_over(data_dir).sql(sql_definition("region_rollup")).fetchall())
     data = [dict(zip(["region", "revenue", "orders"], row[1:])) for row in rollup]
     charts = sorted(rows_of(publish_sales_dashboard(spark, data_dir)))
-    assert [chart[:2] for chart in charts] == [(1, "metric"), (2, "metric"), (3, "bar"), (4, "table")]
+    layout = [(1, "metric"), (2, "metric"), (3, "bar"), (4, "table")]
+    assert [chart[:2] for chart in charts] == layout
     totals = [pytest.approx(sum(row[i] for row in rollup), abs=0.001) for i in (2, 3)]
     assert [chart[6] for chart in charts] == [*totals, None, None]
     assert [json.loads(chart[7]).get("data") for chart in charts] == [None, None, data, data]
@@ -87,7 +87,7 @@ def test_extract_replaces_the_table_that_it_is_told_to(spark, warehouse):
 
 def test_reports_carry_the_run_context(spark, tmp_path):
     session = spark.newSession()
-    context = {"executionId": "x/1", "pipelineName": "night", "taskName": "load", "environment": "qa"}
+    context = dict(executionId="x/1", pipelineName="night", taskName="load", environment="qa")
     for key, value in context.items():
         session.conf.set(f"spark.workflow.{key}", value)
     report = run_extract(Warehouse(session, str(tmp_path)), feed(session, sale()))
@@ -134,7 +134,7 @@ def test_the_window_is_the_utc_day_before():
     window = ExtractionWindow(at("2024-02-29"), at("2024-03-01"))
     assert ExtractionWindow.before(at("2024-03-01")) == window
     assert ExtractionWindow.before(at("2024-03-01 23:59:59")) == window
-    assert ExtractionWindow.before(datetime(2024, 3, 2, 1, tzinfo=timezone(timedelta(hours=2)))) == window
+    assert ExtractionWindow.before(at("2024-03-02 01:00+02:00")) == window
 
 
 def test_an_incremental_run_replaces_only_its_day(spark, warehouse):
@@ -145,20 +145,3 @@ def test_an_incremental_run_replaces_only_its_day(spark, warehouse):
     assert (report["window_start"], report["records_extracted"]) == ("2024-03-01T00:00:00", 1)
     stored = spark.table(DAILY_TRANSACTIONS).select("id", "load_day")
     assert_rows(stored, [(9, date(2024, 3, 1)), (2, date(2024, 3, 2))])
-
-
-@pytest.mark.parametrize(
-    "command, expected",
-    [
-        (["daily", "--only", "extract"], {"extract": "success", "transform": "skipped"}),
-        (["incremental", "--as-of", "2024-03-06T02:00"], {"records_extracted": 5}),
-        (["backfill", "--first-day", "2024-03-05"], {"records_output": 4}),
-        (["stream", "summary"], {"status": "success"}),
-    ],
-)
-def test_the_command_line_runs_a_job_and_prints_json(spark, tmp_path, capsys, command, expected):
-    data, zone = write_tables(tmp_path / "data", raw_transactions=SALES), "spark.sql.session.timeZone"
-    places = ["--data", data, "--warehouse", str(tmp_path), "--env", "production"]
-    cli.main([*command, *places, "--conf", f"{zone}={spark.conf.get(zone)}"])
-    assert json.loads(capsys.readouterr().out).items() >= expected.items()
-    assert (tmp_path / "production" / "sales").is_dir()

@@ -34,15 +34,16 @@ def matrix(rows, measure):
 
 
 def test_distinct_transactions_are_within_five_percent(spark, data_dir):
-    ids = defaultdict(list)
-    for id, _, region, *_, received_at in rows_of(read_transactions(spark, data_dir).dropna(subset="id")):
+    ids, numbered = defaultdict(list), read_transactions(spark, data_dir).dropna(subset="id")
+    for id, _, region, *_, received_at in rows_of(numbered):
         month = f"{received_at:%Y-%m}"
         levels = [("region_month", region, month), ("region", region, None), ("month", None, month)]
         for group in [*levels, ("all", None, None)]:
             ids[group].append(id)
     found = {row[:3]: row[3:] for row in rows_of(approx_distinct_transactions(spark, data_dir))}
     assert found == {
-        group: (len(seen), pytest.approx(len(set(seen)), rel=0.05, abs=2)) for group, seen in ids.items()
+        group: (len(seen), pytest.approx(len(set(seen)), rel=0.05, abs=2))
+        for group, seen in ids.items()
     }
 
 
@@ -55,7 +56,8 @@ def test_order_value_quantiles_are_real_values_near_their_rank(spark, data_dir):
     assert {row[0]: row[1] for row in found} == {group: len(v) for group, v in values.items()}
     for region, count, *estimates in found:
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            places = range(bisect_left(values[region], estimate), bisect_right(values[region], estimate))
+            in_order = values[region]
+            places = range(bisect_left(in_order, estimate), bisect_right(in_order, estimate))
             assert min(abs(place + 1 - share * count) for place in places) <= 0.005 * count + 1
 
 
@@ -66,7 +68,8 @@ def test_the_price_index_equals_the_iteration_on_a_matrix(spark, data_dir):
     for _ in range(20 if rows else 0):
         volume = orders @ ((revenue.T / index).sum(1) / orders.sum(0))
         index = revenue.sum(1) / (volume * revenue.sum() / volume.sum())
-    expected = zip(regions, orders.sum(1).astype(int).tolist(), revenue.sum(1).tolist(), index.tolist())
+    columns = orders.sum(1).astype(int), revenue.sum(1), index
+    expected = zip(regions, *[column.tolist() for column in columns])
     assert_rows(regional_price_index(spark, data_dir), expected)
 
 
@@ -107,7 +110,8 @@ def test_the_forecast_lists_actual_and_naive_revenue(spark, data_dir):
 
 
 def test_the_forecast_beats_the_naive_one(spark, warehouse, larger_dir):
-    report = forecast.run_backtest(warehouse, valid_sales(read_transactions(spark, larger_dir)), CUTOFF)
+    sales = valid_sales(read_transactions(spark, larger_dir))
+    report = forecast.run_backtest(warehouse, sales, CUTOFF)
     rows = rows_of(warehouse.read(forecast.REVENUE_FORECAST))
     naive, model = (sum(abs(row[column] - row[2]) for row in rows) for column in (3, 4))
     assert report["absolute_error"] == pytest.approx({"forecast": model, "naive": naive})
@@ -117,13 +121,14 @@ def test_the_forecast_beats_the_naive_one(spark, warehouse, larger_dir):
 def test_the_forecast_is_repeatable_and_blind_to_the_future(spark, generated_dir):
     sales = valid_sales(read_transactions(spark, generated_dir))
     past = sales.where(F.col("sale_date") < F.lit(CUTOFF)).repartition(5)
-    first, second = (forecast.forecast(forecast.daily_sales(rows), CUTOFF) for rows in (sales, past))
+    first = forecast.forecast(forecast.daily_sales(sales), CUTOFF)
+    second = forecast.forecast(forecast.daily_sales(past), CUTOFF)
     assert sorted(rows_of(first)) == sorted(rows_of(second))
 
 
 def test_the_forecast_continues_steady_regions_and_drops_closed_ones(spark):
     open_days = {"steady": range(1, 600), "young": range(1, 29), "closed": range(15, 600)}
-    rows = [(name, CUTOFF - timedelta(n), 1000, 5000.0) for name in open_days for n in open_days[name]]
+    rows = [(r, CUTOFF - timedelta(n), 1000, 5000.0) for r in open_days for n in open_days[r]]
     daily = frame(spark, "region string, sale_date date, transactions bigint, revenue double", rows)
     for region, _, predicted in rows_of(forecast.forecast(daily, CUTOFF)):
         assert predicted == pytest.approx(0 if region == "closed" else 5000, rel=0.02), region
@@ -149,7 +154,8 @@ def test_every_open_row_gets_a_positive_revenue_estimate(spark, data_dir):
 
 def test_every_open_row_gets_a_category_suggestion(spark, data_dir):
     found = imputation.suggest_missing_category(spark, data_dir)
-    expected = rows_to_predict(data_dir, "revenue", "category IS NULL", "revenue > 0 AND isfinite(revenue)")
+    condition = "revenue > 0 AND isfinite(revenue)"
+    expected = rows_to_predict(data_dir, "revenue", "category IS NULL", condition)
     assert_rows(found.drop("suggested_category"), expected)
     known = {row["category"] for row in valid_rows(data_dir) if row["date"] < "2024-10-01"}
     assert {row[-1] for row in rows_of(found)} <= known
@@ -163,7 +169,8 @@ def test_revenue_estimates_halve_the_error_of_the_baseline(spark, warehouse, gen
     flat = sum(row["revenue"] for row in learned) / sum(row["orders"] for row in learned)
     model = median(abs(row[7] / row[5] - 1) for row in tested)
     baseline = median(abs(row[4] * flat / row[5] - 1) for row in tested)
-    assert report["median_relative_error"] == pytest.approx({"model": model, "baseline": baseline}, 0.02)
+    errors = {"model": model, "baseline": baseline}
+    assert report["median_relative_error"] == pytest.approx(errors, 0.02)
     assert model <= baseline / 2
 
 

@@ -23,8 +23,12 @@ def taken(amount):
 
 def some_amounts():
     draw = random.Random(1)
-    drawn = [round(draw.uniform(-1, 1) * 10 ** draw.randrange(14), draw.randrange(7)) for _ in range(5000)]
-    return [*drawn, None, math.nan, math.inf, 1e14, -1e14, 99999999999999.98, 0.00005, -0.00005, -0.0]
+    drawn = [
+        round(draw.uniform(-1, 1) * 10 ** draw.randrange(14), draw.randrange(7))
+        for _ in range(5000)
+    ]
+    unusable = [None, math.nan, math.inf, 1e14, -1e14]
+    return [*drawn, *unusable, 99999999999999.98, 0.00005, -0.00005, -0.0]
 
 
 def test_units_and_total_agree_with_decimal_arithmetic(spark):
@@ -67,19 +71,22 @@ def test_dollar_text(spark):
 
 
 def test_only_real_days_in_iso_form_are_parsed(spark):
-    wrong = ["2023-02-29", "2024-3-5", "2024-03-5 ", "+024-03-05", "2024-03-05T", "2024-03-05\n", None]
+    miswritten = ["2024-3-5", "2024-03-5 ", "+024-03-05", "2024-03-05T", "2024-03-05\n"]
+    wrong = ["2023-02-29", *miswritten, None]
     parsed = evaluate(spark, "string", ["2024-02-29", *wrong], days.parse_day)
     assert parsed == [date(2024, 2, 29)] + [None] * len(wrong)
 
 
 def test_fold_joins_case_spaces_and_unicode_forms(spark):
     spellings = [" S\u00dcD ", "su\u0308d", "\tsud", " ", None]
-    assert evaluate(spark, "string", spellings, labels.fold) == ["s\u00fcd", "s\u00fcd", "\tsud", "", None]
+    folded = ["s\u00fcd", "s\u00fcd", "\tsud", "", None]
+    assert evaluate(spark, "string", spellings, labels.fold) == folded
 
 
 def test_json_is_one_whole_value_or_nothing(spark):
     # Deliberately broken JSON, made up for the test.
-    broken = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},0]', "1,2", "", " ", "{'a': 1}", '{"a": NaN}', "[1,]"]
+    left_over = ['{"a": 1} x', '{"a": 1}]', '{"a": 1},0]', "1,2"]
+    broken = [*left_over, "", " ", "{'a': 1}", '{"a": NaN}', "[1,]"]
     whole = ['{"a": [1]}', " 1 ", '"]"', "null", "[]"]
     rows = frame(spark, "text string", [(text,) for text in [*whole, *broken, None]])
     parsed = json_values.with_parsed(rows, "text", "value").select(F.to_json("value"))

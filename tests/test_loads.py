@@ -22,12 +22,13 @@ def csv_lines(spark, texts):
 
 
 def test_cleaning_stores_accepted_rows_tidied_and_rejected_rows_as_received(spark, warehouse):
-    rows = feed(spark, sale(region=" North ", date=" 2024-03-05"), sale(region="EAST", category=" "))
-    report = validation.run_clean_transform(warehouse, rows)
+    rows = sale(region=" North ", date=" 2024-03-05"), sale(region="EAST", category=" ")
+    report = validation.run_clean_transform(warehouse, feed(spark, *rows))
     assert [report[f"records_{name}"] for name in ("input", "accepted", "rejected")] == [2, 1, 1]
     clean, quarantine = validation.CLEAN_TRANSACTIONS, validation.CLEANING_QUARANTINE
     assert_rows(warehouse.read(clean), [(1, "2024-03-05", "north", "tea", 1, 10.0)])
-    assert_rows(warehouse.read(quarantine), [(1, "2024-03-05", "EAST", " ", 1, 10.0, "category_null")])
+    rejected = (1, "2024-03-05", "EAST", " ", 1, 10.0, "category_null")
+    assert_rows(warehouse.read(quarantine), [rejected])
 
 
 def test_a_delivery_is_held_once_more_than_a_tenth_is_invalid(spark, warehouse):
@@ -42,11 +43,12 @@ def test_a_delivery_is_held_once_more_than_a_tenth_is_invalid(spark, warehouse):
 
 def test_csv_lines_survive_a_round_trip_with_any_text(spark):
     draw, records, texts = random.Random(3), [], []
+    letters = 'a ,"\\#\t\'\u00e9\r\0'
     for number in range(2000):
-        words = ["".join(draw.choices('a ,"\\#\t\'\u00e9\r\0', k=draw.randrange(5))) for _ in range(3)]
+        words = ["".join(draw.choices(letters, k=draw.randrange(5))) for _ in range(3)]
         records.append((number, *[word or None for word in words], -number, number / 8))
-        line = io.StringIO()
-        csv.writer(line, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(records[-1])
+        line, quoting = io.StringIO(), draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(line, quoting=quoting).writerow(records[-1])
         texts.append(line.getvalue().removesuffix("\r\n"))
     assert_rows(parse_csv_lines(csv_lines(spark, texts)).select("record.*"), records)
 
@@ -90,13 +92,15 @@ def test_a_backfill_that_dies_before_noting_its_days_doubles_none(spark, warehou
 
 
 def test_merging_counts_ids_and_is_safe_to_repeat(spark, warehouse):
-    corrections.store_merge_target(warehouse, feed(spark, *[sale(id=n) for n in (1, 1, 2, 2, 3, None)]))
+    transactions = feed(spark, *[sale(id=n) for n in (1, 1, 2, 2, 3, None)])
+    corrections.store_merge_target(warehouse, transactions)
     kinds = {1: "upsert", 2: "delete", 4: "upsert", 5: "delete"}
     changes = changes_of(spark, *[change(n, n, "2024-04-01", kind) for n, kind in kinds.items()])
     report = corrections.run_merge(warehouse, changes)
     assert [report[f"ids_{name}"] for name in ("updated", "inserted", "deleted")] == [1, 1, 1]
     merged = rows_of(warehouse.read(corrections.CORRECTED_TRANSACTIONS))
-    assert {row[0]: row[-1] for row in merged} == {1: "updated", 3: "kept", 4: "inserted", None: "kept"}
+    origins = {row[0]: row[-1] for row in merged}
+    assert origins == {1: "updated", 3: "kept", 4: "inserted", None: "kept"}
     corrections.run_merge(warehouse, changes)
     assert_rows(warehouse.read(corrections.CORRECTED_TRANSACTIONS), merged)
 

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, change, feed, frame, rows_of, sale
-from tillroll.operators import graphs, sampling
+from tillroll.functions import days
+from tillroll.operators import graphs
 from tillroll.operators.changes import version_history
 from tillroll.operators.ordering import SLICE, sorted_slices, with_running_totals
-from tillroll.operators.percentiles import weighted_percentiles
+from tillroll.operators.percentiles import band_totals, deciding_bands, exact_percentiles
+from tillroll.operators.sampling import stratified_sample
 from tillroll.plans.environments import development_sample
 from tillroll.sources.tables import read_transactions
 
@@ -42,14 +44,17 @@ def test_slices_split_a_single_key_evenly(spark):
 
 def test_weighted_percentiles(spark):
     draw, percents = random.Random(2), {"p1": 1, "p50": 50, "p100": 100}
-    values = {"wide": draw.sample(range(-(10**6), 10**6), 300), "tight": range(9000, 9100), "two": [0, 1]}
+    wide = draw.sample(range(-(10**6), 10**6), 300)
+    values = {"wide": wide, "tight": range(9000, 9100), "two": [0, 1]}
     rows = [(key, v, 1 + v % 4 if key != "two" else 5) for key in values for v in values[key]]
     expected = []
     for key in values:
         spread = sorted(v for k, v, weight in rows if k == key for _ in range(weight))
         expected.append((key, *[spread[-(-len(spread) * p // 100) - 1] for p in percents.values()]))
     histogram = frame(spark, "key string, value bigint, weight bigint", rows)
-    assert_rows(weighted_percentiles(histogram, "key", percents), expected)
+    for table in (histogram, histogram.union(histogram)):
+        bands = deciding_bands(band_totals(table, "key"), "key", percents)
+        assert_rows(exact_percentiles(table, bands, "key", percents), expected)
 
 
 def test_the_history_of_a_busy_id_is_the_same_when_it_is_split(spark):
@@ -68,7 +73,8 @@ def random_graphs():
     for graph, size in enumerate([12, 12, *[5] * 20]):
         for n in range(size):
             names = [f"t{draw.randrange(n)}" for _ in range(min(n, 2))]
-            oddities = [name for name in ("unknown", f"t{draw.randrange(size)}") if draw.random() < 0.15]
+            anywhere = f"t{draw.randrange(size)}"
+            oddities = [name for name in ("unknown", anywhere) if draw.random() < 0.15]
             needs[graph, f"t{n}"] = {*names, *oddities}
     return needs
 
@@ -99,7 +105,8 @@ def test_dependency_levels(spark, max_packed):
         (*node, len(names), None if math.isinf(levels[node]) else levels[node], stranded(*node, 20))
         for node, names in needs.items()
     ]
-    assert_rows(graphs.dependency_levels(needs_frame(spark, needs), ["graph"], max_packed), expected)
+    found = graphs.dependency_levels(needs_frame(spark, needs), ["graph"], max_packed)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("max_packed", [7, 1000])
@@ -109,8 +116,9 @@ def test_nearest_starts(spark, max_packed):
     best = {start: (0, start[2]) for start in starts}
     for _ in range(12):
         for (graph, walk, source), (distance, start) in list(best.items()):
-            for node in [node for (g, node), names in needs.items() if g == graph and source in names]:
-                best[graph, walk, node] = min(best.get((graph, walk, node), (99,)), (distance + 1, start))
+            for node in [n for (g, n), names in needs.items() if g == graph and source in names]:
+                place = graph, walk, node
+                best[place] = min(best.get(place, (99,)), (distance + 1, start))
     start_frame = frame(spark, "graph int, walk string, node string", starts)
     found = graphs.nearest_starts(needs_frame(spark, needs), start_frame, ["graph"], max_packed)
     assert_rows(found, [(*place, *nearest) for place, nearest in best.items()])
@@ -131,7 +139,8 @@ def quarter_shares(rows, weights):
 
 
 def test_the_development_sample_is_a_fair_twentieth_of_each_region(spark, data_dir):
-    source, sample = rows_of(read_transactions(spark, data_dir)), rows_of(development_sample(spark, data_dir))
+    source = rows_of(read_transactions(spark, data_dir))
+    sample = rows_of(development_sample(spark, data_dir))
     sizes, drawn = Counter(row[2] for row in source), Counter(row[2] for row in sample)
     assert drawn == {region: math.ceil(size / 20) for region, size in sizes.items()}
     assert all(row[-1] == sizes[row[2]] / drawn[row[2]] for row in sample)
@@ -141,22 +150,28 @@ def test_the_development_sample_is_a_fair_twentieth_of_each_region(spark, data_d
         assert abs(estimated[quarter] - share) <= 2 / math.sqrt(len(sample))
 
 
-def test_a_sample_goes_by_the_seed_and_draws_copies_one_by_one(spark, monkeypatch):
-    rows = [sale(id=n, received_at=at("2023-01-01")) for n in range(2, 1002)] + [sale()] * 1000
+def sampled_ids(spark, rows, seed=1, fraction=0.1, **options):
+    month = days.month_start(F.col("received_at"))
+    sample = stratified_sample(feed(spark, *rows), "region", month, fraction, seed, **options)
+    return sorted(row[0] for row in rows_of(sample))
 
-    def draw(ordered, seed):
-        sample = sampling.stratified_sample(feed(spark, *ordered), "region", 0.1, seed)
-        return sorted(row[0] for row in rows_of(sample))
 
-    drawn = draw(rows, 1)
+@pytest.mark.parametrize("others_arrive", ["2023-01-01", "2024-03-05"])
+def test_a_sample_goes_by_the_seed_and_gives_many_copies_their_share(spark, others_arrive):
+    rows = [sale(id=n, received_at=at(others_arrive)) for n in range(2, 1002)] + [sale()] * 1000
+    drawn = sampled_ids(spark, rows)
     assert len(drawn) == 200 and 70 < drawn.count(1) < 130
-    assert draw(rows, 2) != drawn
-    monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 64)
-    assert draw(rows[::-1], 1) == drawn
+    assert sampled_ids(spark, rows, seed=2) != drawn
+    assert sampled_ids(spark, rows[::-1], rows_per_slice=64) == drawn
+
+
+def test_regions_with_a_single_draw_favour_no_month(spark):
+    arrivals = [at("2024-01-01"), at("2024-02-01"), at("2024-02-02"), None]
+    rows = [sale(id=n, region=f"r{n // 4}", received_at=arrivals[n % 4]) for n in range(1600)]
+    places = Counter(drawn % 4 for drawn in sampled_ids(spark, rows))
+    assert places.total() == 400 and all(70 < places[place] < 130 for place in range(4))
 
 
-def test_a_draw_with_too_few_candidates_is_repeated_to_the_same_end(spark, monkeypatch):
-    rows = feed(spark, *[sale(id=n, region=f"r{n % 20}") for n in range(2000)])
-    expected = rows_of(sampling.stratified_sample(rows, "region", 0.1, 1))
-    monkeypatch.setattr(sampling, "_SPARE_DEVIATIONS", 0.25)
-    assert_rows(sampling.stratified_sample(rows, "region", 0.1, 1), expected)
+def test_a_sample_of_everything_is_the_input(spark):
+    rows = [sale(id=n % 7) for n in range(50)]
+    assert sampled_ids(spark, rows, fraction=1) == sorted(row["id"] for row in rows)

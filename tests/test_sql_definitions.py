@@ -1,26 +1,13 @@
-"""Every report with an SQL statement beside it returns what DuckDB gives for that statement."""
-
-import importlib
-from pathlib import Path
+"""Every job with an SQL statement beside it returns what DuckDB gives for that statement."""
 
 import pytest
 
-import tillroll
 from tests.support import assert_matches_sql
-from tillroll.definitions import sql_definition
-
-
-def defined_reports() -> list:
-    reports = []
-    for statement in sorted(Path(tillroll.__file__).parent.glob("*/*.sql")):
-        if statement.stem != "common_rows":
-            folder = statement.parent
-            (source,) = [f for f in folder.glob("*.py") if f"def {statement.stem}(" in f.read_text()]
-            module = importlib.import_module(f"tillroll.{folder.name}.{source.stem}")
-            reports.append(getattr(module, statement.stem))
-    return reports
+from tillroll.definitions import defined_names, sql_definition
+from tillroll.jobs import JOBS, TRIAL_RUNS
 
 
-@pytest.mark.parametrize("report", defined_reports())
-def test_report_equals_its_statement(spark, report, data_dir):
-    assert_matches_sql(report(spark, data_dir), sql_definition(report.__name__), data_dir)
+@pytest.mark.parametrize("name", defined_names())
+def test_a_job_equals_its_statement(spark, name, data_dir):
+    job = (JOBS | TRIAL_RUNS)[name]
+    assert_matches_sql(job(spark, data_dir), sql_definition(name), data_dir)

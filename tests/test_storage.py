@@ -12,7 +12,7 @@ from tillroll.storage.warehouse import Warehouse
 
 
 def failing_midway(spark):
-    crash = F.when(F.col("id") == 99, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("id"))
+    crash = F.when(F.col("id") == 99, F.raise_error("made-up failure")).otherwise(F.col("id"))
     return spark.range(100, numPartitions=4).select(crash.alias("id"))
 
 
@@ -128,8 +128,9 @@ def test_names_in_a_shared_metastore_are_not_taken_over(spark, tmp_path, monkeyp
 
 
 def test_publishing_replaces_the_one_document_of_a_viz_id(spark, warehouse):
+    one_row = spark.range(100, numPartitions=4).where("id = 99")
     for edition in (1, 2):
-        text = spark.range(100, numPartitions=4).where("id = 99").select(F.lit(f'{{"n": {edition}}}'))
+        text = one_row.select(F.lit(f'{{"n": {edition}}}'))
         path = Path(documents.publish(warehouse, "../a b", text).removeprefix("file:"))
     assert json.loads(path.read_text()) == {"n": 2}
     assert [file.name for file in path.parent.glob("*.json")] == [path.name]

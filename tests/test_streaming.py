@@ -1,4 +1,4 @@
-"""Streams give the batch answer when their input is shuffled and split, and they crash on the way."""
+"""Streams give the batch answer on shuffled and split input, even if they crash on the way."""
 
 import json
 import random
@@ -124,7 +124,8 @@ def test_a_running_dashboard_follows_arrivals_and_never_moves_back(spark, wareho
             (tmp_path / "staged" / name).rename(tmp_path / name)
             query.processAllAvailable()
             text = files.read_text(spark, documents.document_path(warehouse, totals.LIVE_DASHBOARD))
-            shown += [(r["latest_day"], r["month_revenue"]) for r in json.loads(text)["charts"][0]["data"]]
+            (table,) = json.loads(text)["charts"]
+            shown += [(row["latest_day"], row["month_revenue"]) for row in table["data"]]
     finally:
         query.stop()
     assert shown == [("2024-03-05", 10), ("2024-03-05", 20)]

@@ -14,13 +14,14 @@ from tillroll.storage import scratch
 
 
 def trailing_revenue(sales: DataFrame) -> DataFrame:
-    """Per region and sales day, the revenue of the last 7 and 28 days, and of month and year so far."""
+    """Per region and sales day, the revenue of the last 7 and 28 days, the month and the year."""
     region = Window.partitionBy("region").orderBy("day_no")
     week, four_weeks = region.rangeBetween(-6, 0), region.rangeBetween(-27, 0)
     month, year = (
         Window.partitionBy("region", F.trunc("sale_date", period)).orderBy("day_no")
         for period in ("month", "year")
     )
+    order_value = money.per_order(F.col("revenue_28d"), F.col("orders_28d"))
     return (
         totals_by(sales, "region", "sale_date")
         .withColumn("day_no", F.unix_date("sale_date"))
@@ -33,7 +34,7 @@ def trailing_revenue(sales: DataFrame) -> DataFrame:
                 "year_to_date": F.sum("revenue").over(year),
             }
         )
-        .withColumn("avg_order_value_28d", money.per_order(F.col("revenue_28d"), F.col("orders_28d")))
+        .withColumn("avg_order_value_28d", order_value)
         .drop("day_no", "orders", "orders_28d")
     )
 

@@ -41,8 +41,10 @@ def distinct_ids(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_transactions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the sketches of the feed, and estimate its distinct transactions on every level."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     warehouse.replace(ID_SKETCHES, id_sketches(read_transactions(spark, data_dir)))
     return distinct_ids(warehouse.read(ID_SKETCHES))

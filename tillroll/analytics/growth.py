@@ -47,7 +47,8 @@ def yearly_bridge(sales: DataFrame) -> DataFrame:
     # Each year's totals count once for that year and once for the next, which saves a self-join.
     categories = (
         yearly.withColumn("years_back", F.explode(F.lit([0, 1])))
-        .groupBy("region", "category", (F.col("sale_year") + F.col("years_back")).alias("sale_year"))
+        .withColumn("sale_year", F.col("sale_year") + F.col("years_back"))
+        .groupBy("region", "category", "sale_year")
         .agg(
             F.max(F.when(is_prior, orders)).alias("prior_orders"),
             F.max(F.when(is_prior, revenue)).alias("prior_revenue"),

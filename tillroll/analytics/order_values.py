@@ -1,10 +1,12 @@
 """What an order is worth: its spread within categories and regions, and regional price levels."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.percentiles import weighted_percentiles
+from tillroll.operators.percentiles import band_totals, deciding_bands, exact_percentiles
 from tillroll.operators.summary import average_order_value, totals_by
 from tillroll.operators.validation import valid_sales
 from tillroll.sources.tables import read_transactions
@@ -17,16 +19,18 @@ def _order_value() -> Column:
     return money.order_value_cents(F.col("revenue"), F.col("orders")).alias("value")
 
 
-def category_percentiles(sales: DataFrame, percents: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
+def category_percentiles(sales: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Each category's average order value and its exact percentiles, weighted by orders."""
     names = {f"p{percent}": percent for percent in percents}
-    histogram = scratch.materialize(
-        totals_by(sales, "category", _order_value()).withColumnRenamed("orders", "weight")
+    valued = sales.select("category", _order_value(), F.col("orders").alias("weight"), "revenue")
+    by_band = scratch.materialize(
+        band_totals(valued, "category", revenue=money.total(F.col("revenue")))
     )
-    totals = histogram.groupBy("category").agg(
+    totals = by_band.groupBy("category").agg(
         F.sum("weight").alias("total_orders"), F.sum("revenue").alias("total_revenue")
     )
-    return totals.join(weighted_percentiles(histogram, "category", names), "category").select(
+    cents = exact_percentiles(valued, deciding_bands(by_band, "category", names), "category", names)
+    return totals.join(cents, "category").select(
         "category",
         "total_orders",
         average_order_value(),
@@ -35,7 +39,7 @@ def category_percentiles(sales: DataFrame, percents: tuple[int, ...] = (10, 50,
 
 
 def region_quantiles(
-    sales: DataFrame, percents: tuple[int, ...] = (50, 90, 99), accuracy: int = 1000
+    sales: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 1000
 ) -> DataFrame:
     """Approximate quantiles of the rows' order value per region and, with null region, overall.
 
@@ -62,12 +66,13 @@ def price_levels(sales: DataFrame, iterations: int = 20) -> DataFrame:
     updated in turn, on one row per pair of region and category.
     """
     category, region = Window.partitionBy("category"), Window.partitionBy("region")
-    revenue, orders, level = F.col("revenue").cast("double"), F.col("orders"), F.col("level")
-    price = F.sum(revenue / level).over(category) / F.sum(orders).over(category)
-    new_level = F.sum(revenue).over(region) / F.sum(orders * F.col("price")).over(region)
+    takings, orders, level = F.col("takings"), F.col("orders"), F.col("level")
+    price = F.sum(takings / level).over(category) / F.sum(orders).over(category)
+    new_level = F.sum(takings).over(region) / F.sum(orders * F.col("price")).over(region)
 
     paid = sales.where(money.units(F.col("revenue")) > 0)
-    pairs = totals_by(paid, "region", "category").withColumn("level", F.lit(1.0))
+    start = {"takings": F.col("revenue").cast("double"), "level": F.lit(1.0)}
+    pairs = totals_by(paid, "region", "category").withColumns(start)
     for iteration in range(iterations):
         if iteration % _ITERATIONS_PER_PLAN == 0:
             pairs = scratch.materialize(pairs)

@@ -1,5 +1,6 @@
 WITH yearly AS (
-    SELECT region, category, year(sale_date)::INT AS sale_year, sum(orders)::BIGINT AS q, sum(amount) AS r
+    SELECT region, category, year(sale_date)::INT AS sale_year, sum(orders)::BIGINT AS q,
+        sum(amount) AS r
     FROM valid_sales GROUP BY ALL
 )
 SELECT region, sale_year, sum(r0)::DOUBLE AS prior_revenue, sum(r1)::DOUBLE AS revenue,

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT region, category, sum(amount) AS amount FROM valid_sales GROUP BY ALL HAVING sum(amount) > 0
+    SELECT region, category, sum(amount) AS amount FROM valid_sales GROUP BY ALL
+    HAVING sum(amount) > 0
 ),
 ranked AS (
     SELECT *, row_number() OVER ranking AS position, sum(amount) OVER ranking AS so_far,

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT region, category, month, year(sale_date) * 12 + month(sale_date) AS number, sum(amount) AS amount
+    SELECT region, category, month, year(sale_date) * 12 + month(sale_date) AS number,
+        sum(amount) AS amount
     FROM valid_sales GROUP BY ALL
 ),
 points AS (

@@ -1,4 +1,4 @@
-"""Sales totals for drilling down: by any mix of dimensions, by quarter, and up the category tree."""
+"""Sales totals for drilling down: by any mix of dimensions, by quarter and by category tree."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +47,13 @@ def subtotals(sales: DataFrame) -> DataFrame:
 def quarter_crosstab(sales: DataFrame) -> DataFrame:
     """Revenue per year and category with the quarters side by side, ranked within the year."""
     year, quarter = F.year("sale_date").alias("sale_year"), F.quarter("sale_date").alias("quarter")
-    quarters = {f"q{n}": F.sum(F.when(F.col("quarter") == n, F.col("revenue"))) for n in range(1, 5)}
-    columns = quarters | {"year_revenue": F.sum("revenue")}
+    revenue = F.col("revenue")
+    quarters = {f"q{n}": F.sum(F.when(F.col("quarter") == n, revenue)) for n in range(1, 5)}
+    columns = quarters | {"year_revenue": F.sum(revenue)}
     years = (
         totals_by(sales, year, quarter, "category")
         .groupBy("sale_year", "category")
-        .agg(*[revenue.alias(name) for name, revenue in columns.items()])
+        .agg(*[total.alias(name) for name, total in columns.items()])
     )
     ranked = with_position(years, [F.desc("year_revenue"), "category"], within=["sale_year"])
     return ranked.select("sale_year", "category", "position", *columns)
@@ -87,9 +88,11 @@ def family_totals(sales: DataFrame, tree: DataFrame) -> DataFrame:
     )
 
 
-def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_subtotals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the totals for every combination of month, region and category."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     warehouse.replace(SALES_TOTALS, subtotals(valid_sales(read_transactions(spark, data_dir))))
     return money.as_doubles(warehouse.read(SALES_TOTALS))
 

@@ -3,7 +3,8 @@ WITH listed AS (
     FROM payload_charts
 ),
 required (chart_type, field) AS (
-    SELECT unnest(['bar', 'line', 'pie']), field FROM (SELECT unnest(['data', 'xKey', 'series']) AS field)
+    SELECT unnest(['bar', 'line', 'pie']), field
+    FROM (SELECT unnest(['data', 'xKey', 'series']) AS field)
     UNION ALL VALUES ('table', 'data'), ('metric', 'value')
 )
 SELECT publish_id, position, coalesce(field, 'type') AS missing_field, chart_type

@@ -13,8 +13,8 @@ from tillroll.storage import scratch
 from tillroll.storage.warehouse import Warehouse
 
 PUBLISHED_CHARTS = "analytics.published_charts"
+ADDRESS = ["repo_id", "environment", "viz_id"]
 
-_ADDRESS = ["repo_id", "environment", "viz_id"]
 _RECENCY = ["published_at", "publish_id"]
 
 
@@ -30,6 +30,11 @@ def with_charts(payloads: DataFrame) -> DataFrame:
     return parsed.withColumn("charts", charts).drop("single")
 
 
+def is_usable() -> Column:
+    """Whether a payload of :func:`with_charts` holds at least one chart and nothing else."""
+    return (F.size("charts") > 0) & F.forall("charts", lambda chart: chart.isNotNull())
+
+
 def _place(index: str) -> Column:
     return (F.col(index) + 1).cast("bigint")
 
@@ -67,10 +72,8 @@ def missing_fields(payloads: DataFrame) -> DataFrame:
 def latest_documents(payloads: DataFrame) -> DataFrame:
     """Per address, its newest usable payload in the envelope ``{"charts": [...]}``.
 
-    A payload is usable if it holds at least one chart and nothing else. ``newer_unusable`` counts
-    the payloads that came after it.
+    ``newer_unusable`` counts the payloads that came after it.
     """
-    usable = (F.size("charts") > 0) & F.forall("charts", Column.isNotNull)
     entry = F.struct(
         *_RECENCY,
         F.size("charts").cast("bigint").alias("chart_count"),
@@ -80,25 +83,28 @@ def latest_documents(payloads: DataFrame) -> DataFrame:
     # only its time. That is all that the count below needs.
     reduced = scratch.materialize(
         with_charts(payloads)
-        .withColumn("unusable_id", F.when(usable, None).otherwise(F.col("publish_id")))
-        .groupBy(*_ADDRESS, "unusable_id")
+        .withColumn("unusable_id", F.when(is_usable(), None).otherwise(F.col("publish_id")))
+        .groupBy(*ADDRESS, "unusable_id")
         .agg(F.max(entry).alias("entry"))
-        .select(*_ADDRESS, "entry.*")
+        .select(*ADDRESS, "entry.*")
     )
     winners = reduced.where(F.col("payload").isNotNull())
+    winner = F.struct(*_RECENCY).alias("winner")
+    # Counting by the winner, not by the address, leaves Spark free to split a busy address's join.
     passed_over = (
         reduced.where(F.col("payload").isNull())
-        .join(winners.select(*_ADDRESS, F.struct(*_RECENCY).alias("winner")), _ADDRESS)
-        .groupBy(*_ADDRESS)
-        .agg(F.count_if(F.struct(*_RECENCY) > F.col("winner")).alias("newer_unusable"))
+        .join(winners.select(*ADDRESS, winner), ADDRESS)
+        .where(F.struct(*_RECENCY) > F.col("winner"))
+        .groupBy(F.col("winner.publish_id").alias("publish_id"))
+        .agg(F.count("*").alias("newer_unusable"))
     )
     payload = F.col("payload")
     charts = F.when(payload.rlike(r"^\s*\["), payload).otherwise(F.format_string("[%s]", payload))
-    return winners.join(passed_over, _ADDRESS, "left").select(
-        *_ADDRESS,
+    return winners.join(passed_over, "publish_id", "left").select(
+        *ADDRESS,
         "publish_id",
         "published_at",
-        F.concat_ws("/", F.lit("/v"), *_ADDRESS).alias("url_path"),
+        F.concat_ws("/", F.lit("/v"), *ADDRESS).alias("url_path"),
         "chart_count",
         F.zeroifnull("newer_unusable").alias("newer_unusable"),
         F.format_string('{"charts":%s}', charts).alias("document_json"),
@@ -106,8 +112,8 @@ def latest_documents(payloads: DataFrame) -> DataFrame:
 
 
 def run_chart_publishing(warehouse: Warehouse, payloads: DataFrame) -> None:
-    """Store the :func:`latest_documents`. Only a newer usable payload replaces a stored document."""
-    warehouse.upsert(PUBLISHED_CHARTS, latest_documents(payloads), _ADDRESS, newest_by=_RECENCY)
+    """Store the :func:`latest_documents`. Only a newer usable payload replaces a stored one."""
+    warehouse.upsert(PUBLISHED_CHARTS, latest_documents(payloads), ADDRESS, newest_by=_RECENCY)
 
 
 def plotted_points(payloads: DataFrame) -> DataFrame:
@@ -144,9 +150,11 @@ def chart_spec_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_fields(read_table(spark, data_dir, "chart_payloads"))
 
 
-def publish_latest_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_latest_charts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the newest usable chart or dashboard of every address."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_chart_publishing(warehouse, read_table(spark, data_dir, "chart_payloads"))
     return warehouse.read(PUBLISHED_CHARTS)
 

@@ -22,5 +22,6 @@ pointers AS (
 )
 SELECT publish_id, position, point_no, series_no, chart ->> 'type' AS chart_type, series_key,
     if(json_type(point, x_path) IN ('VARCHAR', 'BIGINT', 'UBIGINT'), point ->> x_path, NULL) AS x,
-    if(json_type(point, y_path) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), point ->> y_path, NULL)::DOUBLE AS y
+    if(json_type(point, y_path) IN ('DOUBLE', 'BIGINT', 'UBIGINT'), point ->> y_path, NULL)::DOUBLE
+        AS y
 FROM pointers

@@ -16,13 +16,13 @@ REGION_COLLECTION = "regions"
 
 
 def region_viz_id(region: Column) -> Column:
-    """A name for the region's dashboard that is safe in paths and URLs, and unique to its spelling."""
+    """A name for a region's dashboard: safe in paths and URLs, and unique to its spelling."""
     readable = F.regexp_extract(F.regexp_replace(region, "[^A-Za-z0-9]+", "-"), "^.{0,40}", 0)
     return F.concat_ws("-", readable, F.sha2(region, 256))
 
 
 def region_dashboards(sales: DataFrame) -> DataFrame:
-    """Per region: its totals, and a document with them, a line by month and a table of categories."""
+    """Per region: its totals, and a document with them, a monthly line and a category table."""
     month = days.month_start(F.col("sale_date")).alias("month")
     cells = totals_by(sales, "region", month, "category")
     views = [["region"], ["region", "month"], ["region", "category"]]
@@ -52,14 +52,17 @@ def region_dashboards(sales: DataFrame) -> DataFrame:
 
 
 def run_region_dashboards(warehouse: Warehouse, sales: DataFrame) -> str:
-    """Store the :func:`region_dashboards`, publish their documents, and return the folder of those."""
+    """Store the :func:`region_dashboards`, publish their documents, and return their folder."""
     warehouse.replace(REGION_DASHBOARDS, region_dashboards(sales))
-    pages = warehouse.read(REGION_DASHBOARDS).select(region_viz_id(F.col("region")), "dashboard_json")
+    viz_id = region_viz_id(F.col("region"))
+    pages = warehouse.read(REGION_DASHBOARDS).select(viz_id, "dashboard_json")
     return documents.publish_collection(warehouse, REGION_COLLECTION, pages)
 
 
-def publish_region_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_region_dashboards(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish one dashboard per region, and return each with its totals."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_region_dashboards(warehouse, valid_sales(read_transactions(spark, data_dir)))
     return money.as_doubles(warehouse.read(REGION_DASHBOARDS))

@@ -15,6 +15,9 @@ from tillroll.storage import documents, scratch
 from tillroll.storage.warehouse import Warehouse
 
 MONTHLY_REVENUE = "monthly-revenue"
+SALES_TRENDS = "sales-trends"
+
+_BOTH_SERIES = (specs.REVENUE, specs.ORDERS)
 
 
 def series_points(rows: DataFrame, x_key: str, series: Sequence[specs.Series]) -> DataFrame:
@@ -100,11 +103,25 @@ def sales_by_day(transactions: DataFrame) -> DataFrame:
     )
 
 
+def publish_trends(warehouse: Warehouse, transactions: DataFrame) -> str:
+    """Publish :func:`sales_by_day` and :func:`pie_slices` as a dashboard, and return its path."""
+    by_day = specs.points(["position"], "sale_date", "revenue", "orders")
+    line = specs.plot("line", by_day, "sale_date", _BOTH_SERIES, title="Daily Sales")
+    slices = specs.points(["position"], "slice_label", "revenue")
+    pie = specs.plot("pie", slices, "slice_label", [specs.REVENUE], title="Revenue by Category")
+    document = (
+        sales_by_day(transactions)
+        .agg(line.alias("line"))
+        .select(specs.dashboard(F.col("line"), pie_slices(transactions).agg(pie).scalar()))
+    )
+    return documents.publish(warehouse, SALES_TRENDS, document)
+
+
 def region_bar_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar chart of revenue and orders per region, as one row per bar."""
     regions = totals_by(read_transactions(spark, data_dir), "region")
     ranked = ranked_regions(regions.toDF("region", "total_orders", "total_revenue"))
-    return series_points(ranked, "region", [specs.REVENUE, specs.ORDERS])
+    return series_points(ranked, "region", _BOTH_SERIES)
 
 
 def category_pie_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,13 +129,25 @@ def category_pie_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.as_doubles(pie_slices(read_transactions(spark, data_dir)))
 
 
-def monthly_revenue_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_chart(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Publish the bar chart of revenue per month, and return its data."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     months = revenue_by_month(read_transactions(spark, data_dir))
-    publish_monthly_revenue(Warehouse.temporary(spark), months)
+    publish_monthly_revenue(warehouse, months)
     return money.as_doubles(months)
 
 
 def daily_revenue_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line chart of daily revenue and orders, with zeros on days without sales."""
     return money.as_doubles(sales_by_day(read_transactions(spark, data_dir)))
+
+
+def publish_trend_dashboard(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the daily line and the category pie as one dashboard, and return its charts."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    publish_trends(warehouse, read_transactions(spark, data_dir))
+    return documents.read_charts(warehouse, SALES_TRENDS)

@@ -1,10 +1,14 @@
 """The command line, through which a scheduler or a person runs a job against a warehouse."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+
+from tillroll.jobs import JOBS, STREAMS
 from tillroll.plans.backfill import run_backfill
 from tillroll.plans.custom_task import run_task
 from tillroll.plans.daily import daily_tasks, run_job
@@ -13,19 +17,8 @@ from tillroll.session import build_session
 from tillroll.sources.tables import read_transactions, stream_table
 from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
-from tillroll.streaming import corrections, ingest, sessions, totals
 
-_FEED, _CHANGES = "raw_transactions", "transaction_changes"
-_STREAMS = {
-    "ingest": (ingest.start_ingest, _FEED),
-    "drop-repeats": (ingest.start_dropping_repeats, _FEED),
-    "summary": (totals.start_summary, _FEED),
-    "hourly-intake": (totals.start_hourly_intake, _FEED),
-    "live-dashboard": (totals.start_live_dashboard, _FEED),
-    "feed-sessions": (sessions.start_feed_sessions, _FEED),
-    "apply-corrections": (corrections.start_applying_corrections, _CHANGES),
-    "match-corrections": (corrections.start_matching_corrections, _FEED, _CHANGES),
-}
+_PREVIEW_ROWS = 20
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,8 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.conf)
-    spark = build_session(options.master, settings)
+    spark = build_session(options.master, dict(options.conf))
     warehouse = Warehouse(spark, options.warehouse, options.env, options.catalog_prefix)
     print(reports.to_json(options.run(warehouse, options)))
 
@@ -57,35 +49,79 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     return run_backfill(warehouse, source, options.first_day, options.last_day, steps=options.steps)
 
 
-def _task(warehouse: Warehouse, options: argparse.Namespace) -> dict:
-    """Run a task function from a file or module."""
-    call = options.function, options.entrypoint, options.args
-    return run_task(warehouse, options.name or options.entrypoint, *call, options.viz_id)
-
-
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """Run a stream on from where it last stopped."""
-    start, *tables = _STREAMS[options.stream]
+    start, *tables = STREAMS[options.stream]
     sources = [stream_table(warehouse.spark, options.data, table) for table in tables]
     start(warehouse, *sources, interval=options.interval).awaitTermination()
     return {"status": "success", "stream": options.stream}
 
 
+def _task(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Run a task function of your own, from a file or module."""
+    call = options.function, options.entrypoint, options.args
+    return run_task(warehouse, options.name or options.entrypoint, *call, options.viz_id)
+
+
+def _run(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Run any load or report by its name."""
+    job = JOBS[options.job]
+    parameters = inspect.signature(job).parameters
+    arguments = {"warehouse": warehouse} if "warehouse" in parameters else {}
+    for name, text in options.set:
+        default = parameters[name].default if name in parameters else None
+        if not isinstance(default, date | int | float | str):
+            raise SystemExit(f"{options.job} has no parameter {name} that can be set")
+        convert = type(default).fromisoformat if isinstance(default, date) else type(default)
+        arguments[name] = convert(text)
+    return _deliver(warehouse, job(warehouse.spark, options.data, **arguments), options.into)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Query the stored tables of an environment."""
+    warehouse.attach()
+    return _deliver(warehouse, warehouse.spark.sql(options.statement), options.into)
+
+
+def _deliver(warehouse: Warehouse, result: DataFrame, table: str | None) -> dict:
+    if table:
+        return {"table": table, "records_output": warehouse.replace(table, result)}
+    return {"first_rows": [row.asDict(recursive=True) for row in result.take(_PREVIEW_ROWS)]}
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+def _job_list() -> str:
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Daily sales reporting on Spark.")
     commands = parser.add_subparsers(required=True)
     now = datetime.now(UTC)
-
-    def command(name: str, run, reads_data: bool = True) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    settings = {"action": "append", "default": [], "type": _setting, "metavar": "NAME=VALUE"}
+
+    def command(name: str, run: Callable, reads_data: bool = True) -> argparse.ArgumentParser:
+        sub = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         sub.set_defaults(run=run)
         if reads_data:
             sub.add_argument("--data", required=True, help="folder of the source tables")
         sub.add_argument("--warehouse", required=True, help="folder of the stored tables")
         sub.add_argument("--env", help="environment (default: that of the run context)")
-        sub.add_argument("--catalog-prefix", default="", help="goes before namespaces in the catalog")
+        sub.add_argument("--catalog-prefix", default="", help="for the namespaces in the catalog")
         sub.add_argument("--master", help="Spark master, when not run by spark-submit")
-        sub.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+        sub.add_argument("--conf", **settings, help="a Spark setting")
         return sub
 
     daily = command("daily", _daily)
@@ -102,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     backfill.add_argument("--steps", type=int, default=1, help="parts that are stored one by one")
 
+    stream = command("stream", _stream)
+    stream.add_argument("stream", choices=list(STREAMS))
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+
     task = command("task", _task, reads_data=False)
     task.add_argument("function", help="Python file or module name")
     task.add_argument("args", nargs="*", help="passed to the function after the session")
@@ -109,7 +149,13 @@ def _parser() -> argparse.ArgumentParser:
     task.add_argument("--name", help="of the task's report and table (default: the entry point)")
     task.add_argument("--viz-id", help="publish the result under this name")
 
-    stream = command("stream", _stream)
-    stream.add_argument("stream", choices=list(_STREAMS))
-    stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
+    run = command("run", _run)
+    run.epilog = _job_list()
+    run.add_argument("job", choices=list(JOBS), metavar="job", help="one of the jobs below")
+    run.add_argument("--set", **settings, help="a parameter of the job, such as cutoff=2024-12-04")
+
+    sql = command("sql", _sql, reads_data=False)
+    sql.add_argument("statement")
+    for sub in (run, sql):
+        sub.add_argument("--into", metavar="TABLE", help="store the result instead of a preview")
     return parser

@@ -16,6 +16,11 @@ def with_common_rows(statement: str) -> str:
     return f"{_COMMON.read_text('utf-8')}SELECT * FROM (\n{statement}\n)"
 
 
+def defined_names() -> list[str]:
+    """The names of the reports that have a statement."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/*.sql") if path != _COMMON)
+
+
 def sql_definition(name: str) -> str:
     """The complete statement for the report of that name."""
     (path,) = _PACKAGE.glob(f"*/{name}.sql")

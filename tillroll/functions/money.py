@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.numbers import wide_sum
+
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 
 _AMOUNT_LIMIT = 1e14
-_UNITS_PER_DOLLAR = 10_000
+_UNIT = Decimal("0.0001")
 # Below this size a double tells all amounts with four decimals apart.
 _LOSSLESS_LIMIT = 1e10
-_LOW_BITS = 20
 
 
 def is_usable(amount: Column) -> Column:
@@ -26,32 +27,31 @@ def is_usable(amount: Column) -> Column:
     return (amount > -_AMOUNT_LIMIT) & (amount < _AMOUNT_LIMIT)
 
 
-def exact(amount: Column) -> Column:
-    """The amount as ``decimal(18,4)``, or null if it is not usable."""
-    return F.when(is_usable(amount), amount.cast(AMOUNT))
+def exact(amount: Column, decimals: int = 4) -> Column:
+    """The amount as a decimal, halves away from zero, or null if it is not usable."""
+    return F.when(is_usable(amount), amount.cast(DecimalType(18, decimals)))
 
 
-def units(amount: Column) -> Column:
-    """:func:`exact` as a whole number of ten-thousandths of a dollar.
+def units(amount: Column, decimals: int = 4) -> Column:
+    """:func:`exact` as a whole number: of ten-thousandths of a dollar or, for 2 decimals, of cents.
 
     Spark casts a double to decimal by way of text. Ordinary amounts skip that cast.
     """
-    scaled = F.rint(amount * _UNITS_PER_DOLLAR)
-    lossless = (F.abs(amount) < _LOSSLESS_LIMIT) & (scaled / _UNITS_PER_DOLLAR == amount)
-    rounded = exact(amount) * _UNITS_PER_DOLLAR
+    per_dollar = 10**decimals
+    scaled = F.rint(amount * per_dollar)
+    lossless = (F.abs(amount) < _LOSSLESS_LIMIT) & (scaled / per_dollar == amount)
+    rounded = exact(amount, decimals) * per_dollar
     return F.when(lossless, scaled.cast("bigint")).otherwise(rounded.cast("bigint"))
 
 
-def total(amount: Column) -> Column:
-    """Aggregate: the sum of the :func:`exact` amounts, null if there are none.
+def from_units(ten_thousandths: Column) -> Column:
+    """The decimal amount that a whole number of ten-thousandths of a dollar makes."""
+    return (ten_thousandths * F.lit(_UNIT)).cast(TOTAL)
 
-    The high and low bits of the amounts are summed as two integers. That is about twice as fast
-    as a decimal sum and, unlike a single integer, has room for trillions of rows in one group.
-    """
-    whole = units(amount)
-    high = F.sum(F.shiftright(whole, _LOW_BITS)).cast("decimal(19,0)")
-    low = F.sum(whole.bitwiseAND(2**_LOW_BITS - 1))
-    return ((high * 2**_LOW_BITS + low) * F.lit(1 / Decimal(_UNITS_PER_DOLLAR))).cast(TOTAL)
+
+def total(amount: Column) -> Column:
+    """Aggregate: the sum of the :func:`exact` amounts, null if there are none."""
+    return from_units(wide_sum(units(amount)))
 
 
 def to_cents(amount: Column) -> Column:

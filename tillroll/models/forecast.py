@@ -55,7 +55,8 @@ def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
     expected = rate * 7 * weekday_share * _season(pooled)
     # Absolute errors are least at the median, which is 0 until ln 2 transactions are expected.
     median = F.greatest(expected - math.log(2), F.lit(0.0))
-    usual_revenue = F.greatest(F.try_divide(F.col("revenue").cast("double"), "transactions"), F.lit(0.0))
+    mean_revenue = F.try_divide(F.col("revenue").cast("double"), "transactions")
+    usual_revenue = F.greatest(mean_revenue, F.lit(0.0))
     closed = (F.col("last_week") == 0) & (rate * 7 > _CLOSED_IF_MISSING)
     horizon = [cutoff + timedelta(days=day) for day in range(HORIZON_DAYS)]
     return regions.withColumn("sale_date", F.explode(F.lit(horizon))).select(
@@ -159,9 +160,12 @@ def run_backtest(warehouse: Warehouse, sales: DataFrame, cutoff: date) -> report
 
 
 def forecast_region_revenue(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 12, 4)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 12, 4),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast each region's daily revenue from the cutoff on, beside actual and naive figures."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_backtest(warehouse, valid_sales(read_transactions(spark, data_dir)), cutoff)
     return warehouse.read(REVENUE_FORECAST)

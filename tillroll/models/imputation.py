@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.models.prices import PriceModel
-from tillroll.operators.summary import totals_by
 from tillroll.operators.validation import dated
 from tillroll.sources.tables import TRANSACTION_COLUMNS, read_transactions
 from tillroll.storage import reports
@@ -22,6 +21,8 @@ CATEGORY_SUGGESTIONS = "analytics.category_suggestions"
 
 LAST_QUARTER = date(2024, 10, 1)
 
+_LISTED = (*TRANSACTION_COLUMNS, "role")
+
 
 def _split(rows: DataFrame, missing: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The rows to learn from, and those to predict for with their ``role``."""
@@ -42,12 +43,13 @@ def run_revenue_estimates(
     units = money.units(F.col("revenue"))
     rows = dated(transactions.where(labelled & (F.col("orders") > 0)))
     training, open_rows = _split(rows.where(F.nvl(units, F.lit(1)) > 0), units.isNull(), cutoff)
-    estimates = PriceModel.fit(training, cutoff).estimate_revenue(open_rows)
-    taken = estimates.withColumn("revenue", money.exact(F.col("revenue")).cast("double"))
-    warehouse.replace(REVENUE_ESTIMATES, taken.select(*TRANSACTION_COLUMNS, "role", "estimated_revenue"))
+    model = PriceModel.fit(training, cutoff)
+    estimates = model.estimate_revenue(open_rows).select(*_LISTED, "estimated_revenue")
+    taken = money.exact(F.col("revenue")).cast("double")
+    warehouse.replace(REVENUE_ESTIMATES, estimates.withColumn("revenue", taken))
 
-    flat_value = totals_by(training).select(F.col("revenue").cast("double") / F.col("orders"))
-    predictions = {"model": F.col("estimated_revenue"), "baseline": F.col("orders") * flat_value.scalar()}
+    baseline = F.col("orders") * F.lit(model.mean_order_value)
+    predictions = {"model": F.col("estimated_revenue"), "baseline": baseline}
     errors = [
         F.percentile_approx(F.abs(prediction / F.col("revenue") - 1), 0.5, 1000).alias(name)
         for name, prediction in predictions.items()
@@ -69,11 +71,11 @@ def run_category_suggestions(
     rows = dated(transactions.where(F.col("region").isNotNull() & paid))
     training, open_rows = _split(rows, F.col("category").isNull(), cutoff)
     model = PriceModel.fit(training, cutoff)
-    suggestions = model.suggest_category(open_rows)
-    columns = *TRANSACTION_COLUMNS, "role", "suggested_category"
-    warehouse.replace(CATEGORY_SUGGESTIONS, suggestions.select(*columns))
+    suggestions = model.suggest_category(open_rows).select(*_LISTED, "suggested_category")
+    warehouse.replace(CATEGORY_SUGGESTIONS, suggestions)
 
-    predictions = {"model": F.col("suggested_category"), "baseline": F.lit(model.commonest_category)}
+    baseline = F.lit(model.commonest_category)
+    predictions = {"model": F.col("suggested_category"), "baseline": baseline}
     hits = [
         F.avg((prediction == F.col("category")).cast("int")).alias(name)
         for name, prediction in predictions.items()
@@ -83,18 +85,24 @@ def run_category_suggestions(
 
 
 def estimate_missing_revenue(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_QUARTER,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Estimate the revenue of the transactions without a usable one, and of the test rows."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_revenue_estimates(warehouse, read_transactions(spark, data_dir), cutoff)
     return warehouse.read(REVENUE_ESTIMATES)
 
 
 def suggest_missing_category(
-    spark: SparkSession, data_dir: str, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = LAST_QUARTER,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Suggest a category for the transactions without one, and for the test rows."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_category_suggestions(warehouse, read_transactions(spark, data_dir), cutoff)
     return warehouse.read(CATEGORY_SUGGESTIONS)

@@ -2,7 +2,7 @@
 
 The logarithm of the order value is taken as a category's level, plus a region's markup, plus a
 steady trend, plus noise. Logarithms keep the few amounts that are a hundred times too high from
-pulling the fit away. One scan sums the sales per region and category; the rest works on those sums.
+pulling the fit away. One scan sums the sales per region and category, and the rest works on those.
 """
 
 import math
@@ -13,12 +13,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import days
-from tillroll.functions.numbers import repeatable_sum
+from tillroll.functions import days, money
+from tillroll.functions.numbers import repeatable_sum, wide_sum
 from tillroll.storage import scratch
 
 # Logarithms are summed as whole numbers of this fraction, which makes the fit repeatable.
 _LOG_UNITS = 100_000
+# The products of logarithm y and month t that a least-squares line needs.
+_PRODUCTS = {"yy": ("y", "y"), "ty": ("t", "y"), "tt": ("t", "t")}
 # Predictions stay within e**-30 and e**30, however far a date lies from the training rows.
 _LOG_LIMIT = 30.0
 _LEAST_NOISE = 0.02
@@ -29,14 +31,6 @@ _STEPS_PER_NOISE = 3
 _BELL_STEPS = 9
 
 
-def _log_order_value() -> Column:
-    return F.log("revenue") - F.log("orders")
-
-
-def _months_since(origin: date) -> Column:
-    return (days.month_number(F.col("sale_date")) - days.month_number(F.lit(origin))).cast("bigint")
-
-
 @dataclass(frozen=True)
 class PriceModel:
     """The fitted model. Its tables have one row per label, or per pair of labels that was sold."""
@@ -46,6 +40,7 @@ class PriceModel:
     monthly_trend: float
     noise: float
     sales_count: int
+    mean_order_value: float | None
     categories: DataFrame
     regions: DataFrame
     pairs: DataFrame
@@ -53,33 +48,20 @@ class PriceModel:
     @classmethod
     def fit(cls, sales: DataFrame, origin: date) -> "PriceModel":
         """Fit to dated sales with both labels and positive amounts; time counts from ``origin``."""
-        y, t = F.rint(_log_order_value() * _LOG_UNITS).cast("bigint"), _months_since(origin)
-        products = {"yy": ("y", "y"), "ty": ("t", "y"), "tt": ("t", "t")}
-        sums = (
-            sales.select("region", "category", y.alias("y"), t.alias("t"))
-            .groupBy("region", "category")
-            .agg(
-                F.count("*").alias("sold"),
-                *[F.sum(name).cast("double").alias(name) for name in ("y", "t")],
-                *[
-                    F.sum((F.col(a) * F.col(b)).cast("decimal(18,0)")).cast("double").alias(name)
-                    for name, (a, b) in products.items()
-                ],
-            )
-        )
+        sold, y, t = F.col("sold"), F.col("y"), F.col("t")
         # Trend and noise are measured within the pairs, where levels and markups cancel out.
-        within = {
-            name: F.col(name) - F.col(a) * F.col(b) / F.col("sold") for name, (a, b) in products.items()
-        }
-        terms = within | {name: F.col(name) for name in ("sold", "y", "t")} | {"pairs": F.lit(1)}
-        pairs, total = scratch.materialize_measured(
-            sums, **{name: F.zeroifnull(repeatable_sum(term, 6)) for name, term in terms.items()}
+        within = {n: F.col(n) - F.col(a) * F.col(b) / sold for n, (a, b) in _PRODUCTS.items()}
+        terms = {**within, "sold": sold, "y": y, "t": t}
+        sums, total = scratch.materialize_measured(
+            _pair_sums(sales, origin),
+            pairs=F.count("*"),
+            order_value=F.sum("revenue").cast("double") / F.sum("orders"),
+            **{name: F.zeroifnull(repeatable_sum(term, 6)) for name, term in terms.items()},
         )
         slope = total["ty"] / total["tt"] if total["tt"] > 0 else 0.0
-        variance = max(total["yy"] - slope * total["ty"], 0) / max(total["sold"] - total["pairs"], 1)
-        pairs = pairs.select(
-            "region", "category", "sold", ((F.col("y") - slope * F.col("t")) / _LOG_UNITS).alias("y")
-        )
+        unexplained = max(total["yy"] - slope * total["ty"], 0)
+        variance = unexplained / max(total["sold"] - total["pairs"], 1)
+        pairs = sums.select("region", "category", sold, ((y - slope * t) / _LOG_UNITS).alias("y"))
         categories, regions = _levels_and_markups(pairs)
         return cls(
             origin=origin,
@@ -87,6 +69,7 @@ class PriceModel:
             monthly_trend=slope / _LOG_UNITS,
             noise=max(math.sqrt(variance) / _LOG_UNITS, _LEAST_NOISE),
             sales_count=int(total["sold"]),
+            mean_order_value=total["order_value"],
             categories=categories,
             regions=regions,
             pairs=pairs,
@@ -108,30 +91,20 @@ class PriceModel:
         The likeliest category is worked out beforehand for each region and step of order value, so
         a row needs only a lookup. An order value that fits no category gets the commonest one.
         """
-        width, level = self.noise / _STEPS_PER_NOISE, F.col("level")
-        centre = F.round(level / width).cast("bigint")
-        priors = self.categories.select(
-            "category", level, (F.col("sold") * (_MIX_PRIOR / max(self.sales_count, 1))).alias("prior")
-        )
-
-        def likeliest(candidates: DataFrame, weight: Column, name: str, *keys: str) -> DataFrame:
-            steps = F.explode(F.sequence(centre - _BELL_STEPS, centre + _BELL_STEPS))
-            score = F.log(weight) - ((F.col("step") * width - level) / self.noise) ** 2 / 2
-            best = F.max(F.struct(score.alias("score"), "category")).alias(name)
-            by_step = candidates.withColumn("step", steps).groupBy(*keys, "step")
-            return scratch.materialize(by_step.agg(best))
-
-        anywhere = likeliest(priors, F.col("prior"), "anywhere")
+        prior = F.col("sold") * (_MIX_PRIOR / max(self.sales_count, 1))
+        priors = self.categories.select("category", "level", prior.alias("prior"))
+        anywhere = self._likeliest(priors, F.col("prior"))
         sold_here = self.pairs.join(priors, "category")
-        regional = likeliest(sold_here, F.col("sold") + F.col("prior"), "regional", "region")
-        choice = F.greatest("anywhere", "regional")["category"]
+        regional = self._likeliest(sold_here, F.col("sold") + F.col("prior"), "region")
+
+        likeliest = F.greatest("anywhere", "regional")["category"]
+        suggestion = F.coalesce(likeliest, F.lit(self.commonest_category))
         return (
             rows.join(self.regions, "region", "left")
-            .withColumn("step", F.round((_log_order_value() - self._offset()) / width).cast("bigint"))
-            .join(anywhere, "step", "left")
-            .join(regional, ["region", "step"], "left")
-            .withColumn("suggested_category", F.coalesce(choice, F.lit(self.commonest_category)))
-            .select(*rows.columns, "suggested_category")
+            .withColumn("step", self._step(_log_order_value() - self._offset()))
+            .join(anywhere.withColumnRenamed("best", "anywhere"), "step", "left")
+            .join(regional.withColumnRenamed("best", "regional"), ["region", "step"], "left")
+            .select(*rows.columns, suggestion.alias("suggested_category"))
         )
 
     @cached_property
@@ -140,9 +113,51 @@ class PriceModel:
         most_sold = F.min_by("category", F.struct(-F.col("sold"), "category"))
         return self.categories.agg(most_sold).first()[0]
 
+    @property
+    def _step_width(self) -> float:
+        return self.noise / _STEPS_PER_NOISE
+
+    def _step(self, log_value: Column) -> Column:
+        return F.round(log_value / self._step_width).cast("bigint")
+
     def _offset(self) -> Column:
         return F.zeroifnull("markup") + self.monthly_trend * _months_since(self.origin)
 
+    def _likeliest(self, candidates: DataFrame, weight: Column, *keys: str) -> DataFrame:
+        """Per value of the keys and ``step``, the score and category of the ``best`` candidate."""
+        centre = self._step(F.col("level"))
+        steps = F.explode(F.sequence(centre - _BELL_STEPS, centre + _BELL_STEPS))
+        deviation = (F.col("step") * self._step_width - F.col("level")) / self.noise
+        score = F.log(weight) - deviation**2 / 2
+        best = F.max(F.struct(score.alias("score"), "category")).alias("best")
+        by_step = candidates.withColumn("step", steps).groupBy(*keys, "step")
+        return scratch.materialize(by_step.agg(best))
+
+
+def _log_order_value() -> Column:
+    return F.log("revenue") - F.log("orders")
+
+
+def _months_since(origin: date) -> Column:
+    return (days.month_number(F.col("sale_date")) - days.month_number(F.lit(origin))).cast("bigint")
+
+
+def _pair_sums(sales: DataFrame, origin: date) -> DataFrame:
+    """Per region and category, all the sums that the fit needs."""
+    y, t = F.rint(_log_order_value() * _LOG_UNITS).cast("bigint"), _months_since(origin)
+    products = {name: F.col(a) * F.col(b) for name, (a, b) in _PRODUCTS.items()}
+    terms = {"y": F.col("y"), "t": F.col("t"), **products}
+    return (
+        sales.withColumns({"y": y, "t": t})
+        .groupBy("region", "category")
+        .agg(
+            F.count("*").alias("sold"),
+            F.sum("orders").alias("orders"),
+            money.total(F.col("revenue")).alias("revenue"),
+            *[wide_sum(term).cast("double").alias(name) for name, term in terms.items()],
+        )
+    )
+
 
 def _levels_and_markups(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the pairs' summed logarithms ``y`` into the two effects, by fitting each in turn."""

@@ -7,14 +7,12 @@ begin in one segment, and each further segment is founded by the region that is
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import repeatable_sum
 from tillroll.operators.validation import valid_sales
 from tillroll.sources.tables import read_transactions
 from tillroll.storage import scratch
 
 # Distances that differ by less are equal; it keeps rounding from moving a region back and forth.
 _TOLERANCE = 1e-7
-_SQUARE_DECIMALS = 30
 
 
 def segment_regions(sales: DataFrame, segments: int = 5) -> DataFrame:
@@ -23,70 +21,85 @@ def segment_regions(sales: DataFrame, segments: int = 5) -> DataFrame:
     No region is nearer to another centre than to its own. Segments are numbered from 1 by their
     smallest region, and are fewer only if there are fewer distinct mixes.
     """
-    mixes = scratch.materialize(
-        sales.groupBy("region", "category")
-        .agg(F.sum("orders").alias("orders"))
-        .withColumn("total_orders", F.sum("orders").over(Window.partitionBy("region")))
-    )
+    region, segment, nearest = map(F.col, ("region", "segment", "nearest"))
+    least = F.array_min("distances")
+    misfit = F.when(least > _TOLERANCE, F.struct(F.col("total_orders") * least**2, region))
+    progress = [
+        F.count_if(nearest != segment),
+        F.array(*[F.min(F.when(nearest == number, region)) for number in range(segments)]),
+        F.max(misfit)["region"],
+    ]
+
+    pairs = sales.groupBy("region", "category").agg(F.sum("orders").alias("orders"))
+    mixes = scratch.materialize(pairs)
     members = mixes.withColumn("segment", F.lit(0))
-    segment, nearest, distance = F.col("segment"), F.col("nearest"), F.col("distance")
-    misfit = F.struct(F.col("total_orders") * F.array_min("distances") ** 2, "region")
     while True:
-        regions, state = scratch.materialize_measured(
-            _distances(members, segments),
-            moves=F.count_if(nearest != segment),
-            leaders=F.array(*[F.min(F.when(nearest == s, F.col("region"))) for s in range(segments)]),
-            worst_served=F.max(F.when(F.array_min("distances") > _TOLERANCE, misfit))["region"],
-        )
-        leaders, target = state["leaders"], nearest
-        if None in leaders and state["worst_served"] is not None:
-            founder = F.col("region") == state["worst_served"]
-            target = F.when(founder, leaders.index(None)).otherwise(nearest)
-        elif not state["moves"]:
+        regions = _distances(members, segments)
+        moves, leaders, worst_served = regions.agg(*progress).first()
+        if None in leaders and worst_served is not None:
+            target = F.when(region == worst_served, leaders.index(None)).otherwise(nearest)
+        elif moves:
+            target = nearest
+        else:
             break
         members = mixes.join(regions.select("region", target.alias("segment")), "region")
 
     in_order = sorted(leader for leader in leaders if leader is not None)
     numbers = F.lit([0 if leader is None else in_order.index(leader) + 1 for leader in leaders])
-    return regions.select("region", "total_orders", numbers[segment].alias("segment"), distance)
+    return regions.select("region", "total_orders", numbers[segment].alias("segment"), "distance")
+
+
+def _overlaps(members: DataFrame, segments: int) -> DataFrame:
+    """Per region, the dot products of its orders with themselves and with each segment's."""
+    orders, segment = F.col("orders"), F.col("segment")
+    pooled = [F.sum(F.when(segment == n, orders).otherwise(0)) for n in range(segments)]
+    centres = members.groupBy("category").agg(F.array(*pooled).alias("pooled"))
+
+    def dot(other: Column) -> Column:
+        return F.sum(orders.cast("decimal(18,0)") * other.cast("decimal(18,0)"))
+
+    return (
+        members.join(centres, "category")
+        .groupBy("region", "segment")
+        .agg(
+            F.sum(orders).alias("total_orders"),
+            dot(orders).alias("square"),
+            F.array(*[dot(F.col("pooled")[n]) for n in range(segments)]).alias("overlaps"),
+        )
+    )
 
 
 def _distances(members: DataFrame, segments: int) -> DataFrame:
-    """Per region: the ``distances`` to all centres, the ``distance`` to its own, and the ``nearest``.
+    """Per region: the ``distances`` to all centres, the ``distance`` to its own, the ``nearest``.
 
-    The weighted mean of mixes is the mix of the segment's pooled orders. The categories that a
-    region does not sell have no rows; their part of a distance is the centre's whole square less
-    what the region's rows cover, which is exact because it is taken in whole orders.
+    A centre, the weighted mean of mixes, is the mix of the segment's pooled orders. So distances
+    follow from dot products of whole numbers, which are exact, and to which unsold categories add
+    nothing. A segment's product with itself is the sum of its members' products with it.
     """
-    places = range(segments)
-    pooled = [F.col(f"pooled_{s}") for s in places]
+    orders, segment = F.col("total_orders"), F.col("segment")
 
-    def square(orders: Column) -> Column:
-        return orders.cast("decimal(18,0)") * orders.cast("decimal(18,0)")
+    def per_segment(value: Column) -> Column:
+        sums = [F.sum(F.when(segment == number, value)) for number in range(segments)]
+        return F.array(*sums).cast("array<double>")
 
-    in_segment = [F.when(F.col("segment") == s, F.col("orders")).otherwise(0) for s in places]
-    centres, size = scratch.materialize_measured(
-        members.groupBy("category").agg(*[F.sum(in_segment[s]).alias(f"pooled_{s}") for s in places]),
-        orders=F.array(*[F.sum(orders) for orders in pooled]),
-        squares=F.array(*[F.sum(square(orders)) for orders in pooled]),
+    regions, centres = scratch.materialize_measured(
+        _overlaps(members, segments),
+        orders=per_segment(orders),
+        squares=per_segment(F.col("overlaps")[segment]),
     )
+    sizes, squares = (F.lit(centres[name]).cast("array<double>") for name in ("orders", "squares"))
 
-    def distance_to(s: int) -> Column:
-        if not size["orders"][s]:
-            return F.lit(None).cast("double")
-        gap = F.col("orders") / F.col("total_orders") - pooled[s] / size["orders"][s]
-        unsold = (F.lit(size["squares"][s]) - F.sum(square(pooled[s]))) / float(size["orders"][s]) ** 2
-        return F.sqrt(repeatable_sum(gap * gap, _SQUARE_DECIMALS) + unsold)
+    def distance(overlap: Column, number: Column) -> Column:
+        size = sizes[number]
+        shared = overlap.cast("double") / (orders * size)
+        squared = F.col("square") / orders**2 - 2 * shared + squares[number] / size**2
+        return F.when(squared < _TOLERANCE**2, 0.0).otherwise(F.sqrt(squared))
 
-    own, least = F.col("distances")[F.col("segment")], F.array_min("distances")
+    own, least = F.col("distances")[segment], F.array_min("distances")
     closest = (F.array_position("distances", least) - 1).cast("int")
-    return (
-        members.join(centres, "category")
-        .groupBy("region", "total_orders", "segment")
-        .agg(F.array(*map(distance_to, places)).alias("distances"))
-        .withColumn("distance", own)
-        .withColumn("nearest", F.when(least < own - _TOLERANCE, closest).otherwise(F.col("segment")))
-    )
+    nearest = F.when(least < own - _TOLERANCE, closest).otherwise(segment)
+    measured = regions.withColumn("distances", F.transform("overlaps", distance))
+    return measured.withColumns({"distance": own, "nearest": nearest})
 
 
 def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.monitoring.reliability import task_outcomes
 from tillroll.operators.graphs import dependency_levels, nearest_starts
 from tillroll.sources.tables import read_table
 from tillroll.storage import scratch
@@ -13,8 +14,8 @@ _JOB = ("repo_id", "job_name")
 def task_needs(definitions: DataFrame) -> DataFrame:
     """Per job, each task as ``node``: once with null, and once with each name that it ``needs``."""
     listed = F.coalesce("depends_on", F.array())
-    needs = F.explode(F.array_append(listed, F.lit(None).cast("string")))
-    return definitions.select(*_JOB, F.col("task_name").alias("node"), needs.alias("needs")).distinct()
+    needs = F.explode(F.array_append(listed, F.lit(None).cast("string"))).alias("needs")
+    return definitions.select(*_JOB, F.col("task_name").alias("node"), needs).distinct()
 
 
 def audit_definitions(definitions: DataFrame) -> DataFrame:
@@ -35,17 +36,38 @@ def tasks_to_rerun(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     ``cause`` is the nearest broken task, and ``distance`` the number of steps from it.
     """
     broken = scratch.materialize(
-        runs.where(F.col("status").isin("failed", "success"))
-        .dropna(subset=["execution_id", "job_name", "task_name"])
-        .groupBy(*_JOB, "execution_id", F.col("task_name").alias("node"))
-        .agg(F.every(F.col("status") == "failed").alias("is_broken"))
-        .where("is_broken")
-        .drop("is_broken")
+        task_outcomes(runs)
+        .where(F.col("has_failed") & ~F.col("has_succeeded"))
+        .select(*_JOB, "execution_id", F.col("task_name").alias("node"))
     )
     reached = nearest_starts(task_needs(definitions), broken, _JOB)
     return reached.withColumnsRenamed({"node": "task_name", "start": "cause"})
 
 
+def early_starts(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Per execution, each task and ``dependency`` that had not succeeded when the task started.
+
+    A dependency that took no part in the execution does not count, since a task may be run alone.
+    """
+    outcomes = scratch.materialize(task_outcomes(runs))
+    links = task_needs(definitions).toDF(*_JOB, "task_name", "dependency")
+    dependencies = outcomes.select(
+        *_JOB,
+        "execution_id",
+        F.col("task_name").alias("dependency"),
+        "has_succeeded",
+        F.col("succeeded_at").alias("dependency_succeeded_at"),
+    )
+    started, ready = F.col("started_at"), F.col("dependency_succeeded_at")
+    return (
+        outcomes.select(*_JOB, "execution_id", "task_name", started)
+        .join(links.where(F.col("dependency") != F.col("task_name")), [*_JOB, "task_name"])
+        .join(dependencies, [*_JOB, "execution_id", "dependency"])
+        .where(~F.col("has_succeeded") | (ready > started))
+        .select(*_JOB, "execution_id", "task_name", "dependency", started, ready)
+    )
+
+
 def task_dependency_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit all job definitions for their order of tasks, cycles and unknown dependencies."""
     return audit_definitions(read_table(spark, data_dir, "task_definitions"))
@@ -55,3 +77,9 @@ def failed_task_rerun_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every execution that was left broken, the tasks to run again."""
     runs = read_table(spark, data_dir, "task_runs")
     return tasks_to_rerun(runs, read_table(spark, data_dir, "task_definitions"))
+
+
+def premature_task_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tasks that started before their input was ready, and so may have read old data."""
+    runs = read_table(spark, data_dir, "task_runs")
+    return early_starts(runs, read_table(spark, data_dir, "task_definitions"))

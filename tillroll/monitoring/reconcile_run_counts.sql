@@ -9,6 +9,7 @@ WITH last_runs AS (
 SELECT repo_id, execution_id, max(records) FILTER (task_name = 'extract') AS records_extracted,
     max(records) FILTER (task_name = 'transform') AS records_input,
     records_input - records_extracted AS difference,
-    CASE WHEN difference IS NULL THEN 'unknown' WHEN difference = 0 THEN 'match' ELSE 'mismatch' END AS verdict
+    CASE WHEN difference IS NULL THEN 'unknown' WHEN difference = 0 THEN 'match' ELSE 'mismatch' END
+        AS verdict
 FROM last_runs
 GROUP BY repo_id, execution_id

@@ -53,16 +53,16 @@ def typed_reports(runs: DataFrame) -> DataFrame:
 def count_reconciliation(runs: DataFrame) -> DataFrame:
     """Per execution, whether its last transform read as many rows as its last extract wrote."""
     counted = {"extract": "records_extracted", "transform": "records_input"}
-    task = F.col("task_name")
-    relevant = (F.col("status") == "success") & F.col("execution_id").isNotNull() & task.isin(*counted)
+    task, recency = F.col("task_name"), F.struct("started_at", "run_id")
+    successes = runs.where((F.col("status") == "success") & task.isin(*counted))
     last_counts = [
-        F.max_by(_reported(field), F.when(task == name, F.struct("started_at", "run_id"))).alias(field)
+        F.max_by(_reported(field), F.when(task == name, recency)).alias(field)
         for name, field in counted.items()
     ]
-    difference = F.col("difference")
-    verdict = F.when(difference == 0, "match").when(difference != 0, "mismatch").otherwise("unknown")
+    agree = F.col("difference") == 0
+    verdict = F.when(agree, "match").when(~agree, "mismatch").otherwise("unknown")
     return (
-        json_values.with_parsed(runs.where(relevant), "result_text", "report")
+        json_values.with_parsed(successes.dropna(subset="execution_id"), "result_text", "report")
         .groupBy("repo_id", "execution_id")
         .agg(*last_counts)
         .withColumn("difference", F.try_subtract("records_input", "records_extracted"))

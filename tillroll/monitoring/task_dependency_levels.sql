@@ -11,7 +11,8 @@ walks (repo_id, job_name, origin, job_size, task_name, steps) AS (
     WHERE steps < job_size
 ),
 judged AS (
-    SELECT repo_id, job_name, origin, count(*) FILTER (steps = 1) AS dependency_count, max(steps) AS longest,
+    SELECT repo_id, job_name, origin, count(*) FILTER (steps = 1) AS dependency_count,
+        max(steps) AS longest,
         CASE WHEN bool_or(tasks.job_size IS NULL) THEN 'unknown_dependency'
             WHEN max(steps) = max(walks.job_size) THEN 'cycle' END AS problem
     FROM walks LEFT JOIN tasks USING (repo_id, job_name, task_name)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import ROWS_PER_SLICE, SLICE, sorted_slices
-from tillroll.sources.tables import TRANSACTION_COLUMNS, VALUE_COLUMNS
+from tillroll.sources.tables import VALUE_COLUMNS
 from tillroll.storage import scratch
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -26,21 +26,29 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return effective_changes(changes).groupBy("id").agg(last).select("id", "last.*")
 
 
-def merge_changes(target: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Apply :func:`deciding_changes` to transactions that carry their ``origin``.
+def locate_changes(target: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Look the :func:`deciding_changes` up in transactions that carry their ``origin``.
 
-    A change replaces all rows of its id. The new row is 'updated' if the source had delivered
-    that id, and else 'inserted', so applying the same change again gives the same row.
+    Adds ``is_stored``: whether the id has rows. And the ``origin`` of an upsert's row: 'updated' if
+    the source had delivered that id, else 'inserted', also when the change is applied again.
     """
-    upserts = deciding.where(is_upsert()).select(*TRANSACTION_COLUMNS)
-    delivered = (
-        target.where(F.col("origin") != "inserted")
-        .join(upserts, "id", "semi")
-        .select("id", F.lit("updated").alias("origin"))
-        .distinct()
+    # Spark moves the semi join before the aggregation if the changes are few enough to broadcast.
+    stored = (
+        target.groupBy("id")
+        .agg(F.bool_or(F.col("origin") != "inserted").alias("delivered"))
+        .join(deciding, "id", "semi")
     )
-    replacements = upserts.join(delivered, "id", "left").fillna({"origin": "inserted"})
-    return target.join(deciding, "id", "anti").unionByName(replacements)
+    return deciding.join(stored, "id", "left").select(
+        *deciding.columns,
+        F.col("delivered").isNotNull().alias("is_stored"),
+        F.when(F.col("delivered"), "updated").otherwise("inserted").alias("origin"),
+    )
+
+
+def merge_changes(target: DataFrame, located: DataFrame) -> DataFrame:
+    """The transactions after the changes of :func:`locate_changes`; each replaces its id's rows."""
+    upserts = located.where(is_upsert()).select(*target.columns)
+    return target.join(located, "id", "anti").unionByName(upserts)
 
 
 def version_history(changes: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

@@ -7,14 +7,16 @@ WITH priced AS (
 ),
 valid_sales AS (
     SELECT *, left(date, 7) AS month,
-        round(((amount::DECIMAL(30, 4) * 10000)::BIGINT // nullif(orders, 0)) * 0.0001, 2) AS order_value
+        round(((amount::DECIMAL(30, 4) * 10000)::BIGINT // nullif(orders, 0)) * 0.0001, 2)
+            AS order_value
     FROM priced
     WHERE region IS NOT NULL AND category IS NOT NULL AND orders > 0
         AND amount IS NOT NULL AND sale_date IS NOT NULL
 ),
 ranked_regions AS (
     SELECT row_number() OVER (ORDER BY sum(amount) DESC NULLS LAST, region NULLS LAST) AS position,
-        region, coalesce(round(sum(amount), 2), 0) AS revenue, coalesce(sum(orders), 0)::BIGINT AS orders
+        region, coalesce(round(sum(amount), 2), 0) AS revenue,
+        coalesce(sum(orders), 0)::BIGINT AS orders
     FROM priced
     GROUP BY region
 ),
@@ -35,7 +37,8 @@ json_lines AS (
 ),
 typed_json_lines AS (
     SELECT line_id, file_name, layout, doc,
-        CASE WHEN json_type(doc, 'id') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'id' AS BIGINT) END AS id,
+        CASE WHEN json_type(doc, 'id') LIKE '%BIGINT' THEN TRY_CAST(doc ->> 'id' AS BIGINT) END
+            AS id,
         CASE WHEN json_type(doc, 'date') = 'VARCHAR' THEN doc ->> 'date' END AS date,
         CASE WHEN json_type(doc, 'region') = 'VARCHAR' THEN doc ->> 'region' END AS region,
         CASE WHEN json_type(doc, 'category') = 'VARCHAR' THEN doc ->> 'category' END AS category,
@@ -49,13 +52,23 @@ typed_json_lines AS (
     FROM json_lines
 ),
 payload_charts AS (
-    SELECT *, CASE json_type(doc) WHEN 'OBJECT' THEN [doc] WHEN 'ARRAY' THEN doc -> '$[*]' END AS charts
+    SELECT *, CASE json_type(doc) WHEN 'OBJECT' THEN [doc] WHEN 'ARRAY' THEN doc -> '$[*]' END
+        AS charts
     FROM (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM chart_payloads)
 ),
 distinct_runs AS (
     SELECT *, CASE WHEN json_valid(result_text) THEN result_text::JSON END AS report
     FROM (SELECT DISTINCT * FROM task_runs)
 ),
+task_outcomes AS (
+    SELECT repo_id, job_name, execution_id, task_name, min(started_at) AS started_at,
+        count(*) FILTER (status = 'success') AS successes,
+        count(*) FILTER (status = 'failed') AS failures,
+        min(finished_at) FILTER (status = 'success') AS succeeded_at
+    FROM task_runs
+    WHERE execution_id IS NOT NULL AND job_name IS NOT NULL AND task_name IS NOT NULL
+    GROUP BY repo_id, job_name, execution_id, task_name
+),
 task_needs AS (
     SELECT DISTINCT * FROM (
         SELECT repo_id, job_name, task_name, unnest(depends_on) AS needs FROM task_definitions

@@ -68,8 +68,11 @@ def with_running_totals(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    within: Sequence[str] = (),
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Number the rows from 1 along ``order``, in a first column ``position``."""
-    numbered = with_running_totals(rows, order, {"position": F.lit(1)}, within)
+    numbered = with_running_totals(rows, order, {"position": F.lit(1)}, within, rows_per_slice)
     return numbered.select("position", *rows.columns)

@@ -1,4 +1,10 @@
-"""Exact weighted percentiles per group, without sorting any group in one task."""
+"""Exact weighted percentiles per group, without shuffling the rows or sorting a group in one task.
+
+The rows have a non-null key, an integer ``value`` and a positive ``weight``, and are read twice.
+:func:`band_totals` sums their weight in bands of neighbouring values, from which
+:func:`deciding_bands` tells the band that each percentile falls in. :func:`exact_percentiles` then
+sorts only the distinct values of those bands.
+"""
 
 from collections.abc import Mapping
 
@@ -11,40 +17,54 @@ from tillroll.storage import scratch
 _BANDS_PER_LOG_UNIT = 64
 
 
-def weighted_percentiles(histogram: DataFrame, key: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per non-null key, the smallest values at or below which the given percents of weight lie.
-
-    ``histogram`` has one row per key and integer ``value``, with a positive ``weight``; it is read
-    twice. The first pass sums the weight in bands of neighbouring values, which shows the band
-    that each percentile falls in. The second sorts only the values of those bands.
-    """
-    value, weight = F.col("value"), F.col("weight")
-    magnitude = F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
-    banded = histogram.withColumn("band", F.when(value < 0, -magnitude).otherwise(magnitude))
+def band_totals(rows: DataFrame, key: str, **more_measures: Column) -> DataFrame:
+    """The ``weight``, and any further aggregates, per key and ``band``."""
+    measures = {"weight": F.sum("weight"), **more_measures}
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return rows.groupBy(key, _band().alias("band")).agg(*named)
 
-    def reaches(weight_so_far: Column, percent: int) -> Column:
-        return weight_so_far.cast("decimal(20,0)") * 100 >= F.col("total") * percent
 
-    group, before = Window.partitionBy(key), F.col("before")
-    holds_percentile = F.array(
-        *[reaches(before + weight, p) & ~reaches(before, p) for p in percents.values()]
-    )
-    bands = scratch.materialize(
-        banded.groupBy(key, "band")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("before", F.sum(weight).over(group.orderBy("band")) - weight)
-        .withColumn("total", F.sum(weight).over(group).cast("decimal(20,0)"))
-        .where(F.array_contains(holds_percentile, True))
+def deciding_bands(totals: DataFrame, key: str, percents: Mapping[str, int]) -> DataFrame:
+    """The bands that hold a percentile, with their key's weight ``before`` and in ``total``."""
+    group, weight, before = Window.partitionBy(key), F.col("weight"), F.col("before")
+    holds = [_reaches(before + weight, p) & ~_reaches(before, p) for p in percents.values()]
+    return scratch.materialize(
+        totals.withColumn("before", F.sum(weight).over(group.orderBy("band")) - weight)
+        .withColumn("total", F.sum(weight).over(group))
+        .where(F.array_contains(F.array(*holds), True))
         .drop("weight")
     )
-    in_band = Window.partitionBy(key, "band").orderBy(value)
-    found = [
-        F.min(F.when(reaches(F.col("so_far"), percent), value)).alias(name)
+
+
+def exact_percentiles(
+    rows: DataFrame, bands: DataFrame, key: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per key, the smallest values at or below which the given percents of its weight lie.
+
+    Rows outside the :func:`deciding_bands` play no part, and may have been left out.
+    """
+    in_band = Window.partitionBy(key, "band").orderBy("value")
+    percentiles = [
+        F.min(F.when(_reaches(F.col("so_far"), percent), F.col("value"))).alias(name)
         for name, percent in percents.items()
     ]
     return (
-        banded.join(bands, [key, "band"])
-        .withColumn("so_far", before + F.sum(weight).over(in_band))
+        rows.select(key, _band().alias("band"), "value", "weight")
+        .join(bands, [key, "band"])
+        .groupBy(key, "band", "before", "total", "value")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("so_far", F.col("before") + F.sum("weight").over(in_band))
         .groupBy(key)
-        .agg(*found)
+        .agg(*percentiles)
     )
+
+
+def _band() -> Column:
+    value = F.col("value")
+    magnitude = F.floor(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
+
+
+def _reaches(weight_so_far: Column, percent: int) -> Column:
+    wide = "decimal(20,0)"
+    return weight_so_far.cast(wide) * 100 >= F.col("total").cast(wide) * percent

@@ -1,75 +1,93 @@
-"""Repeatable stratified samples of an exact size."""
+"""Repeatable stratified samples of an exact size, in two scans and without shuffling the table."""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import with_position
+from tillroll.operators.ordering import ROWS_PER_SLICE, with_position
 from tillroll.storage import scratch
 
-_COPIES_PER_TASK = 100_000
-# By how many standard deviations the expected number of candidates exceeds a stratum's quota.
-_SPARE_DEVIATIONS = 6.0
+_BUCKET_BITS = 6
+# A bucket with this many times its even share of the rows holds many copies of one row.
+_CROWDED = 4
 
 
-def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame,
+    stratum: str,
+    period: Column,
+    fraction: float,
+    seed: int,
+    rows_per_slice: int = ROWS_PER_SLICE,
+) -> DataFrame:
     """Draw ``fraction`` of each stratum's rows, rounded up, and add each row's ``weight``.
 
-    Every row draws a ticket, a hash of its values, and the lowest tickets of a stratum win; so the
-    sample does not depend on how the input is ordered. Only tickets low enough to stand a chance
-    are ranked. Should that leave a stratum short, the draw is repeated with more candidates.
+    A stratum's quota is shared among its periods by their size. Within a period the rows with the
+    lowest tickets win. A ticket is a hash of the row's values, so the order of the input does not
+    matter. Exact copies share a ticket: a few of them are drawn together, and many get a quota of
+    their own.
+
+    The first scan counts the tickets in buckets. The second picks the buckets that win, of which
+    only those that win in part have to be sorted.
     """
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
-    share, population, quota = Fraction(str(fraction)), F.col("population"), F.col("quota")
-    rounded_up = population.cast("decimal(19,0)") * share.numerator + (share.denominator - 1)
-    strata, wanted = scratch.materialize_measured(
-        rows.groupBy(stratum)
-        .agg(F.count("*").alias("population"))
-        .select(
-            F.struct(stratum).alias("stratum_key"),
-            population,
-            F.call_function("div", rounded_up, F.lit(share.denominator)).alias("quota"),
-        ),
-        size=F.zeroifnull(F.sum(quota)),
+    ticket = F.xxhash64(F.lit(seed), *rows.columns)
+    tickets = rows.withColumns({"period": period, "ticket": ticket}).withColumn(
+        "bucket", F.shiftright("ticket", 64 - _BUCKET_BITS)
     )
-    tickets, spare = _with_tickets(rows, seed), _SPARE_DEVIATIONS
-    tickets = tickets.join(strata, F.struct(stratum) == F.col("stratum_key"))
-    while True:
-        candidates = tickets.where(
-            F.col("ticket") * population < quota + spare * (F.sqrt(quota) + spare)
-        ).select(*rows.columns, "ticket", quota, (population / quota).alias("weight"))
-        ranked = with_position(candidates, ["ticket", *rows.columns], within=[stratum])
-        sample, size = scratch.materialize_counted(
-            ranked.where(F.col("position") <= quota).select(*rows.columns, "weight")
-        )
-        if size == wanted["size"]:
-            return sample
-        spare *= 4
-
+    bucket = [stratum, "period", "bucket"]
+    counts = tickets.groupBy(*bucket).agg(F.count("*").alias("held"))
+    allotted = _allot(counts, stratum, Fraction(str(fraction)), seed)
+    # As a struct, the key matches even where it holds null.
+    key = F.struct(*bucket).alias("key")
+    winning = scratch.materialize(allotted.select(key, "held", "wanted", "weight"))
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a ``ticket`` between 0 and 1. Equal rows are numbered, so that each draws its own."""
-    # Grouping would turn -0.0 into 0.0, so zeros also travel as text.
-    zeros = {name: f"{name}_zero" for name, spark_type in rows.dtypes if spark_type == "double"}
-    keyed = rows.withColumns(
-        {zero: F.when(F.col(name) == 0, F.col(name).cast("string")) for name, zero in zeros.items()}
+    # Which of several copies is drawn makes no difference; the tie-break lets tasks share them.
+    candidates = scratch.materialize(
+        tickets.select("*", key)
+        .join(winning, "key")
+        .drop("key")
+        .withColumn("tie_break", F.monotonically_increasing_id())
     )
-    counted = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("copies"))
-    ticket = F.xxhash64(F.lit(seed), *keyed.columns, "copy_no") / 2.0**64 + 0.5
-    restored = {name: F.coalesce(F.col(zero).cast("double"), name) for name, zero in zeros.items()}
-    return _number_copies(counted).withColumn("ticket", ticket).withColumns(restored)
+    in_part, order = F.col("wanted") < F.col("held"), ["ticket", *rows.columns, "tie_break"]
+    ranked = with_position(candidates.where(in_part), order, bucket, rows_per_slice)
+    lowest = ranked.where(F.col("position") <= F.col("wanted")).drop("position")
+    return candidates.where(~in_part).unionByName(lowest).select(*rows.columns, "weight")
+
 
+def _allot(counts: DataFrame, stratum: str, share: Fraction, seed: int) -> DataFrame:
+    """The buckets that rows are drawn from, with the number ``wanted`` and their ``weight``."""
+    held, whole = F.col("held"), Window.partitionBy(stratum)
+    in_period = F.sum(held).over(Window.partitionBy(stratum, "period"))
+    crowded = held > _CROWDED * (in_period / 2**_BUCKET_BITS + 1)
+    # Quotas go to pools: each crowded bucket, and all other buckets of a period together.
+    pool = Window.partitionBy(stratum, "period", "pool")
+    pooled = counts.withColumn("pool", F.when(crowded, F.col("bucket"))).withColumns(
+        {
+            "population": F.sum(held).over(whole),
+            "through_pool": F.sum(held).over(whole.orderBy("period", "pool")),
+            "in_pool": F.sum(held).over(pool),
+            "lower_tickets": F.sum(held).over(pool.orderBy("bucket")) - held,
+        }
+    )
 
-def _number_copies(counted: DataFrame) -> DataFrame:
-    """One row per copy, with its ``copy_no``. Many copies of one row are spread over tasks."""
-    later = F.sequence(F.lit(_COPIES_PER_TASK + 1), "copies", F.lit(_COPIES_PER_TASK))
-    spread = (
-        counted.where(F.col("copies") > _COPIES_PER_TASK)
-        .withColumn("first_copy", F.explode(later))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "first_copy")
+    population, through_pool, quota = map(F.col, ("population", "through_pool", "quota"))
+    rounded_up = _scale(population, share.numerator, share.denominator, share.denominator - 1)
+    # Rounding the running total from a random start makes the quotas fair, and their sum exact.
+    start = F.pmod(F.xxhash64(F.lit(seed), stratum), population)
+    before_pool = _scale(through_pool - F.col("in_pool"), quota, population, start)
+    pool_quota = _scale(through_pool, quota, population, start) - before_pool
+    return (
+        pooled.withColumn("quota", rounded_up)
+        .withColumn("wanted", F.least(held, pool_quota - F.col("lower_tickets")))
+        .where(F.col("wanted") > 0)
+        .withColumn("weight", population / quota)
     )
-    chunks = counted.withColumn("first_copy", F.lit(1).cast("bigint")).unionByName(spread)
-    last_copy = F.least("copies", F.col("first_copy") + (_COPIES_PER_TASK - 1))
-    return chunks.withColumn("copy_no", F.explode(F.sequence("first_copy", last_copy)))
+
+
+def _scale(count: Column, times: Column | int, over: Column | int, plus: Column | int) -> Column:
+    """``(count * times + plus) // over``, without overflow."""
+    wide = "decimal(18,0)"
+    return F.call_function("div", count.cast(wide) * F.lit(times).cast(wide) + plus, F.lit(over))

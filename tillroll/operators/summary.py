@@ -48,15 +48,22 @@ def overall_metrics(summary: DataFrame) -> DataFrame:
     )
 
 
+def region_totals(summary: DataFrame) -> DataFrame:
+    """Per region, ``revenue`` in cents and ``orders`` as they are shown, and ``exact_revenue``."""
+    exact = F.sum("total_revenue")
+    return summary.groupBy("region").agg(
+        F.zeroifnull(money.to_cents(exact)).alias("revenue"),
+        F.zeroifnull(F.sum("total_orders")).alias("orders"),
+        exact.alias("exact_revenue"),
+    )
+
+
+def best_region_first() -> list[Column]:
+    """The ascending sort key of :func:`region_totals`: by revenue, then by name, nulls last."""
+    revenue, region = F.col("exact_revenue"), F.col("region")
+    return [revenue.isNull(), -revenue, region.isNull(), region]
+
+
 def ranked_regions(summary: DataFrame) -> DataFrame:
     """Revenue in cents and orders per region, numbered by unrounded revenue from the top."""
-    regions = summary.groupBy("region").agg(
-        F.sum("total_revenue").alias("revenue"), F.sum("total_orders").alias("orders")
-    )
-    ranked = with_position(regions, [F.desc_nulls_last("revenue"), F.asc_nulls_last("region")])
-    return ranked.withColumns(
-        {
-            "revenue": F.zeroifnull(money.to_cents(F.col("revenue"))),
-            "orders": F.zeroifnull("orders"),
-        }
-    )
+    return with_position(region_totals(summary), best_region_first()).drop("exact_revenue")

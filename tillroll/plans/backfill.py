@@ -5,6 +5,7 @@ with all its days, and then notes those days in a ledger. If a step is stopped b
 next step takes the same number and overwrites it, so no day is ever doubled.
 """
 
+from collections import defaultdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,21 +34,21 @@ def run_backfill(
 ) -> reports.Report:
     """Summarize the days of the range that are not finished yet; both ends are included.
 
-    The work is cut into ``steps`` runs of consecutive days, each of which reads only its part of
-    the feed and is stored on its own. ``stop_after`` leaves the later steps for another time.
+    The work is cut into ``steps`` runs of consecutive days with about as many rows each. A step
+    reads only its part of the feed and is stored on its own; ``stop_after`` leaves the later steps
+    for another time. Once no step is left, the rows without a usable date are quarantined.
     """
-    if not warehouse.exists(UNDATED_TRANSACTIONS):
-        undated = transactions.where(days.parse_day(F.col("date")).isNull())
-        warehouse.replace(UNDATED_TRANSACTIONS, undated)
-
     spans = [(first_day, last_day)]
     if steps > 1:
-        spans = _split_range(_pending(warehouse, transactions, first_day, last_day), steps)
+        spans = _even_spans(_pending(warehouse, transactions, first_day, last_day), steps)
     written = [
         _store_step(warehouse, _pending(warehouse, transactions, *span))
         for span in spans[:stop_after]
     ]
     progress = {"steps_done": len(written), "steps_left": len(spans) - len(written)}
+    if not progress["steps_left"]:
+        undated = transactions.where(days.parse_day(F.col("date")).isNull())
+        warehouse.replace(UNDATED_TRANSACTIONS, undated)
     return reports.emit(warehouse, "backfill", records_output=sum(written), **progress)
 
 
@@ -59,16 +60,15 @@ def _pending(warehouse: Warehouse, transactions: DataFrame, first: date, last: d
     return rows.join(warehouse.read(FINISHED_DAYS), "sale_date", "anti")
 
 
-def _split_range(pending: DataFrame, steps: int) -> list[tuple[date, date]]:
-    first, last = pending.agg(F.min("sale_date"), F.max("sale_date")).first()
-    if first is None:
-        return []
-    start, end = first.toordinal(), last.toordinal()
-    length = (end - start) // steps + 1
-    return [
-        (date.fromordinal(day), date.fromordinal(min(day + length - 1, end)))
-        for day in range(start, end + 1, length)
-    ]
+def _even_spans(pending: DataFrame, steps: int) -> list[tuple[date, date]]:
+    """The first and last day of each step, from one count per day of the calendar."""
+    per_day = sorted(pending.groupBy("sale_date").count().collect())
+    all_rows, earlier_rows = sum(rows for _, rows in per_day), 0
+    days_by_step = defaultdict(list)
+    for day, rows in per_day:
+        days_by_step[(earlier_rows + rows // 2) * steps // all_rows].append(day)
+        earlier_rows += rows
+    return [(span[0], span[-1]) for span in days_by_step.values()]
 
 
 def _store_step(warehouse: Warehouse, pending: DataFrame) -> int:
@@ -77,8 +77,8 @@ def _store_step(warehouse: Warehouse, pending: DataFrame) -> int:
         step += warehouse.read(FINISHED_DAYS).agg(F.zeroifnull(F.max("step"))).first()[0]
     summary = summarize(pending, "sale_date").sortWithinPartitions("sale_date")
     written = warehouse.replace_partition(DAILY_SUMMARY, summary, "step", step)
-    stored = warehouse.read(DAILY_SUMMARY).where(F.col("step") == step)
-    warehouse.upsert(FINISHED_DAYS, stored.select("sale_date", "step").distinct(), ["sale_date"])
+    finished = warehouse.read_partition(DAILY_SUMMARY, step).select("sale_date").distinct()
+    warehouse.upsert(FINISHED_DAYS, finished.withColumn("step", F.lit(step)), ["sale_date"])
     return written
 
 

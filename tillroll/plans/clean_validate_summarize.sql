@@ -12,7 +12,9 @@ checked AS (
 )
 SELECT region, category AS product_category,
     count(*) FILTER (ok) AS accepted_rows, count(*) FILTER (NOT ok) AS rejected_rows,
-    (sum(orders) FILTER (ok))::BIGINT AS total_orders, (sum(amount) FILTER (ok))::DOUBLE AS total_revenue,
-    round(((sum(amount) FILTER (ok) * 10000)::HUGEINT // nullif(total_orders, 0))::BIGINT * 0.0001, 2)::DOUBLE AS avg_order_value
+    (sum(orders) FILTER (ok))::BIGINT AS total_orders,
+    (sum(amount) FILTER (ok))::DOUBLE AS total_revenue,
+    round(((sum(amount) FILTER (ok) * 10000)::HUGEINT
+        // nullif(total_orders, 0))::BIGINT * 0.0001, 2)::DOUBLE AS avg_order_value
 FROM checked
 GROUP BY region, category

@@ -13,7 +13,8 @@ SELECT coalesce(p.region, d.region) AS region, coalesce(p.category, d.category)
     CASE
         WHEN d.present IS NULL THEN 'only_production'
         WHEN p.present IS NULL THEN 'only_development'
-        WHEN p.orders IS NOT DISTINCT FROM d.orders AND p.revenue IS NOT DISTINCT FROM d.revenue THEN 'same'
+        WHEN p.orders IS NOT DISTINCT FROM d.orders
+            AND p.revenue IS NOT DISTINCT FROM d.revenue THEN 'same'
         ELSE 'changed'
     END AS verdict
 FROM production p

@@ -7,6 +7,7 @@ from tillroll.functions import money
 from tillroll.operators.changes import (
     deciding_changes,
     is_upsert,
+    locate_changes,
     merge_changes,
     version_history,
 )
@@ -30,28 +31,23 @@ def store_merge_target(warehouse: Warehouse, transactions: DataFrame) -> None:
 
 
 def run_merge(warehouse: Warehouse, changes: DataFrame) -> reports.Report:
-    """Update, insert and delete stored transactions by id, and report how many ids each concerned."""
-    target = warehouse.read(CORRECTED_TRANSACTIONS)
-    deciding, sent = scratch.materialize_measured(
-        deciding_changes(changes), upserts=F.count_if(is_upsert())
-    )
-    matched = target.select("id").join(deciding.select("id", "change_type"), "id").distinct()
-    updated, deleted = matched.agg(F.count_if(is_upsert()), F.count_if(~is_upsert())).first()
-    written = warehouse.replace(CORRECTED_TRANSACTIONS, merge_changes(target, deciding))
-    return reports.emit(
-        warehouse,
-        "merge_corrections",
-        ids_updated=updated,
-        ids_inserted=sent["upserts"] - updated,
-        ids_deleted=deleted,
-        records_output=written,
+    """Update, insert and delete stored transactions by id, and report the numbers of ids."""
+    target, is_stored = warehouse.read(CORRECTED_TRANSACTIONS), F.col("is_stored")
+    located, counts = scratch.materialize_measured(
+        locate_changes(target, scratch.materialize(deciding_changes(changes))),
+        ids_updated=F.count_if(is_upsert() & is_stored),
+        ids_inserted=F.count_if(is_upsert() & ~is_stored),
+        ids_deleted=F.count_if(~is_upsert() & is_stored),
     )
+    written = warehouse.replace(CORRECTED_TRANSACTIONS, merge_changes(target, located))
+    return reports.emit(warehouse, "merge_corrections", **counts, records_output=written)
 
 
 def store_uncorrected_summary(warehouse: Warehouse, transactions: DataFrame) -> None:
     """Store the summary that :func:`run_refresh` maintains, and the tallies that it starts from."""
     warehouse.replace(UNCORRECTED_TALLIES, _tally(transactions))
-    warehouse.replace(CORRECTED_SUMMARY, _summary_rows(warehouse.read(UNCORRECTED_TALLIES), F.lit(0)))
+    tallies = warehouse.read(UNCORRECTED_TALLIES)
+    warehouse.replace(CORRECTED_SUMMARY, _summary_rows(tallies, revenue_change=F.lit(0)))
 
 
 def run_refresh(warehouse: Warehouse, transactions: DataFrame, changes: DataFrame) -> None:
@@ -104,25 +100,32 @@ def _summary_rows(tallies: DataFrame, revenue_change: Column) -> DataFrame:
     )
 
 
-def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_corrections(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the transactions, merge the corrections into them, and return the table."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     store_merge_target(warehouse, read_transactions(spark, data_dir))
     run_merge(warehouse, read_table(spark, data_dir, "transaction_changes"))
     return warehouse.read(CORRECTED_TRANSACTIONS)
 
 
-def refresh_summary_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_summary_from_changes(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store the summary, refresh it from the corrections, and return it with what they changed."""
-    warehouse, transactions = Warehouse.temporary(spark), read_transactions(spark, data_dir)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    transactions = read_transactions(spark, data_dir)
     store_uncorrected_summary(warehouse, transactions)
     run_refresh(warehouse, transactions, read_table(spark, data_dir, "transaction_changes"))
     return money.as_doubles(warehouse.read(CORRECTED_SUMMARY))
 
 
-def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_version_history(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return every corrected version of a transaction, with the period it held for."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     changes = read_table(spark, data_dir, "transaction_changes")
     warehouse.replace(TRANSACTION_HISTORY, version_history(changes))
     return warehouse.read(TRANSACTION_HISTORY)

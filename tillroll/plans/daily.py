@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.extract import RAW_TRANSACTIONS, run_extract
 from tillroll.plans.transform import SALES_SUMMARY, run_transform
-from tillroll.plans.visualize import SALES_DASHBOARD, YEAR_END, read_charts, run_visualize
+from tillroll.plans.visualize import SALES_DASHBOARD, YEAR_END, run_visualize
 from tillroll.sources.tables import read_transactions
 from tillroll.storage import documents, files, reports
 from tillroll.storage.warehouse import Warehouse
@@ -98,16 +98,18 @@ def audit_outputs(warehouse: Warehouse) -> dict[str, dict[str, int]]:
     if warehouse.exists(SALES_SUMMARY):
         outputs["transform"] = warehouse.read(SALES_SUMMARY).select("total_orders").toDF("orders")
     if documents.is_published(warehouse, SALES_DASHBOARD):
-        table = read_charts(warehouse).where(F.col("type") == "table")
+        table = documents.read_charts(warehouse, SALES_DASHBOARD).where(F.col("type") == "table")
         data = F.from_json("chart_json", "data array<struct<orders bigint>>")["data"]
         outputs["visualize"] = table.select(F.inline(data))
     size = F.count("*").alias("stored_rows"), F.zeroifnull(F.sum("orders")).alias("stored_orders")
     return {name: rows.agg(*size).first().asDict() for name, rows in outputs.items()}
 
 
-def daily_etl_run(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+def daily_etl_run(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Run the whole daily job, and return one report per task."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     tasks = daily_tasks(read_transactions(spark, data_dir), as_of)
     run_job(warehouse, tasks)
     return read_task_reports(warehouse, list(tasks))
@@ -120,7 +122,11 @@ def daily_etl_resume(spark: SparkSession, data_dir: str, as_of: date = YEAR_END)
     """
     warehouse = Warehouse.temporary(spark)
     tasks = daily_tasks(read_transactions(spark, data_dir), as_of)
-    attempts = [_run_until_transform, partial(run_job, resume=True), partial(run_job, only="visualize")]
+    attempts = [
+        _run_until_transform,
+        partial(run_job, resume=True),
+        partial(run_job, only="visualize"),
+    ]
     nothing = {"stored_rows": None, "stored_orders": None}
     log = []
     for number, attempt in enumerate(attempts, start=1):

@@ -4,10 +4,12 @@ SELECT task_name, 'success' AS status, 'local-run' AS execution_id, 'daily_etl'
 FROM (
     SELECT 'extract', count(*), count(*), NULL, NULL, NULL FROM priced
     UNION ALL
-    SELECT 'transform', count(*), (SELECT count(*) FROM (SELECT DISTINCT region, category FROM priced)),
+    SELECT 'transform', count(*),
+        (SELECT count(*) FROM (SELECT DISTINCT region, category FROM priced)),
         coalesce(sum(amount), 0), coalesce(sum(orders), 0), count(DISTINCT region)
     FROM priced
     UNION ALL
-    SELECT 'visualize', count(*), 4, coalesce(sum(revenue), 0)::DECIMAL(38, 4), coalesce(sum(orders), 0), NULL
+    SELECT 'visualize', count(*), 4, coalesce(sum(revenue), 0)::DECIMAL(38, 4),
+        coalesce(sum(orders), 0), NULL
     FROM ranked_regions
 ) AS tasks (task_name, records_input, records_output, total_revenue, total_orders, unique_regions)

@@ -49,10 +49,16 @@ def compare_environment_summaries(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def development_sample(
-    spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    fraction: float = 0.05,
+    seed: int = 1,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Store and return a weighted sample of every region as the development transactions."""
-    development = Warehouse.temporary(spark, "development")
-    sample = stratified_sample(read_transactions(spark, data_dir), "region", fraction, seed)
+    development = (warehouse or Warehouse.temporary(spark)).sibling("development")
+    transactions = read_transactions(spark, data_dir)
+    quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
+    sample = stratified_sample(transactions, "region", quarter, fraction, seed)
     development.replace(RAW_TRANSACTIONS, sample)
     return development.read(RAW_TRANSACTIONS)

@@ -34,7 +34,7 @@ def run_extract(
     source_table: str = "raw_transactions",
     dataset: str = "sales_data",
 ) -> reports.Report:
-    """Replace ``sales.<source_table>`` with every source row. ``dataset`` only labels the report."""
+    """Replace ``sales.<source_table>`` with every source row. ``dataset`` labels the report."""
     warehouse.create_namespaces()
     table = f"sales.{source_table}"
     count = warehouse.replace(table, source.select(*TRANSACTION_COLUMNS))
@@ -62,9 +62,10 @@ def extract_transactions(
     data_dir: str,
     source_table: str = "raw_transactions",
     dataset: str = "sales_data",
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Run the extract task, and return the table that it stored."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     report = run_extract(warehouse, read_transactions(spark, data_dir), source_table, dataset)
     return warehouse.read(report["table"])
 

@@ -1,4 +1,6 @@
-WITH batches AS (SELECT received_at::DATE AS batch_day, count(*) AS row_count FROM priced GROUP BY 1),
+WITH batches AS (
+    SELECT received_at::DATE AS batch_day, count(*) AS row_count FROM priced GROUP BY 1
+),
 valid AS (
     SELECT received_at::DATE AS batch_day, count(*) AS valid_rows, sum(amount) AS revenue
     FROM valid_sales GROUP BY 1

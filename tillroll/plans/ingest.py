@@ -1,7 +1,5 @@
 """Loads from the other source systems: export files and the order system."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,16 +37,17 @@ def run_export_load(warehouse: Warehouse, lines: DataFrame, file_format: str) ->
     return reports.emit(warehouse, f"ingest_{file_format}", **figures, table=loaded)
 
 
-def append_json_exports(warehouse: Warehouse, lines: DataFrame, schema: Mapping[str, str]) -> None:
-    """Add the JSON objects among the lines to the stored table, widening it to fit ``schema``."""
-    objects = exports.with_json_fields(lines).where(F.col("fields").isNotNull())
-    rows = objects.withColumns(exports.typed_fields(schema)).select("line_id", *schema)
-    warehouse.append(EXPORTED_TRANSACTIONS, rows)
+def run_schema_evolution(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Store the JSON exports of the first layout, then widen the table for the later layouts."""
+    is_old = F.col("layout") == exports.FIRST_LAYOUT
+    old = exports.read_json_objects(lines.where(is_old), TRANSACTION_FIELDS)
+    new = exports.read_json_objects(lines.where(~is_old), TRANSACTION_FIELDS | exports.ADDED_FIELDS)
+    warehouse.replace(EXPORTED_TRANSACTIONS, old)
+    warehouse.append(EXPORTED_TRANSACTIONS, new)
 
 
-def _load_and_list(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
-    warehouse = Warehouse.temporary(spark)
-    run_export_load(warehouse, read_table(spark, data_dir, "export_lines"), file_format)
+def _load_and_list(warehouse: Warehouse, data_dir: str, file_format: str) -> DataFrame:
+    run_export_load(warehouse, read_table(warehouse.spark, data_dir, "export_lines"), file_format)
     loaded, quarantine = map(warehouse.read, export_tables(file_format))
     malformed = quarantine.withColumn("status", F.lit("malformed"))
     return (
@@ -58,28 +57,34 @@ def _load_and_list(spark: SparkSession, data_dir: str, file_format: str) -> Data
     )
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_csv_exports(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the CSV exports, and list every line as loaded or malformed."""
-    return _load_and_list(spark, data_dir, "csv")
+    return _load_and_list(warehouse or Warehouse.temporary(spark), data_dir, "csv")
 
 
-def ingest_json_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_json_exports(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the JSON-lines exports, and list every line as loaded or malformed."""
-    return _load_and_list(spark, data_dir, "json")
+    return _load_and_list(warehouse or Warehouse.temporary(spark), data_dir, "json")
 
 
-def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def evolve_raw_schema(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load the JSON exports of the first layout, then the wider ones, into the same table."""
-    warehouse, lines = Warehouse.temporary(spark), read_table(spark, data_dir, "export_lines")
-    is_old = F.col("layout") == exports.FIRST_LAYOUT
-    append_json_exports(warehouse, lines.where(is_old), TRANSACTION_FIELDS)
-    append_json_exports(warehouse, lines.where(~is_old), TRANSACTION_FIELDS | exports.ADDED_FIELDS)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    run_schema_evolution(warehouse, read_table(spark, data_dir, "export_lines"))
     return warehouse.read(EXPORTED_TRANSACTIONS)
 
 
-def star_schema_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_schema_extract(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store and return the order system's daily sales by region and category."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     count = warehouse.replace(ORDER_SYSTEM_FEED, read_sales_feed(spark, data_dir))
     reports.emit(warehouse, "extract_orders", records_extracted=count, table=ORDER_SYSTEM_FEED)
     return warehouse.read(ORDER_SYSTEM_FEED)

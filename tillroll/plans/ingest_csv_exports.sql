@@ -2,16 +2,19 @@ WITH split AS (
     SELECT line_id, file_name,
         regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",][^,]*)?){6}') AS six_fields,
         [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS fields
+            FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
+                AS fields
     FROM export_lines
     WHERE file_format = 'csv' AND line_text NOT IN ('', 'id,date,region,category,orders,revenue')
 ),
 checked AS (
     SELECT line_id, file_name, CASE WHEN six_fields
         AND (fields[1] IS NULL
-            OR regexp_full_match(fields[1], '[+-]?\d+') AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL)
+            OR regexp_full_match(fields[1], '[+-]?\d+')
+                AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL)
         AND (fields[5] IS NULL
-            OR regexp_full_match(fields[5], '[+-]?\d+') AND TRY_CAST(fields[5] AS BIGINT) IS NOT NULL)
+            OR regexp_full_match(fields[5], '[+-]?\d+')
+                AND TRY_CAST(fields[5] AS BIGINT) IS NOT NULL)
         AND (fields[6] IS NULL
             OR regexp_full_match(fields[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
             AND isfinite(TRY_CAST(fields[6] AS DOUBLE)))

@@ -10,5 +10,6 @@ WITH checked AS (
 )
 SELECT line_id, file_name, if(ok, 'loaded', 'malformed') AS status,
     if(ok, id, NULL) AS id, if(ok, date, NULL) AS date, if(ok, region, NULL) AS region,
-    if(ok, category, NULL) AS category, if(ok, orders, NULL) AS orders, if(ok, revenue, NULL) AS revenue
+    if(ok, category, NULL) AS category, if(ok, orders, NULL) AS orders,
+    if(ok, revenue, NULL) AS revenue
 FROM checked

@@ -6,7 +6,8 @@ WITH corrected AS (
 earlier AS (SELECT region, category, sum(amount) AS revenue FROM priced GROUP BY ALL)
 SELECT c.region, c.category AS product_category, count(*) AS row_count,
     sum(orders)::BIGINT AS total_orders, sum(amount)::DOUBLE AS total_revenue,
-    round(((sum(amount) * 10000)::HUGEINT // nullif(sum(orders), 0))::BIGINT * 0.0001, 2)::DOUBLE AS avg_order_value,
+    round(((sum(amount) * 10000)::HUGEINT // nullif(sum(orders), 0))::BIGINT * 0.0001, 2)::DOUBLE
+        AS avg_order_value,
     (coalesce(sum(amount), 0) - coalesce(max(e.revenue), 0))::DOUBLE AS revenue_change
 FROM corrected c
 LEFT JOIN earlier e

@@ -52,9 +52,12 @@ def _totals(figures: DataFrame, orders: str, revenue: str) -> DataFrame:
     return figures.select(*_KEYS, F.col(orders).alias("orders"), F.col(revenue).alias("revenue"))
 
 
-def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_late_days(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Restate the daily region totals that got late rows, and list old against new figures."""
-    warehouse, sales = Warehouse.temporary(spark), valid_sales(read_transactions(spark, data_dir))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    sales = valid_sales(read_transactions(spark, data_dir))
     figures = scratch.materialize(reported_and_restated(sales))
     store_first_report(warehouse, figures)
     return money.as_doubles(run_restatement(warehouse, figures))

@@ -1,4 +1,8 @@
-"""The transform task: turn the stored transactions into the stored summary."""
+"""The transform task: turn the stored transactions into the stored summary.
+
+Given a warehouse, the jobs here read what the tasks before them have stored in it. Without one they
+start from the feed in the data folder.
+"""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +40,30 @@ def summarized_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def transform_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_sales_summary(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Run the transform task, and return the summary per region and category that it stored."""
-    warehouse = Warehouse.temporary(spark)
-    link_transactions(warehouse, data_dir)
+    if warehouse is None:
+        warehouse = Warehouse.temporary(spark)
+        link_transactions(warehouse, data_dir)
     run_transform(warehouse)
     return money.as_doubles(warehouse.read(SALES_SUMMARY))
 
 
-def sales_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_metrics(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Overall revenue, orders and regions of the stored summary, with the revenue as text."""
-    metrics = overall_metrics(summarized_warehouse(spark, data_dir).read(SALES_SUMMARY))
+    warehouse = warehouse or summarized_warehouse(spark, data_dir)
+    metrics = overall_metrics(warehouse.read(SALES_SUMMARY))
     text = money.dollar_text(F.col("total_revenue"))
     return money.as_doubles(metrics.withColumn("revenue_text", text))
 
 
-def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_rollup(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored summary rolled up to a ranked table of regions."""
-    summary = summarized_warehouse(spark, data_dir).read(SALES_SUMMARY)
-    return money.as_doubles(ranked_regions(summary))
+    warehouse = warehouse or summarized_warehouse(spark, data_dir)
+    return money.as_doubles(ranked_regions(warehouse.read(SALES_SUMMARY)))

@@ -1,5 +1,6 @@
 SELECT region, category AS product_category,
     sum(orders)::BIGINT AS total_orders, sum(amount)::DOUBLE AS total_revenue,
-    round(((sum(amount) * 10000)::HUGEINT // nullif(sum(orders), 0))::BIGINT * 0.0001, 2)::DOUBLE AS avg_order_value
+    round(((sum(amount) * 10000)::HUGEINT // nullif(sum(orders), 0))::BIGINT * 0.0001, 2)::DOUBLE
+        AS avg_order_value
 FROM priced
 GROUP BY region, category

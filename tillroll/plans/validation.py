@@ -9,7 +9,7 @@ from tillroll.functions import money
 from tillroll.operators.summary import SUMMARY_KEYS, average_order_value, summarize
 from tillroll.operators.validation import cleaned, rejection_reason
 from tillroll.sources.tables import TRANSACTION_COLUMNS, read_transactions
-from tillroll.storage import reports, scratch
+from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
 
 ACCEPTED_TRANSACTIONS = "sales.accepted_transactions"
@@ -19,6 +19,7 @@ CLEANING_QUARANTINE = "sales.cleaning_quarantine"
 CLEAN_SUMMARY = "sales.clean_summary"
 PUBLISHED_TRANSACTIONS = "sales.published_transactions"
 DELIVERY_QUARANTINE = "sales.delivery_quarantine"
+DELIVERY_DECISIONS = "sales.delivery_decisions"
 
 
 def _by_reason(accepted: str, quarantine: str) -> Column:
@@ -70,7 +71,8 @@ def run_clean_transform(warehouse: Warehouse, transactions: DataFrame) -> report
 
 def judge_batches(transactions: DataFrame, tolerance: Fraction) -> DataFrame:
     """Per day of arrival: its rows, its invalid rows, and whether it is published or held."""
-    passes = F.col("invalid_rows") * tolerance.denominator <= F.col("row_count") * tolerance.numerator
+    invalid, rows = F.col("invalid_rows"), F.col("row_count")
+    passes = invalid * tolerance.denominator <= rows * tolerance.numerator
     return (
         transactions.groupBy(F.col("received_at").cast("date").alias("batch_day"))
         .agg(F.count("*").alias("row_count"), F.count(rejection_reason()).alias("invalid_rows"))
@@ -80,12 +82,13 @@ def judge_batches(transactions: DataFrame, tolerance: Fraction) -> DataFrame:
 
 def run_gated_load(
     warehouse: Warehouse, transactions: DataFrame, tolerance: Fraction = Fraction(1, 10)
-) -> DataFrame:
+) -> reports.Report:
     """Publish each day's valid rows, unless more than ``tolerance`` of that day's are invalid.
 
-    Then the whole day is quarantined, its valid rows as ``batch_held``. Returns the decisions.
+    Then the whole day is quarantined, its valid rows as ``batch_held``. The decisions are stored.
     """
-    decisions = scratch.materialize(judge_batches(transactions, tolerance))
+    warehouse.replace(DELIVERY_DECISIONS, judge_batches(transactions, tolerance))
+    decisions = warehouse.read(DELIVERY_DECISIONS)
     held = decisions.where(F.col("decision") == "held").select("batch_day", "decision")
     reason = F.coalesce(rejection_reason(), F.when(F.col("decision") == "held", "batch_held"))
     checked = (
@@ -99,21 +102,24 @@ def run_gated_load(
         {PUBLISHED_TRANSACTIONS: checked.columns[:-1], DELIVERY_QUARANTINE: checked.columns},
     )
     accepted, rejected = counts[PUBLISHED_TRANSACTIONS], counts[DELIVERY_QUARANTINE]
-    _emit_counts(warehouse, "gated_load", accepted, rejected)
-    return decisions
+    return _emit_counts(warehouse, "gated_load", accepted, rejected)
 
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_transactions(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every transaction as it was stored, with the reason if it was rejected."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_validation(warehouse, read_transactions(spark, data_dir))
     rejected = warehouse.read(REJECTED_TRANSACTIONS)
     return warehouse.read(ACCEPTED_TRANSACTIONS).unionByName(rejected, allowMissingColumns=True)
 
 
-def clean_validate_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_validate_summarize(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The summary of the cleaned, accepted rows, with the number that each group had rejected."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     run_clean_transform(warehouse, read_transactions(spark, data_dir))
     rejected = cleaned(warehouse.read(CLEANING_QUARANTINE)).select(
         "region", F.col("category").alias("product_category"), "reason"
@@ -132,15 +138,17 @@ def clean_validate_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     return money.as_doubles(groups.select("*", average_order_value()))
 
 
-def gated_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_batch_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The decision on each day's delivery, with what readers can see of it afterwards."""
-    warehouse = Warehouse.temporary(spark)
-    decisions = run_gated_load(warehouse, read_transactions(spark, data_dir))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    run_gated_load(warehouse, read_transactions(spark, data_dir))
     visible = {"published_rows": F.count("*"), "published_revenue": money.total(F.col("revenue"))}
     published = (
         warehouse.read(PUBLISHED_TRANSACTIONS)
         .groupBy("batch_day")
         .agg(*[measure.alias(name) for name, measure in visible.items()])
     )
-    batches = decisions.join(published, "batch_day", "left")
+    batches = warehouse.read(DELIVERY_DECISIONS).join(published, "batch_day", "left")
     return money.as_doubles(batches).fillna(0, list(visible))

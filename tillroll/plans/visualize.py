@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.charts import specs
-from tillroll.operators.summary import ranked_regions
+from tillroll.operators.summary import best_region_first, region_totals
 from tillroll.plans.transform import SALES_SUMMARY, summarized_warehouse
 from tillroll.storage import documents, reports
 from tillroll.storage.warehouse import Warehouse
@@ -15,9 +15,6 @@ SALES_DASHBOARD = "sales-dashboard"
 YEAR_END = date(2024, 12, 31)
 
 _REGION_FIELDS = ["region", "revenue", "orders"]
-_CHART_HEADING = (
-    "type string, title string, subtitle string, label string, unit string, value double"
-)
 
 
 def dashboard_figures(summary: DataFrame) -> DataFrame:
@@ -25,11 +22,11 @@ def dashboard_figures(summary: DataFrame) -> DataFrame:
 
     The total adds up the rounded figures of the regions, so that it agrees with the table.
     """
-    return ranked_regions(summary).agg(
+    return region_totals(summary).agg(
         F.count("*").alias("region_count"),
         F.zeroifnull(F.sum("revenue")).alias("total_revenue"),
         F.zeroifnull(F.sum("orders")).alias("total_orders"),
-        specs.points(["position"], *_REGION_FIELDS).alias("data"),
+        specs.points(best_region_first(), *_REGION_FIELDS).alias("data"),
     )
 
 
@@ -55,21 +52,10 @@ def run_visualize(
     return reports.emit(warehouse, "visualize", **counts, metrics=metrics, document=path)
 
 
-def read_charts(warehouse: Warehouse, viz_id: str = SALES_DASHBOARD) -> DataFrame:
-    """The charts of a published dashboard: position, heading fields and the chart as JSON."""
-    charts = F.from_json("document", "charts array<string>")["charts"]
-    return (
-        documents.read_document(warehouse, viz_id)
-        .select(F.posexplode(charts).alias("index", "chart_json"))
-        .withColumn("heading", F.from_json("chart_json", _CHART_HEADING))
-        .select((F.col("index") + 1).cast("bigint").alias("position"), "heading.*", "chart_json")
-    )
-
-
 def publish_sales_dashboard(
-    spark: SparkSession, data_dir: str, as_of: date = YEAR_END
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Run the visualize task, and return the charts of the document that it published."""
-    warehouse = summarized_warehouse(spark, data_dir)
+    warehouse = warehouse or summarized_warehouse(spark, data_dir)
     run_visualize(warehouse, as_of)
-    return read_charts(warehouse)
+    return documents.read_charts(warehouse, SALES_DASHBOARD)

@@ -14,7 +14,7 @@ from tillroll.storage import scratch
 
 
 def uncovered_days(transactions: DataFrame) -> DataFrame:
-    """Each run of days without rows, between a region's first day and the last day of any region."""
+    """Each run of days without rows, from a region's first day to the last day of any region."""
     located = dated(transactions.where(F.col("region").isNotNull()))
     covered, calendar = scratch.materialize_measured(
         located.select("region", "sale_date").distinct(), last_day=F.max("sale_date")

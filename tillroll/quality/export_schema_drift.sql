@@ -9,7 +9,8 @@ WITH fields AS (
         FROM json_lines WHERE json_type(doc) = 'OBJECT'
     ), LATERAL json_each(doc) AS entry
 )
-SELECT layout, field_name, json_type, count(*) AS line_count, count(DISTINCT file_name) AS file_count,
+SELECT layout, field_name, json_type, count(*) AS line_count,
+    count(DISTINCT file_name) AS file_count,
     count(*) / max(objects) AS share,
     field_name IN ('id', 'date', 'region', 'category', 'orders', 'revenue')
         OR layout <> 1 AND field_name IN ('channel', 'discount') AS declared

@@ -7,6 +7,7 @@ WITH spellings AS (
     WHERE label IS NOT NULL
     GROUP BY field, label
 )
-SELECT *, first_value(label) OVER (PARTITION BY field, folded ORDER BY row_count DESC, label) AS preferred
+SELECT *, first_value(label) OVER (PARTITION BY field, folded ORDER BY row_count DESC, label)
+    AS preferred
 FROM spellings
 QUALIFY count(*) OVER (PARTITION BY field, folded) > 1

@@ -4,24 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
-from tillroll.operators.percentiles import weighted_percentiles
+from tillroll.operators.percentiles import band_totals, deciding_bands, exact_percentiles
 from tillroll.operators.validation import valid_sales
 from tillroll.sources.tables import TRANSACTION_COLUMNS, read_transactions
 from tillroll.storage import scratch
 
+_MEDIAN = {"median": 50}
+
 
 def far_from_median(sales: DataFrame, factor: int = 10) -> DataFrame:
     """The sales whose order value is off their category's exact median by more than ``factor``.
 
-    The medians are one row per category, so the sales are filtered where they lie.
+    A first scan narrows each median down to a band of values. The second keeps only the sales in
+    that band, which settle the median, and those that may be outliers. No sale is shuffled.
     """
-    value, median = F.col("value"), F.col("median")
-    valued = sales.withColumn("value", money.order_value_cents(F.col("revenue"), F.col("orders")))
-    histogram = valued.groupBy("category", "value").agg(F.count("*").alias("weight"))
-    medians = weighted_percentiles(scratch.materialize(histogram), "category", {"median": 50})
+    value, lowest, highest, median = map(F.col, ("value", "lowest", "highest", "median"))
+    cents = money.order_value_cents(F.col("revenue"), F.col("orders"))
+    valued = sales.select(*TRANSACTION_COLUMNS, cents.alias("value"), F.lit(1).alias("weight"))
+    totals = band_totals(valued, "category", lowest=F.min(value), highest=F.max(value))
+    bands = deciding_bands(totals, "category", _MEDIAN)
+
+    suspect = (value > lowest * factor) | (value * factor < highest)
+    shortlist = scratch.materialize(
+        valued.join(bands.where(highest > 0), "category")
+        .where(value.between(lowest, highest) | suspect)
+        .select(*valued.columns)
+    )
+    medians = scratch.materialize(exact_percentiles(shortlist, bands, "category", _MEDIAN))
     direction = F.when(value > median * factor, "high").when(value * factor < median, "low")
     return (
-        valued.join(scratch.materialize(medians.where(median > 0)), "category")
+        shortlist.join(medians.where(median > 0), "category")
         .where(direction.isNotNull())
         .select(
             *TRANSACTION_COLUMNS,

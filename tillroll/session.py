@@ -3,7 +3,9 @@
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without ``master``, sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tillroll").config(
         map={

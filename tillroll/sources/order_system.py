@@ -17,14 +17,15 @@ def read_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, name)
         for name in ("lineitem", "part", "orders", "customer", "nation", "region")
     )
-    price = F.col("l_extendedprice").try_cast("decimal(16,2)")
-    discount = F.col("l_discount").try_cast("decimal(16,2)")
+    cents = money.units(F.col("l_extendedprice"), decimals=2)
+    percent_off = money.units(F.col("l_discount"), decimals=2)
     # Reducing the lines to one row per order and category shrinks the largest join, evens out
     # very long orders, and leaves a plain count where a distinct count would be needed.
     order_shares = (
-        lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
+        lines.withColumn("units", cents * (100 - percent_off))
+        .join(parts, F.col("l_partkey") == F.col("p_partkey"))
         .groupBy("l_orderkey", F.col("p_type").alias("category"))
-        .agg(F.sum(price * (1 - discount)).alias("revenue"))
+        .agg(F.sum("units").alias("units"))
     )
     places = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
     buyers = customers.join(places, F.col("c_nationkey") == F.col("n_nationkey"))
@@ -33,8 +34,9 @@ def read_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("o_orderdate").cast("date").alias("sale_date"),
         F.col("r_name").alias("region"),
     )
+    revenue = money.from_units(F.sum("units")).cast(money.AMOUNT)
     return (
         order_shares.join(placed_orders, F.col("l_orderkey") == F.col("o_orderkey"))
         .groupBy("sale_date", "region", "category")
-        .agg(F.count("*").alias("orders"), F.sum("revenue").cast(money.AMOUNT).alias("revenue"))
+        .agg(F.count("*").alias("orders"), revenue.alias("revenue"))
     )

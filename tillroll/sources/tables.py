@@ -74,6 +74,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int = 256 * 2**30
 ) -> DataFrame:
     """A source table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
     # As a glob pattern the path may name a single file, which a stream otherwise refuses.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, f"{{{name}}}"))

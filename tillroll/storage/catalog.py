@@ -48,10 +48,12 @@ def register(spark: SparkSession, name: str, layout: TableLayout, owner: str) ->
     """
     note, column = _OWNER_NOTE + owner, layout.partition_column
     if spark.catalog.tableExists(name):
-        found = spark.catalog.getTable(name).description or ""
-        if found != note and (is_shared(spark) or not found.startswith(_OWNER_NOTE)):
+        found = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+        comment = found.get("comment", "")
+        if comment != note and (is_shared(spark) or not comment.startswith(_OWNER_NOTE)):
             return False
-        if found == note and not column and _has_plain_schema(spark, name, layout.schema):
+        unpartitioned = not column and "partition_columns" not in found
+        if comment == note and unpartitioned and schema_of(spark.table(name)) == layout.schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(layout.location)}")
             return True
         spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -70,10 +72,5 @@ def add_partition(spark: SparkSession, name: str, column: str, value: str) -> No
     spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column} = {_literal(value)})")
 
 
-def _has_plain_schema(spark: SparkSession, name: str, schema: str) -> bool:
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
-    return "partition_columns" not in json.loads(described) and schema_of(spark.table(name)) == schema
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

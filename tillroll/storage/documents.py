@@ -3,10 +3,15 @@
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
 
+_CHART_HEADING = (
+    "type string, title string, subtitle string, label string, unit string, value double"
+)
+
 
 def document_path(warehouse: Warehouse, viz_id: str) -> str:
     """The one file that always holds the newest edition of a visualization."""
@@ -37,6 +42,17 @@ def read_document(warehouse: Warehouse, viz_id: str) -> DataFrame:
     return warehouse.spark.read.text(path, wholetext=True).toDF("document")
 
 
+def read_charts(warehouse: Warehouse, viz_id: str) -> DataFrame:
+    """The charts of a published dashboard: position, heading fields and the chart as JSON."""
+    charts = F.from_json("document", "charts array<string>")["charts"]
+    return (
+        read_document(warehouse, viz_id)
+        .select(F.posexplode(charts).alias("index", "chart_json"))
+        .withColumn("heading", F.from_json("chart_json", _CHART_HEADING))
+        .select((F.col("index") + 1).cast("bigint").alias("position"), "heading.*", "chart_json")
+    )
+
+
 def publish_collection(warehouse: Warehouse, collection: str, pages: DataFrame) -> str:
     """Publish rows of viz id and text, each as a file in a folder ``viz_id=<id>`` of its own.
 

@@ -6,9 +6,13 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds the path, and the path in Hadoop's terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # A local file and its checksum file could not be replaced in one step, so none is kept.
     return (system.getRawFileSystem() if system.getScheme() == "file" else system), location
@@ -60,7 +64,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name inside ``parent``; it is removed when the application ends."""
+    """Create a new folder inside ``parent``, which is removed when the application ends."""
     system, location = _locate(spark, f"{parent}/tillroll-{uuid4().hex}")
     system.mkdirs(location)
     location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
@@ -91,14 +95,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name, in place of an earlier edition."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
     system, target = _locate(spark, path)
+    source = _hadoop(spark, "Path")(draft)
     if system.getUri().getScheme() == "file" or not system.exists(target):
-        if not system.rename(hadoop.Path(draft), target):
+        if not system.rename(source, target):
             raise OSError(f"could not rename {draft} to {path}")
         return
-    rename = getattr(hadoop, "Options$Rename")
+    rename = _hadoop(spark, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename, 1)
     overwrite[0] = rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(hadoop.Path(draft), target, overwrite)
+    context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, overwrite)

@@ -56,6 +56,8 @@ class Warehouse:
 
     def sibling(self, environment: str) -> "Warehouse":
         """Another environment under the same root, listed as ``environment_sales`` and so on."""
+        if environment == self.context.environment:
+            return self
         prefix = None if self._prefix is None else f"{environment}_"
         return Warehouse(self.spark, self.root, environment, prefix)
 
@@ -83,11 +85,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; replacing it later does not disturb the result."""
-        layout = self._layout(name)
-        if layout is None:
-            raise LookupError(f"there is no table {name} in {self.folder}")
+        layout = self._existing_layout(name)
         return self.spark.read.schema(layout.schema).parquet(layout.location)
 
+    def read_partition(self, name: str, value: date | int) -> DataFrame:
+        """The rows of one partition. No other is listed, or counts towards the size in a join."""
+        layout = self._existing_layout(name)
+        folder = f"{layout.location}/{layout.partition_column}={value}"
+        return self.spark.read.schema(layout.schema).parquet(folder).drop(layout.partition_column)
+
     def link(self, name: str, location: str, schema: str) -> None:
         """Make Parquet files that lie elsewhere a table, without copying them."""
         self._commit(name, TableLayout(files.qualified(self.spark, location), schema))
@@ -208,6 +214,12 @@ class Warehouse:
         record = self._last_record(name)
         return self._read_record(record) if record else None
 
+    def _existing_layout(self, name: str) -> TableLayout:
+        layout = self._layout(name)
+        if layout is None:
+            raise LookupError(f"there is no table {name} in {self.folder}")
+        return layout
+
     def _commit(self, name: str, layout: TableLayout) -> None:
         last = self._last_record(name)
         version = int(last.rpartition("/")[2].removesuffix(".json")) + 1 if last else 1

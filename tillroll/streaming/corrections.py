@@ -1,6 +1,7 @@
 """Streams of corrections: the state that they lead to, and the deliveries that they amend."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,14 @@ from tillroll.streaming import runner
 
 CORRECTION_STATE = "sales.correction_state"
 CORRECTION_MATCHES = "sales.correction_matches"
+SEEN_DELIVERIES = "sales.seen_deliveries"
+SEEN_CORRECTIONS = "sales.seen_corrections"
 
 MATCH_DAYS = 7
 
+_DELIVERY_COLUMNS = ("id", "region", "received_at", "revenue")
+_CHANGE_COLUMNS = ("change_id", "id", "change_type", "changed_at", "revenue")
+
 
 def start_applying_corrections(
     warehouse: Warehouse, changes: DataFrame, interval: str | None = None, compact_every: int = 100
@@ -49,33 +55,59 @@ def current_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def start_matching_corrections(
+    warehouse: Warehouse, transactions: DataFrame, changes: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Pair each change with the deliveries of its id in the ``MATCH_DAYS`` before it.
+
+    A match is appended as soon as both its sides have arrived, in either order and after any delay.
+    So no watermark could ever empty the state of a stream-stream join, which also cannot split a
+    busy id. Both sides are kept as tables instead, and new rows are joined with the weeks in reach.
+    """
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        deliveries = runner.append(warehouse, SEEN_DELIVERIES, as_deliveries(batch), batch_id)
+        corrections, found = as_corrections(batch), []
+        if batch_id > 0:
+            earlier = runner.read_appended(warehouse, SEEN_CORRECTIONS, before=batch_id)
+            found.append(match_corrections(deliveries, runner.near(earlier, deliveries, "period")))
+            known = runner.near(earlier, batch, "change_id")
+            corrections = corrections.join(known, "change_id", "anti")
+        corrections = runner.append(warehouse, SEEN_CORRECTIONS, corrections, batch_id)
+        delivered = runner.read_appended(warehouse, SEEN_DELIVERIES)
+        found.append(match_corrections(runner.near(delivered, corrections, "period"), corrections))
+        runner.append(warehouse, CORRECTION_MATCHES, reduce(DataFrame.union, found), batch_id)
+
+    arrivals = transactions.select(*_DELIVERY_COLUMNS).unionByName(
+        effective_changes(changes).select(*_CHANGE_COLUMNS), allowMissingColumns=True
+    )
+    return runner.start(warehouse, "match_corrections", arrivals, match, "append", interval)
+
+
 def _period(moment: str) -> Column:
+    """Joining on periods of ``MATCH_DAYS`` spreads a busy id, and keeps distant rows apart."""
     return F.floor(F.unix_date(F.col(moment).cast("date")) / MATCH_DAYS)
 
 
-def match_corrections(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Pair each change with the deliveries of its id in the ``MATCH_DAYS`` before it.
+def as_deliveries(arrivals: DataFrame) -> DataFrame:
+    """The transactions among the arrivals that a change could amend, with their ``period``."""
+    numbered = arrivals.where(F.col("change_id").isNull() & F.col("id").isNotNull())
+    return numbered.select(*_DELIVERY_COLUMNS, _period("received_at").alias("period"))
 
-    The join is on the id and on a period of that length, of which a change can reach its own and
-    the one before. That spreads a busy id over tasks, and keeps far-apart rows from meeting.
-    """
-    deliveries = transactions.select(
-        "id",
-        _period("received_at").alias("period"),
-        "region",
-        "received_at",
-        money.exact(F.col("revenue")).alias("old_revenue"),
-    )
-    new_revenue = F.when(is_upsert(), money.exact(F.col("revenue"))).alias("new_revenue")
-    corrections = (
-        effective_changes(changes)
-        .select("id", "change_id", "change_type", "changed_at", new_revenue)
-        .dropDuplicates(["change_id"])
-        .withColumn("period", F.explode(F.array(_period("changed_at") - 1, _period("changed_at"))))
-    )
-    received = F.col("received_at")
+
+def as_corrections(arrivals: DataFrame) -> DataFrame:
+    """Each change once for either ``period`` that it can reach: its own, and the one before."""
+    changes = arrivals.where(F.col("change_id").isNotNull()).select(*_CHANGE_COLUMNS).distinct()
+    own = _period("changed_at")
+    return changes.withColumn("period", F.explode(F.array(own - 1, own)))
+
+
+def match_corrections(deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
+    """One row per correction and delivery that it amends, with the old and the new revenue."""
+    received, old, new = map(F.col, ("received_at", "old_revenue", "new_revenue"))
     return (
-        deliveries.join(corrections, ["id", "period"])
+        deliveries.withColumnRenamed("revenue", "old_revenue")
+        .join(corrections.withColumnRenamed("revenue", "new_revenue"), ["id", "period"])
         .where(F.col("changed_at").between(received, received + F.lit(timedelta(days=MATCH_DAYS))))
         .select(
             "id",
@@ -84,22 +116,13 @@ def match_corrections(transactions: DataFrame, changes: DataFrame) -> DataFrame:
             "region",
             "received_at",
             "changed_at",
-            "old_revenue",
-            "new_revenue",
-            (F.zeroifnull("new_revenue") - F.zeroifnull("old_revenue")).alias("revenue_change"),
+            money.exact(old).alias("old_revenue"),
+            F.when(is_upsert(), money.exact(new)).alias("new_revenue"),
         )
+        .withColumn("revenue_change", F.zeroifnull(new) - F.zeroifnull(old))
     )
 
 
-def start_matching_corrections(
-    warehouse: Warehouse, transactions: DataFrame, changes: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append each match to a table as soon as both its sides have arrived, in either order."""
-    matches = match_corrections(transactions, changes)
-    sink = runner.appending(warehouse, CORRECTION_MATCHES)
-    return runner.start(warehouse, "match_corrections", matches, sink, "append", interval)
-
-
 def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections as a stream, and return the state of every corrected transaction."""
     warehouse = Warehouse.temporary(spark)

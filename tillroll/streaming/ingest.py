@@ -13,19 +13,19 @@ LIVE_TRANSACTIONS = "sales.live_transactions"
 LIVE_QUARANTINE = "sales.live_quarantine"
 FIRST_SIGHTINGS = "sales.first_sightings"
 
+_CLEAN_COLUMNS = ("id", "sale_date", "region", "category", "orders", "revenue", "received_at")
+
 
 def start_ingest(
     warehouse: Warehouse, transactions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each transaction to the clean table or, with its reason, to the quarantine."""
-    store_clean = runner.appending(warehouse, LIVE_TRANSACTIONS)
-    store_rejected = runner.appending(warehouse, LIVE_QUARANTINE)
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        columns = "id", "sale_date", "region", "category", "orders", "revenue", "received_at"
-        store_clean(valid_sales(batch).select(*columns), batch_id)
-        checked = batch.withColumn("reason", rejection_reason())
-        store_rejected(checked.where(F.col("reason").isNotNull()), batch_id)
+        clean = valid_sales(batch).select(*_CLEAN_COLUMNS)
+        rejected = batch.withColumn("reason", rejection_reason()).dropna(subset="reason")
+        runner.append(warehouse, LIVE_TRANSACTIONS, clean, batch_id)
+        runner.append(warehouse, LIVE_QUARANTINE, rejected, batch_id)
 
     return runner.start(warehouse, "ingest", transactions, sort_out, "append", interval)
 
@@ -36,21 +36,23 @@ def start_dropping_repeats(
     """Append each transaction once, however often and however late it is sent again.
 
     A repeat has the same id and values. Rows without an id cannot be told apart, so all are kept.
+
+    Nothing may ever be forgotten, so Spark's state store would become a second copy of the feed on
+    the executors. The table itself is the memory instead, of which a micro-batch reads the range
+    of its own ids.
     """
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.where(F.col("id").isNotNull()).distinct()
+        if batch_id > 0:
+            earlier = runner.read_appended(warehouse, FIRST_SIGHTINGS, before=batch_id)
+            ids = batch.select("id").distinct()
+            unseen = unseen.subtract(runner.near(earlier, batch, "id").join(ids, "id", "semi"))
+        unnumbered = batch.where(F.col("id").isNull())
+        runner.append(warehouse, FIRST_SIGHTINGS, unseen.unionByName(unnumbered), batch_id)
+
     rows = transactions.select(*TRANSACTION_COLUMNS)
-    # dropDuplicates would send every copy of a row to one task; an aggregation merges them before
-    # the shuffle. In a stream, current_timestamp is the micro-batch's own, also when it is replayed.
-    first_sightings = (
-        rows.where(F.col("id").isNotNull())
-        .withColumn("seen_in", F.current_timestamp())
-        .groupBy(*TRANSACTION_COLUMNS)
-        .agg((F.min("seen_in") == F.max("seen_in")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    passed_on = first_sightings.unionByName(rows.where(F.col("id").isNull()))
-    sink = runner.appending(warehouse, FIRST_SIGHTINGS)
-    return runner.start(warehouse, "drop_repeats", passed_on, sink, "update", interval)
+    return runner.start(warehouse, "drop_repeats", rows, pass_on, "append", interval)
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,20 @@
 """Starting streams whose results are the same however they are split, ordered or restarted.
 
-After a crash Spark hands the unfinished micro-batch to the sink again. So each sink here is safe to
+After a crash Spark hands the unfinished micro-batch to the sink again. So each sink is safe to
 repeat: it upserts absolute values, or replaces the partition that belongs to the micro-batch.
 """
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.storage.warehouse import Warehouse
 
 BATCH_ID = "batch_id"
 
-Sink = Callable[[DataFrame, int], object]
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Sink = Callable[[DataFrame, int], None]
 
 
 def start(
@@ -30,29 +28,16 @@ def start(
     """Start the stream, or continue it from the checkpoint that ``name`` has in the warehouse.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped; without one it ends
-    when it has worked off what has arrived so far. State is kept in RocksDB, off the heap, unless
-    the session has chosen a state store.
+    when it has worked off what has arrived so far.
     """
-    writer = (
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
         rows.writeStream.foreachBatch(sink)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.folder}/streams/{name}")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        .trigger(**trigger)
+        .start()
     )
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A stream takes a copy of the session's settings when it starts.
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
-
-
-def appending(warehouse: Warehouse, table: str) -> Sink:
-    """A sink that adds each micro-batch to the table exactly once, as a partition of its own."""
-    return lambda rows, batch_id: warehouse.replace_partition(table, rows, BATCH_ID, batch_id)
 
 
 def upserting(warehouse: Warehouse, table: str, keys: Sequence[str]) -> Sink:
@@ -60,6 +45,24 @@ def upserting(warehouse: Warehouse, table: str, keys: Sequence[str]) -> Sink:
     return lambda changed, _: warehouse.upsert(table, changed, keys)
 
 
-def read_appended(warehouse: Warehouse, table: str) -> DataFrame:
-    """The rows that an :func:`appending` sink has stored."""
-    return warehouse.read(table).drop(BATCH_ID)
+def append(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a micro-batch's rows to the table exactly once, and return them as they were stored."""
+    warehouse.replace_partition(table, rows, BATCH_ID, batch_id)
+    return warehouse.read_partition(table, batch_id)
+
+
+def read_appended(warehouse: Warehouse, table: str, before: int | None = None) -> DataFrame:
+    """The rows that :func:`append` has stored, or those of the micro-batches ``before`` one."""
+    stored = warehouse.read(table)
+    if before is not None:
+        stored = stored.where(F.col(BATCH_ID) < before)
+    return stored.drop(BATCH_ID)
+
+
+def near(stored: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose column lies between the least and greatest value among the arrivals.
+
+    For a column that rises with time, Parquet's statistics then rule out all but the recent files.
+    """
+    least, greatest = arrivals.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(least, greatest))

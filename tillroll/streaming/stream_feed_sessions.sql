@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, received_at - lag(received_at) OVER (PARTITION BY region ORDER BY received_at) AS pause
+    SELECT *, received_at - lag(received_at) OVER (PARTITION BY region ORDER BY received_at)
+        AS pause
     FROM priced
     WHERE region IS NOT NULL
 ),
