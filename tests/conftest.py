@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # Many tiny queries spend their time on building expressions and compiling code.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         # No result may depend on the session's time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -50,6 +50,16 @@ def test_a_reader_is_not_disturbed_by_a_replacement(spark, warehouse):
     assert_rows(reader, [(0,)])
 
 
+def test_a_long_run_expires_its_own_old_contents_and_no_others(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillroll.storage.warehouse.KEPT_CONTENTS", 2)
+    warehouse.replace("sales.things", spark.range(1))
+    earlier_reader, later_run = warehouse.read("sales.things"), Warehouse(spark, warehouse.root)
+    for size in range(2, 6):
+        later_run.replace("sales.things", spark.range(size))
+    assert len(warehouse.superseded_locations("sales.things")) == 2
+    assert (earlier_reader.count(), warehouse.read("sales.things").count()) == (1, 5)
+
+
 def test_tables_are_found_again_from_storage_alone(spark, warehouse):
     warehouse.replace_partition("analytics.things", spark.range(1), "day", date(2024, 1, 1))
     spark.sql("DROP TABLE analytics.things")
@@ -62,6 +72,8 @@ def test_replace_partition_touches_only_its_own_also_with_no_rows(spark, warehou
         assert warehouse.replace_partition("sales.parts", spark.range(size), "part", part) == size
     assert_rows(warehouse.read("sales.parts"), [(0, 1), (0, 3)])
     assert_rows(spark.table("sales.parts"), [(0, 1), (0, 3)])
+    assert_rows(warehouse.read_partition("sales.parts", 1), [(0,)])
+    assert_rows(warehouse.read_partition("sales.parts", 2), [])
 
 
 def test_replace_split_also_makes_the_tables_that_get_no_rows(spark, warehouse):
@@ -135,6 +147,7 @@ def test_publishing_replaces_the_one_document_of_a_viz_id(spark, warehouse):
     assert json.loads(path.read_text()) == {"n": 2}
     assert [file.name for file in path.parent.glob("*.json")] == [path.name]
     assert path.parent.name == "published"
+    assert not list(path.parent.glob("_drafts/*"))
     assert_rows(documents.read_document(warehouse, "../a b"), [('{"n": 2}\n',)])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.charts.specs import PLOT_TYPES, REQUIRED_FIELDS
 from tillroll.functions import json_values
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_for_parsing
 from tillroll.storage import scratch
 from tillroll.storage.warehouse import Warehouse
 
@@ -147,7 +147,7 @@ def plotted_points(payloads: DataFrame) -> DataFrame:
 
 def chart_spec_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every chart that was handed in against the required fields of its type."""
-    return missing_fields(read_table(spark, data_dir, "chart_payloads"))
+    return missing_fields(read_for_parsing(spark, data_dir, "chart_payloads"))
 
 
 def publish_latest_charts(
@@ -155,10 +155,10 @@ def publish_latest_charts(
 ) -> DataFrame:
     """Store and return the newest usable chart or dashboard of every address."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    run_chart_publishing(warehouse, read_table(spark, data_dir, "chart_payloads"))
+    run_chart_publishing(warehouse, read_for_parsing(spark, data_dir, "chart_payloads"))
     return warehouse.read(PUBLISHED_CHARTS)
 
 
 def published_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that the bar, line and pie charts have shown, as one table."""
-    return plotted_points(read_table(spark, data_dir, "chart_payloads"))
+    return plotted_points(read_for_parsing(spark, data_dir, "chart_payloads"))

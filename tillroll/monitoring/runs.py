@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.context import DEFAULT_ENVIRONMENT, DEFAULT_EXECUTION_ID, DEFAULT_JOB_NAME
 from tillroll.functions import days, json_values
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_for_parsing, read_table
 
 _METRICS = {"total_revenue": "double", "total_orders": "bigint", "unique_regions": "bigint"}
 
@@ -103,12 +103,12 @@ def execution_costs(runs: DataFrame) -> DataFrame:
 
 def parse_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of all past extract and transform runs, as one typed table."""
-    return typed_reports(read_table(spark, data_dir, "task_runs"))
+    return typed_reports(read_for_parsing(spark, data_dir, "task_runs"))
 
 
 def reconcile_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every execution for rows that went missing between extract and transform."""
-    return count_reconciliation(read_table(spark, data_dir, "task_runs"))
+    return count_reconciliation(read_for_parsing(spark, data_dir, "task_runs"))
 
 
 def execution_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,12 +77,21 @@ def nearest_starts(
     packed = small.groupBy(*graph).agg(F.collect_list(F.struct("node", "needs")).alias("rows"))
     # Only starts that something needs lead anywhere, and a small graph has few of those.
     needed = small.select(*graph, F.col("needs").alias("node"))
-    reached = (
+    start_sets = scratch.materialize(
         starts.join(needed, [*graph, "node"], "semi")
         .groupBy(*walk)
-        .agg(F.collect_set("node").alias("starts"))
+        .agg(F.sort_array(F.collect_set("node")).alias("starts"))
+    )
+    # A graph is mostly walked from the same few starts, and each such set is solved only once.
+    solved = (
+        start_sets.select(*graph, "starts")
+        .distinct()
         .join(packed, list(graph))
-        .select(*walk, F.inline(_solve_walk("rows.node", "rows.needs", "starts")))
+        .select(*graph, "starts", _solve_walk("rows.node", "rows.needs", "starts").alias("found"))
+    )
+    reached = (
+        start_sets.join(solved, [*graph, "starts"])
+        .select(*walk, F.inline_outer("found"))
         .unionByName(_at_start(starts))
     )
     if large is not None:
@@ -138,7 +147,7 @@ def _solve_walk(nodes, needs, starts):
         needed_by[need].append(node)
 
     # Breadth first from the starts in order, so the nearest and smallest one gets to a node first.
-    seen, reached = set(starts), [(start, 0, start) for start in sorted(starts)]
+    seen, reached = set(starts), [(start, 0, start) for start in starts]
     for source, distance, start in reached:
         newly = set(needed_by[source]) - seen
         seen |= newly

@@ -86,7 +86,9 @@ def read_task_reports(warehouse: Warehouse, task_names: list[str]) -> DataFrame:
         F.coalesce(name, "records_extracted").alias(name)
         for name in ("records_input", "records_output")
     ]
-    context = "task_name", "status", "execution_id", "job_name", "environment"
+    # A scheduler that runs the whole job as one task puts its own name for it in every report.
+    task_name = F.substring_index("_metadata.file_name", ".", 1).alias("task_name")
+    context = task_name, "status", "execution_id", "job_name", "environment"
     return warehouse.spark.read.json(paths, _REPORT_SCHEMA).select(*context, *counts, "metrics.*")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import days, json_values
 from tillroll.sources import exports
-from tillroll.sources.tables import TRANSACTION_COLUMNS, read_table, read_transactions
+from tillroll.sources.tables import TRANSACTION_COLUMNS, read_for_parsing, read_transactions
 from tillroll.storage import scratch
 
 
@@ -72,4 +72,4 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types found in the JSON exports, and whether their layout declares them."""
-    return profile_json_fields(read_table(spark, data_dir, "export_lines"))
+    return profile_json_fields(read_for_parsing(spark, data_dir, "export_lines"))

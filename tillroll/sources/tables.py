@@ -65,6 +65,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A source table of texts to parse, spread over all cores if it has too few splits for them.
+
+    Such texts compress so well that a few megabytes of them are seconds of work.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales feed as it was received."""
     return read_table(spark, data_dir, "raw_transactions")

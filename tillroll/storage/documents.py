@@ -24,10 +24,13 @@ def publish(warehouse: Warehouse, viz_id: str, document: DataFrame) -> str:
     An executor writes a draft, which then takes the place of the earlier edition in one step.
     """
     spark, path = warehouse.spark, document_path(warehouse, viz_id)
-    drafts = files.make_temporary_folder(spark, f"{warehouse.folder}/published/_drafts")
-    document.repartition(1).write.mode("append").text(drafts, compression="none")
-    (draft,) = files.matching(spark, f"{drafts}/part-*")
-    files.move_into_place(spark, draft, path)
+    drafts = files.OwnFolder(spark, f"{warehouse.folder}/published/_drafts")
+    try:
+        document.repartition(1).write.mode("append").text(drafts.path, compression="none")
+        (draft,) = files.matching(spark, f"{drafts.path}/part-*")
+        files.move_into_place(spark, draft, path)
+    finally:
+        drafts.remove()
     return path
 
 

@@ -63,12 +63,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside ``parent``, which is removed when the application ends."""
-    system, location = _locate(spark, f"{parent}/tillroll-{uuid4().hex}")
-    system.mkdirs(location)
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class OwnFolder:
+    """A newly created folder with a unique name. These are the only folders that get removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        system, self._location = _locate(spark, f"{parent}/tillroll-{uuid4().hex}")
+        system.mkdirs(self._location)
+        self._system = self._location.getFileSystem(system.getConf())
+        self.path = system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder with its content."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

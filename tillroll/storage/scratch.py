@@ -26,7 +26,9 @@ def new_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(application_id: str, shared: str) -> str:
-    return files.make_temporary_folder(SparkSession.active(), shared)
+    folder = files.OwnFolder(SparkSession.active(), shared)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

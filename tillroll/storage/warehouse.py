@@ -8,10 +8,11 @@ without a metastore. Each table has one writer at a time.
 
 import json
 import logging
+from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date
-from uuid import uuid4
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tillroll.storage import catalog, files, scratch
 from tillroll.storage.catalog import TableLayout, schema_of
 
 NAMESPACES = ("sales", "analytics")
+# How many of its own replacements of a table a long run, such as a stream, keeps for slow readers.
+KEPT_CONTENTS = 100
 
 _log = logging.getLogger(__name__)
 
@@ -44,9 +47,11 @@ class Warehouse:
         self.context = replace(context, environment=environment or context.environment)
         self.root = files.qualified(spark, root)
         self.folder = f"{self.root}/{catalog.checked_identifier(self.context.environment)}"
-        self._prefix = catalog_prefix
+        self._prefix = catalog_prefix and catalog.checked_identifier(catalog_prefix)
         self._namespaces: set[str] = set()
         self._registered: set[str] = set()
+        self._versions: dict[str, int] = {}
+        self._own_contents: dict[str, deque[files.OwnFolder]] = defaultdict(deque)
 
     @classmethod
     def temporary(cls, spark: SparkSession, environment: str | None = None) -> "Warehouse":
@@ -65,8 +70,8 @@ class Warehouse:
         """Create the namespaces in the catalog, unless they exist."""
         for namespace in namespaces:
             if self._prefix is not None and namespace not in self._namespaces:
-                listed = catalog.checked_identifier(self._prefix + namespace)
-                catalog.create_namespace(self.spark, listed, f"{self.folder}/{namespace}")
+                location = f"{self.folder}/{catalog.checked_identifier(namespace)}"
+                catalog.create_namespace(self.spark, self._listed(namespace), location)
                 self._namespaces.add(namespace)
 
     def attach(self) -> None:
@@ -81,7 +86,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely at least once."""
-        return self._last_record(name) is not None
+        return self._version(name) > 0
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now; replacing it later does not disturb the result."""
@@ -100,10 +105,12 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Create the table or replace all of it, schema included. Returns the number of rows."""
-        layout = TableLayout(self._new_location(name), schema_of(rows))
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(layout.location)
-        self._commit(name, layout)
+        folder, written = self._new_folder(name), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path, mode="append")
+        self._commit(name, TableLayout(folder.path, schema_of(rows)))
+        self._own_contents[name].append(folder)
+        if len(self._own_contents[name]) > KEPT_CONTENTS:
+            self._own_contents[name].popleft().remove()
         return written.get["rows"]
 
     def replace_split(
@@ -114,11 +121,11 @@ class Warehouse:
         ``target`` gives each row's table, and ``tables`` each table's columns. Returns the number
         of rows per table.
         """
-        location = self._new_location(next(iter(tables)))
+        location = self._new_folder(next(iter(tables))).path
         written = Observation()
         counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
         routed = rows.withColumn("table", target).observe(written, *counts)
-        routed.write.partitionBy("table").parquet(location)
+        routed.write.partitionBy("table").parquet(location, mode="append")
         for name, columns in tables.items():
             layout = TableLayout(f"{location}/table={name}", schema_of(rows.select(*columns)))
             files.make_folder(self.spark, layout.location)
@@ -132,7 +139,7 @@ class Warehouse:
         """
         labelled = rows.withColumn(column, F.lit(value))
         stored = self._layout(name)
-        location = stored.location if stored else self._new_location(name)
+        location = stored.location if stored else self._new_folder(name).path
         layout = TableLayout(location, schema_of(labelled), column)
         if stored not in (None, layout):
             raise ValueError(f"{name} is stored as {stored}, which does not fit {layout}")
@@ -147,7 +154,7 @@ class Warehouse:
         if stored is None:
             self._commit(name, layout)
         elif name in self._registered:
-            catalog.add_partition(self.spark, self._prefix + name, column, str(value))
+            catalog.add_partition(self.spark, self._listed(name), column, str(value))
         else:
             self._register(name, layout)
         return written.get["rows"]
@@ -191,28 +198,42 @@ class Warehouse:
         self.replace(name, rows)
 
     def superseded_locations(self, name: str) -> list[str]:
-        """Folders of the table's earlier contents. Expiring them is left to a retention job."""
-        records = files.matching(self.spark, f"{self._table_folder(name)}/versions/*.json")
-        locations = [self._read_record(record).location for record in records]
-        earlier = set(locations) - set(locations[-1:])
-        return sorted(location for location in earlier if location.startswith(f"{self.folder}/"))
+        """The folders of the table's earlier contents, for a retention job to expire."""
+        versions = range(1, self._version(name) + 1)
+        locations = [self._read_record(name, version).location for version in versions]
+        return sorted(
+            location
+            for location in set(locations) - set(locations[-1:])
+            if location.startswith(f"{self.folder}/") and files.exists(self.spark, location)
+        )
 
     def _table_folder(self, name: str) -> str:
         namespace, _, table = name.partition(".")
         return "/".join([self.folder, *map(catalog.checked_identifier, (namespace, table))])
 
-    def _new_location(self, name: str) -> str:
-        return f"{self._table_folder(name)}/{uuid4().hex}"
+    def _new_folder(self, name: str) -> files.OwnFolder:
+        return files.OwnFolder(self.spark, self._table_folder(name))
+
+    def _record(self, name: str, version: int) -> str:
+        return f"{self._table_folder(name)}/versions/{version:010d}.json"
 
-    def _last_record(self, name: str) -> str | None:
-        return files.last_matching(self.spark, f"{self._table_folder(name)}/versions/*.json")
+    def _version(self, name: str) -> int:
+        """The number of the table's last record, or 0. The records are listed only once."""
+        version = self._versions.get(name)
+        if version is None:
+            last = files.last_matching(self.spark, f"{self._table_folder(name)}/versions/*.json")
+            version = int(PurePosixPath(last).stem) if last else 0
+        while files.exists(self.spark, self._record(name, version + 1)):
+            version += 1
+        self._versions[name] = version
+        return version
 
-    def _read_record(self, path: str) -> TableLayout:
-        return TableLayout(**json.loads(files.read_text(self.spark, path)))
+    def _read_record(self, name: str, version: int) -> TableLayout:
+        return TableLayout(**json.loads(files.read_text(self.spark, self._record(name, version))))
 
     def _layout(self, name: str) -> TableLayout | None:
-        record = self._last_record(name)
-        return self._read_record(record) if record else None
+        version = self._version(name)
+        return self._read_record(name, version) if version else None
 
     def _existing_layout(self, name: str) -> TableLayout:
         layout = self._layout(name)
@@ -221,17 +242,19 @@ class Warehouse:
         return layout
 
     def _commit(self, name: str, layout: TableLayout) -> None:
-        last = self._last_record(name)
-        version = int(last.rpartition("/")[2].removesuffix(".json")) + 1 if last else 1
-        record = f"{self._table_folder(name)}/versions/{version:010d}.json"
+        record = self._record(name, self._version(name) + 1)
         files.write_text(self.spark, record, json.dumps(asdict(layout)))
         self._register(name, layout)
 
+    def _listed(self, name: str) -> str:
+        """The name in Spark's own catalog, even where the session has another as its default."""
+        return f"spark_catalog.{self._prefix}{name}"
+
     def _register(self, name: str, layout: TableLayout) -> None:
         if self._prefix is None:
             return
         self.create_namespaces([name.partition(".")[0]])
-        if catalog.register(self.spark, self._prefix + name, layout, self.folder):
+        if catalog.register(self.spark, self._listed(name), layout, self.folder):
             self._registered.add(name)
         else:
             self._registered.discard(name)
