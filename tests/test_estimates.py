@@ -134,6 +134,14 @@ def test_the_forecast_continues_steady_regions_and_drops_closed_ones(spark):
         assert predicted == pytest.approx(0 if region == "closed" else 5000, rel=0.02), region
 
 
+def test_a_flood_of_copies_on_one_day_barely_moves_the_forecast(spark):
+    counts = {n: 10**6 if n == 10 else 1000 for n in range(1, 600)}
+    rows = [("north", CUTOFF - timedelta(n), count, 5.0 * count) for n, count in counts.items()]
+    daily = frame(spark, "region string, sale_date date, transactions bigint, revenue double", rows)
+    for *_, predicted in rows_of(forecast.forecast(daily, CUTOFF)):
+        assert predicted == pytest.approx(5000, rel=0.1)
+
+
 def rows_to_predict(data_dir, revenue, missing, condition):
     statement = f"""
         SELECT id, date, region, category, orders, {revenue}, if({missing}, 'missing', 'test')

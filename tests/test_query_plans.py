@@ -2,14 +2,17 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import arrow_table, at, rows_of, sale, write_tables
 from tillroll.analytics.daily import rolling_region_revenue
 from tillroll.jobs import JOBS
 from tillroll.operators.changes import merge_changes
 from tillroll.operators.summary import summarize
-from tillroll.plans.extract import extract_window
+from tillroll.plans.backfill import run_backfill
+from tillroll.plans.extract import read_arrivals
 from tillroll.sources.tables import read_transactions
 from tillroll.streaming.corrections import as_corrections, as_deliveries, match_corrections
 
@@ -62,9 +65,38 @@ def test_the_summary_reads_four_columns_and_sums_before_its_one_shuffle(
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
-def test_the_extraction_window_reaches_the_scan(session, plan_of, generated_dir):
-    (pushed,) = re.findall("PushedFilters: .*", plan_of(extract_window(session, generated_dir)))
-    assert "GreaterThanOrEqual(ts," in pushed and "LessThan(ts," in pushed
+def write_with_damaged_start(table, path):
+    """Write the rows as two row groups, and overwrite the first with made-up noise."""
+    pq.write_table(table, path, row_group_size=len(table) // 2)
+    first = pq.read_metadata(path).row_group(0).column(table.num_columns - 2)
+    with path.open("r+b") as file:
+        file.seek(first.dictionary_page_offset)
+        file.write(b"\xff" * first.total_compressed_size)
+
+
+@pytest.mark.parametrize("unit", ["us", "ms"])
+def test_a_daily_load_does_not_read_other_days(spark, tmp_path, unit):
+    times = ["2024-03-01", "2024-03-04 23:59:59", "2024-03-05", "2024-03-06"]
+    table = arrow_table("raw_transactions", [sale(received_at=at(time)) for time in times])
+    stored = table.set_column(6, "received_at", table["received_at"].cast(f"timestamp[{unit}]"))
+    write_with_damaged_start(stored, tmp_path / "raw_transactions.parquet")
+    arrivals = read_arrivals(spark, str(tmp_path), at("2024-03-06 02:00"))
+    assert [row[-1] for row in rows_of(arrivals)] == [at("2024-03-05")]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_arrivals(spark, str(tmp_path), at("2024-03-05 02:00")).collect()
+
+
+def test_a_window_at_the_epoch_is_read_too(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_transactions=[sale(received_at=at("1970-01-01")), sale()])
+    assert read_arrivals(spark, data_dir, at("1970-01-02")).count() == 1
+
+
+def test_a_backfill_step_does_not_read_other_days(spark, warehouse, tmp_path):
+    dates = ["03/05/2024", "2024-03-06", "n/a", "03/05/2024", "2024-03-05", "n/a"]
+    table = arrow_table("raw_transactions", [sale(date=text) for text in dates])
+    write_with_damaged_start(table, tmp_path / "raw_transactions.parquet")
+    report = run_backfill(warehouse, read_transactions(spark, str(tmp_path)), steps=2, stop_after=1)
+    assert (report["records_output"], report["steps_left"]) == (1, 1)
 
 
 def test_the_validity_rules_reach_the_scan(session, plan_of, generated_dir):

@@ -12,7 +12,7 @@ from tillroll.jobs import JOBS, STREAMS
 from tillroll.plans.backfill import run_backfill
 from tillroll.plans.custom_task import run_task
 from tillroll.plans.daily import daily_tasks, run_job
-from tillroll.plans.extract import run_incremental
+from tillroll.plans.extract import read_arrivals, run_incremental
 from tillroll.session import build_session
 from tillroll.sources.tables import read_transactions, stream_table
 from tillroll.storage import reports
@@ -39,7 +39,7 @@ def _daily(warehouse: Warehouse, options: argparse.Namespace) -> dict:
 
 def _incremental(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """Load the arrivals of the day before."""
-    source = read_transactions(warehouse.spark, options.data)
+    source = read_arrivals(warehouse.spark, options.data, options.as_of)
     return run_incremental(warehouse, source, options.as_of)
 
 

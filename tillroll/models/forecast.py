@@ -10,7 +10,7 @@ import math
 from datetime import date, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import money
@@ -30,6 +30,8 @@ _WEEKDAY_PRIOR = 700
 _SEASON_PRIOR = 2000
 # A region was closed in a silent week if this many transactions were due in it.
 _CLOSED_IF_MISSING = 20
+# No day counts for more than this many times one of the region's busy days.
+_BURST_FACTOR = 3
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -40,8 +42,9 @@ def daily_sales(sales: DataFrame) -> DataFrame:
 
 def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
     """From :func:`daily_sales` before the cutoff, ``forecast_revenue`` for the days from it on."""
+    past = _without_bursts(daily.where(F.col("sale_date") < F.lit(cutoff)))
     regions, pooled = scratch.materialize_measured(
-        _region_history(daily.where(F.col("sale_date") < F.lit(cutoff)), cutoff),
+        _region_history(past, cutoff),
         weeks=F.zeroifnull(F.max("weeks")),
         weekdays=F.array(*[F.zeroifnull(F.sum(F.col("weekdays")[day])) + 1 for day in range(7)]),
         year_ago=F.zeroifnull(F.sum("year_ago")),
@@ -66,6 +69,19 @@ def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _without_bursts(daily: DataFrame) -> DataFrame:
+    """Scale down the days on which a source flooded the feed, such as by resending in a loop."""
+    count = F.col("transactions")
+    busy_day = F.ceil(F.percentile(count, 0.9).over(Window.partitionBy("region")))
+    credible = F.col("credible")
+    scaled = (F.col("revenue").cast("double") * (credible / count)).cast(money.TOTAL)
+    return (
+        daily.withColumn("credible", F.least(count, busy_day * _BURST_FACTOR))
+        .withColumn("revenue", F.when(credible < count, scaled).otherwise(F.col("revenue")))
+        .select("region", "sale_date", credible.alias("transactions"), "revenue")
+    )
+
+
 def _region_history(daily: DataFrame, cutoff: date) -> DataFrame:
     """All that the model needs to know of a region, as one row of sums."""
     week, count = F.col("week"), F.col("transactions")

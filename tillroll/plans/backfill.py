@@ -38,43 +38,51 @@ def run_backfill(
     reads only its part of the feed and is stored on its own; ``stop_after`` leaves the later steps
     for another time. Once no step is left, the rows without a usable date are quarantined.
     """
-    spans = [(first_day, last_day)]
-    if steps > 1:
-        spans = _even_spans(_pending(warehouse, transactions, first_day, last_day), steps)
-    written = [
-        _store_step(warehouse, _pending(warehouse, transactions, *span))
-        for span in spans[:stop_after]
-    ]
-    progress = {"steps_done": len(written), "steps_left": len(spans) - len(written)}
+    ledger = warehouse.read(FINISHED_DAYS).collect() if warehouse.exists(FINISHED_DAYS) else []
+    step_of_day = dict(ledger)
+    pending = {
+        day: rows
+        for day, rows in _rows_per_day(transactions).items()
+        if first_day <= day <= last_day and day not in step_of_day
+    }
+    plan = _even_steps(pending, steps)
+    if not plan and not warehouse.exists(DAILY_SUMMARY):
+        plan = [[]]
+
+    numbered = enumerate(plan[:stop_after], start=max(step_of_day.values(), default=0) + 1)
+    written = [_store_step(warehouse, n, _rows_of(transactions, step)) for n, step in numbered]
+    progress = {"steps_done": len(written), "steps_left": len(plan) - len(written)}
     if not progress["steps_left"]:
         undated = transactions.where(days.parse_day(F.col("date")).isNull())
         warehouse.replace(UNDATED_TRANSACTIONS, undated)
     return reports.emit(warehouse, "backfill", records_output=sum(written), **progress)
 
 
-def _pending(warehouse: Warehouse, transactions: DataFrame, first: date, last: date) -> DataFrame:
-    # ISO days sort as text, and a comparison on the text column lets the scan skip row groups.
-    rows = dated(transactions.where(F.col("date").between(first.isoformat(), last.isoformat())))
-    if not warehouse.exists(FINISHED_DAYS):
-        return rows
-    return rows.join(warehouse.read(FINISHED_DAYS), "sale_date", "anti")
+def _rows_per_day(transactions: DataFrame) -> dict[date, int]:
+    """One count per day of the calendar. Each way of writing a date is parsed only once."""
+    per_text = transactions.groupBy("date").count()
+    per_day = per_text.groupBy(days.parse_day(F.col("date"))).agg(F.sum("count"))
+    return {day: rows for day, rows in per_day.collect() if day is not None}
 
 
-def _even_spans(pending: DataFrame, steps: int) -> list[tuple[date, date]]:
-    """The first and last day of each step, from one count per day of the calendar."""
-    per_day = sorted(pending.groupBy("sale_date").count().collect())
-    all_rows, earlier_rows = sum(rows for _, rows in per_day), 0
+def _even_steps(rows_per_day: dict[date, int], steps: int) -> list[list[date]]:
+    all_rows, earlier_rows = sum(rows_per_day.values()), 0
     days_by_step = defaultdict(list)
-    for day, rows in per_day:
+    for day, rows in sorted(rows_per_day.items()):
         days_by_step[(earlier_rows + rows // 2) * steps // all_rows].append(day)
         earlier_rows += rows
-    return [(span[0], span[-1]) for span in days_by_step.values()]
+    return list(days_by_step.values())
 
 
-def _store_step(warehouse: Warehouse, pending: DataFrame) -> int:
-    step = 1
-    if warehouse.exists(FINISHED_DAYS):
-        step += warehouse.read(FINISHED_DAYS).agg(F.zeroifnull(F.max("step"))).first()[0]
+def _rows_of(transactions: DataFrame, step_days: list[date]) -> DataFrame:
+    # Malformed dates stretch the minimum and maximum of every row group, so a range of days would
+    # rule out none. A list of days is looked up in each row group's dictionary.
+    listed = ", ".join(f"'{day}'" for day in step_days)
+    rows = transactions.where(f"date IN ({listed})" if listed else "false")
+    return rows.withColumn("sale_date", F.col("date").try_cast("date"))
+
+
+def _store_step(warehouse: Warehouse, step: int, pending: DataFrame) -> int:
     summary = summarize(pending, "sale_date").sortWithinPartitions("sale_date")
     written = warehouse.replace_partition(DAILY_SUMMARY, summary, "step", step)
     finished = warehouse.read_partition(DAILY_SUMMARY, step).select("sale_date").distinct()

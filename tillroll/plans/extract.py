@@ -9,16 +9,17 @@ from tillroll.operators.extraction import ExtractionWindow
 from tillroll.sources.tables import (
     TRANSACTION_COLUMNS,
     TRANSACTION_SCHEMA,
-    read_table,
     read_transactions,
     table_path,
 )
+from tillroll.sources.time_ranges import read_window
 from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
 
 RAW_TRANSACTIONS = "sales.raw_transactions"
 DAILY_TRANSACTIONS = "sales.daily_transactions"
 
+_ARRIVAL_COLUMNS = (*TRANSACTION_COLUMNS, "received_at")
 # Three nightly runs, and the second one repeated in the afternoon.
 _RUN_TIMES = (
     datetime(2024, 11, 29, 2),
@@ -41,10 +42,16 @@ def run_extract(
     return reports.emit(warehouse, "extract", records_extracted=count, table=table, dataset=dataset)
 
 
+def read_arrivals(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """The part of the feed that :func:`run_incremental` needs, read without touching the rest."""
+    window = ExtractionWindow.before(as_of)
+    return read_window(spark, data_dir, "raw_transactions", "received_at", window)
+
+
 def run_incremental(warehouse: Warehouse, source: DataFrame, as_of: datetime) -> reports.Report:
     """Store what arrived on the day before ``as_of`` under that ``load_day``. Safe to repeat."""
     window = ExtractionWindow.before(as_of)
-    arrivals = window.cut(source, "received_at").select(*TRANSACTION_COLUMNS, "received_at")
+    arrivals = window.cut(source, "received_at").select(*_ARRIVAL_COLUMNS)
     count = warehouse.replace_partition(
         DAILY_TRANSACTIONS, arrivals, "load_day", window.start.date()
     )
@@ -74,10 +81,10 @@ def incremental_day_load(
     spark: SparkSession, data_dir: str, run_times: tuple[datetime, ...] = _RUN_TIMES
 ) -> DataFrame:
     """Run the incremental extract at each of the times, and return the table kept by day."""
-    warehouse, source = Warehouse.temporary(spark), read_transactions(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
     for as_of in run_times:
-        run_incremental(warehouse, source, as_of)
-    return warehouse.read(DAILY_TRANSACTIONS).select("load_day", *source.columns)
+        run_incremental(warehouse, read_arrivals(spark, data_dir, as_of), as_of)
+    return warehouse.read(DAILY_TRANSACTIONS).select("load_day", *_ARRIVAL_COLUMNS)
 
 
 def extract_window(
@@ -85,5 +92,5 @@ def extract_window(
 ) -> DataFrame:
     """The events of the day before ``as_of``, each with the bounds of that window."""
     window = ExtractionWindow.before(as_of)
-    events = window.cut(read_table(spark, data_dir, "events"), "ts")
+    events = read_window(spark, data_dir, "events", "ts", window)
     return events.withColumns({name: F.lit(bound) for name, bound in window.bounds().items()})
