@@ -128,6 +128,15 @@ def test_environments_do_not_touch_each_other(spark, tmp_path):
     assert spark.table("development_sales.things").count() == 2
 
 
+def test_a_temporary_warehouse_displaces_only_its_like(spark, warehouse):
+    for size in (1, 2):
+        Warehouse.temporary(spark).replace("sales.contested", spark.range(size))
+        assert spark.table("sales.contested").count() == size
+    warehouse.replace("sales.contested", spark.range(3))
+    Warehouse.temporary(spark).replace("sales.contested", spark.range(4))
+    assert spark.table("sales.contested").count() == 3
+
+
 def test_names_in_a_shared_metastore_are_not_taken_over(spark, tmp_path, monkeypatch):
     Warehouse(spark, str(tmp_path), "production").replace("sales.things", spark.range(1))
     monkeypatch.setattr(catalog, "is_shared", lambda _: True)

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import ROWS_PER_SLICE, with_position
+from tillroll.operators.ordering import ROWS_PER_SLICE, with_running_totals
 from tillroll.storage import scratch
 
 _BUCKET_BITS = 6
@@ -44,17 +44,36 @@ def stratified_sample(
     key = F.struct(*bucket).alias("key")
     winning = scratch.materialize(allotted.select(key, "held", "wanted", "weight"))
 
-    # Which of several copies is drawn makes no difference; the tie-break lets tasks share them.
-    candidates = scratch.materialize(
-        tickets.select("*", key)
-        .join(winning, "key")
-        .drop("key")
-        .withColumn("tie_break", F.monotonically_increasing_id())
+    candidates = scratch.materialize(tickets.select("*", key).join(winning, "key").drop("key"))
+    in_part, columns = F.col("wanted") < F.col("held"), [*rows.columns, "weight"]
+    order = ["ticket", *rows.columns]
+    lowest = _first_wanted(candidates.where(in_part), bucket, order, rows_per_slice)
+    return candidates.where(~in_part).select(*columns).union(lowest.select(*columns))
+
+
+def _first_wanted(
+    rows: DataFrame, bucket: list[str], order: list[str], rows_per_slice: int
+) -> DataFrame:
+    """The first ``wanted`` rows of each bucket. Copies are sorted as one row with their number."""
+    # Grouping turns -0.0 into 0.0, so doubles are taken from the rows and not from the key.
+    doubles = {f"own_{name}": name for name, spark_type in rows.dtypes if spark_type == "double"}
+    counted = (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"), *[F.min(n).alias(own) for own, n in doubles.items()])
+        .drop(*doubles.values())
+        .withColumnsRenamed(doubles)
+    )
+    copies, drawn = F.col("copies"), F.col("drawn")
+    chunk_starts = F.sequence(F.lit(0), drawn - 1, F.lit(rows_per_slice))
+    chunk_size = F.least(drawn - F.col("chunk_start"), F.lit(rows_per_slice))
+    return (
+        with_running_totals(counted, order, {"so_far": copies}, bucket, rows_per_slice)
+        .withColumn("drawn", F.least(copies, F.col("wanted") - F.col("so_far") + copies))
+        .where(drawn > 0)
+        .withColumn("chunk_start", F.explode(chunk_starts))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "ticket", "chunk_start")
+        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), chunk_size)))
     )
-    in_part, order = F.col("wanted") < F.col("held"), ["ticket", *rows.columns, "tie_break"]
-    ranked = with_position(candidates.where(in_part), order, bucket, rows_per_slice)
-    lowest = ranked.where(F.col("position") <= F.col("wanted")).drop("position")
-    return candidates.where(~in_part).unionByName(lowest).select(*rows.columns, "weight")
 
 
 def _allot(counts: DataFrame, stratum: str, share: Fraction, seed: int) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import days, money
 from tillroll.operators.summary import summarize
-from tillroll.operators.validation import dated
 from tillroll.sources.tables import read_transactions
 from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
@@ -47,6 +46,7 @@ def run_backfill(
     }
     plan = _even_steps(pending, steps)
     if not plan and not warehouse.exists(DAILY_SUMMARY):
+        # A step without days creates the table, so that readers find it.
         plan = [[]]
 
     numbered = enumerate(plan[:stop_after], start=max(step_of_day.values(), default=0) + 1)

@@ -40,17 +40,21 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(location)}")
 
 
-def register(spark: SparkSession, name: str, layout: TableLayout, owner: str) -> bool:
+def register(
+    spark: SparkSession, name: str, layout: TableLayout, owner: str, displacing: str = ""
+) -> bool:
     """Point an external catalog table at the layout's files, and say whether that was allowed.
 
     A table that someone else created is never taken over. Nor, in a shared metastore, is one of
     another ``owner``: a development run cannot redirect the names that production readers use.
+    Elsewhere a name is taken from the owners that begin with ``displacing``.
     """
     note, column = _OWNER_NOTE + owner, layout.partition_column
     if spark.catalog.tableExists(name):
         found = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
         comment = found.get("comment", "")
-        if comment != note and (is_shared(spark) or not comment.startswith(_OWNER_NOTE)):
+        gives_way = comment.startswith(_OWNER_NOTE + displacing) and not is_shared(spark)
+        if comment != note and not gives_way:
             return False
         unpartitioned = not column and "partition_columns" not in found
         if comment == note and unpartitioned and schema_of(spark.table(name)) == layout.schema:

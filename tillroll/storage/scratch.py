@@ -15,17 +15,22 @@ _TOO_SMALL_TO_SPLIT = 2**20
 
 
 def new_folder(spark: SparkSession) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """An unused path in the :func:`application_folder`."""
+    return f"{application_folder(spark)}/{uuid4().hex}"
+
+
+def application_folder(spark: SparkSession) -> str:
+    """A folder under ``spark.checkpoint.dir`` that begins and ends with this application."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.conf.get("spark.master").startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return f"{_application_folder(spark.conf.get('spark.app.id'), shared)}/{uuid4().hex}"
+    return _make_folder(spark.conf.get("spark.app.id"), shared)
 
 
 @cache
-def _application_folder(application_id: str, shared: str) -> str:
+def _make_folder(application_id: str, shared: str) -> str:
     folder = files.OwnFolder(SparkSession.active(), shared)
     folder.remove_at_exit()
     return folder.path

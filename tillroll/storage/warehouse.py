@@ -48,6 +48,7 @@ class Warehouse:
         self.root = files.qualified(spark, root)
         self.folder = f"{self.root}/{catalog.checked_identifier(self.context.environment)}"
         self._prefix = catalog_prefix and catalog.checked_identifier(catalog_prefix)
+        self._displacing = ""
         self._namespaces: set[str] = set()
         self._registered: set[str] = set()
         self._versions: dict[str, int] = {}
@@ -55,9 +56,14 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, environment: str | None = None) -> "Warehouse":
-        """An empty warehouse that ends with the application, and stays out of shared metastores."""
+        """An empty warehouse that ends with the application.
+
+        It stays out of shared metastores, and leaves the catalog names of lasting warehouses alone.
+        """
         prefix = None if catalog.is_shared(spark) else ""
-        return cls(spark, scratch.new_folder(spark), environment, prefix)
+        warehouse = cls(spark, scratch.new_folder(spark), environment, prefix)
+        warehouse._displacing = scratch.application_folder(spark)
+        return warehouse
 
     def sibling(self, environment: str) -> "Warehouse":
         """Another environment under the same root, listed as ``environment_sales`` and so on."""
@@ -80,7 +86,7 @@ class Warehouse:
         for records in files.matching(self.spark, f"{self.folder}/*/*/versions"):
             name = ".".join(records.split("/")[-3:-1])
             if layout := self._layout(name):
-                self._register(name, layout)
+                self._register(name, layout, displacing="")
                 if name not in self._registered:
                     raise ValueError(f"the catalog name {name} cannot be given to {self.folder}")
 
@@ -156,7 +162,7 @@ class Warehouse:
         elif name in self._registered:
             catalog.add_partition(self.spark, self._listed(name), column, str(value))
         else:
-            self._register(name, layout)
+            self._register(name, layout, self._displacing)
         return written.get["rows"]
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -244,17 +250,17 @@ class Warehouse:
     def _commit(self, name: str, layout: TableLayout) -> None:
         record = self._record(name, self._version(name) + 1)
         files.write_text(self.spark, record, json.dumps(asdict(layout)))
-        self._register(name, layout)
+        self._register(name, layout, self._displacing)
 
     def _listed(self, name: str) -> str:
         """The name in Spark's own catalog, even where the session has another as its default."""
         return f"spark_catalog.{self._prefix}{name}"
 
-    def _register(self, name: str, layout: TableLayout) -> None:
+    def _register(self, name: str, layout: TableLayout, displacing: str) -> None:
         if self._prefix is None:
             return
         self.create_namespaces([name.partition(".")[0]])
-        if catalog.register(self.spark, self._listed(name), layout, self.folder):
+        if catalog.register(self.spark, self._listed(name), layout, self.folder, displacing):
             self._registered.add(name)
         else:
             self._registered.discard(name)
