@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # No result may depend on the session's time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,9 +3,10 @@ import json
 import pytest
 
 from tests.support import assert_rows, feed, sale
+from tillroll.context import RunContext
 from tillroll.plans.custom_task import run_task
 from tillroll.plans.extract import run_extract
-from tillroll.storage import files
+from tillroll.storage import documents, files
 from tillroll.storage.warehouse import Warehouse
 
 TASKS = """
@@ -23,6 +24,12 @@ def two_charts(spark):
 
 def incomplete_chart(spark):
     return {"type": "bar", "data": []}
+
+def undrawable_chart(spark):
+    return {"type": "metric", "value": float("nan")}
+
+def context(spark):
+    return [spark.conf.get(f"spark.workflow.{name}") for name in ("environment", "taskName")]
 """
 
 
@@ -47,6 +54,24 @@ def test_a_returned_frame_is_stored(spark, warehouse, task_file):
     run_extract(warehouse, feed(spark, sale(), sale()))
     assert run_task(warehouse, "regions", task_file, "regions")["records_output"] == 1
     assert_rows(warehouse.read("analytics.regions"), [("north",)])
+    run_task(warehouse, "regions", task_file, "regions", table="sales.raw_transactions")
+    assert_rows(spark.table("sales.raw_transactions"), [("north",)])
+
+
+def test_a_task_can_read_its_context_which_ends_with_it(spark, tmp_path, task_file):
+    production = Warehouse(spark, str(tmp_path), "production")
+    assert run_task(production, "probe", task_file, "context")["result"] == ["production", "probe"]
+    assert RunContext.of(spark) == RunContext()
+
+
+@pytest.mark.parametrize(
+    "entrypoint, regions", [("undrawable_chart", "a"), ("regions", "ab"), ("regions", "")]
+)
+def test_only_one_valid_document_is_published(spark, warehouse, task_file, entrypoint, regions):
+    run_extract(warehouse, feed(spark, *[sale(region=name) for name in regions]))
+    with pytest.raises(ValueError):
+        run_task(warehouse, "chart", task_file, entrypoint, viz_id="team")
+    assert not documents.is_published(warehouse, "team")
 
 
 def test_charts_are_published_in_one_envelope_unless_incomplete(spark, warehouse, task_file):

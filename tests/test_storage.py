@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -43,6 +44,20 @@ def test_a_failed_write_shows_nothing_of_itself(spark, warehouse):
     assert_rows(warehouse.read("sales.parts"), [(0, 1)])
 
 
+def test_tasks_that_are_lost_midway_double_neither_rows_nor_counts(spark, warehouse):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(1000, numPartitions=2).mapInArrow(lost_once, "id bigint")
+    copy, count = scratch.materialize_counted(rows)
+    assert count == warehouse.replace("sales.things", rows) == 1000
+    assert warehouse.replace_partition("sales.parts", rows, "part", 1) == 1000
+    for stored in (copy, warehouse.read("sales.things"), warehouse.read("sales.parts")):
+        assert_rows(stored.select("id"), [(n,) for n in range(1000)])
+
+
 def test_a_reader_is_not_disturbed_by_a_replacement(spark, warehouse):
     warehouse.replace("sales.things", spark.range(1))
     reader = warehouse.read("sales.things")

@@ -15,33 +15,29 @@ SALES_TOTALS = "analytics.sales_totals"
 
 
 def subtotals(sales: DataFrame) -> DataFrame:
-    """Totals for every subset of month, region and category.
+    """Totals of valid sales for every subset of month, region and category.
 
     ``level`` adds 4, 2 and 1 for a month, region and category that is summed over.
     """
     month = days.month_start(F.col("sale_date")).alias("month")
-    # The cube multiplies its input by eight, so it starts from the finest totals, not from rows.
+    # Grouping sets multiply their input, so they start from the finest totals and not from rows.
     cells = totals_by(sales, month, "region", "category")
-    return (
+    keys = ["month", "region", "category"]
+    with_region = [keys, ["month", "region"], ["region", "category"], ["region"]]
+    per_region = (
         cells.withColumn("month", days.month_label(F.col("month")))
-        .cube("month", "region", "category")
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.sum("orders").alias("total_orders"),
-            F.sum("revenue").alias("total_revenue"),
-            F.count_distinct("region").alias("unique_regions"),
-        )
-        .select(
-            "level",
-            "month",
-            "region",
-            "category",
-            "total_orders",
-            "total_revenue",
-            average_order_value(),
-            "unique_regions",
-        )
+        .groupingSets(with_region, *keys)
+        .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    )
+    # The regions are summed over last, which leaves a plain count in place of a distinct count.
+    totals = per_region.groupingSets([keys, ["month", "category"]], *keys).agg(
+        F.sum("orders").alias("total_orders"),
+        F.sum("revenue").alias("total_revenue"),
+        F.count("*").alias("unique_regions"),
     )
+    level = sum(F.isnull(key).cast("int") * bit for key, bit in zip(keys, (4, 2, 1)))
+    figures = "total_orders", "total_revenue", average_order_value(), "unique_regions"
+    return totals.select(level.alias("level"), *keys, *figures)
 
 
 def quarter_crosstab(sales: DataFrame) -> DataFrame:

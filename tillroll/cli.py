@@ -60,7 +60,8 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> dict:
 def _task(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """Run a task function of your own, from a file or module."""
     call = options.function, options.entrypoint, options.args
-    return run_task(warehouse, options.name or options.entrypoint, *call, options.viz_id)
+    name = options.name or options.entrypoint
+    return run_task(warehouse, name, *call, viz_id=options.viz_id, table=options.into)
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> dict:
@@ -147,7 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     task.add_argument("args", nargs="*", help="passed to the function after the session")
     task.add_argument("--entrypoint", default="main")
     task.add_argument("--name", help="of the task's report and table (default: the entry point)")
-    task.add_argument("--viz-id", help="publish the result under this name")
+    target = task.add_mutually_exclusive_group()
+    target.add_argument("--viz-id", help="publish the result under this name")
+    target.add_argument("--into", metavar="TABLE", help="the table that the result replaces")
 
     run = command("run", _run)
     run.epilog = _job_list()

@@ -1,5 +1,7 @@
 """The run context: which execution of which job a task belongs to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -9,23 +11,44 @@ DEFAULT_EXECUTION_ID = "local-run"
 DEFAULT_JOB_NAME = "daily_etl"
 DEFAULT_ENVIRONMENT = "development"
 
+# The Spark setting in which a scheduler passes each part of the context.
+_SETTINGS = {
+    "execution_id": "spark.workflow.executionId",
+    "job_name": "spark.workflow.pipelineName",
+    "task_name": "spark.workflow.taskName",
+    "environment": "spark.workflow.environment",
+}
+
 
 @dataclass(frozen=True)
 class RunContext:
     """The names under which a run stores and reports its work."""
 
-    execution_id: str
-    job_name: str
-    task_name: str | None
-    environment: str
+    execution_id: str = DEFAULT_EXECUTION_ID
+    job_name: str = DEFAULT_JOB_NAME
+    task_name: str | None = None
+    environment: str = DEFAULT_ENVIRONMENT
 
     @classmethod
     def of(cls, spark: SparkSession) -> "RunContext":
-        """Read the context from the ``spark.workflow.*`` properties that a scheduler sets."""
-        setting = spark.conf.get
-        return cls(
-            setting("spark.workflow.executionId", DEFAULT_EXECUTION_ID),
-            setting("spark.workflow.pipelineName", DEFAULT_JOB_NAME),
-            setting("spark.workflow.taskName", None),
-            setting("spark.workflow.environment", DEFAULT_ENVIRONMENT),
-        )
+        """Read the context from the session's settings."""
+        found = {part: spark.conf.get(setting, None) for part, setting in _SETTINGS.items()}
+        return cls(**{part: value for part, value in found.items() if value})
+
+    @contextmanager
+    def applied_to(self, spark: SparkSession) -> Iterator[None]:
+        """Show this context in the session's settings for a while."""
+        before = {setting: spark.conf.get(setting, None) for setting in _SETTINGS.values()}
+        _configure(spark, {setting: getattr(self, part) for part, setting in _SETTINGS.items()})
+        try:
+            yield
+        finally:
+            _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for setting, value in settings.items():
+        if value is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, value)

@@ -3,6 +3,7 @@
 import importlib
 import runpy
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,20 +29,23 @@ def run_task(
     entrypoint: str = "main",
     args: Sequence[str] = (),
     viz_id: str | None = None,
+    table: str | None = None,
 ) -> reports.Report:
-    """Call ``entrypoint(spark, *args)``, with the warehouse's tables in the session's catalog.
+    """Call ``entrypoint(spark, *args)``, in a session that has the warehouse's tables and context.
 
     What it returns is published if there is a ``viz_id``: a chart as a dict, a dashboard as a list
-    of them, or a document built with :mod:`tillroll.charts.specs`. Without one, a DataFrame is
-    stored as ``analytics.<task_name>``, and any other value goes into the report.
+    of them, or a document built with :mod:`tillroll.charts.specs`. Without one, a DataFrame
+    replaces ``table``, by default ``analytics.<task_name>``; any other value goes into the report.
     """
     task = load_task(function, entrypoint)
     warehouse.attach()
-    result = task(warehouse.spark, *args)
+    context = replace(warehouse.context, task_name=warehouse.context.task_name or task_name)
+    with context.applied_to(warehouse.spark):
+        result = task(warehouse.spark, *args)
     if viz_id is not None:
         return reports.emit(warehouse, task_name, document=_publish(warehouse, viz_id, result))
     if isinstance(result, DataFrame):
-        table = f"analytics.{task_name}"
+        table = table or f"analytics.{task_name}"
         count = warehouse.replace(table, result)
         return reports.emit(warehouse, task_name, records_output=count, table=table)
     return reports.emit(warehouse, task_name, result=result)
@@ -57,7 +61,7 @@ def _publish(warehouse: Warehouse, viz_id: str, result: object) -> str:
         if missing := [name for name in REQUIRED_FIELDS[chart["type"]] if chart.get(name) is None]:
             raise ValueError(f"chart {position} lacks {missing}")
     path = documents.document_path(warehouse, viz_id)
-    files.write_text(warehouse.spark, path, reports.to_json({"charts": charts}))
+    files.write_text(warehouse.spark, path, reports.to_json({"charts": charts}, allow_nan=False))
     return path
 
 

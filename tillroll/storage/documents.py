@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.storage import files
@@ -26,7 +26,11 @@ def publish(warehouse: Warehouse, viz_id: str, document: DataFrame) -> str:
     spark, path = warehouse.spark, document_path(warehouse, viz_id)
     drafts = files.OwnFolder(spark, f"{warehouse.folder}/published/_drafts")
     try:
-        document.repartition(1).write.mode("append").text(drafts.path, compression="none")
+        written = Observation()
+        counted = document.repartition(1).observe(written, F.count("*").alias("rows"))
+        counted.write.mode("append").text(drafts.path, compression="none")
+        if written.get["rows"] != 1:
+            raise ValueError(f"a document is one row, not {written.get['rows']}")
         (draft,) = files.matching(spark, f"{drafts.path}/part-*")
         files.move_into_place(spark, draft, path)
     finally:

@@ -13,9 +13,13 @@ Report = dict[str, Any]
 _log = logging.getLogger(__name__)
 
 
-def to_json(value: Any) -> str:
+def to_json(value: Any, allow_nan: bool = True) -> str:
     """JSON text in which decimals are numbers, and days and other values are strings."""
-    return json.dumps(value, default=lambda v: float(v) if isinstance(v, Decimal) else str(v))
+
+    def plain(other: Any) -> float | str:
+        return float(other) if isinstance(other, Decimal) else str(other)
+
+    return json.dumps(value, allow_nan=allow_nan, default=plain)
 
 
 def execution_folder(warehouse: Warehouse) -> str:

@@ -1,7 +1,6 @@
 """Streams of corrections: the state that they lead to, and the deliveries that they amend."""
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,16 +66,18 @@ def start_matching_corrections(
 
     def match(batch: DataFrame, batch_id: int) -> None:
         deliveries = runner.append(warehouse, SEEN_DELIVERIES, as_deliveries(batch), batch_id)
-        corrections, found = as_corrections(batch), []
-        if batch_id > 0:
+        corrections = runner.append(warehouse, SEEN_CORRECTIONS, as_corrections(batch), batch_id)
+        if batch_id == 0:
+            matches = match_corrections(deliveries, corrections)
+        else:
+            delivered = runner.read_appended(warehouse, SEEN_DELIVERIES)
             earlier = runner.read_appended(warehouse, SEEN_CORRECTIONS, before=batch_id)
-            found.append(match_corrections(deliveries, runner.near(earlier, deliveries, "period")))
-            known = runner.near(earlier, batch, "change_id")
-            corrections = corrections.join(known, "change_id", "anti")
-        corrections = runner.append(warehouse, SEEN_CORRECTIONS, corrections, batch_id)
-        delivered = runner.read_appended(warehouse, SEEN_DELIVERIES)
-        found.append(match_corrections(runner.near(delivered, corrections, "period"), corrections))
-        runner.append(warehouse, CORRECTION_MATCHES, reduce(DataFrame.union, found), batch_id)
+            amendable = runner.near(delivered, corrections, "period")
+            known = runner.near(earlier, corrections, "change_id")
+            waiting = runner.near(earlier, deliveries, "period").distinct()
+            matches = match_corrections(amendable, corrections.join(known, "change_id", "anti"))
+            matches = matches.union(match_corrections(deliveries, waiting))
+        runner.append(warehouse, CORRECTION_MATCHES, matches, batch_id)
 
     arrivals = transactions.select(*_DELIVERY_COLUMNS).unionByName(
         effective_changes(changes).select(*_CHANGE_COLUMNS), allowMissingColumns=True
