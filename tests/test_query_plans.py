@@ -91,6 +91,14 @@ def test_a_window_at_the_epoch_is_read_too(spark, tmp_path):
     assert read_arrivals(spark, data_dir, at("1970-01-02")).count() == 1
 
 
+def test_a_feed_with_legacy_timestamps_is_read_too(spark, tmp_path):
+    table = arrow_table("raw_transactions", [sale(), sale(received_at=at("2024-03-06"))])
+    path = tmp_path / "raw_transactions.parquet"
+    pq.write_table(table, path, use_deprecated_int96_timestamps=True)
+    arrivals = read_arrivals(spark, str(tmp_path), at("2024-03-06 02:00"))
+    assert [row[-1] for row in rows_of(arrivals)] == [at("2024-03-05 12:00")]
+
+
 def test_a_backfill_step_does_not_read_other_days(spark, warehouse, tmp_path):
     dates = ["03/05/2024", "2024-03-06", "n/a", "03/05/2024", "2024-03-05", "n/a"]
     table = arrow_table("raw_transactions", [sale(date=text) for text in dates])

@@ -15,7 +15,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.storage import scratch
 
-MAX_PACKED = 20_000
+# About ten megabytes. A walk handles its graph once per set of starts, so it packs less.
+_PACKED_FOR_LEVELS = 200_000
+_PACKED_FOR_WALKS = 20_000
 
 _LEVEL = (
     StructType()
@@ -50,7 +52,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
 
 
 def dependency_levels(
-    needs: DataFrame, graph: Sequence[str], max_packed: int = MAX_PACKED
+    needs: DataFrame, graph: Sequence[str], max_packed: int = _PACKED_FOR_LEVELS
 ) -> DataFrame:
     """The stage at which each node can run, from distinct rows of graph, ``node`` and ``needs``.
 
@@ -65,7 +67,7 @@ def dependency_levels(
 
 
 def nearest_starts(
-    needs: DataFrame, starts: DataFrame, graph: Sequence[str], max_packed: int = MAX_PACKED
+    needs: DataFrame, starts: DataFrame, graph: Sequence[str], max_packed: int = _PACKED_FOR_WALKS
 ) -> DataFrame:
     """The start nodes and all that need them, with the ``distance`` to the nearest ``start``.
 

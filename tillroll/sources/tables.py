@@ -5,6 +5,8 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.storage import files
+
 # What a source says about one transaction, with the Spark type of each field.
 TRANSACTION_FIELDS = {
     "id": "bigint",
@@ -54,6 +56,9 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_type string",
 }
 
+# By default, Spark gives a task no less of a file than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies in a data folder."""
@@ -66,12 +71,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table of texts to parse, spread over all cores if it has too few splits for them.
+    """A source table of texts to parse, spread over all cores even if it is small.
 
     Such texts compress so well that a few megabytes of them are seconds of work.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
+    is_small = files.size(spark, table_path(data_dir, name)) < cores * _LEAST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

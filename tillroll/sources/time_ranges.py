@@ -20,8 +20,11 @@ def read_window(
     spark: SparkSession, data_dir: str, name: str, column: str, window: ExtractionWindow
 ) -> DataFrame:
     """The rows whose ``column`` lies in the window, from the row groups that can hold any."""
-    reader = spark.read.schema(SCHEMAS[name]).options(**_parquet_filter(spark, column, window))
-    return window.cut(reader.parquet(table_path(data_dir, name)), column)
+    path, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
+    # Some writers store timestamps as 96-bit values, on which Parquet cannot filter.
+    if (column, "timestamp_ntz") in spark.read.parquet(path).dtypes:
+        reader = reader.options(**_parquet_filter(spark, column, window))
+    return window.cut(reader.parquet(path), column)
 
 
 def _parquet_filter(spark: SparkSession, column: str, window: ExtractionWindow) -> dict[str, str]:
