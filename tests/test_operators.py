@@ -124,6 +124,16 @@ def test_nearest_starts(spark, max_packed):
     assert_rows(found, [(*place, *nearest) for place, nearest in best.items()])
 
 
+def test_a_chain_of_thousands_of_tasks_is_walked_to_its_end(spark):
+    depth = 5000
+    chain = needs_frame(spark, {(0, f"t{n}"): {f"t{n - 1}"} if n else set() for n in range(depth)})
+    levels = graphs.dependency_levels(chain, ["graph"])
+    start = frame(spark, "graph int, node string", [(0, "t0")])
+    reached = graphs.nearest_starts(chain, start, ["graph"])
+    for found in (levels.select("node", "level"), reached.select("node", "distance")):
+        assert_rows(found, [(f"t{n}", n) for n in range(depth)])
+
+
 def test_ancestors_in_a_long_chain_and_a_ring(spark):
     chain, ring = [(n, n + 1) for n in range(20)], [(100 + n, 100 + (n + 1) % 5) for n in range(5)]
     expected = [(n, up, up - n) for n in range(20) for up in range(n, 20)]
