@@ -93,11 +93,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file so that readers never see a part of it."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file so that readers never see a part of it."""
     draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}.draft"
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move_into_place(spark, draft, path)

@@ -1,17 +1,20 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
-import tempfile
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import temporary_settings
 from tillroll.storage import files
 
-# Up to this many bytes, moving a table between tasks takes longer than working on it.
-_TOO_SMALL_TO_SPLIT = 2**20
+# Has Spark delete the shuffle files of a query as it ends, not at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_copies: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -20,12 +23,15 @@ def new_folder(spark: SparkSession) -> str:
 
 
 def application_folder(spark: SparkSession) -> str:
-    """A folder under ``spark.checkpoint.dir`` that begins and ends with this application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.conf.get("spark.master").startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
+    """A folder on shared storage that begins and ends with this application.
+
+    It lies under ``spark.checkpoint.dir``, or under ``spark.sql.warehouse.dir`` if that is unset.
+    """
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return _make_folder(spark.conf.get("spark.app.id"), shared)
 
 
@@ -39,15 +45,17 @@ def _make_folder(application_id: str, shared: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, and continue from a written copy.
 
-    This cuts the lineage, and it tells Spark the true size: a later join broadcasts the copy only
-    if it is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    This cuts the lineage, so the shuffle files behind the rows are freed. It also tells Spark the
+    true size: a later join broadcasts the copy only if it is below
+    ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    stored = spark.read.schema(rows.schema).parquet(folder)
-    # Spark plans no shuffles for what it knows to be a single partition.
-    return stored.coalesce(1) if files.size(spark, folder) <= _TOO_SMALL_TO_SPLIT else stored
+    folder = files.OwnFolder(spark, application_folder(spark))
+    with temporary_settings(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _copies[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -61,3 +69,9 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, with the number of rows."""
     stored, measured = materialize_measured(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the storage of results of :func:`materialize` that nothing will read again."""
+    for stored in copies:
+        _copies.pop(stored).remove()
