@@ -33,13 +33,14 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = _SLICE_BYTES) ->
 class Words:
     """The words of several texts: word ``i`` is ``data[starts[i]:ends[i]]``.
 
-    Text ``t`` has the words from ``bounds[t]`` up to ``bounds[t + 1]``.
+    Text ``t`` begins at byte ``text_starts[t]``, and has the words ``bounds[t]:bounds[t + 1]``.
     """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    text_starts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
@@ -49,7 +50,7 @@ class Words:
         is_kept = bytes(byte not in separators for byte in range(256))
         in_word = np.frombuffer(data.tobytes().translate(is_kept), bool)
         starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-        return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
+        return cls(data, starts, ends, np.searchsorted(starts, text_bounds), text_bounds[:-1])
 
     @property
     def counts(self) -> np.ndarray:
