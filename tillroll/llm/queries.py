@@ -4,11 +4,16 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import benchmark_matches, contamination_report
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.language_model import score_documents, train_language_model
 from tillroll.llm.mixing import Mix, cycling_weights, mix_sources
+from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.quality import classify_quality, fit_quality_model
+from tillroll.llm.substring_dedup import remove_repeated_windows
+from tillroll.llm.suffix_dedup import remove_repeated_bytes
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.sources.tables import table_path
 from tillroll.storage.scratch import new_folder
@@ -67,3 +72,41 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, which copy of its text stays."""
     return exact_duplicates(read_corpus_table(spark, data_dir))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near copies and whether it is the one that stays."""
+    return near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def cut_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words lie in repeated runs of 35, and a digest of the others."""
+    cut = remove_repeated_windows(read_corpus_table(spark, data_dir), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def cut_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes lie in runs of 50 seen before, and a digest of the others."""
+    return remove_repeated_bytes(read_corpus_table(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its probability under a model that a seventh of the documents is kept from."""
+    docs = read_corpus_table(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
