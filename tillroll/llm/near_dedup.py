@@ -164,8 +164,8 @@ class _Search:
         hopeful = materialize(hopeful.select("bucket", *sizes.columns))
         contested, count = materialize_counted(_in_mixed_buckets(hopeful).drop("bucket").distinct())
         if count:
-            tiles = _tiles(contested, suspects.select("doc_id", "text"))
-            found = tiles.groupBy("arena", "low", "high").applyInArrow(self._confirm_tile, _LINKS)
+            tiles = _tiles(contested, suspects.select("doc_id", "text")).groupBy("tile")
+            found = tiles.applyInArrow(lambda tile: self._confirm_tile(tile), _LINKS)
             components = connected_components(components.union(found))
         release(unsettled, suspects, hopeful, contested)
         return components
@@ -246,7 +246,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _tiles(contested: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document once for every tile, a ``low`` and a ``high`` block of its arena, it is in.
+    """Each document once for every ``tile``, a pair of blocks of its arena, that it is in.
 
     The largest component of an arena has the last blocks, which need not meet each other.
     """
@@ -265,15 +265,10 @@ def _tiles(contested: DataFrame, texts: DataFrame) -> DataFrame:
     in_largest = F.col("component_id") == F.col("largest")
     block = F.when(in_largest, first + F.pmod(lot, last)).otherwise(F.pmod(lot, first))
     others = F.sequence(F.lit(0), F.when(in_largest, first).otherwise(first + last) - 1)
+    tile = F.array("arena", F.least(block, "other"), F.greatest(block, "other"))
     return (
         look_up(contested, arenas, "arena", spread_by="doc_id")
         .join(texts, "doc_id")
         .withColumn("other", F.explode(F.array_remove(others, block)))
-        .select(
-            "arena",
-            F.least(block, "other").alias("low"),
-            F.greatest(block, "other").alias("high"),
-            "component_id",
-            "text",
-        )
+        .select(tile.alias("tile"), "component_id", "text")
     )
