@@ -170,8 +170,8 @@ def test_publishing_replaces_the_one_document_of_a_viz_id(spark, warehouse):
         path = Path(documents.publish(warehouse, "../a b", text).removeprefix("file:"))
     assert json.loads(path.read_text()) == {"n": 2}
     assert [file.name for file in path.parent.glob("*.json")] == [path.name]
-    assert path.parent.name == "published"
-    assert not list(path.parent.glob("_drafts/*"))
+    assert path.parent.parts[-2:] == ("published", warehouse.context.repo_id)
+    assert not list(path.parent.parent.glob("_drafts/*"))
     assert_rows(documents.read_document(warehouse, "../a b"), [('{"n": 2}\n',)])
 
 
@@ -188,3 +188,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path):
         spark.sparkContext.setCheckpointDir(str(tmp_path))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch.new_folder(spark).startswith(files.qualified(spark, shared) + "/")
+
+
+def test_released_scratch_results_free_their_files(spark):
+    kept, released = (scratch.materialize(spark.range(9, numPartitions=3)) for _ in range(2))
+    paths = released.inputFiles()
+    assert scratch.gather([kept, released]).count() == 18
+    scratch.release(released)
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert kept.count() == 9

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tillroll.charts.specs import PLOT_TYPES, REQUIRED_FIELDS
 from tillroll.functions import json_values
-from tillroll.sources.tables import read_for_parsing
-from tillroll.storage import scratch
+from tillroll.sources.tables import read_table
+from tillroll.storage.documents import PUBLISHED_CHARTS
 from tillroll.storage.warehouse import Warehouse
 
-PUBLISHED_CHARTS = "analytics.published_charts"
+CHART_SUBMISSIONS = "analytics.chart_submissions"
 ADDRESS = ["repo_id", "environment", "viz_id"]
 
 _RECENCY = ["published_at", "publish_id"]
@@ -69,25 +69,31 @@ def missing_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
-def latest_documents(payloads: DataFrame) -> DataFrame:
-    """Per address, its newest usable payload in the envelope ``{"charts": [...]}``.
-
-    ``newer_unusable`` counts the payloads that came after it.
-    """
-    entry = F.struct(
+def submissions(payloads: DataFrame) -> DataFrame:
+    """Each payload's address, time and number of charts, and its text only if it is usable."""
+    return with_charts(payloads).select(
+        *ADDRESS,
         *_RECENCY,
         F.size("charts").cast("bigint").alias("chart_count"),
-        F.when(F.col("unusable_id").isNull(), F.col("payload")).alias("payload"),
+        F.when(is_usable(), F.col("payload")).alias("payload"),
     )
-    # One pass reduces an address's usable payloads to the newest, and leaves of each unusable one
-    # only its time. That is all that the count below needs.
-    reduced = scratch.materialize(
-        with_charts(payloads)
-        .withColumn("unusable_id", F.when(is_usable(), None).otherwise(F.col("publish_id")))
-        .groupBy(*ADDRESS, "unusable_id")
+
+
+def without_outdated(entries: DataFrame) -> DataFrame:
+    """Of some :func:`submissions`, each address's newest usable one, and each unusable one once."""
+    entry = F.struct(*_RECENCY, "chart_count", "payload")
+    return (
+        entries.groupBy(*ADDRESS, F.when(F.isnull("payload"), F.col("publish_id")))
         .agg(F.max(entry).alias("entry"))
         .select(*ADDRESS, "entry.*")
     )
+
+
+def latest_documents(reduced: DataFrame) -> DataFrame:
+    """From :func:`without_outdated`, each usable payload in the envelope ``{"charts": [...]}``.
+
+    ``newer_unusable`` counts the payloads that came after it.
+    """
     winners = reduced.where(F.col("payload").isNotNull())
     winner = F.struct(*_RECENCY).alias("winner")
     # Counting by the winner, not by the address, leaves Spark free to split a busy address's join.
@@ -112,8 +118,12 @@ def latest_documents(payloads: DataFrame) -> DataFrame:
 
 
 def run_chart_publishing(warehouse: Warehouse, payloads: DataFrame) -> None:
-    """Store the :func:`latest_documents`. Only a newer usable payload replaces a stored one."""
-    warehouse.upsert(PUBLISHED_CHARTS, latest_documents(payloads), ADDRESS, newest_by=_RECENCY)
+    """Store the :func:`latest_documents` of these payloads and all that were handed in before."""
+    entries = submissions(payloads)
+    if warehouse.exists(CHART_SUBMISSIONS):
+        entries = entries.unionByName(warehouse.read(CHART_SUBMISSIONS))
+    warehouse.replace(CHART_SUBMISSIONS, without_outdated(entries))
+    warehouse.replace(PUBLISHED_CHARTS, latest_documents(warehouse.read(CHART_SUBMISSIONS)))
 
 
 def plotted_points(payloads: DataFrame) -> DataFrame:
@@ -147,7 +157,7 @@ def plotted_points(payloads: DataFrame) -> DataFrame:
 
 def chart_spec_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every chart that was handed in against the required fields of its type."""
-    return missing_fields(read_for_parsing(spark, data_dir, "chart_payloads"))
+    return missing_fields(read_table(spark, data_dir, "chart_payloads"))
 
 
 def publish_latest_charts(
@@ -155,10 +165,10 @@ def publish_latest_charts(
 ) -> DataFrame:
     """Store and return the newest usable chart or dashboard of every address."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    run_chart_publishing(warehouse, read_for_parsing(spark, data_dir, "chart_payloads"))
+    run_chart_publishing(warehouse, read_table(spark, data_dir, "chart_payloads"))
     return warehouse.read(PUBLISHED_CHARTS)
 
 
 def published_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every figure that the bar, line and pie charts have shown, as one table."""
-    return plotted_points(read_for_parsing(spark, data_dir, "chart_payloads"))
+    return plotted_points(read_table(spark, data_dir, "chart_payloads"))

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 DEFAULT_EXECUTION_ID = "local-run"
 DEFAULT_JOB_NAME = "daily_etl"
 DEFAULT_ENVIRONMENT = "development"
+DEFAULT_REPO_ID = "0"
 
 # The Spark setting in which a scheduler passes each part of the context.
 _SETTINGS = {
@@ -17,6 +18,7 @@ _SETTINGS = {
     "job_name": "spark.workflow.pipelineName",
     "task_name": "spark.workflow.taskName",
     "environment": "spark.workflow.environment",
+    "repo_id": "spark.workflow.repoId",
 }
 
 
@@ -28,6 +30,7 @@ class RunContext:
     job_name: str = DEFAULT_JOB_NAME
     task_name: str | None = None
     environment: str = DEFAULT_ENVIRONMENT
+    repo_id: str = DEFAULT_REPO_ID
 
     @classmethod
     def of(cls, spark: SparkSession) -> "RunContext":
@@ -37,7 +40,7 @@ class RunContext:
 
     @contextmanager
     def applied_to(self, spark: SparkSession) -> Iterator[None]:
-        """Show this context in the session's settings for a while."""
+        """Show this context for a while, in ``spark.conf`` and ``sparkContext.getConf()``."""
         before = {setting: spark.conf.get(setting, None) for setting in _SETTINGS.values()}
         _configure(spark, {setting: getattr(self, part) for part, setting in _SETTINGS.items()})
         try:
@@ -47,8 +50,11 @@ class RunContext:
 
 
 def _configure(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    application = spark.sparkContext._jsc.sc().conf()
     for setting, value in settings.items():
         if value is None:
+            application.remove(setting)
             spark.conf.unset(setting)
         else:
+            application.set(setting, value)
             spark.conf.set(setting, value)

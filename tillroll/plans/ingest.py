@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.sources import exports
 from tillroll.sources.order_system import read_sales_feed
-from tillroll.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_FIELDS, read_for_parsing
+from tillroll.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_FIELDS, read_table
 from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def run_schema_evolution(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def _load_and_list(warehouse: Warehouse, data_dir: str, file_format: str) -> DataFrame:
-    lines = read_for_parsing(warehouse.spark, data_dir, "export_lines")
+    lines = read_table(warehouse.spark, data_dir, "export_lines")
     run_export_load(warehouse, lines, file_format)
     loaded, quarantine = map(warehouse.read, export_tables(file_format))
     malformed = quarantine.withColumn("status", F.lit("malformed"))
@@ -77,7 +77,7 @@ def evolve_raw_schema(
 ) -> DataFrame:
     """Load the JSON exports of the first layout, then the wider ones, into the same table."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    run_schema_evolution(warehouse, read_for_parsing(spark, data_dir, "export_lines"))
+    run_schema_evolution(warehouse, read_table(spark, data_dir, "export_lines"))
     return warehouse.read(EXPORTED_TRANSACTIONS)
 
 

@@ -5,8 +5,6 @@ A data folder holds each table as ``<name>.parquet``, either one file or a folde
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.storage import files
-
 # What a source says about one transaction, with the Spark type of each field.
 TRANSACTION_FIELDS = {
     "id": "bigint",
@@ -44,6 +42,13 @@ SCHEMAS = {
         "publish_id bigint, repo_id bigint, environment string, viz_id string,"
         " published_at timestamp_ntz, payload string"
     ),
+    "job_schedules": (
+        "schedule_id bigint, repo_id bigint, job_name string, valid_from date, schedule string"
+    ),
+    "job_executions": (
+        "execution_no bigint, repo_id bigint, job_name string, environment string,"
+        " started_by string, started_at timestamp_ntz, status string"
+    ),
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,"
         " props string"
@@ -56,9 +61,6 @@ SCHEMAS = {
     "part": "p_partkey bigint, p_type string",
 }
 
-# By default, Spark gives a task no less of a file than this.
-_LEAST_SPLIT_BYTES = 4 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a source table lies in a data folder."""
@@ -70,16 +72,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table of texts to parse, spread over all cores even if it is small.
-
-    Such texts compress so well that a few megabytes of them are seconds of work.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, table_path(data_dir, name)) < cores * _LEAST_SPLIT_BYTES
-    return table.repartition(cores) if is_small else table
-
-
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales feed as it was received."""
     return read_table(spark, data_dir, "raw_transactions")

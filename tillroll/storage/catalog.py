@@ -11,11 +11,15 @@ _OWNER_NOTE = "Kept by tillroll in "
 
 @dataclass(frozen=True)
 class TableLayout:
-    """Where a table's Parquet files lie, and how to read them."""
+    """Where a table's Parquet files lie, and how to read them.
+
+    In a table by day, partitions before ``first_day`` no longer belong to it.
+    """
 
     location: str
     schema: str
     partition_column: str | None = None
+    first_day: str | None = None
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -68,6 +72,11 @@ def register(
     )
     if column:
         spark.catalog.recoverPartitions(name)
+    if layout.first_day:
+        listed = [spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+        old = [f"PARTITION ({column} = {_literal(day)})" for day in listed if day < layout.first_day]
+        if old:
+            spark.sql(f"ALTER TABLE {name} DROP {', '.join(old)}")
     return True
 
 

@@ -1,21 +1,57 @@
-"""Published JSON documents: the files from which a chart host serves dashboards."""
+"""Published JSON documents: the files from which a chart host serves dashboards.
 
+Every document has the address ``/v/<repo id>/<environment>/<viz id>``, whoever published it.
+"""
+
+import re
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillroll.functions import days
 from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
 
+# The documents that were handed in as payloads, one row per address.
+PUBLISHED_CHARTS = "analytics.published_charts"
+
 _CHART_HEADING = (
     "type string, title string, subtitle string, label string, unit string, value double"
 )
 
 
+def address(warehouse: Warehouse, viz_id: str) -> str:
+    """The path under which a chart host serves a visualization."""
+    return f"/v/{warehouse.context.repo_id}/{warehouse.context.environment}/{viz_id}"
+
+
 def document_path(warehouse: Warehouse, viz_id: str) -> str:
     """The one file that always holds the newest edition of a visualization."""
-    return f"{warehouse.folder}/published/{files.safe_name(viz_id)}.json"
+    repo, name = map(files.safe_name, (warehouse.context.repo_id, viz_id))
+    return f"{warehouse.folder}/published/{repo}/{name}.json"
+
+
+def current_document(warehouse: Warehouse, url_path: str) -> DataFrame:
+    """The ``document`` at an address in any environment under the warehouse's root.
+
+    If a task has published there and a payload was handed in too, the later one counts.
+    """
+    if not (parts := re.fullmatch("/v/([^/]+)/([^/]+)/(.+)", url_path, re.DOTALL)):
+        raise ValueError(f"{url_path!r} is not of the form /v/<repo id>/<environment>/<viz id>")
+    repo_id, environment, viz_id = parts.groups()
+    owner = warehouse.sibling(environment).of_repo(repo_id)
+    has_file = is_published(owner, viz_id)
+    if warehouse.exists(PUBLISHED_CHARTS):
+        handed_in = warehouse.read(PUBLISHED_CHARTS).where(F.col("url_path") == url_path)
+        if has_file:
+            written_at = files.modified_at(warehouse.spark, document_path(owner, viz_id))
+            handed_in = handed_in.where(F.col("published_at") > days.timestamp(written_at))
+        if not handed_in.isEmpty():
+            return handed_in.select(F.col("document_json").alias("document"))
+    if not has_file:
+        raise LookupError(f"nothing is published at {url_path}")
+    return read_document(owner, viz_id)
 
 
 def publish(warehouse: Warehouse, viz_id: str, document: DataFrame) -> str:

@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach (local, HDFS, object stores)."""
 
+from datetime import datetime, timedelta
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -38,10 +39,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file, or in all files of a folder."""
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, in UTC without a time zone."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    since_epoch = timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+    return datetime(1970, 1, 1) + since_epoch
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -76,6 +78,12 @@ class OwnFolder:
         """Remove the folder with its content."""
         self._system.delete(self._location, True)
 
+    def remove_child(self, name: str) -> None:
+        """Remove one of the folders in it."""
+        if "/" in name or not name.strip("."):
+            raise ValueError(f"{name!r} is not the name of something in {self.path}")
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         self._system.deleteOnExit(self._location)

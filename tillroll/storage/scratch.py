@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+from collections.abc import Sequence
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -71,6 +72,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def gather(copies: Sequence[DataFrame]) -> DataFrame:
+    """The union of results of :func:`materialize` with equal columns, as one scan."""
+    reader = copies[0].sparkSession.read.schema(copies[0].schema)
+    return reader.parquet(*(_copies[stored].path for stored in copies))
+
+
 def release(*copies: DataFrame) -> None:
     """Free the storage of results of :func:`materialize` that nothing will read again."""
     for stored in copies:

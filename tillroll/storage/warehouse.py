@@ -10,6 +10,7 @@ import json
 import logging
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, replace
 from datetime import date
 from pathlib import PurePosixPath
@@ -52,6 +53,7 @@ class Warehouse:
         self._namespaces: set[str] = set()
         self._registered: set[str] = set()
         self._versions: dict[str, int] = {}
+        self._own_drafts: dict[str, files.OwnFolder] = {}
         self._own_contents: dict[str, deque[files.OwnFolder]] = defaultdict(deque)
 
     @classmethod
@@ -70,7 +72,14 @@ class Warehouse:
         if environment == self.context.environment:
             return self
         prefix = None if self._prefix is None else f"{environment}_"
-        return Warehouse(self.spark, self.root, environment, prefix)
+        other = Warehouse(self.spark, self.root, environment, prefix)
+        return other.of_repo(self.context.repo_id)
+
+    def of_repo(self, repo_id: int | str) -> "Warehouse":
+        """The same tables, for a task whose charts get the addresses of another repository."""
+        other = copy(self)
+        other.context = replace(self.context, repo_id=str(repo_id))
+        return other
 
     def create_namespaces(self, namespaces: Sequence[str] = NAMESPACES) -> None:
         """Create the namespaces in the catalog, unless they exist."""
@@ -97,7 +106,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The table as it is now; replacing it later does not disturb the result."""
         layout = self._existing_layout(name)
-        return self.spark.read.schema(layout.schema).parquet(layout.location)
+        rows = self.spark.read.schema(layout.schema).parquet(layout.location)
+        if layout.first_day:
+            rows = rows.where(F.col(layout.partition_column) >= layout.first_day)
+        return rows
 
     def read_partition(self, name: str, value: date | int) -> DataFrame:
         """The rows of one partition. No other is listed, or counts towards the size in a join."""
@@ -105,18 +117,27 @@ class Warehouse:
         folder = f"{layout.location}/{layout.partition_column}={value}"
         return self.spark.read.schema(layout.schema).parquet(folder).drop(layout.partition_column)
 
+    def read_partitions(self, name: str, values: Sequence[date | int | str]) -> DataFrame:
+        """The rows of those of the partitions that exist. No other is listed."""
+        layout = self._existing_layout(name)
+        folders = [f"{layout.location}/{layout.partition_column}={value}" for value in values]
+        reader = self.spark.read.schema(layout.schema).option("basePath", layout.location)
+        return reader.parquet(*[folder for folder in folders if files.exists(self.spark, folder)])
+
+    def new_folder(self, name: str) -> files.OwnFolder:
+        """A place in which to prepare content for a table, unseen by its readers."""
+        return files.OwnFolder(self.spark, self._table_folder(name))
+
     def link(self, name: str, location: str, schema: str) -> None:
         """Make Parquet files that lie elsewhere a table, without copying them."""
         self._commit(name, TableLayout(files.qualified(self.spark, location), schema))
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Create the table or replace all of it, schema included. Returns the number of rows."""
-        folder, written = self._new_folder(name), Observation()
+        folder, written = self.new_folder(name), Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(folder.path, mode="append")
         self._commit(name, TableLayout(folder.path, schema_of(rows)))
-        self._own_contents[name].append(folder)
-        if len(self._own_contents[name]) > KEPT_CONTENTS:
-            self._own_contents[name].popleft().remove()
+        self._keep(name, folder)
         return written.get["rows"]
 
     def replace_split(
@@ -127,8 +148,8 @@ class Warehouse:
         ``target`` gives each row's table, and ``tables`` each table's columns. Returns the number
         of rows per table.
         """
-        location = self._new_folder(next(iter(tables))).path
-        written = Observation()
+        folder, written = self.new_folder(next(iter(tables))), Observation()
+        location = folder.path
         counts = [F.count_if(F.col("table") == name).alias(name) for name in tables]
         routed = rows.withColumn("table", target).observe(written, *counts)
         routed.write.partitionBy("table").parquet(location, mode="append")
@@ -136,6 +157,7 @@ class Warehouse:
             layout = TableLayout(f"{location}/table={name}", schema_of(rows.select(*columns)))
             files.make_folder(self.spark, layout.location)
             self._commit(name, layout)
+        self._keep(",".join(tables), folder)
         return written.get
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: date | int) -> int:
@@ -145,8 +167,10 @@ class Warehouse:
         """
         labelled = rows.withColumn(column, F.lit(value))
         stored = self._layout(name)
-        location = stored.location if stored else self._new_folder(name).path
-        layout = TableLayout(location, schema_of(labelled), column)
+        location = stored.location if stored else self.new_folder(name).path
+        layout = TableLayout(location, schema_of(labelled), column, stored and stored.first_day)
+        if str(value) < (layout.first_day or ""):
+            raise ValueError(f"{name} no longer keeps days before {layout.first_day}")
         if stored not in (None, layout):
             raise ValueError(f"{name} is stored as {stored}, which does not fit {layout}")
 
@@ -159,12 +183,63 @@ class Warehouse:
 
         if stored is None:
             self._commit(name, layout)
-        elif name in self._registered:
-            catalog.add_partition(self.spark, self._listed(name), column, str(value))
         else:
-            self._register(name, layout, self._displacing)
+            self._list_partitions(name, layout, [str(value)])
         return written.get["rows"]
 
+    def draft_partitions(self, name: str, rows: DataFrame, column: str) -> TableLayout:
+        """Write rows for :meth:`take_partitions`, in few files for each value of the column."""
+        folder = self.new_folder(name)
+        self._own_drafts[folder.path] = folder
+        rows.hint("rebalance", column).write.partitionBy(column).parquet(folder.path, mode="append")
+        return TableLayout(folder.path, schema_of(rows), column)
+
+    def take_partitions(self, name: str, draft: TableLayout, replacing: bool) -> None:
+        """Add the partitions of a finished draft to a table, or put them in place of its own.
+
+        After an interruption this can be repeated. The first draft becomes the table itself.
+        """
+        stored, column = self._layout(name), draft.partition_column
+        if stored in (None, draft):
+            self._commit(name, draft)
+            return
+        if stored != replace(draft, location=stored.location, first_day=stored.first_day):
+            raise ValueError(f"{name} is stored as {stored}, which does not fit {draft}")
+        drafted = files.matching(self.spark, f"{draft.location}/{column}=*/part-*")
+        parts = [PurePosixPath(path) for path in drafted]
+        if replacing:
+            writer = self.spark.read.schema(draft.schema).parquet(draft.location).write
+            writer.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+            writer.parquet(stored.location, mode="overwrite")
+        else:
+            for path, part in zip(drafted, parts):
+                folder = f"{stored.location}/{part.parent.name}"
+                files.make_folder(self.spark, folder)
+                files.move_into_place(self.spark, path, f"{folder}/{part.name}")
+        values = {part.parent.name.removeprefix(f"{column}=") for part in parts}
+        self._list_partitions(name, stored, sorted(values))
+
+    def discard(self, name: str, draft: TableLayout) -> None:
+        """Free a draft that this object wrote, unless it has become the table."""
+        if draft.location in self._own_drafts and draft.location != self._layout(name).location:
+            self._own_drafts.pop(draft.location).remove()
+
+    def drop_partitions_before(self, name: str, first_day: str) -> list[str]:
+        """Take the earlier days out of a table by day, in one step.
+
+        Their files are freed if this object wrote the table. Otherwise their folders are returned.
+        """
+        stored = self._existing_layout(name)
+        prefix = f"{stored.location}/{stored.partition_column}="
+        old = [path for path in files.matching(self.spark, f"{prefix}*") if path < prefix + first_day]
+        if first_day > (stored.first_day or ""):
+            self._commit(name, replace(stored, first_day=first_day))
+        if stored.location not in self._own_drafts:
+            return old
+        for path in old:
+            self._own_drafts[stored.location].remove_child(PurePosixPath(path).name)
+        return []
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows. New columns widen the table; its older files stay, and read null in them."""
         stored = self._layout(name)
@@ -188,14 +263,16 @@ class Warehouse:
         *,
         newest_by: Sequence[str] = (),
         drop_where: Column | None = None,
+        onto: DataFrame | None = None,
     ) -> None:
         """Put each row in place of the stored one with its keys, where null matches null.
 
         A stored row stays if it is greater in ``newest_by``. Keys whose resulting row meets
         ``drop_where`` are removed. The table is rewritten, so this is meant for aggregates.
+        With ``onto``, those rows take the place of the stored ones, in the same single step.
         """
-        if self.exists(name):
-            stored = self.read(name).withColumn("is_new", F.lit(False))
+        if onto is not None or self.exists(name):
+            stored = (self.read(name) if onto is None else onto).withColumn("is_new", F.lit(False))
             both = stored.unionByName(rows.withColumn("is_new", F.lit(True)))
             winner = F.max_by(F.struct(*rows.columns), F.struct(*newest_by, "is_new"))
             rows = both.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
@@ -217,8 +294,11 @@ class Warehouse:
         namespace, _, table = name.partition(".")
         return "/".join([self.folder, *map(catalog.checked_identifier, (namespace, table))])
 
-    def _new_folder(self, name: str) -> files.OwnFolder:
-        return files.OwnFolder(self.spark, self._table_folder(name))
+    def _keep(self, tables: str, folder: files.OwnFolder) -> None:
+        """Note the newest content of some tables, and remove this run's oldest if it has many."""
+        self._own_contents[tables].append(folder)
+        if len(self._own_contents[tables]) > KEPT_CONTENTS:
+            self._own_contents[tables].popleft().remove()
 
     def _record(self, name: str, version: int) -> str:
         return f"{self._table_folder(name)}/versions/{version:010d}.json"
@@ -256,6 +336,13 @@ class Warehouse:
         """The name in Spark's own catalog, even where the session has another as its default."""
         return f"spark_catalog.{self._prefix}{name}"
 
+    def _list_partitions(self, name: str, layout: TableLayout, values: Sequence[str]) -> None:
+        if name not in self._registered:
+            self._register(name, layout, self._displacing)
+            return
+        for value in values:
+            catalog.add_partition(self.spark, self._listed(name), layout.partition_column, value)
+
     def _register(self, name: str, layout: TableLayout, displacing: str) -> None:
         if self._prefix is None:
             return
