@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_rows, rows_of
 from tillroll.jobs import JOBS
 from tillroll.plans.daily import daily_etl_run
+from tillroll.storage import files
 from tillroll.storage.warehouse import Warehouse
 
 STORING = [name for name, job in JOBS.items() if "warehouse" in inspect.signature(job).parameters]
@@ -26,3 +27,30 @@ def test_a_second_run_gives_the_same_rows(spark, awkward_dir, root, name):
 
     first = rows_of(run())
     assert_rows(run(), first)
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("merge_corrections", "sales.corrected_transactions"),
+        ("refresh_summary_from_changes", "sales.corrected_summary"),
+        ("restate_late_days", "sales.daily_region_totals"),
+    ],
+)
+def test_readers_keep_the_corrected_rows_wherever_a_second_run_fails(
+    spark, awkward_dir, warehouse, monkeypatch, name, table
+):
+    JOBS[name](spark, awkward_dir, warehouse=warehouse)
+    corrected, write = rows_of(spark.table(table)), files.write_text
+
+    def fail_at_the_commit(spark, path, text):
+        assert_rows(spark.table(table), corrected)
+        if table.replace(".", "/") in path:
+            raise OSError("made-up failure")
+        write(spark, path, text)
+
+    monkeypatch.setattr(files, "write_text", fail_at_the_commit)
+    with pytest.raises(OSError, match="made-up"):
+        JOBS[name](spark, awkward_dir, warehouse=warehouse)
+    assert_rows(warehouse.read(table), corrected)
+    assert warehouse.superseded_locations(table) == []

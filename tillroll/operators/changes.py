@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import ROWS_PER_SLICE, SLICE, sorted_slices
+from tillroll.operators.sieve import may_be_among
 from tillroll.sources.tables import VALUE_COLUMNS
 from tillroll.storage import scratch
 
@@ -20,24 +21,30 @@ def effective_changes(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type").isin("upsert", "delete"))
 
 
-def deciding_changes(changes: DataFrame) -> DataFrame:
-    """The last effective change of each id, by ``changed_at`` and then ``change_id``."""
+def deciding_changes(changes: DataFrame, *keys: str) -> DataFrame:
+    """The last effective change of each id and further keys, by ``changed_at`` and then ``change_id``."""
     last = F.max(F.struct(*CHANGE_ORDER, "change_type", *VALUE_COLUMNS)).alias("last")
-    return effective_changes(changes).groupBy("id").agg(last).select("id", "last.*")
+    return effective_changes(changes).groupBy("id", *keys).agg(last).select("id", *keys, "last.*")
 
 
-def locate_changes(target: DataFrame, deciding: DataFrame) -> DataFrame:
-    """Look the :func:`deciding_changes` up in transactions that carry their ``origin``.
+def mark_changed(target: DataFrame, deciding: DataFrame, count: int) -> DataFrame:
+    """Add ``changed``: whether one of the ``count`` :func:`deciding_changes` replaces the row.
+
+    Only the rows that may be concerned go through the join, and those without an id never do.
+    """
+    concerned = may_be_among(deciding, count)
+    marks = deciding.select("id", F.lit(True).alias("changed"))
+    looked_up = target.where(concerned).join(marks, "id", "left").fillna({"changed": False})
+    return target.where(~concerned).withColumn("changed", F.lit(False)).unionByName(looked_up)
+
+
+def locate_changes(replaced: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Look the :func:`deciding_changes` up in the rows that they replace, which have an ``origin``.
 
     Adds ``is_stored``: whether the id has rows. And the ``origin`` of an upsert's row: 'updated' if
     the source had delivered that id, else 'inserted', also when the change is applied again.
     """
-    # Spark moves the semi join before the aggregation if the changes are few enough to broadcast.
-    stored = (
-        target.groupBy("id")
-        .agg(F.bool_or(F.col("origin") != "inserted").alias("delivered"))
-        .join(deciding, "id", "semi")
-    )
+    stored = replaced.groupBy("id").agg(F.bool_or(F.col("origin") != "inserted").alias("delivered"))
     return deciding.join(stored, "id", "left").select(
         *deciding.columns,
         F.col("delivered").isNotNull().alias("is_stored"),
@@ -45,12 +52,6 @@ def locate_changes(target: DataFrame, deciding: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(target: DataFrame, located: DataFrame) -> DataFrame:
-    """The transactions after the changes of :func:`locate_changes`; each replaces its id's rows."""
-    upserts = located.where(is_upsert()).select(*target.columns)
-    return target.join(located, "id", "anti").unionByName(upserts)
-
-
 def version_history(changes: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """One row per upsert: its version number, and the period until the id's next change.
 

@@ -8,84 +8,105 @@ from tillroll.operators.changes import (
     deciding_changes,
     is_upsert,
     locate_changes,
-    merge_changes,
+    mark_changed,
     version_history,
 )
+from tillroll.operators.sieve import may_be_among
 from tillroll.operators.summary import SUMMARY_KEYS, average_order_value, summarize
-from tillroll.sources.tables import TRANSACTION_COLUMNS, read_table, read_transactions
+from tillroll.sources.tables import TRANSACTION_SCHEMA, read_table, read_transactions, table_path
 from tillroll.storage import reports, scratch
+from tillroll.storage.catalog import schema_of
 from tillroll.storage.warehouse import Warehouse
 
+UNCORRECTED_TRANSACTIONS = "sales.uncorrected_transactions"
 CORRECTED_TRANSACTIONS = "sales.corrected_transactions"
 UNCORRECTED_TALLIES = "sales.uncorrected_tallies"
 CORRECTED_SUMMARY = "sales.corrected_summary"
 TRANSACTION_HISTORY = "sales.transaction_history"
 
-_TALLIES = ("row_count", "total_orders", "total_revenue", "order_values", "revenue_values")
+TALLIES = ("row_count", "total_orders", "total_revenue", "order_values", "revenue_values")
 
 
-def store_merge_target(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Store the transactions as the table that :func:`run_merge` corrects."""
-    rows = transactions.select(*TRANSACTION_COLUMNS, F.lit("kept").alias("origin"))
-    warehouse.replace(CORRECTED_TRANSACTIONS, rows)
+def run_merge(
+    warehouse: Warehouse, changes: DataFrame, target_table: str = CORRECTED_TRANSACTIONS
+) -> reports.Report:
+    """Update, insert and delete a table's transactions by id, and report the numbers of ids.
 
-
-def run_merge(warehouse: Warehouse, changes: DataFrame) -> reports.Report:
-    """Update, insert and delete stored transactions by id, and report the numbers of ids."""
-    target, is_stored = warehouse.read(CORRECTED_TRANSACTIONS), F.col("is_stored")
+    The outcome replaces the corrected transactions in one step, at the very end.
+    """
+    target, is_stored = warehouse.read(target_table), F.col("is_stored")
+    if "origin" not in target.columns:
+        target = target.withColumn("origin", F.lit("kept"))
+    deciding, count = scratch.materialize_counted(deciding_changes(changes))
+
+    # One write parts the rows that stay from those that go. The upserts then join the former.
+    folder = warehouse.new_folder(CORRECTED_TRANSACTIONS).path
+    marked, merged = mark_changed(target, deciding, count), f"{folder}/changed=false"
+    marked.write.partitionBy("changed").parquet(folder, mode="append")
+    replaced = warehouse.spark.read.schema(marked.schema).parquet(folder).where("changed")
     located, counts = scratch.materialize_measured(
-        locate_changes(target, scratch.materialize(deciding_changes(changes))),
+        locate_changes(replaced, deciding),
         ids_updated=F.count_if(is_upsert() & is_stored),
         ids_inserted=F.count_if(is_upsert() & ~is_stored),
         ids_deleted=F.count_if(~is_upsert() & is_stored),
     )
-    written = warehouse.replace(CORRECTED_TRANSACTIONS, merge_changes(target, located))
+    located.where(is_upsert()).select(*target.columns).write.parquet(merged, mode="append")
+    scratch.release(deciding, located)
+
+    warehouse.link(CORRECTED_TRANSACTIONS, merged, schema_of(target))
+    written = warehouse.read(CORRECTED_TRANSACTIONS).count()
     return reports.emit(warehouse, "merge_corrections", **counts, records_output=written)
 
 
 def store_uncorrected_summary(warehouse: Warehouse, transactions: DataFrame) -> None:
-    """Store the summary that :func:`run_refresh` maintains, and the tallies that it starts from."""
-    warehouse.replace(UNCORRECTED_TALLIES, _tally(transactions))
-    tallies = warehouse.read(UNCORRECTED_TALLIES)
-    warehouse.replace(CORRECTED_SUMMARY, _summary_rows(tallies, revenue_change=F.lit(0)))
+    """Store the summary before all corrections, from which :func:`run_refresh` starts."""
+    warehouse.replace(UNCORRECTED_TALLIES, tally(transactions))
 
 
 def run_refresh(warehouse: Warehouse, transactions: DataFrame, changes: DataFrame) -> None:
-    """Correct the groups of the stored summary that the change log affects.
+    """Correct the groups of the stored summary that the change log affects, in one step.
 
     ``transactions`` are the uncorrected rows and ``changes`` is the whole log so far. Only changed
     rows are summed: they are taken out of and put into the uncorrected tallies, and because those
     never change, running the refresh again does no harm.
     """
-    deciding = scratch.materialize(deciding_changes(changes))
-    removed = _tally(transactions.join(deciding, "id", "semi"))
-    added = _tally(deciding.where(is_upsert()))
-    # An earlier refresh may have counted an upsert that has been superseded since.
-    visited = changes.where(is_upsert()).select("region", "category").toDF(*SUMMARY_KEYS)
+    deciding, count = scratch.materialize_counted(deciding_changes(changes))
+    removed = tally(transactions.where(may_be_among(deciding, count)).join(deciding, "id", "semi"))
     differences = (
-        removed.withColumns({name: -F.col(name) for name in _TALLIES})
-        .unionByName(added)
-        .unionByName(visited, allowMissingColumns=True)
+        negated(removed)
+        .unionByName(tally(deciding.where(is_upsert())))
         .withColumn("difference", F.zeroifnull("total_revenue"))
     )
+    tallies = warehouse.read(UNCORRECTED_TALLIES)
     affected = (
-        differences.unionByName(warehouse.read(UNCORRECTED_TALLIES), allowMissingColumns=True)
+        differences.unionByName(tallies, allowMissingColumns=True)
         .groupBy(*SUMMARY_KEYS)
-        .agg(*[F.sum(name).alias(name) for name in (*_TALLIES, "difference")])
+        .agg(*[F.sum(name).alias(name) for name in (*TALLIES, "difference")])
         .where(F.col("difference").isNotNull())
     )
-    refreshed = _summary_rows(affected, F.col("difference"))
-    emptied = F.zeroifnull("row_count") == 0
-    warehouse.upsert(CORRECTED_SUMMARY, refreshed, SUMMARY_KEYS, drop_where=emptied)
+    warehouse.upsert(
+        CORRECTED_SUMMARY,
+        _summary_rows(affected, F.col("difference")),
+        SUMMARY_KEYS,
+        drop_where=F.col("row_count") == 0,
+        onto=_summary_rows(tallies, revenue_change=F.lit(0)),
+    )
+    scratch.release(deciding)
 
 
-def _tally(transactions: DataFrame) -> DataFrame:
+def tally(transactions: DataFrame, *leading_keys: str) -> DataFrame:
     """Sums per group, with the counts of values that tell a sum of zero from a sum of nothing."""
     values = {
         "order_values": F.count("orders"),
         "revenue_values": F.count_if(money.is_usable(F.col("revenue"))),
     }
-    return summarize(transactions, **values).select(*SUMMARY_KEYS, *_TALLIES)
+    summary = summarize(transactions, *leading_keys, **values)
+    return summary.select(*leading_keys, *SUMMARY_KEYS, *TALLIES)
+
+
+def negated(tallies: DataFrame) -> DataFrame:
+    """What must be added to a :func:`tally` to take these rows out of it."""
+    return tallies.withColumns({name: -F.col(name) for name in TALLIES})
 
 
 def _summary_rows(tallies: DataFrame, revenue_change: Column) -> DataFrame:
@@ -103,10 +124,12 @@ def _summary_rows(tallies: DataFrame, revenue_change: Column) -> DataFrame:
 def merge_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the transactions, merge the corrections into them, and return the table."""
+    """Make the feed the target table, merge the corrections into it, and return the outcome."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    store_merge_target(warehouse, read_transactions(spark, data_dir))
-    run_merge(warehouse, read_table(spark, data_dir, "transaction_changes"))
+    changes = read_table(spark, data_dir, "transaction_changes")
+    feed = table_path(data_dir, "raw_transactions")
+    warehouse.link(UNCORRECTED_TRANSACTIONS, feed, TRANSACTION_SCHEMA)
+    run_merge(warehouse, changes, UNCORRECTED_TRANSACTIONS)
     return warehouse.read(CORRECTED_TRANSACTIONS)
 
 

@@ -11,6 +11,7 @@ from tillroll.sources.tables import read_transactions
 from tillroll.storage import scratch
 from tillroll.storage.warehouse import Warehouse
 
+FIRST_REPORTED_TOTALS = "sales.first_reported_totals"
 DAILY_REGION_TOTALS = "sales.daily_region_totals"
 
 # A sales day is reported by the run at 02:00 on the next day.
@@ -36,15 +37,18 @@ def reported_and_restated(sales: DataFrame, delay: timedelta = REPORTING_DELAY)
 
 def store_first_report(warehouse: Warehouse, figures: DataFrame) -> None:
     """Store the daily totals of :func:`reported_and_restated` as they were first reported."""
-    reported = figures.where(F.col("reported_orders") > 0)
-    warehouse.replace(DAILY_REGION_TOTALS, _totals(reported, "reported_orders", "reported_revenue"))
+    reported = _totals(figures, "reported_orders", "reported_revenue")
+    warehouse.replace(FIRST_REPORTED_TOTALS, reported.where(F.col("orders") > 0))
 
 
 def run_restatement(warehouse: Warehouse, figures: DataFrame) -> DataFrame:
-    """Upsert the stored totals that have late rows, and return their old and new figures."""
-    late = figures.where(F.col("late_rows") > 0)
+    """Upsert the first-reported totals that have late rows, and return old and new figures.
+
+    The daily totals change in one step, so their readers never fall back to the first report.
+    """
+    late, first_report = figures.where("late_rows > 0"), warehouse.read(FIRST_REPORTED_TOTALS)
     restated = _totals(late, "restated_orders", "restated_revenue")
-    warehouse.upsert(DAILY_REGION_TOTALS, restated, _KEYS)
+    warehouse.upsert(DAILY_REGION_TOTALS, restated, _KEYS, onto=first_report)
     return late
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import money
 from tillroll.operators.changes import deciding_changes, is_upsert
+from tillroll.operators.sieve import may_be_among
 from tillroll.operators.summary import totals_by
 from tillroll.operators.validation import rejection_reason
-from tillroll.quality.duplicates import PRECEDENCE
+from tillroll.quality.duplicates import PRECEDENCE, repeated_ids
 from tillroll.sources.tables import VALUE_COLUMNS, read_table, read_transactions
+from tillroll.storage import scratch
 
 
 def revenue_bridge(transactions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -18,9 +20,16 @@ def revenue_bridge(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     rejected: ``settled = received - repeated + correction - rejected``. A correction that moves a
     transaction to another region counts in both.
     """
-    received = totals_by(transactions, "region").withColumn("stage", F.lit("received"))
+    ids = repeated_ids(transactions).union(changes.select("id"))
+    eventful = may_be_among(*scratch.materialize_counted(ids))
     valid = rejection_reason().isNull().alias("valid")
-    later = totals_by(_stages(transactions, changes), "region", "stage", valid)
+    # A row that is neither repeated nor corrected is the same at every stage.
+    stages = F.when(F.col("eventful"), F.lit(["received"])).otherwise(
+        F.lit(["received", "delivered", "corrected"])
+    )
+    received = totals_by(transactions.withColumn("eventful", eventful), "region", "eventful", valid)
+    received = received.withColumn("stage", F.explode(stages))
+    later = totals_by(_stages(transactions.where(eventful), changes), "region", "stage", valid)
 
     def revenue(where: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(where, F.col("revenue"))))
@@ -43,18 +52,15 @@ def revenue_bridge(transactions: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _stages(transactions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each transaction's values at the ``stage`` 'delivered' and 'corrected', where it has any."""
-    deliveries = transactions.select("id", F.struct(*PRECEDENCE).alias("delivery"))
-    has_id, delivery = F.col("id").isNotNull(), F.col("delivery")
-    latest = deliveries.where(has_id).groupBy("id").agg(F.max(delivery).alias("delivery"))
-
+    """Each id's values at the ``stage`` 'delivered' and 'corrected', where it has any."""
+    latest = transactions.groupBy("id").agg(F.max(F.struct(*PRECEDENCE)).alias("delivery"))
+    delivery = F.col("delivery")
     values = F.struct(*[delivery[name].alias(name) for name in VALUE_COLUMNS])
     delivered = F.when(delivery.isNotNull(), values)
     corrected = F.when(F.isnull("change_id"), delivered).when(is_upsert(), F.struct(*VALUE_COLUMNS))
     # Both sides are already grouped by id, so the join needs no shuffle of its own.
     return (
         latest.join(deciding_changes(changes), "id", "full")
-        .unionByName(deliveries.where(~has_id), allowMissingColumns=True)
         .select(delivered.alias("delivered"), corrected.alias("corrected"))
         .unpivot([], ["delivered", "corrected"], "stage", "values")
         .where(F.col("values").isNotNull())
