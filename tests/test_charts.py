@@ -72,8 +72,10 @@ def test_only_a_newer_usable_payload_replaces_a_stored_document(spark, warehouse
     for publish_id, day, text in [(1, 5, '{"n": 1}'), (2, 6, '{"n"'), (3, 4, '{"n": 3}')]:
         row = publish_id, 7, "production", "team", at(f"2024-01-0{day}"), text
         payloads.run_chart_publishing(warehouse, frame(spark, "chart_payloads", [row]))
-    stored = warehouse.read(payloads.PUBLISHED_CHARTS).select("url_path", "document_json")
-    assert_rows(stored, [("/v/7/production/team", '{"charts":[{"n": 1}]}')])
+    stored = warehouse.read(payloads.PUBLISHED_CHARTS).select("url_path", "newer_unusable")
+    assert_rows(stored, [("/v/7/production/team", 1)])
+    document = documents.current_document(warehouse, "/v/7/production/team")
+    assert_rows(document, [('{"charts":[{"n": 1}]}',)])
 
 
 def test_an_unknown_plot_type_is_refused(spark):
@@ -89,6 +91,16 @@ def test_the_trend_dashboard_shows_the_daily_line_and_the_category_pie(spark, da
     charts = sorted(rows_of(sales.publish_trend_dashboard(spark, data_dir)))
     line, pie = (json.loads(chart[-1]) for chart in charts)
     assert (line["type"], line["xKey"]) == ("line", "sale_date")
-    assert line["data"] == expected("daily_revenue_line", "sale_date", "revenue", "orders")
+    calendar = expected("daily_revenue_line", "sale_date", "revenue", "orders", "row_count")
+    counts = [day.pop("row_count") for day in calendar]
+    corners = [day for at, day in enumerate(calendar) if any(counts[max(at - 1, 0) : at + 2])]
+    assert line["data"] == corners
     assert (pie["type"], pie["xKey"]) == ("pie", "slice_label")
     assert pie["data"] == expected("category_pie_slices", "slice_label", "revenue")
+
+
+def test_a_far_date_adds_three_points_to_the_daily_line(spark, warehouse):
+    path = sales.publish_trends(warehouse, feed(spark, sale(), sale(date="9999-12-31")))
+    line, _ = json.loads(files.read_text(spark, path))["charts"]
+    shown = {point["sale_date"]: point["revenue"] for point in line["data"]}
+    assert shown == {"2024-03-05": 10, "2024-03-06": 0, "9999-12-30": 0, "9999-12-31": 10}

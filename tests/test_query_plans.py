@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, at, rows_of, sale, write_tables
 from tillroll.analytics.daily import rolling_region_revenue
 from tillroll.jobs import JOBS
-from tillroll.operators.changes import merge_changes
+from tillroll.operators.changes import mark_changed
+from tillroll.operators.sieve import may_be_among
 from tillroll.operators.summary import summarize
 from tillroll.plans.backfill import run_backfill
 from tillroll.plans.extract import read_arrivals
 from tillroll.sources.tables import read_transactions
+from tillroll.storage.scratch import materialize
 from tillroll.streaming.corrections import as_corrections, as_deliveries, match_corrections
 
 
@@ -99,6 +101,18 @@ def test_a_feed_with_legacy_timestamps_is_read_too(spark, tmp_path):
     assert [row[-1] for row in rows_of(arrivals)] == [at("2024-03-05 12:00")]
 
 
+def test_in_a_folder_of_both_kinds_of_file_the_newer_kind_is_still_skipped(spark, tmp_path):
+    folder = tmp_path / "two kinds" / "raw_transactions.parquet"
+    folder.mkdir(parents=True)
+    times = ["2024-03-01", "2024-03-02", "2024-03-05", "2024-03-06"]
+    table = arrow_table("raw_transactions", [sale(received_at=at(time)) for time in times])
+    for name in "ac":
+        write_with_damaged_start(table, folder / f"{name}[1].parquet")
+    pq.write_table(table, folder / "b.parquet", use_deprecated_int96_timestamps=True)
+    arrivals = read_arrivals(spark, str(folder.parent), at("2024-03-06 02:00"))
+    assert [row[-1] for row in rows_of(arrivals)] == [at("2024-03-05")] * 3
+
+
 def test_a_backfill_step_does_not_read_other_days(spark, warehouse, tmp_path):
     dates = ["03/05/2024", "2024-03-06", "n/a", "03/05/2024", "2024-03-05", "n/a"]
     table = arrow_table("raw_transactions", [sale(date=text) for text in dates])
@@ -115,15 +129,38 @@ def test_the_validity_rules_reach_the_scan(session, plan_of, generated_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["dedupe_transactions", "chart_spec_gaps", "revenue_trend_fit", "revenue_reconciliation"],
+    ["dedupe_transactions", "missed_scheduled_runs", "revenue_trend_fit", "revenue_reconciliation"],
 )
 def test_a_report_needs_neither_python_nor_a_single_task(session, plan_of, generated_dir, name):
     plan = plan_of(JOBS[name](session, generated_dir))
+    # The words of a Bloom filter, of which there is a fixed most, do meet in one task.
+    plan = re.sub(r"SinglePartition.*\n.*collect_list\(struct\(word", "", plan)
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop|Broadcast", plan)
 
 
+def test_json_is_parsed_once_and_python_sees_only_what_that_refused(session, plan_of, generated_dir):
+    plan = plan_of(JOBS["chart_spec_gaps"](session, generated_dir))
+    assert not re.search("Exchange|Cartesian|NestedLoop", plan)
+    (python,) = re.findall(".*Python.*", plan)
+    assert "ArrowEvalPython [parse_texts(CASE WHEN NOT" in python
+    assert plan.count("parseJson") == 1
+
+
+def test_few_rows_of_other_ids_get_as_far_as_a_shuffle(session):
+    concerned = may_be_among(session.range(0, 100_000, 40), 2500)
+    passed = session.range(100_000).where(concerned)
+    assert passed.where("id % 40 = 0").count() == 2500
+    assert passed.count() < 2500 + 1000
+
+
+def test_a_merge_shuffles_its_target_at_most_once(session, plan_of, generated_dir):
+    plan = plan_of(mark_changed(read_transactions(session, generated_dir), session.range(5), 5))
+    assert len(re.findall(r"Exchange hashpartitioning\(id", plan)) == 2
+    assert len(re.findall(r"Exchange hashpartitioning\(id.*\n.*Filter.*[sS]ubquery", plan)) == 1
+
+
 def test_a_merge_splits_a_busy_id(plan_of, lopsided):
-    merged = merge_changes(lopsided, lopsided.dropna(subset="change_id"))
+    merged = mark_changed(lopsided, materialize(lopsided.sparkSession.range(1, 9)), 8)
     merged.collect()
     assert "skew=true" in plan_of(merged)
 

@@ -78,39 +78,61 @@ def revenue_by_month(transactions: DataFrame) -> DataFrame:
     return with_position(months, ["month"])
 
 
-def publish_monthly_revenue(warehouse: Warehouse, months: DataFrame) -> str:
+def publish_monthly_revenue(
+    warehouse: Warehouse, months: DataFrame, viz_id: str = MONTHLY_REVENUE
+) -> str:
     """Publish :func:`revenue_by_month` as a single bar chart, and return the document's path."""
     data = specs.points(["month"], "month", "revenue")
     chart = specs.plot("bar", data, "month", [specs.REVENUE], title="Monthly Revenue")
-    return documents.publish(warehouse, MONTHLY_REVENUE, months.agg(chart))
+    return documents.publish(warehouse, viz_id, months.agg(chart))
 
 
 def sales_by_day(transactions: DataFrame) -> DataFrame:
-    """Rows, orders and revenue of every calendar day from the first sales day to the last."""
-    measures = {
-        "row_count": F.count("*"),
-        "orders": F.sum("orders"),
-        "revenue": money.to_cents(money.total(F.col("revenue"))),
-    }
-    by_day = dated(transactions).groupBy("sale_date")
-    sold = scratch.materialize(by_day.agg(*[v.alias(name) for name, v in measures.items()]))
-    span = sold.agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days"))
-    calendar = span.select(F.posexplode("days").alias("index", "sale_date"))
-    return calendar.join(sold, "sale_date", "left").select(
-        (F.col("index") + 1).cast("bigint").alias("position"),
-        "sale_date",
-        *[F.zeroifnull(name).alias(name) for name in measures],
+    """Rows, orders and revenue of every calendar day from the first sales day to the last.
+
+    The calendar is a range of numbers, so even a stray far date does not pile it up in one task.
+    """
+    sold, first, last = _sales_days(transactions)
+    calendar = transactions.sparkSession.range(first, last + 1).toDF("day")
+    return calendar.join(sold, "day", "left").select(
+        (F.col("day") - first + 1).alias("position"),
+        F.date_from_unix_date("day").alias("sale_date"),
+        *[F.zeroifnull(name).alias(name) for name in ("row_count", "orders", "revenue")],
     )
 
 
+def line_corners(transactions: DataFrame) -> DataFrame:
+    """The days with sales and both ends of each gap, which draw the line of :func:`sales_by_day`."""
+    sold, first, last = _sales_days(transactions)
+    beside = sold.select(F.explode(F.array(F.col("day") - 1, F.col("day") + 1)).alias("day"))
+    return (
+        sold.unionByName(beside.where(F.col("day").between(first, last)), allowMissingColumns=True)
+        .groupBy(F.date_from_unix_date("day").alias("sale_date"))
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("orders", "revenue")])
+    )
+
+
+def _sales_days(transactions: DataFrame) -> tuple[DataFrame, int, int]:
+    """The figures of each ``day`` with sales, and the first and last such day, counted from 1970."""
+    figures = dated(transactions).groupBy(F.unix_date("sale_date").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.sum("orders").alias("orders"),
+        money.to_cents(money.total(F.col("revenue"))).alias("revenue"),
+    )
+    sold, span = scratch.materialize_measured(
+        figures, first=F.coalesce(F.min("day"), F.lit(1)), last=F.zeroifnull(F.max("day"))
+    )
+    return sold, span["first"], span["last"]
+
+
 def publish_trends(warehouse: Warehouse, transactions: DataFrame) -> str:
-    """Publish :func:`sales_by_day` and :func:`pie_slices` as a dashboard, and return its path."""
-    by_day = specs.points(["position"], "sale_date", "revenue", "orders")
+    """Publish :func:`line_corners` and :func:`pie_slices` as a dashboard, and return its path."""
+    by_day = specs.points(["sale_date"], "sale_date", "revenue", "orders")
     line = specs.plot("line", by_day, "sale_date", _BOTH_SERIES, title="Daily Sales")
     slices = specs.points(["position"], "slice_label", "revenue")
     pie = specs.plot("pie", slices, "slice_label", [specs.REVENUE], title="Revenue by Category")
     document = (
-        sales_by_day(transactions)
+        line_corners(transactions)
         .agg(line.alias("line"))
         .select(specs.dashboard(F.col("line"), pie_slices(transactions).agg(pie).scalar()))
     )

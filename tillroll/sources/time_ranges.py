@@ -4,12 +4,17 @@ Spark lists a filter on a ``timestamp_ntz`` column among its pushed filters, but
 Parquet, so a daily load would read the whole history. Here Parquet is given the range directly.
 """
 
+import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.extraction import ExtractionWindow
-from tillroll.sources.tables import SCHEMAS, table_path
+from tillroll.sources.tables import SCHEMAS, read_table
 
 _EPOCH = datetime(1970, 1, 1)
 # The units in which a Parquet file that Spark can read may count its timestamps.
@@ -20,11 +25,33 @@ def read_window(
     spark: SparkSession, data_dir: str, name: str, column: str, window: ExtractionWindow
 ) -> DataFrame:
     """The rows whose ``column`` lies in the window, from the row groups that can hold any."""
-    path, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
-    # Some writers store timestamps as 96-bit values, on which Parquet cannot filter.
-    if (column, "timestamp_ntz") in spark.read.parquet(path).dtypes:
-        reader = reader.options(**_parquet_filter(spark, column, window))
-    return window.cut(reader.parquet(path), column)
+    listed = read_table(spark, data_dir, name).inputFiles()
+    paths = sorted(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in listed)
+    legacy = set(_legacy_files(spark, paths, column))
+    skipping = spark.read.schema(SCHEMAS[name]).options(**_parquet_filter(spark, column, window))
+    rows = skipping.parquet(*[path for path in paths if path not in legacy])
+    if legacy:
+        rows = rows.union(spark.read.schema(SCHEMAS[name]).parquet(*legacy))
+    return window.cut(rows, column)
+
+
+def _legacy_files(spark: SparkSession, paths: list[str], column: str) -> Iterator[str]:
+    """The files that hold the column in a form that Parquet cannot filter, such as 96 bits.
+
+    The executors compare the footers. Only if those disagree is the list halved and asked again.
+    """
+    if not paths:
+        return
+    try:
+        types = spark.read.option("mergeSchema", True).parquet(*paths).dtypes
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        yield from _legacy_files(spark, paths[: len(paths) // 2], column)
+        yield from _legacy_files(spark, paths[len(paths) // 2 :], column)
+        return
+    if (column, "timestamp_ntz") not in types:
+        yield from paths
 
 
 def _parquet_filter(spark: SparkSession, column: str, window: ExtractionWindow) -> dict[str, str]:
