@@ -21,6 +21,7 @@ from tillroll.storage.warehouse import Warehouse
 
 REVENUE_FORECAST = "analytics.revenue_forecast"
 HORIZON_DAYS = 28
+BURST_FACTOR = 3.0
 
 _WEEKS_PER_YEAR = 52
 # Weights of the last weeks, halving every three. Whole numbers keep the sums exact and repeatable.
@@ -30,8 +31,6 @@ _WEEKDAY_PRIOR = 700
 _SEASON_PRIOR = 2000
 # A region was closed in a silent week if this many transactions were due in it.
 _CLOSED_IF_MISSING = 20
-# No day counts for more than this many times one of the region's busy days.
-_BURST_FACTOR = 3
 
 
 def daily_sales(sales: DataFrame) -> DataFrame:
@@ -40,9 +39,13 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("region", "sale_date").agg(F.count("*").alias("transactions"), revenue)
 
 
-def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
-    """From :func:`daily_sales` before the cutoff, ``forecast_revenue`` for the days from it on."""
-    past = _without_bursts(daily.where(F.col("sale_date") < F.lit(cutoff)))
+def forecast(daily: DataFrame, cutoff: date, burst_factor: float = BURST_FACTOR) -> DataFrame:
+    """From :func:`daily_sales` before the cutoff, ``forecast_revenue`` for the days from it on.
+
+    In learning, no day counts for more than ``burst_factor`` times the 90th percentile of its
+    region's days. With infinity, every day counts in full.
+    """
+    past = _without_bursts(daily.where(F.col("sale_date") < F.lit(cutoff)), burst_factor)
     regions, pooled = scratch.materialize_measured(
         _region_history(past, cutoff),
         weeks=F.zeroifnull(F.max("weeks")),
@@ -69,14 +72,14 @@ def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _without_bursts(daily: DataFrame) -> DataFrame:
+def _without_bursts(daily: DataFrame, burst_factor: float) -> DataFrame:
     """Scale down the days on which a source flooded the feed, such as by resending in a loop."""
     count = F.col("transactions")
     busy_day = F.ceil(F.percentile(count, 0.9).over(Window.partitionBy("region")))
     credible = F.col("credible")
     scaled = (F.col("revenue").cast("double") * (credible / count)).cast(money.TOTAL)
     return (
-        daily.withColumn("credible", F.least(count, busy_day * _BURST_FACTOR))
+        daily.withColumn("credible", F.ceil(F.least(count, busy_day * burst_factor)))
         .withColumn("revenue", F.when(credible < count, scaled).otherwise(F.col("revenue")))
         .select("region", "sale_date", credible.alias("transactions"), "revenue")
     )
@@ -142,7 +145,9 @@ def _season(pooled: dict) -> Column:
     return F.when(F.col("weeks") >= _WEEKS_PER_YEAR + len(weights), own).otherwise(common)
 
 
-def run_backtest(warehouse: Warehouse, sales: DataFrame, cutoff: date) -> reports.Report:
+def run_backtest(
+    warehouse: Warehouse, sales: DataFrame, cutoff: date, burst_factor: float = BURST_FACTOR
+) -> reports.Report:
     """Store the forecast beside what happened, and report its error against a naive forecast.
 
     The naive forecast repeats the last week before the cutoff.
@@ -154,7 +159,7 @@ def run_backtest(warehouse: Warehouse, sales: DataFrame, cutoff: date) -> report
         "region", F.weekday("sale_date").alias("weekday"), F.col("revenue").alias("naive_revenue")
     )
     compared = (
-        forecast(daily, cutoff)
+        forecast(daily, cutoff, burst_factor)
         .withColumn("weekday", F.weekday("sale_date"))
         .join(actual, ["region", "sale_date"], "left")
         .join(last_week, ["region", "weekday"], "left")
@@ -179,9 +184,10 @@ def forecast_region_revenue(
     spark: SparkSession,
     data_dir: str,
     cutoff: date = date(2024, 12, 4),
+    burst_factor: float = BURST_FACTOR,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Forecast each region's daily revenue from the cutoff on, beside actual and naive figures."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    run_backtest(warehouse, valid_sales(read_transactions(spark, data_dir)), cutoff)
+    run_backtest(warehouse, valid_sales(read_transactions(spark, data_dir)), cutoff, burst_factor)
     return warehouse.read(REVENUE_FORECAST)

@@ -9,8 +9,6 @@ from tillroll.operators.ordering import ROWS_PER_SLICE, with_running_totals
 from tillroll.storage import scratch
 
 _BUCKET_BITS = 6
-# A bucket with this many times its even share of the rows holds many copies of one row.
-_CROWDED = 4
 
 
 def stratified_sample(
@@ -20,13 +18,15 @@ def stratified_sample(
     fraction: float,
     seed: int,
     rows_per_slice: int = ROWS_PER_SLICE,
+    crowding: float = 4.0,
 ) -> DataFrame:
     """Draw ``fraction`` of each stratum's rows, rounded up, and add each row's ``weight``.
 
     A stratum's quota is shared among its periods by their size. Within a period the rows with the
     lowest tickets win. A ticket is a hash of the row's values, so the order of the input does not
     matter. Exact copies share a ticket: a few of them are drawn together, and many get a quota of
-    their own.
+    their own. They are many if they fill their bucket to over ``crowding`` times its even share;
+    with infinity, copies are always drawn together.
 
     The first scan counts the tickets in buckets. The second picks the buckets that win, of which
     only those that win in part have to be sorted.
@@ -39,7 +39,7 @@ def stratified_sample(
     )
     bucket = [stratum, "period", "bucket"]
     counts = tickets.groupBy(*bucket).agg(F.count("*").alias("held"))
-    allotted = _allot(counts, stratum, Fraction(str(fraction)), seed)
+    allotted = _allot(counts, stratum, Fraction(str(fraction)), seed, crowding)
     # As a struct, the key matches even where it holds null.
     key = F.struct(*bucket).alias("key")
     winning = scratch.materialize(allotted.select(key, "held", "wanted", "weight"))
@@ -76,11 +76,13 @@ def _first_wanted(
     )
 
 
-def _allot(counts: DataFrame, stratum: str, share: Fraction, seed: int) -> DataFrame:
+def _allot(
+    counts: DataFrame, stratum: str, share: Fraction, seed: int, crowding: float
+) -> DataFrame:
     """The buckets that rows are drawn from, with the number ``wanted`` and their ``weight``."""
     held, whole = F.col("held"), Window.partitionBy(stratum)
     in_period = F.sum(held).over(Window.partitionBy(stratum, "period"))
-    crowded = held > _CROWDED * (in_period / 2**_BUCKET_BITS + 1)
+    crowded = held > crowding * (in_period / 2**_BUCKET_BITS + 1)
     # Quotas go to pools: each crowded bucket, and all other buckets of a period together.
     pool = Window.partitionBy(stratum, "period", "pool")
     pooled = counts.withColumn("pool", F.when(crowded, F.col("bucket"))).withColumns(
