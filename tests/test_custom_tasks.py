@@ -29,7 +29,11 @@ def undrawable_chart(spark):
     return {"type": "metric", "value": float("nan")}
 
 def context(spark):
-    return [spark.conf.get(f"spark.workflow.{name}") for name in ("environment", "taskName")]
+    names = ["spark.workflow.environment", "spark.workflow.taskName"]
+    return [conf.get(name) for conf in (spark.conf, spark.sparkContext.getConf()) for name in names]
+
+def two_tables(spark):
+    return {"sales.first": spark.range(1), "analytics.second": spark.range(2), "note": "done"}
 """
 
 
@@ -58,14 +62,34 @@ def test_a_returned_frame_is_stored(spark, warehouse, task_file):
     assert_rows(spark.table("sales.raw_transactions"), [("north",)])
 
 
+def test_a_task_can_store_several_tables_and_report(spark, warehouse, task_file):
+    report = run_task(warehouse, "both", task_file, "two_tables")
+    assert report["tables"] == {"sales.first": 1, "analytics.second": 2}
+    assert report["result"] == {"note": "done"}
+    assert_rows(spark.table("analytics.second"), [(0,), (1,)])
+
+
+def test_a_document_is_found_by_the_address_in_the_report(spark, warehouse, task_file):
+    report = run_task(warehouse.of_repo(7), "chart", task_file, "one_chart", viz_id="a/b")
+    assert report["url_path"] == "/v/7/development/a/b"
+    reader = Warehouse(spark, warehouse.root, "production", catalog_prefix=None)
+    (document,) = documents.current_document(reader, report["url_path"]).first()
+    assert json.loads(document) == {"charts": [{"type": "metric", "value": 0}]}
+    with pytest.raises(LookupError):
+        documents.current_document(reader, "/v/8/development/a/b")
+
+
 def test_a_task_can_read_its_context_which_ends_with_it(spark, tmp_path, task_file):
     production = Warehouse(spark, str(tmp_path), "production")
-    assert run_task(production, "probe", task_file, "context")["result"] == ["production", "probe"]
+    seen = run_task(production, "probe", task_file, "context")["result"]
+    assert seen == ["production", "probe"] * 2
+    assert spark.sparkContext.getConf().get("spark.workflow.environment") is None
     assert RunContext.of(spark) == RunContext()
 
 
 @pytest.mark.parametrize(
-    "entrypoint, regions", [("undrawable_chart", "a"), ("regions", "ab"), ("regions", "")]
+    "entrypoint, regions",
+    [("undrawable_chart", "a"), ("regions", "ab"), ("regions", "a"), ("regions", "")],
 )
 def test_only_one_valid_document_is_published(spark, warehouse, task_file, entrypoint, regions):
     run_extract(warehouse, feed(spark, *[sale(region=name) for name in regions]))

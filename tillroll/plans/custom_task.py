@@ -7,9 +7,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.charts.specs import REQUIRED_FIELDS
 from tillroll.plans.extract import link_transactions
-from tillroll.storage import documents, files, reports
+from tillroll.plans.publishing import run_publication
+from tillroll.storage import reports
 from tillroll.storage.warehouse import Warehouse
 
 
@@ -33,9 +33,9 @@ def run_task(
 ) -> reports.Report:
     """Call ``entrypoint(spark, *args)``, in a session that has the warehouse's tables and context.
 
-    What it returns is published if there is a ``viz_id``: a chart as a dict, a dashboard as a list
-    of them, or a document built with :mod:`tillroll.charts.specs`. Without one, a DataFrame
-    replaces ``table``, by default ``analytics.<task_name>``; any other value goes into the report.
+    With a ``viz_id``, what it returns is checked and published, as :func:`run_publication` says.
+    Without one, a DataFrame replaces ``table``, by default ``analytics.<task_name>``. In a dict,
+    each DataFrame replaces the table that its key names. All else goes into the report.
     """
     task = load_task(function, entrypoint)
     warehouse.attach()
@@ -43,28 +43,19 @@ def run_task(
     with context.applied_to(warehouse.spark):
         result = task(warehouse.spark, *args)
     if viz_id is not None:
-        return reports.emit(warehouse, task_name, document=_publish(warehouse, viz_id, result))
+        return run_publication(warehouse, task_name, viz_id, result)
     if isinstance(result, DataFrame):
         table = table or f"analytics.{task_name}"
         count = warehouse.replace(table, result)
         return reports.emit(warehouse, task_name, records_output=count, table=table)
+    entries = result.items() if isinstance(result, dict) else ()
+    if frames := {name: value for name, value in entries if isinstance(value, DataFrame)}:
+        counts = {name: warehouse.replace(name, rows) for name, rows in frames.items()}
+        rest = {name: value for name, value in entries if name not in frames}
+        return reports.emit(warehouse, task_name, tables=counts, result=rest)
     return reports.emit(warehouse, task_name, result=result)
 
 
-def _publish(warehouse: Warehouse, viz_id: str, result: object) -> str:
-    if isinstance(result, DataFrame):
-        return documents.publish(warehouse, viz_id, result)
-    charts = result if isinstance(result, list) and result else [result]
-    for position, chart in enumerate(charts, start=1):
-        if not isinstance(chart, dict) or chart.get("type") not in REQUIRED_FIELDS:
-            raise ValueError(f"chart {position} needs a type out of {list(REQUIRED_FIELDS)}")
-        if missing := [name for name in REQUIRED_FIELDS[chart["type"]] if chart.get(name) is None]:
-            raise ValueError(f"chart {position} lacks {missing}")
-    path = documents.document_path(warehouse, viz_id)
-    files.write_text(warehouse.spark, path, reports.to_json({"charts": charts}, allow_nan=False))
-    return path
-
-
 def custom_task_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three example tasks on refunds, and return the table that the first one made.
 

@@ -49,7 +49,8 @@ def run_visualize(
 
     metrics = dict(shown.get)
     counts = {"records_input": metrics.pop("region_count"), "records_output": len(charts)}
-    return reports.emit(warehouse, "visualize", **counts, metrics=metrics, document=path)
+    places = {"document": path, "url_path": documents.address(warehouse, viz_id)}
+    return reports.emit(warehouse, "visualize", **counts, metrics=metrics, **places)
 
 
 def publish_sales_dashboard(
