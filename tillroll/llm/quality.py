@@ -277,6 +277,6 @@ def _fit_weights(sample: pa.Table, labels: LabelModel, steps: int = 150) -> np.n
     for _ in range(steps):
         margins = np.bincount(rows, weights[features] * values, len(votes))
         errors = (_sigmoid(_logit(labels.prior) + margins) - targets) * voted / max(voted.sum(), 1)
-        velocity = 0.9 * velocity + np.bincount(features, errors[rows] * values, len(weights))
-        weights -= 2.0 * velocity
+        velocity = 0.95 * velocity + np.bincount(features, errors[rows] * values, len(weights))
+        weights -= 4.0 * velocity
     return weights
