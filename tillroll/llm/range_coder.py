@@ -153,7 +153,8 @@ class _Mixture:
         # Per situation: how often neither context was right, order 1, order 2, and both.
         self._outcomes = np.tile([8, 1, 1, 0], _SITUATIONS)
         self._new_ids, self._new_outcomes, self._steps = [], [], 0
-        self._refresh()
+        self._refresh_frequencies()
+        self._refresh_weights()
 
     def predict(self) -> None:
         """Mix the distributions for the next step."""
@@ -194,17 +195,22 @@ class _Mixture:
         self._steps += 1
         if self._steps in (1, 4, 16) or self._steps % 128 == 64:
             self._counts += np.bincount(np.concatenate(self._new_ids), None, len(self._counts))
+            self._new_ids = []
+            self._refresh_frequencies()
+        if self._steps in (1, 2, 4) or self._steps % 8 == 0:
             self._outcomes += np.bincount(np.concatenate(self._new_outcomes), None, 4 * _SITUATIONS)
-            self._new_ids, self._new_outcomes = [], []
-            self._refresh()
+            self._new_outcomes = []
+            self._refresh_weights()
         return below, width
 
-    def _refresh(self) -> None:
-        """Derive frequencies and weights from the counts. Every id keeps a positive width."""
-        spare = 2**_FREQUENCY_BITS - len(self._counts)
-        shares = 256 * self._counts + 1
+    def _refresh_frequencies(self) -> None:
+        """Scale the counts to frequencies, of which every id keeps at least one."""
+        spare, shares = 2**_FREQUENCY_BITS - len(self._counts), 256 * self._counts + 1
         self._frequencies = 1 + shares * spare // shares.sum()
         self._below, self._owners = bounds_of(self._frequencies), None
+
+    def _refresh_weights(self) -> None:
+        """Weigh each context by how often it was right. Order 0 always keeps some weight."""
         neither, only1, only2, both = self._outcomes.reshape(-1, 4).T
         total, most = neither + only1 + only2 + both, 2**_WEIGHT_BITS - 1
         self._masses1 = (only1 * most // total) << _FREQUENCY_BITS
