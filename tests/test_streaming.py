@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import TABLES
-from tests.support import arrow_table, assert_matches_sql, sale
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, change, frame, sale
 from tillroll.definitions import sql_definition
 from tillroll.functions import money
 from tillroll.sources.tables import stream_table
 from tillroll.storage import documents, files
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import corrections, ingest, runner, sessions, totals
+from tillroll.streaming.state import ID_RANGE, RangedTable
 
 FEED, CHANGES = "raw_transactions", "transaction_changes"
 DELIVERIES = 3
@@ -62,7 +63,7 @@ def run_roughly(spark, warehouse, tmp_path, monkeypatch):
 @pytest.fixture
 def assert_equals_batch(awkward_dir):
     def check(result, name):
-        stored = money.as_doubles(result.drop(runner.BATCH_ID))
+        stored = money.as_doubles(result.drop(runner.BATCH_ID, ID_RANGE))
         assert_matches_sql(stored, sql_definition(name), awkward_dir)
 
     return check
@@ -76,7 +77,7 @@ def test_ingest(warehouse, run_roughly, assert_equals_batch):
 
 
 def test_dropping_repeats(warehouse, run_roughly, assert_equals_batch):
-    run_roughly(ingest.start_dropping_repeats, FEED)
+    run_roughly(ingest.start_dropping_repeats, FEED, ids_per_range=16)
     assert_equals_batch(warehouse.read(ingest.FIRST_SIGHTINGS), "stream_drop_repeats")
 
 
@@ -92,7 +93,7 @@ def test_hourly_intake(warehouse, run_roughly, assert_equals_batch):
 
 def test_feed_sessions(warehouse, run_roughly, assert_equals_batch):
     run_roughly(sessions.start_feed_sessions, FEED)
-    assert_equals_batch(warehouse.read(sessions.FEED_SESSIONS), "stream_feed_sessions")
+    assert_equals_batch(sessions.whole_sessions(warehouse), "stream_feed_sessions")
 
 
 def test_live_dashboard(warehouse, run_roughly, assert_equals_batch):
@@ -100,17 +101,65 @@ def test_live_dashboard(warehouse, run_roughly, assert_equals_batch):
     assert_equals_batch(totals.live_dashboard_rows(warehouse), "stream_live_dashboard")
 
 
-@pytest.mark.parametrize("compact_every", [2, 100])
-def test_applying_corrections(warehouse, run_roughly, assert_equals_batch, compact_every):
-    run_roughly(corrections.start_applying_corrections, CHANGES, compact_every=compact_every)
-    assert_equals_batch(corrections.current_state(warehouse), "stream_apply_corrections")
+@pytest.mark.parametrize("ids_per_range", [2, 100])
+def test_applying_corrections(spark, run_roughly, assert_equals_batch, ids_per_range):
+    run_roughly(corrections.start_applying_corrections, CHANGES, ids_per_range=ids_per_range)
+    assert_equals_batch(spark.table(corrections.CORRECTION_STATE), "stream_apply_corrections")
 
 
 def test_matching_corrections(warehouse, run_roughly, assert_equals_batch):
-    run_roughly(corrections.start_matching_corrections, FEED, CHANGES)
+    run_roughly(corrections.start_matching_corrections, FEED, CHANGES, ids_per_range=16)
     assert_equals_batch(warehouse.read(corrections.CORRECTION_MATCHES), "stream_match_corrections")
 
 
+@pytest.mark.parametrize(
+    "start, tables, options",
+    [
+        (ingest.start_dropping_repeats, [FEED], {"ids_per_range": 1}),
+        (sessions.start_feed_sessions, [FEED], {}),
+        (corrections.start_applying_corrections, [CHANGES], {"ids_per_range": 1}),
+        (corrections.start_matching_corrections, [FEED, CHANGES], {"ids_per_range": 1}),
+    ],
+)
+def test_one_very_old_row_does_not_open_the_history_since(
+    spark, warehouse, tmp_path, start, tables, options
+):
+    def work_off(number, months):
+        moments = {month: f"2024-0{month}-05" for month in months}
+        deliver(tmp_path, FEED, number, [sale(id=n, received_at=at(t)) for n, t in moments.items()])
+        deliver(tmp_path, CHANGES, number, [change(n, n, t) for n, t in moments.items()])
+        sources = [stream_table(spark, str(tmp_path), table) for table in tables]
+        start(warehouse, *sources, **options).awaitTermination()
+
+    work_off(0, [1, 2, 3])
+    patterns = [f"{ID_RANGE}=[23]/part-*", "month=2024-0[23]-01/part-*"]
+    between = [path for pattern in patterns for path in tmp_path.rglob(pattern)]
+    assert len(between) == 2
+    # Damaged on purpose, so that reading them would fail.
+    for path in between:
+        path.write_bytes(b"damaged")
+    work_off(1, [1, 4])
+    assert all(path.read_bytes() == b"damaged" for path in between)
+
+
+def test_state_is_finished_after_a_crash_and_compacted(spark, warehouse, monkeypatch):
+    table = RangedTable(warehouse, "sales.state", ID_RANGE, compact_every=3)
+    take_partitions = warehouse.take_partitions
+
+    def take_then_die(*arguments):
+        take_partitions(*arguments)
+        raise OSError("made-up failure")
+
+    for batch_id, file_count in enumerate([1, 2, 1]):
+        rows = frame(spark, f"n int, {ID_RANGE} int", [(batch_id, 0)])
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(warehouse, "take_partitions", take_then_die)
+            table.extend(rows, batch_id, lambda _: rows)
+        table.extend(rows, batch_id, lambda _: rows)
+        assert_rows(spark.table("sales.state"), [(n, 0) for n in range(batch_id + 1)])
+        assert len(warehouse.read("sales.state").inputFiles()) == file_count
+
+
 def test_a_running_dashboard_follows_arrivals_and_never_moves_back(spark, warehouse, tmp_path):
     deliver(tmp_path, FEED, 0, [])
     arrivals = stream_table(spark, str(tmp_path), FEED)

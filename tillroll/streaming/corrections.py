@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import money
-from tillroll.operators.changes import deciding_changes, effective_changes, is_upsert
+from tillroll.operators.changes import CHANGE_ORDER, effective_changes, is_upsert
 from tillroll.sources.tables import VALUE_COLUMNS, stream_table
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import runner
+from tillroll.streaming.state import ID_RANGE, IDS_PER_RANGE, RangedTable, id_range
 
 CORRECTION_STATE = "sales.correction_state"
 CORRECTION_MATCHES = "sales.correction_matches"
-SEEN_DELIVERIES = "sales.seen_deliveries"
-SEEN_CORRECTIONS = "sales.seen_corrections"
+SEEN_ARRIVALS = "sales.seen_arrivals"
 
 MATCH_DAYS = 7
 
@@ -24,65 +24,70 @@ _CHANGE_COLUMNS = ("change_id", "id", "change_type", "changed_at", "revenue")
 
 
 def start_applying_corrections(
-    warehouse: Warehouse, changes: DataFrame, interval: str | None = None, compact_every: int = 100
+    warehouse: Warehouse,
+    changes: DataFrame,
+    interval: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
-    """Keep the deciding change of every id in a table; :func:`current_state` reads it.
+    """Keep a table with one row per corrected id: its deciding change and its values.
 
-    The table grows with the ids, so it is not rewritten for each micro-batch. Their winners are
-    appended, and only every ``compact_every``-th is merged in with all before it. A delete stays in
-    the table, which keeps a late, older upsert from reviving its id.
+    A micro-batch rewrites only the ranges of its own ids. A delete stays in the table as
+    ``deleted`` and without values, which keeps a late, older upsert from reviving its id.
     """
+    state = RangedTable(warehouse, CORRECTION_STATE, ID_RANGE)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id % compact_every == 0 and warehouse.exists(CORRECTION_STATE):
-            known = warehouse.read(CORRECTION_STATE).unionByName(batch)
-            warehouse.replace(CORRECTION_STATE, deciding_changes(known))
-        else:
-            warehouse.append(CORRECTION_STATE, deciding_changes(batch))
+        last = F.max(F.struct(*CHANGE_ORDER, "deleted", *VALUE_COLUMNS)).alias("last")
 
-    return runner.start(warehouse, "apply_corrections", changes, upsert, "append", interval)
+        def decide(stored: DataFrame) -> DataFrame:
+            decided = stored.unionByName(batch).groupBy("id", ID_RANGE).agg(last)
+            return decided.select("id", "last.*", ID_RANGE).select(*batch.columns)
 
+        state.rewrite(batch, batch_id, decide)
 
-def current_state(warehouse: Warehouse) -> DataFrame:
-    """One row per corrected id: its deciding change, and its values unless it is ``deleted``."""
-    return deciding_changes(warehouse.read(CORRECTION_STATE)).select(
+    outcomes = effective_changes(changes).select(
         "id",
         "change_id",
         "changed_at",
         (~is_upsert()).alias("deleted"),
         *[F.when(is_upsert(), F.col(name)).alias(name) for name in VALUE_COLUMNS],
+        id_range(ids_per_range).alias(ID_RANGE),
     )
+    return runner.start(warehouse, "apply_corrections", outcomes, upsert, "append", interval)
 
 
 def start_matching_corrections(
-    warehouse: Warehouse, transactions: DataFrame, changes: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    changes: DataFrame,
+    interval: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """Pair each change with the deliveries of its id in the ``MATCH_DAYS`` before it.
 
     A match is appended as soon as both its sides have arrived, in either order and after any delay.
     So no watermark could ever empty the state of a stream-stream join, which also cannot split a
-    busy id. Both sides are kept as tables instead, and new rows are joined with the weeks in reach.
+    busy id. All arrivals are kept in a table instead, of which a micro-batch reads the ranges of
+    its own ids.
     """
+    seen = RangedTable(warehouse, SEEN_ARRIVALS, ID_RANGE)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        deliveries = runner.append(warehouse, SEEN_DELIVERIES, as_deliveries(batch), batch_id)
-        corrections = runner.append(warehouse, SEEN_CORRECTIONS, as_corrections(batch), batch_id)
-        if batch_id == 0:
-            matches = match_corrections(deliveries, corrections)
-        else:
-            delivered = runner.read_appended(warehouse, SEEN_DELIVERIES)
-            earlier = runner.read_appended(warehouse, SEEN_CORRECTIONS, before=batch_id)
-            amendable = runner.near(delivered, corrections, "period")
-            known = runner.near(earlier, corrections, "change_id")
-            waiting = runner.near(earlier, deliveries, "period").distinct()
-            matches = match_corrections(amendable, corrections.join(known, "change_id", "anti"))
+        def pair_up(stored: DataFrame) -> DataFrame:
+            waiting, deliveries = as_corrections(stored), as_deliveries(batch)
+            new = as_corrections(batch).join(waiting, "change_id", "anti")
+            matches = match_corrections(deliveries.union(as_deliveries(stored)), new)
             matches = matches.union(match_corrections(deliveries, waiting))
-        runner.append(warehouse, CORRECTION_MATCHES, matches, batch_id)
+            runner.append(warehouse, CORRECTION_MATCHES, matches, batch_id)
+            return batch
+
+        seen.extend(batch, batch_id, pair_up)
 
     arrivals = transactions.select(*_DELIVERY_COLUMNS).unionByName(
         effective_changes(changes).select(*_CHANGE_COLUMNS), allowMissingColumns=True
     )
-    return runner.start(warehouse, "match_corrections", arrivals, match, "append", interval)
+    ranged = arrivals.withColumn(ID_RANGE, id_range(ids_per_range))
+    return runner.start(warehouse, "match_corrections", ranged, match, "append", interval)
 
 
 def as_deliveries(arrivals: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def stream_apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     changes = stream_table(spark, data_dir, "transaction_changes")
     start_applying_corrections(warehouse, changes).awaitTermination()
-    return current_state(warehouse)
+    return warehouse.read(CORRECTION_STATE).drop(ID_RANGE)
 
 
 def stream_match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tillroll.operators.validation import rejection_reason, valid_sales
 from tillroll.sources.tables import TRANSACTION_COLUMNS, stream_table
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import runner
+from tillroll.streaming.state import ID_RANGE, IDS_PER_RANGE, RangedTable, id_range
 
 LIVE_TRANSACTIONS = "sales.live_transactions"
 LIVE_QUARANTINE = "sales.live_quarantine"
@@ -31,25 +32,28 @@ def start_ingest(
 
 
 def start_dropping_repeats(
-    warehouse: Warehouse, transactions: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    interval: str | None = None,
+    ids_per_range: int = IDS_PER_RANGE,
 ) -> StreamingQuery:
     """Append each transaction once, however often and however late it is sent again.
 
     A repeat has the same id and values. Rows without an id cannot be told apart, so all are kept.
 
     Nothing may ever be forgotten, so Spark's state store would become a second copy of the feed on
-    the executors. The table itself is the memory instead, of which a micro-batch reads the range
+    the executors. The table itself is the memory instead, of which a micro-batch reads the ranges
     of its own ids.
     """
+    sightings = RangedTable(warehouse, FIRST_SIGHTINGS, ID_RANGE)
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.where(F.col("id").isNotNull()).distinct()
-        if batch_id > 0:
-            earlier = runner.read_appended(warehouse, FIRST_SIGHTINGS, before=batch_id)
-            ids = batch.select("id").distinct()
-            unseen = unseen.subtract(runner.near(earlier, batch, "id").join(ids, "id", "semi"))
-        unnumbered = batch.where(F.col("id").isNull())
-        runner.append(warehouse, FIRST_SIGHTINGS, unseen.unionByName(unnumbered), batch_id)
+        # Rows without an id are never looked up, so they may lie in any range. Theirs moves on with
+        # the micro-batches, which keeps it from growing without end.
+        spare_range = F.lit(-1 - batch_id // sightings.compact_every)
+        ranged = batch.withColumn(ID_RANGE, F.coalesce(id_range(ids_per_range), spare_range))
+        numbered, unnumbered = ranged.where("id IS NOT NULL"), ranged.where("id IS NULL")
+        sightings.extend(ranged, batch_id, lambda seen: numbered.subtract(seen).union(unnumbered))
 
     rows = transactions.select(*TRANSACTION_COLUMNS)
     return runner.start(warehouse, "drop_repeats", rows, pass_on, "append", interval)
@@ -66,4 +70,4 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed without its repeats, and return the rows that were passed on."""
     warehouse, feed = Warehouse.temporary(spark), stream_table(spark, data_dir, "raw_transactions")
     start_dropping_repeats(warehouse, feed).awaitTermination()
-    return runner.read_appended(warehouse, FIRST_SIGHTINGS)
+    return warehouse.read(FIRST_SIGHTINGS).drop(ID_RANGE)

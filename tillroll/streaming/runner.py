@@ -1,7 +1,8 @@
 """Starting streams whose results are the same however they are split, ordered or restarted.
 
 After a crash Spark hands the unfinished micro-batch to the sink again. So each sink is safe to
-repeat: it upserts absolute values, or replaces the partition that belongs to the micro-batch.
+repeat: it upserts absolute values, replaces the partition that belongs to the micro-batch, or keeps
+its state as :mod:`tillroll.streaming.state` does.
 """
 
 from collections.abc import Callable, Sequence
@@ -45,24 +46,11 @@ def upserting(warehouse: Warehouse, table: str, keys: Sequence[str]) -> Sink:
     return lambda changed, _: warehouse.upsert(table, changed, keys)
 
 
-def append(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a micro-batch's rows to the table exactly once, and return them as they were stored."""
+def append(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's rows to the table exactly once."""
     warehouse.replace_partition(table, rows, BATCH_ID, batch_id)
-    return warehouse.read_partition(table, batch_id)
 
 
-def read_appended(warehouse: Warehouse, table: str, before: int | None = None) -> DataFrame:
-    """The rows that :func:`append` has stored, or those of the micro-batches ``before`` one."""
-    stored = warehouse.read(table)
-    if before is not None:
-        stored = stored.where(F.col(BATCH_ID) < before)
-    return stored.drop(BATCH_ID)
-
-
-def near(stored: DataFrame, arrivals: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose column lies between the least and greatest value among the arrivals.
-
-    For a column that rises with time, Parquet's statistics then rule out all but the recent files.
-    """
-    least, greatest = arrivals.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest))
+def read_appended(warehouse: Warehouse, table: str) -> DataFrame:
+    """The rows that :func:`append` has stored."""
+    return warehouse.read(table).drop(BATCH_ID)

@@ -10,8 +10,9 @@ from tillroll.functions import days, money
 from tillroll.sources.tables import stream_table
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import runner
+from tillroll.streaming.state import RangedTable
 
-FEED_SESSIONS = "analytics.feed_sessions"
+MONTHLY_SESSIONS = "analytics.monthly_feed_sessions"
 LONGEST_PAUSE = timedelta(hours=1)
 
 
@@ -33,15 +34,15 @@ def hourly_spans(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """Join the spans of a region that overlap, or have at most ``LONGEST_PAUSE`` between them."""
-    in_order = Window.partitionBy("region").orderBy("first_received_at")
+def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """Join the spans with equal keys that overlap, or are at most ``LONGEST_PAUSE`` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_received_at")
     busy_until = F.max("last_received_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.col("first_received_at") > busy_until + F.lit(LONGEST_PAUSE)
     return (
         spans.withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(in_order))
-        .groupBy("region", "session_no")
+        .groupBy(*keys, "session_no")
         .agg(
             F.min("first_received_at").alias("first_received_at"),
             F.max("last_received_at").alias("last_received_at"),
@@ -55,28 +56,35 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 def start_feed_sessions(
     warehouse: Warehouse, transactions: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of sessions, in which a row of any age can extend one or join two.
+    """Keep each month's sessions, in which a row of any age can extend one or join two.
 
-    ``session_window`` closes sessions by a watermark. Here the stored table is the state instead,
-    and its rows carry the last micro-batch that went into it, so that a replay is not added twice.
+    ``session_window`` closes sessions by a watermark. Here the stored table is the state instead.
+    Its sessions end with their month, so a micro-batch rewrites only the months of its own rows;
+    :func:`whole_sessions` joins them across the months.
     """
+    sessions = RangedTable(warehouse, MONTHLY_SESSIONS, "month")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        spans = hourly_spans(batch)
-        if warehouse.exists(FEED_SESSIONS):
-            stored = warehouse.read(FEED_SESSIONS)
-            if not stored.where(F.col(runner.BATCH_ID) == batch_id).isEmpty():
-                return
-            spans = spans.unionByName(stored.drop(runner.BATCH_ID))
-        sessions = merge_spans(spans).withColumn(runner.BATCH_ID, F.lit(batch_id))
-        warehouse.replace(FEED_SESSIONS, sessions)
+        month = days.month_start(F.col("first_received_at"))
+        spans = hourly_spans(batch).withColumn("month", month)
+        sessions.rewrite(
+            spans, batch_id, lambda stored: merge_spans(stored.union(spans), "region", "month")
+        )
 
     arrivals = transactions.select("region", "received_at", "revenue")
     return runner.start(warehouse, "feed_sessions", arrivals, absorb, "append", interval)
 
 
+def whole_sessions(warehouse: Warehouse) -> DataFrame:
+    """All sessions. Only a region's first and last of each month can have to be joined."""
+    stored, pause = warehouse.read(MONTHLY_SESSIONS), F.lit(LONGEST_PAUSE)
+    before, after = F.col("first_received_at") - pause, F.col("last_received_at") + pause
+    inside = days.month_start(before) == days.month_start(after)
+    return merge_spans(stored.where(~inside), "region").union(stored.where(inside).drop("month"))
+
+
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the feed as a stream, and return every region's sessions, open ones included."""
     warehouse, feed = Warehouse.temporary(spark), stream_table(spark, data_dir, "raw_transactions")
     start_feed_sessions(warehouse, feed).awaitTermination()
-    return money.as_doubles(warehouse.read(FEED_SESSIONS).drop(runner.BATCH_ID))
+    return money.as_doubles(whole_sessions(warehouse))
