@@ -84,8 +84,7 @@ def needs_frame(spark, needs):
     return frame(spark, "graph int, node string, needs string", rows)
 
 
-@pytest.mark.parametrize("max_packed", [13, 1000])
-def test_dependency_levels(spark, max_packed):
+def test_dependency_levels(spark):
     needs = random_graphs()
 
     @cache
@@ -105,12 +104,11 @@ def test_dependency_levels(spark, max_packed):
         (*node, len(names), None if math.isinf(levels[node]) else levels[node], stranded(*node, 20))
         for node, names in needs.items()
     ]
-    found = graphs.dependency_levels(needs_frame(spark, needs), ["graph"], max_packed)
+    found = graphs.dependency_levels(needs_frame(spark, needs), ["graph"])
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_packed", [7, 1000])
-def test_nearest_starts(spark, max_packed):
+def test_nearest_starts(spark):
     needs, walks = random_graphs(), {"a": ["t0"], "b": ["t2", "t1", "undefined"]}
     starts = [(graph, walk, node) for graph in range(23) for walk in walks for node in walks[walk]]
     best = {start: (0, start[2]) for start in starts}
@@ -120,7 +118,7 @@ def test_nearest_starts(spark, max_packed):
                 place = graph, walk, node
                 best[place] = min(best.get(place, (99,)), (distance + 1, start))
     start_frame = frame(spark, "graph int, walk string, node string", starts)
-    found = graphs.nearest_starts(needs_frame(spark, needs), start_frame, ["graph"], max_packed)
+    found = graphs.nearest_starts(needs_frame(spark, needs), start_frame, ["graph"])
     assert_rows(found, [(*place, *nearest) for place, nearest in best.items()])
 
 

@@ -1,33 +1,18 @@
 """Walks over hierarchies and dependency graphs, at any depth and safe against cycles.
 
-A table of dependencies holds many graphs, told apart by key columns; nearly all are tiny. A graph
-of at most ``max_packed`` rows is packed into one row and solved in a single step, however deep it
-is. A larger one stays spread over the cluster and is walked by joins, one step at a time. Both ways
-give the same rows.
+A table of dependencies holds many graphs, told apart by key columns. All are walked together by
+joins, so no graph has to fit in one task, and each step writes only what is still open or newly
+settled. Chains of nodes with a single need are bridged by pointer jumping first, so their length
+costs only its logarithm in steps.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.storage import scratch
 
-# About ten megabytes. A walk handles its graph once per set of starts, so it packs less.
-_PACKED_FOR_LEVELS = 200_000
-_PACKED_FOR_WALKS = 20_000
-
-_LEVEL = (
-    StructType()
-    .add("node", "string")
-    .add("need_count", "long")
-    .add("level", "long")
-    .add("needs_unknown", "boolean")
-)
-_REACHED = StructType().add("node", "string").add("distance", "long").add("start", "string")
-
 
 def ancestors(parents: DataFrame) -> DataFrame:
     """From rows of node and parent: each ``node``, every listed ``ancestor``, and the ``steps`` up.
@@ -38,168 +23,153 @@ def ancestors(parents: DataFrame) -> DataFrame:
     nodes = links.select("node", F.col("node").alias("ancestor"))
     up = links.join(nodes.select("ancestor"), "ancestor", "semi").withColumn("steps", F.lit(1))
     found, reach = nodes.withColumn("steps", F.lit(0).cast("bigint")).unionByName(up), 1
+    earlier = []
     while True:
         known, longest = scratch.materialize_measured(
             found.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")),
             steps=F.zeroifnull(F.max("steps")),
         )
+        scratch.release(*earlier)
         if longest["steps"] < reach:
             return known
         farthest = known.where(F.col("steps") == reach).select("node", "ancestor")
         beyond = farthest.toDF("node", "via").join(known.toDF("via", "ancestor", "steps"), "via")
         found = known.union(beyond.select("node", "ancestor", F.col("steps") + reach))
-        reach *= 2
+        reach, earlier = 2 * reach, [known]
 
 
-def dependency_levels(
-    needs: DataFrame, graph: Sequence[str], max_packed: int = _PACKED_FOR_LEVELS
-) -> DataFrame:
+def dependency_levels(needs: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The stage at which each node can run, from distinct rows of graph, ``node`` and ``needs``.
 
     Every defined node has one row whose ``needs`` is null. The result has its ``need_count``, its
     ``level`` (0 without needs, else one more than the highest it needs; null if it can never run),
     and ``needs_unknown``: whether it needs an undefined name, directly or through others.
     """
-    small, large = _split_by_size(needs, graph, max_packed)
-    packed = small.groupBy(*graph).agg(F.collect_list(F.struct("node", "needs")).alias("rows"))
-    levels = packed.select(*graph, F.inline(_solve_levels("rows.node", "rows.needs")))
-    return levels if large is None else levels.unionByName(_walk_levels(large, graph))
+    keys, links = [*graph, "node"], needs.dropna(subset="needs")
+    heads = _jumps(links, graph).where("at_head").drop("at_head")
+    nodes = scratch.materialize(
+        needs.groupBy(*keys)
+        .agg(F.count("needs").alias("need_count"))
+        .join(heads, keys, "left")
+        .select(
+            *keys,
+            "need_count",
+            F.coalesce("needs", "node").alias("head"),
+            F.zeroifnull("steps").alias("steps"),
+        )
+    )
+    # What a node with several needs waits for: the heads of their chains.
+    waiting = (
+        links.join(nodes.where("need_count > 1"), keys, "semi")
+        .join(nodes.withColumnRenamed("node", "needs"), [*graph, "needs"], "left")
+        .select(
+            *keys,
+            F.coalesce("head", "needs").alias("head"),
+            (F.zeroifnull("steps") + 1).alias("steps"),
+        )
+    )
+    unknown = links.select(*graph, "needs").toDF(*keys).subtract(nodes.select(*keys))
+    free = nodes.where("need_count = 0").select(*keys, F.col("steps").alias("level"))
+    sources = free.unionByName(unknown, allowMissingColumns=True).withColumnRenamed("node", "head")
+    settled = _settle(sources, waiting, graph).withColumn("needs_unknown", F.isnull("level"))
+    return nodes.join(settled, [*graph, "head"], "left").select(
+        *keys,
+        "need_count",
+        (F.col("level") + F.col("steps")).alias("level"),
+        F.coalesce("needs_unknown", F.lit(False)).alias("needs_unknown"),
+    )
 
 
-def nearest_starts(
-    needs: DataFrame, starts: DataFrame, graph: Sequence[str], max_packed: int = _PACKED_FOR_WALKS
-) -> DataFrame:
+def nearest_starts(needs: DataFrame, starts: DataFrame, graph: Sequence[str]) -> DataFrame:
     """The start nodes and all that need them, with the ``distance`` to the nearest ``start``.
 
-    ``needs`` has rows of graph, ``node`` and ``needs``. ``starts`` has graph and ``node``, and
-    further columns that tell separate walks over one graph apart. Ties go to the smallest start.
+    ``needs`` has distinct rows of graph, ``node`` and ``needs``. ``starts`` has graph and ``node``,
+    and further columns that tell separate walks over one graph apart. Ties go to the smallest
+    start. Each step goes on only from the nodes for which it found a better way.
     """
     walk = [name for name in starts.columns if name != "node"]
-    small, large = _split_by_size(needs.where(F.col("needs").isNotNull()), graph, max_packed)
-    packed = small.groupBy(*graph).agg(F.collect_list(F.struct("node", "needs")).alias("rows"))
-    # Only starts that something needs lead anywhere, and a small graph has few of those.
-    needed = small.select(*graph, F.col("needs").alias("node"))
-    start_sets = scratch.materialize(
-        starts.join(needed, [*graph, "node"], "semi")
-        .groupBy(*walk)
-        .agg(F.sort_array(F.collect_set("node")).alias("starts"))
-    )
-    # A graph is mostly walked from the same few starts, and each such set is solved only once.
-    solved = (
-        start_sets.select(*graph, "starts")
-        .distinct()
-        .join(packed, list(graph))
-        .select(*graph, "starts", _solve_walk("rows.node", "rows.needs", "starts").alias("found"))
-    )
-    reached = (
-        start_sets.join(solved, [*graph, "starts"])
-        .select(*walk, F.inline_outer("found"))
-        .unionByName(_at_start(starts))
-    )
-    if large is not None:
-        spread_starts = starts.join(large.select(*graph).distinct(), list(graph), "semi")
-        reached = reached.unionByName(_walk_outwards(large, spread_starts, graph))
-    return _nearest(reached, walk)
-
-
-def _split_by_size(
-    rows: DataFrame, graph: Sequence[str], max_packed: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the small graphs, and those of the large ones if there are any."""
-    rows, count = scratch.materialize_counted(rows)
-    if count > max_packed:
-        oversized = rows.groupBy(*graph).count().where(F.col("count") > max_packed)
-        large, large_count = scratch.materialize_counted(oversized)
-        if large_count:
-            spread = scratch.materialize(rows.join(large, list(graph), "semi"))
-            return rows.join(large, list(graph), "anti"), spread
-    return rows, None
-
-
-@F.udf(ArrayType(_LEVEL), useArrow=True)
-def _solve_levels(nodes, needs):
-    needed_by, need_count = defaultdict(list), dict.fromkeys(nodes, 0)
-    for node, need in zip(nodes, needs):
-        if need is not None:
-            needed_by[need].append(node)
-            need_count[node] += 1
-
-    # Breadth first, so the need that is met last is the one with the highest level.
-    level = {node: 0 for node, count in need_count.items() if not count}
-    unmet, ready = dict(need_count), list(level)
-    for done in ready:
-        for node in needed_by.get(done, ()):
-            unmet[node] -= 1
-            if not unmet[node]:
-                level[node] = level[done] + 1
-                ready.append(node)
-
-    stranded, sources = set(), [name for name in needed_by if name not in need_count]
-    for source in sources:
-        newly = set(needed_by.get(source, ())) - stranded
-        stranded |= newly
-        sources.extend(newly)
-    return [(node, count, level.get(node), node in stranded) for node, count in need_count.items()]
-
-
-@F.udf(ArrayType(_REACHED), useArrow=True)
-def _solve_walk(nodes, needs, starts):
-    needed_by = defaultdict(list)
-    for node, need in zip(nodes, needs):
-        needed_by[need].append(node)
-
-    # Breadth first from the starts in order, so the nearest and smallest one gets to a node first.
-    seen, reached = set(starts), [(start, 0, start) for start in starts]
-    for source, distance, start in reached:
-        newly = set(needed_by[source]) - seen
-        seen |= newly
-        reached.extend((node, distance + 1, start) for node in newly)
-    return reached
-
-
-def _at_start(starts: DataFrame) -> DataFrame:
-    return starts.withColumns({"distance": F.lit(0).cast("bigint"), "start": F.col("node")})
-
-
-def _nearest(reached: DataFrame, walk: Sequence[str]) -> DataFrame:
-    nearest = F.min(F.struct("distance", "start")).alias("nearest")
-    return reached.groupBy(*walk, "node").agg(nearest).select(*walk, "node", "nearest.*")
-
-
-def _walk_outwards(needs: DataFrame, starts: DataFrame, graph: Sequence[str]) -> DataFrame:
-    walk = [name for name in starts.columns if name != "node"]
-    reached, distance = _at_start(starts), 0
-    while True:
-        frontier = reached.where(F.col("distance") == distance).withColumnRenamed("node", "needs")
-        distance += 1
-        onward = frontier.join(needs, [*graph, "needs"]).withColumn("distance", F.lit(distance))
-        reached, progress = scratch.materialize_measured(
-            _nearest(reached.unionByName(onward.drop("needs")), walk),
-            new_nodes=F.count_if(F.col("distance") == distance),
+    links = needs.dropna(subset="needs").join(starts, list(graph), "semi")
+    shortcuts = _jumps(links, graph).where("steps > 1").drop("at_head")
+    ways = scratch.materialize(shortcuts.unionByName(links.withColumn("steps", F.lit(1))))
+    way = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("start"))
+    frontier, count = scratch.materialize_counted(starts.select(*walk, "node", way.alias("way")))
+    found = [frontier]
+    while count:
+        longer = F.col("way").withField("distance", F.col("way.distance") + F.col("steps"))
+        onward = frontier.withColumnRenamed("node", "needs").join(ways, [*graph, "needs"])
+        frontier, count = scratch.materialize_counted(
+            onward.select(*walk, "node", longer.alias("way"), F.lit(True).alias("is_new"))
+            .union(scratch.gather(found).withColumn("is_new", F.lit(False)))
+            .groupBy(*walk, "node")
+            .agg(F.min(F.struct("way", "is_new")).alias("best"))
+            .where("best.is_new")
+            .select(*walk, "node", "best.way")
         )
-        if not progress["new_nodes"]:
-            return reached
+        found.append(frontier)
+    scratch.release(ways)
+    best = scratch.gather(found).groupBy(*walk, "node").agg(F.min("way").alias("way"))
+    return best.select(*walk, "node", "way.*")
+
 
+def _jumps(links: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """For each node with a single need, what it ``needs`` 1, 2, 4, ... ``steps`` up its chain.
 
-def _walk_levels(needs: DataFrame, graph: Sequence[str]) -> DataFrame:
-    keys, level = [*graph, "node"], 0
-    nodes = needs.groupBy(*keys).agg(F.count("needs").alias("need_count"))
-    nodes = nodes.withColumns({"unmet": F.col("need_count"), "level": F.lit(None).cast("bigint")})
+    The last jump is ``at_head``: it ends at the first name that has not exactly one need. A chain
+    that leads into a ring has no head.
+    """
+    single = links.groupBy(*graph, "node").agg(F.min("needs").alias("needs"), F.count("*").alias("n"))
+    first = single.where("n = 1").withColumnRenamed("n", "steps")
+    jumps, reach = [scratch.materialize(first.withColumn("at_head", F.lit(False)))], 1
     while True:
-        nodes, progress = scratch.materialize_measured(
-            nodes.withColumn("level", F.coalesce("level", F.when(F.col("unmet") == 0, level))),
-            new_nodes=F.count_if(F.col("level") == level),
+        open_jumps = jumps[-1].where("NOT at_head")
+        known = open_jumps.union(scratch.gather(jumps).where("at_head"))
+        beyond = known.select(
+            *graph, F.col("node").alias("needs"), F.struct("needs", "steps", "at_head").alias("next")
         )
-        if not progress["new_nodes"]:
-            break
-        done = nodes.where(F.col("level") == level).select(*graph, F.col("node").alias("needs"))
-        met = needs.join(done, [*graph, "needs"]).groupBy(*keys).agg(F.count("*").alias("met"))
-        unmet = F.col("unmet") - F.zeroifnull("met")
-        nodes = nodes.join(met, keys, "left").withColumn("unmet", unmet).drop("met")
-        level += 1
-
-    named = needs.select(*graph, F.col("needs").alias("node")).dropna(subset="node").distinct()
-    stranded = _walk_outwards(needs, named.join(nodes, keys, "anti"), graph)
-    return nodes.join(stranded, keys, "left").select(
-        *keys, "need_count", "level", F.col("start").isNotNull().alias("needs_unknown")
-    )
+        doubled, counts = scratch.materialize_measured(
+            open_jumps.join(beyond, [*graph, "needs"], "left").select(
+                *graph,
+                "node",
+                F.coalesce("next.needs", "needs").alias("needs"),
+                (F.col("steps") + F.zeroifnull("next.steps")).alias("steps"),
+                F.coalesce("next.at_head", F.lit(True)).alias("at_head"),
+            ),
+            arrived=F.count_if("at_head"),
+            open=F.count_if(~F.col("at_head")),
+        )
+        jumps.append(doubled)
+        reach *= 2
+        if not counts["open"] or (not counts["arrived"] and reach >= counts["open"]):
+            return scratch.gather(jumps)
+
+
+def _settle(sources: DataFrame, waiting: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """The ``level`` of each ``head`` that gets one, and null for each that needs an unknown name.
+
+    In ``waiting``, a node lies ``steps`` above a ``head``. The needs that are met are merged into
+    one row without a head, and a node is settled when that is its only row, or has no level.
+    """
+    keys, met = [*graph, "node"], F.isnull("head")
+    frontier, count = scratch.materialize_counted(sources)
+    settled, earlier = [frontier], []
+    while count:
+        arrived, steps = F.col("arrived"), F.col("steps")
+        state = scratch.materialize(
+            waiting.join(frontier.withColumn("arrived", F.lit(True)), [*graph, "head"], "left")
+            .withColumn("steps", F.when(arrived, steps + F.col("level")).otherwise(steps))
+            .groupBy(*keys, F.when(arrived.isNull(), F.col("head")).alias("head"))
+            .agg(F.when(F.every(steps.isNotNull()), F.max(steps)).alias("steps"))
+        )
+        scratch.release(*earlier)
+        level = F.when(F.every(steps.isNotNull()), F.max(steps))
+        frontier, count = scratch.materialize_counted(
+            state.groupBy(*keys)
+            .agg(level.alias("level"), F.every(met).alias("all_met"))
+            .where("all_met OR level IS NULL")
+            .select(*graph, F.col("node").alias("head"), "level")
+        )
+        settled.append(frontier)
+        waiting = state.join(frontier.withColumnRenamed("head", "node"), keys, "anti")
+        earlier = [state]
+    scratch.release(*earlier)
+    return scratch.gather(settled)
