@@ -8,8 +8,19 @@ import pytest
 from tests.support import assert_rows, at, change, feed, frame, rows_of, sale
 from tillroll.functions import money
 from tillroll.operators.validation import valid_sales
-from tillroll.plans import backfill, corrections, ingest, restatement, validation
+from tillroll.plans import (
+    archive,
+    backfill,
+    consolidation,
+    corrections,
+    ingest,
+    restatement,
+    validation,
+)
+from tillroll.plans.extract import run_incremental
 from tillroll.sources.exports import parse_csv_lines
+from tillroll.storage import files
+from tillroll.storage.warehouse import Warehouse
 
 
 def changes_of(spark, *rows):
@@ -60,6 +71,44 @@ def test_malformed_lines_are_quarantined_with_their_place_and_text(spark, wareho
     assert_rows(spark.table("sales.csv_quarantine"), [(0, "till.csv", 1, '1,"x')])
 
 
+def test_a_very_wide_line_harms_no_other_and_a_byte_order_mark_is_not_trimmed(spark):
+    # The first two lines are damaged on purpose.
+    texts = ["," * 30_000, "\ufeff1,d,r,c,3,4", "2,\ufeffd,r,c,3,4"]
+    records = parse_csv_lines(csv_lines(spark, texts)).select("line_id", "record.id", "record.date")
+    assert_rows(records, [(0, None, None), (1, None, None), (2, 2, "\ufeffd")])
+
+
+def test_consolidation_counts_each_record_of_each_source_once(spark, warehouse):
+    record = "1,2024-03-05,north,tea,1,10"
+    lines = csv_lines(spark, [record, f"{record}.00001", record[1:], record[1:], "", "cut,off"])
+    rows = feed(spark, sale(), sale(), sale(revenue=11.0), sale(orders=0))
+    assert consolidation.run_consolidation(warehouse, rows, lines)["sources"] == [
+        {"source": "feed", "accepted": 2, "repeated": 1, "rejected": 1},
+        {"source": "till.csv", "accepted": 3, "repeated": 1, "rejected": 2},
+    ]
+    reasons = warehouse.read(consolidation.ALL_REJECTED).groupBy("reason").count()
+    assert_rows(reasons, [("orders_not_positive", 1), ("line_malformed", 2)])
+
+
+@pytest.mark.parametrize("same_application", [True, False])
+def test_archiving_survives_a_stop_and_frees_only_its_own_files(spark, warehouse, same_application):
+    arrivals = ["2024-01-31", "2024-02-01", "2024-02-02", "2024-02-02", "2024-02-03"]
+    archive.store_daily_loads(warehouse, feed(spark, *[sale(received_at=at(t)) for t in arrivals]))
+    loaded = sorted(warehouse.read(archive.DAILY_TRANSACTIONS).inputFiles())
+    later = warehouse if same_application else Warehouse(spark, warehouse.root)
+    archive.run_archiving(later, date(2024, 2, 3), keep_days=1, stop_midway=True)
+    for _ in range(2):
+        report = archive.run_archiving(later, date(2024, 2, 4), keep_days=1)
+        tiers = archive.tier_totals(later).groupBy("tier").sum("row_count")
+        assert_rows(tiers, [("archive", 4), ("live", 1)])
+    assert spark.table(archive.DAILY_TRANSACTIONS).count() == 1
+    remaining = [path for path in loaded if files.exists(spark, path)]
+    assert remaining == (loaded[-1:] if same_application else loaded)
+    assert len(report["expired_locations"]) == (0 if same_application else 3)
+    with pytest.raises(ValueError, match="no longer keeps"):
+        run_incremental(later, feed(spark), at("2024-02-02"))
+
+
 def days_of_sales(spark, orders):
     dates = [f"2024-03-0{day}" for day in range(1, 7)]
     return feed(spark, *[sale(date=text, orders=orders) for text in [*dates, "n/a"]])
@@ -93,7 +142,7 @@ def test_a_backfill_that_dies_before_noting_its_days_doubles_none(spark, warehou
 
 def test_merging_counts_ids_and_is_safe_to_repeat(spark, warehouse):
     transactions = feed(spark, *[sale(id=n) for n in (1, 1, 2, 2, 3, None)])
-    corrections.store_merge_target(warehouse, transactions)
+    warehouse.replace(corrections.CORRECTED_TRANSACTIONS, transactions.drop("received_at"))
     kinds = {1: "upsert", 2: "delete", 4: "upsert", 5: "delete"}
     changes = changes_of(spark, *[change(n, n, "2024-04-01", kind) for n, kind in kinds.items()])
     report = corrections.run_merge(warehouse, changes)
@@ -124,11 +173,11 @@ def test_restated_totals_equal_a_rebuild_however_often_they_are_restated(spark,
     rows = feed(spark, *[sale(region=region, received_at=moment) for region, moment in arrivals])
     figures = restatement.reported_and_restated(valid_sales(rows))
 
-    def stored():
-        return warehouse.read(restatement.DAILY_REGION_TOTALS).select("region", "orders")
+    def stored(table=restatement.DAILY_REGION_TOTALS):
+        return warehouse.read(table).select("region", "orders")
 
     restatement.store_first_report(warehouse, figures)
-    assert_rows(stored(), [("both", 1), ("early", 1)])
+    assert_rows(stored(restatement.FIRST_REPORTED_TOTALS), [("both", 1), ("early", 1)])
     for _ in range(2):
         restatement.run_restatement(warehouse, figures)
         assert_rows(stored(), [("both", 2), ("early", 1), ("late", 1)])

@@ -78,13 +78,15 @@ def revenue_by_month(transactions: DataFrame) -> DataFrame:
     return with_position(months, ["month"])
 
 
-def publish_monthly_revenue(
-    warehouse: Warehouse, months: DataFrame, viz_id: str = MONTHLY_REVENUE
-) -> str:
-    """Publish :func:`revenue_by_month` as a single bar chart, and return the document's path."""
+def monthly_bars(months: DataFrame) -> DataFrame:
+    """:func:`revenue_by_month` as one row with the JSON of a bar chart."""
     data = specs.points(["month"], "month", "revenue")
-    chart = specs.plot("bar", data, "month", [specs.REVENUE], title="Monthly Revenue")
-    return documents.publish(warehouse, viz_id, months.agg(chart))
+    return months.agg(specs.plot("bar", data, "month", [specs.REVENUE], title="Monthly Revenue"))
+
+
+def publish_monthly_revenue(warehouse: Warehouse, months: DataFrame) -> str:
+    """Publish :func:`revenue_by_month` as a single bar chart, and return the document's path."""
+    return documents.publish(warehouse, MONTHLY_REVENUE, monthly_bars(months))
 
 
 def sales_by_day(transactions: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -9,13 +10,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from tillroll.jobs import JOBS, STREAMS
+from tillroll.plans.archive import run_archiving
 from tillroll.plans.backfill import run_backfill
+from tillroll.plans.catalog_loads import TableCatalog, run_catalog_load
 from tillroll.plans.custom_task import run_task
 from tillroll.plans.daily import daily_tasks, run_job
 from tillroll.plans.extract import read_arrivals, run_incremental
 from tillroll.session import build_session
 from tillroll.sources.tables import read_transactions, stream_table
-from tillroll.storage import reports
+from tillroll.storage import documents, reports
 from tillroll.storage.warehouse import Warehouse
 
 _PREVIEW_ROWS = 20
@@ -49,6 +52,24 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     return run_backfill(warehouse, source, options.first_day, options.last_day, steps=options.steps)
 
 
+def _archive(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Move the old days of the incremental loads to the archive."""
+    return run_archiving(warehouse, options.as_of, options.keep_days)
+
+
+def _catalog(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Replace the transactions and their summary in a table catalog."""
+    with warehouse.context.applied_to(warehouse.spark):
+        catalog = TableCatalog(warehouse.spark, options.catalog, warehouse.root)
+        run_catalog_load(catalog, read_transactions(warehouse.spark, options.data))
+    return reports.emit(warehouse, "catalog_load", catalog=catalog.name)
+
+
+def _document(warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Show the document that is published at an address."""
+    return json.loads(documents.current_document(warehouse, options.address).first()[0])
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> dict:
     """Run a stream on from where it last stopped."""
     start, *tables = STREAMS[options.stream]
@@ -139,6 +160,16 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     backfill.add_argument("--steps", type=int, default=1, help="parts that are stored one by one")
 
+    archive = command("archive", _archive, reads_data=False)
+    archive.add_argument("--as-of", type=date.fromisoformat, default=now.date())
+    archive.add_argument("--keep-days", type=int, default=90)
+
+    catalog = command("catalog", _catalog)
+    catalog.add_argument("--catalog", help="a configured catalog (default: the current one)")
+
+    document = command("document", _document, reads_data=False)
+    document.add_argument("address", help="/v/<repo id>/<environment>/<viz id>")
+
     stream = command("stream", _stream)
     stream.add_argument("stream", choices=list(STREAMS))
     stream.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")

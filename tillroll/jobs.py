@@ -7,14 +7,19 @@ stores or publishes something takes a ``warehouse`` too, and uses a temporary on
 from tillroll.analytics import daily, distinct, growth, order_values, rankings, totals
 from tillroll.charts import payloads, regions, sales
 from tillroll.models import forecast, imputation, segments
-from tillroll.monitoring import dependencies, reliability, runs
+from tillroll.monitoring import dependencies, reliability, runs, schedules, usage
 from tillroll.plans import (
+    archive,
     backfill,
+    catalog_loads,
+    consolidation,
     corrections,
     custom_task,
     environments,
     extract,
     ingest,
+    month_ends,
+    publishing,
     restatement,
     transform,
     validation,
@@ -44,9 +49,11 @@ JOBS = {
         ingest.ingest_json_exports,
         ingest.evolve_raw_schema,
         ingest.star_schema_extract,
+        consolidation.consolidate_source_systems,
         corrections.merge_corrections,
         corrections.refresh_summary_from_changes,
         corrections.transaction_version_history,
+        month_ends.month_end_summaries,
         restatement.restate_late_days,
         environments.compare_environment_summaries,
         environments.development_sample,
@@ -94,6 +101,8 @@ JOBS = {
         dependencies.task_dependency_levels,
         dependencies.failed_task_rerun_set,
         dependencies.premature_task_starts,
+        schedules.missed_scheduled_runs,
+        usage.hourly_compute_usage,
     )
 }
 
@@ -105,6 +114,9 @@ TRIAL_RUNS = {
         daily_etl_resume,
         extract.incremental_day_load,
         backfill.backfill_daily_summary,
+        archive.archive_old_loads,
+        catalog_loads.catalog_table_replace,
+        publishing.publish_to_addresses,
         custom_task.custom_task_run,
         live_ingest.stream_ingest_transactions,
         live_ingest.stream_drop_repeats,

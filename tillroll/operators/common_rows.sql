@@ -74,4 +74,50 @@ task_needs AS (
         SELECT repo_id, job_name, task_name, unnest(depends_on) AS needs FROM task_definitions
     )
     WHERE needs IS NOT NULL
+),
+csv_records AS (
+    WITH split AS (
+        SELECT line_id, file_name,
+            regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",][^,]*)?){6}') AS six_fields,
+            [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+                FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
+                    AS fields
+        FROM export_lines
+        WHERE file_format = 'csv' AND line_text NOT IN ('', 'id,date,region,category,orders,revenue')
+    ),
+    checked AS (
+        SELECT line_id, file_name, CASE WHEN six_fields
+            AND (fields[1] IS NULL
+                OR regexp_full_match(fields[1], '[+-]?\d+')
+                    AND TRY_CAST(fields[1] AS BIGINT) IS NOT NULL)
+            AND (fields[5] IS NULL
+                OR regexp_full_match(fields[5], '[+-]?\d+')
+                    AND TRY_CAST(fields[5] AS BIGINT) IS NOT NULL)
+            AND (fields[6] IS NULL
+                OR regexp_full_match(fields[6], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                AND isfinite(TRY_CAST(fields[6] AS DOUBLE)))
+            THEN fields END AS fields
+        FROM split
+    )
+    SELECT line_id, file_name, if(fields IS NULL, 'malformed', 'loaded') AS status,
+        fields[1]::BIGINT AS id, fields[2] AS date, fields[3] AS region, fields[4] AS category,
+        fields[5]::BIGINT AS orders, fields[6]::DOUBLE AS revenue
+    FROM checked
+),
+json_records AS (
+    WITH checked AS (
+        SELECT *, json_type(doc) = 'OBJECT'
+            AND (id IS NULL) = ((doc ->> 'id') IS NULL)
+            AND (date IS NULL) = ((doc ->> 'date') IS NULL)
+            AND (region IS NULL) = ((doc ->> 'region') IS NULL)
+            AND (category IS NULL) = ((doc ->> 'category') IS NULL)
+            AND (orders IS NULL) = ((doc ->> 'orders') IS NULL)
+            AND (revenue IS NULL) = ((doc ->> 'revenue') IS NULL) AS ok
+        FROM typed_json_lines
+    )
+    SELECT line_id, file_name, if(ok, 'loaded', 'malformed') AS status,
+        if(ok, id, NULL) AS id, if(ok, date, NULL) AS date, if(ok, region, NULL) AS region,
+        if(ok, category, NULL) AS category, if(ok, orders, NULL) AS orders,
+        if(ok, revenue, NULL) AS revenue
+    FROM checked
 )

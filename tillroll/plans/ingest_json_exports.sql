@@ -1,15 +1 @@
-WITH checked AS (
-    SELECT *, json_type(doc) = 'OBJECT'
-        AND (id IS NULL) = ((doc ->> 'id') IS NULL)
-        AND (date IS NULL) = ((doc ->> 'date') IS NULL)
-        AND (region IS NULL) = ((doc ->> 'region') IS NULL)
-        AND (category IS NULL) = ((doc ->> 'category') IS NULL)
-        AND (orders IS NULL) = ((doc ->> 'orders') IS NULL)
-        AND (revenue IS NULL) = ((doc ->> 'revenue') IS NULL) AS ok
-    FROM typed_json_lines
-)
-SELECT line_id, file_name, if(ok, 'loaded', 'malformed') AS status,
-    if(ok, id, NULL) AS id, if(ok, date, NULL) AS date, if(ok, region, NULL) AS region,
-    if(ok, category, NULL) AS category, if(ok, orders, NULL) AS orders,
-    if(ok, revenue, NULL) AS revenue
-FROM checked
+SELECT * FROM json_records

@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.charts.sales import publish_monthly_revenue, revenue_by_month
+from tillroll.charts.sales import monthly_bars, revenue_by_month
 from tillroll.charts.specs import REQUIRED_FIELDS
 from tillroll.plans.extract import link_transactions
 from tillroll.plans.transform import run_transform
 from tillroll.plans.visualize import YEAR_END, run_visualize
 from tillroll.sources.tables import read_transactions
-from tillroll.storage import documents, files, reports, scratch
+from tillroll.storage import documents, files, reports
 from tillroll.storage.warehouse import Warehouse
 
 _CHART_OUTLINES = "charts array<struct<type: string, title: string, data: array<string>>>"
@@ -38,13 +38,6 @@ def run_publication(
     return reports.emit(warehouse, task_name, document=path, url_path=url_path)
 
 
-def run_monthly_chart(warehouse: Warehouse, months: DataFrame, viz_id: str) -> reports.Report:
-    """Publish the revenue per month as a bar chart, and report its address."""
-    path = publish_monthly_revenue(warehouse, months, viz_id)
-    url_path = documents.address(warehouse, viz_id)
-    return reports.emit(warehouse, "monthly_chart", document=path, url_path=url_path)
-
-
 def charts_at(warehouse: Warehouse, url_path: str) -> DataFrame:
     """The position, type, title and number of points of each chart that an address shows."""
     charts = F.from_json("document", _CHART_OUTLINES)["charts"]
@@ -109,9 +102,9 @@ def publish_to_addresses(
         link_transactions(warehouse, data_dir)
         run_transform(warehouse)
         published.append(run_visualize(warehouse, YEAR_END, viz_id))
-    months = scratch.materialize(revenue_by_month(read_transactions(spark, data_dir)))
+    (bars,) = monthly_bars(revenue_by_month(read_transactions(spark, data_dir))).first()
     for warehouse in (development, production.of_repo(2)):
-        published.append(run_monthly_chart(warehouse, months, viz_id))
+        published.append(run_publication(warehouse, "monthly_chart", viz_id, bars))
     with suppress(InvalidDocumentError):
         run_publication(production, "hand_in", viz_id, "not json")
     addresses = sorted({report["url_path"] for report in published})
