@@ -51,7 +51,11 @@ def cells(records: np.ndarray, by: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def per_bucket(
-    packed: DataFrame, layout: np.dtype, buckets: int, work: Callable[[Records], Batches], schema: str
+    packed: DataFrame,
+    layout: np.dtype,
+    buckets: int,
+    work: Callable[[Records], Batches],
+    schema: str,
 ) -> DataFrame:
     """Shuffle :func:`cells`, and run ``work`` on each bucket's records, which it gets in lots."""
 
@@ -106,7 +110,10 @@ def shared_records(
             yield emit(settled)
         yield emit(pending.compress(pending["shared"]))
 
-    return per_bucket(map_batches(rows, deal, CELLS), layout, buckets, settle, schema)
+    # Where a record goes depends on its lot. In a fixed order, a task that is run again after the
+    # loss of its executor sends each bucket just what the first attempt did.
+    packed = map_batches(rows.sortWithinPartitions("doc_id"), deal, CELLS)
+    return per_bucket(packed, layout, buckets, settle, schema)
 
 
 def _sift(records: np.ndarray, owner: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +124,10 @@ def _sift(records: np.ndarray, owner: str | None) -> tuple[np.ndarray, np.ndarra
         records = records.take(np.lexsort([records["check"], records["key"]]))
         starts, lengths = runs(records["key"], records["check"])
     shared = np.logical_or.reduceat(records["shared"], starts)
-    shared |= (lengths > _CROWD) | _varies(records[owner], starts, lengths) if owner else lengths > 1
+    if owner:
+        shared |= (lengths > _CROWD) | _varies(records[owner], starts, lengths)
+    else:
+        shared |= lengths > 1
     records["shared"] = settled = np.repeat(shared, lengths)
     settled[starts] = False
     return records.compress(settled), records.compress(~settled)
