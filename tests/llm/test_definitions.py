@@ -22,5 +22,6 @@ def test_a_query_equals_its_statement(spark, generated_dir, query, statement):
     connection.read_parquet(f"{generated_dir}/documents.parquet").create_view("documents")
     found = query(spark, generated_dir).toArrow()
     expected = connection.sql(statement).to_arrow_table()
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert_rows(found, rows_of(expected))

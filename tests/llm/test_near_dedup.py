@@ -15,7 +15,8 @@ def brute_force(rows):
     sets = {}
     for doc_id, text in by_id(rows).items():
         words = text.encode().lower().split()
-        sets[doc_id] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {b""}
+        starts = range(max(len(words) - 4, bool(words)))
+        sets[doc_id] = {b" ".join(words[at : at + 5]) for at in starts}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for left, right in combinations(sets, 2):
         common = len(sets[left] & sets[right])

@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
         edges, measured = materialize_measured(merged, n=F.count("*"), changed=F.max("changed"))
         release(*previous)
         if not measured["changed"]:
-            return edges.select(F.col("node").alias("doc_id"), F.col("parent").alias("component_id"))
+            return edges.drop("changed").toDF("doc_id", "component_id")
         above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         jumped = look_up(edges, above, "parent", spread_by="node", how="left").select(
             "node",

@@ -25,7 +25,7 @@ windows AS (
 ),
 marked AS (
     SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
-    FROM (SELECT doc_id, place, word, count(run) OVER (PARTITION BY run) > 1 AS repeated FROM windows)
+    FROM (SELECT * EXCLUDE run, count(run) OVER (PARTITION BY run) > 1 AS repeated FROM windows)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256

@@ -176,7 +176,8 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[pa.Array, np.ndar
     histogram = vocabulary.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
     enough = np.cumsum(histogram["count"].to_numpy()) >= limit
     least = int(histogram["n"].to_numpy()[enough].max(initial=0))
-    best = vocabulary.where(F.col("n") >= least).orderBy(F.desc("n"), "token").limit(limit).toArrow()
+    contenders = vocabulary.where(F.col("n") >= least)
+    best = contenders.orderBy(F.desc("n"), "token").limit(limit).toArrow()
     return best["token"].combine_chunks(), best["n"].to_numpy()
 
 
@@ -224,7 +225,8 @@ def _train(shared: Broadcast, rate: float, batches: Batches) -> Batches:
     if weights is not None:
         weights /= _WEIGHT_UNIT
         units = weights.round(out=weights).clip(-(2**15), 2**15 - 1, out=weights).astype("<i2")
-        stripes = binary_array(units.ravel(), 2 * (np.arange(_STRIPES + 1) * units.size // _STRIPES))
+        bounds = np.arange(_STRIPES + 1) * units.size // _STRIPES
+        stripes = binary_array(units.ravel(), bounds * units.itemsize)
         yield pa.record_batch({"stripe": np.arange(_STRIPES, dtype=np.int32), "weights": stripes})
 
 

@@ -44,7 +44,9 @@ class MaxEnt:
             result[tokens] += np.log10(odds[np.arange(len(answers)), answers] / totals)
         return result
 
-    def train(self, weights: np.ndarray, slots: np.ndarray, bounds: np.ndarray, rate: float) -> None:
+    def train(
+        self, weights: np.ndarray, slots: np.ndarray, bounds: np.ndarray, rate: float
+    ) -> None:
         """One pass of stochastic gradient ascent, which changes ``weights``.
 
         Where tokens of one small step share a row, the last update stands. That is far cheaper

@@ -131,7 +131,8 @@ class _Search:
 
         buckets = bucket_count(signed, count * self.bands)
         members = materialize(shared_records(signed, extract, _BAND, buckets, emit, _MEMBERS))
-        pivots = members.groupBy("bucket").agg(F.min(F.struct("n_shingles", "doc_id")).alias("pivot"))
+        smallest = F.min(F.struct("n_shingles", "doc_id"))
+        pivots = members.groupBy("bucket").agg(smallest.alias("pivot"))
         with_pivots = materialize(look_up(members, pivots, "bucket", spread_by="doc_id"))
         release(members)
         return with_pivots
@@ -155,7 +156,9 @@ class _Search:
         """The components after adding the links that do not involve a pivot."""
         unsettled = materialize(_in_mixed_buckets(_with_component(members, components)))
         sizes = unsettled.select("doc_id", "component_id", "n_shingles").distinct()
-        suspects, measured = materialize_measured(sizes.join(texts, "doc_id"), n=F.sum("n_shingles"))
+        suspects, measured = materialize_measured(
+            sizes.join(texts, "doc_id"), n=F.sum("n_shingles")
+        )
         # No partner is smaller than the pivot, or than the number of shingles they have in common.
         least_partner = F.greatest("pivot.n_shingles", "n_common")
         hopeful = unsettled.join(self._common_counts(suspects, measured["n"] or 0), "doc_id").where(
@@ -197,10 +200,8 @@ class _Search:
     def _confirm_tile(self, tile: pa.Table) -> pa.Table:
         """Intersect all sets of a tile by a matrix product, and return links that span them."""
         numbers: dict[tuple, int] = {}
-        sets = [
-            [numbers.setdefault(each, len(numbers)) for each in shingle_set(text, self.shingle_words)]
-            for text in _as_bytes(tile["text"])
-        ]
+        shingled = (shingle_set(text, self.shingle_words) for text in _as_bytes(tile["text"]))
+        sets = [[numbers.setdefault(shingle, len(numbers)) for shingle in own] for own in shingled]
         sizes, components = np.array([len(own) for own in sets]), tile["component_id"].to_numpy()
         linked = self.links(_intersections(sets, sizes), sizes[:, None], sizes)
         left, right = np.nonzero(linked & (components[:, None] < components))

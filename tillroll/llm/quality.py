@@ -141,7 +141,7 @@ def fit_quality_model(docs: DataFrame, sample_size: int = 20_000) -> QualityMode
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """For every row, whatever its id: ``doc_id``, its ``quality_score``, and whether it is ``kept``.
+    """For every row, whatever its id: ``doc_id``, ``quality_score``, and whether it is ``kept``.
 
     Null and blank texts score 0. Other columns are ignored.
     """

@@ -177,7 +177,9 @@ class _Windows:
             some = firsts[begin : begin + _STRETCHES_OPENED_AT_ONCE]
             yield from self._compare_windows(keys[some], doc_ids[some], starts[some])
 
-    def _compare_windows(self, keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> Batches:
+    def _compare_windows(
+        self, keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+    ) -> Batches:
         """Sort all windows of some sorted stretches.
 
         The first and the last anchor may go on elsewhere, so their windows that are not removed
