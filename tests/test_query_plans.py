@@ -138,7 +138,7 @@ def test_a_report_needs_neither_python_nor_a_single_task(session, plan_of, gener
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop|Broadcast", plan)
 
 
-def test_json_is_parsed_once_and_python_sees_only_what_that_refused(session, plan_of, generated_dir):
+def test_json_is_parsed_once_and_python_sees_only_refused_texts(session, plan_of, generated_dir):
     plan = plan_of(JOBS["chart_spec_gaps"](session, generated_dir))
     assert not re.search("Exchange|Cartesian|NestedLoop", plan)
     (python,) = re.findall(".*Python.*", plan)

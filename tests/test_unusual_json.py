@@ -31,9 +31,11 @@ def test_large_values_in_unknown_fields_cost_no_line(spark, tmp_path):
 
 
 def test_the_second_parse_gives_the_values_of_the_first(spark):
-    fields = ", ".join(f'"k{n}é": [{n}, -1.5, "\\ud83d\\ude00", true, false, null]' for n in range(40))
+    values = r'-1.5, "\ud83d\ude00", true, false, null'
+    fields = ", ".join(f'"k{n}é": [{n}, {values}]' for n in range(40))
     texts = [f"{{{fields}}}", f'{{"k7é": 0, {fields}}}', "[" * 99 + "1," + "]" * 99]
-    parsed = json_values.with_parsed(frame(spark, "text string", [(t,) for t in texts]), "text", "v")
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    parsed = json_values.with_parsed(rows, "text", "v")
     seventh = json_values.field(F.col("v"), "k7é")
     first, second, broken = parsed.select(F.to_json("v"), F.to_json(seventh)).collect()
     assert first == second and first[1].startswith("[7,-1.5,")
@@ -47,9 +49,10 @@ def test_a_repeated_name_spoils_neither_a_chart_nor_a_report(spark, tmp_path):
     )
     payloads = [(n, 1, "production", "v", at(f"2024-01-0{n}"), chart) for n in (1, 2)]
     run = {"repo_id": 1, "execution_id": "e", "started_at": at("2024-01-01"), "status": "success"}
+    counted = {"extract": "records_extracted", "transform": "records_input"}
     runs = [
         run | {"run_id": n, "task_name": task, "result_text": f'{{"a": 1, "a": 1, "{field}": 5}}'}
-        for n, task, field in [(1, "extract", "records_extracted"), (2, "transform", "records_input")]
+        for n, (task, field) in enumerate(counted.items())
     ]
     data_dir = write_tables(tmp_path, chart_payloads=payloads, task_runs=runs)
 

@@ -104,7 +104,7 @@ def sales_by_day(transactions: DataFrame) -> DataFrame:
 
 
 def line_corners(transactions: DataFrame) -> DataFrame:
-    """The days with sales and both ends of each gap, which draw the line of :func:`sales_by_day`."""
+    """The days with sales and both ends of each gap: the same line as :func:`sales_by_day`."""
     sold, first, last = _sales_days(transactions)
     beside = sold.select(F.explode(F.array(F.col("day") - 1, F.col("day") + 1)).alias("day"))
     return (
@@ -115,7 +115,7 @@ def line_corners(transactions: DataFrame) -> DataFrame:
 
 
 def _sales_days(transactions: DataFrame) -> tuple[DataFrame, int, int]:
-    """The figures of each ``day`` with sales, and the first and last such day, counted from 1970."""
+    """The figures of each ``day`` with sales, and the first and last one, counted from 1970."""
     figures = dated(transactions).groupBy(F.unix_date("sale_date").alias("day")).agg(
         F.count("*").alias("row_count"),
         F.sum("orders").alias("orders"),

@@ -15,7 +15,7 @@ def parse(schedule: Column) -> Column:
     and weekdays, and shortcuts such as ``@daily``, are not understood.
     """
     texts = F.split(F.trim(schedule), " +")
-    fields = [_allowed(F.get(texts, place), *limits) for place, limits in enumerate(_FIELDS.values())]
+    fields = [_allowed(F.get(texts, at), *limits) for at, limits in enumerate(_FIELDS.values())]
     either_day = ~F.get(texts, 2).startswith("*") & ~F.get(texts, 4).startswith("*")
 
     def checked(allowed: Column) -> Column:
@@ -38,7 +38,8 @@ def _allowed(field: Column, least: int, greatest: int) -> Column:
     def numbers(item: Column) -> Column:
         parts = F.split(F.replace(item, F.lit("*"), F.lit(f"{least}-{greatest}")), "[-/]")
         first, last, step = (F.get(parts, place).try_cast("double") for place in range(3))
-        last, step = F.coalesce(last, first), F.least(F.coalesce(step, F.lit(1)), F.lit(greatest + 1))
+        last = F.coalesce(last, first)
+        step = F.least(F.coalesce(step, F.lit(1)), F.lit(greatest + 1))
         sound = item.rlike(_ITEM) & first.between(least, last) & (last <= greatest) & (step > 0)
         return F.when(sound, F.sequence(*(number.cast("int") for number in (first, last, step))))
 

@@ -1,8 +1,9 @@
 WITH fields AS (
     SELECT schedule, place, texts[place] AS field,
         [0, 0, 1, 1, 0][place] AS low, [59, 23, 31, 12, 7][place] AS high
-    FROM (SELECT DISTINCT schedule, regexp_extract_all(schedule, '[^ ]+') AS texts FROM job_schedules),
-        range(1, 6) AS places (place)
+    FROM (
+        SELECT DISTINCT schedule, regexp_extract_all(schedule, '[^ ]+') AS texts FROM job_schedules
+    ), range(1, 6) AS places (place)
     WHERE len(texts) = 5
 ),
 items AS (

@@ -58,7 +58,8 @@ def _with_hours(runs: DataFrame) -> DataFrame:
     """Each run once for every ``hour`` that it covers, with all times in microseconds."""
 
     def microseconds(moment: str) -> Column:
-        return (days.seconds_between(days.timestamp(_EPOCH), F.col(moment)) * _SECOND).cast("bigint")
+        seconds = days.seconds_between(days.timestamp(_EPOCH), F.col(moment))
+        return (seconds * _SECOND).cast("bigint")
 
     start, last, lot = F.col("start"), F.col("end") - 1, F.lit(_HOURS_AT_ONCE * _HOUR)
     hours = F.sequence("lot", F.least(last, F.col("lot") + lot - 1), F.lit(_HOUR))

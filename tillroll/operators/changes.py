@@ -22,7 +22,7 @@ def effective_changes(changes: DataFrame) -> DataFrame:
 
 
 def deciding_changes(changes: DataFrame, *keys: str) -> DataFrame:
-    """The last effective change of each id and further keys, by ``changed_at`` and then ``change_id``."""
+    """The last effective change per id and further keys, by ``changed_at``, then ``change_id``."""
     last = F.max(F.struct(*CHANGE_ORDER, "change_type", *VALUE_COLUMNS)).alias("last")
     return effective_changes(changes).groupBy("id", *keys).agg(last).select("id", *keys, "last.*")
 

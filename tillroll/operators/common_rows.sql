@@ -83,7 +83,8 @@ csv_records AS (
                 FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
                     AS fields
         FROM export_lines
-        WHERE file_format = 'csv' AND line_text NOT IN ('', 'id,date,region,category,orders,revenue')
+        WHERE file_format = 'csv'
+            AND line_text NOT IN ('', 'id,date,region,category,orders,revenue')
     ),
     checked AS (
         SELECT line_id, file_name, CASE WHEN six_fields

@@ -117,15 +117,17 @@ def _jumps(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     The last jump is ``at_head``: it ends at the first name that has not exactly one need. A chain
     that leads into a ring has no head.
     """
-    single = links.groupBy(*graph, "node").agg(F.min("needs").alias("needs"), F.count("*").alias("n"))
-    first = single.where("n = 1").withColumnRenamed("n", "steps")
+    first = (
+        links.groupBy(*graph, "node")
+        .agg(F.min("needs").alias("needs"), F.count("*").alias("steps"))
+        .where("steps = 1")
+    )
     jumps, reach = [scratch.materialize(first.withColumn("at_head", F.lit(False)))], 1
     while True:
         open_jumps = jumps[-1].where("NOT at_head")
         known = open_jumps.union(scratch.gather(jumps).where("at_head"))
-        beyond = known.select(
-            *graph, F.col("node").alias("needs"), F.struct("needs", "steps", "at_head").alias("next")
-        )
+        jump = F.struct("needs", "steps", "at_head")
+        beyond = known.select(*graph, F.col("node").alias("needs"), jump.alias("next"))
         doubled, counts = scratch.materialize_measured(
             open_jumps.join(beyond, [*graph, "needs"], "left").select(
                 *graph,

@@ -1,7 +1,9 @@
 WITH months AS (
     SELECT strftime(unnest(generate_series(date_trunc('month', min(moment)), max(moment),
         INTERVAL 1 MONTH)), '%Y-%m') AS month
-    FROM (SELECT received_at AS moment FROM priced UNION ALL SELECT changed_at FROM effective_changes)
+    FROM (
+        SELECT received_at AS moment FROM priced UNION ALL SELECT changed_at FROM effective_changes
+    )
 ),
 decided AS (
     SELECT * FROM months JOIN effective_changes ON strftime(changed_at, '%Y-%m') <= month

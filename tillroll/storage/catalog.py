@@ -73,8 +73,9 @@ def register(
     if column:
         spark.catalog.recoverPartitions(name)
     if layout.first_day:
-        listed = [spec.partition("=")[2] for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-        old = [f"PARTITION ({column} = {_literal(day)})" for day in listed if day < layout.first_day]
+        listed = spark.sql(f"SHOW PARTITIONS {name}").collect()
+        days = [partition.removeprefix(f"{column}=") for (partition,) in listed]
+        old = [f"PARTITION ({column} = {_literal(day)})" for day in days if day < layout.first_day]
         if old:
             spark.sql(f"ALTER TABLE {name} DROP {', '.join(old)}")
     return True

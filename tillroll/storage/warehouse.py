@@ -231,7 +231,8 @@ class Warehouse:
         """
         stored = self._existing_layout(name)
         prefix = f"{stored.location}/{stored.partition_column}="
-        old = [path for path in files.matching(self.spark, f"{prefix}*") if path < prefix + first_day]
+        folders = files.matching(self.spark, f"{prefix}*")
+        old = [folder for folder in folders if folder < prefix + first_day]
         if first_day > (stored.first_day or ""):
             self._commit(name, replace(stored, first_day=first_day))
         if stored.location not in self._own_drafts:

@@ -8,7 +8,6 @@ its state as :mod:`tillroll.streaming.state` does.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.storage.warehouse import Warehouse
