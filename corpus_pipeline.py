@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. Its result is writte
 and read again, so that a lost executor costs only a part of one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from tillroll.llm.decontamination import benchmark_matches, without_contaminated
 from tillroll.llm.near_dedup import near_duplicates, without_near_duplicates
 from tillroll.llm.quality import fit_quality_model, without_low_quality
 from tillroll.llm.queries import production_mix, read_corpus_table, stored_tokens
+from tillroll.session import build_session
 from tillroll.storage.scratch import materialize, release
 
+TOKEN_FOLDER_SETTING = "spark.corpus.tokenFolder"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a classifier trained on them rejects, null and blank texts among them."""
@@ -47,7 +52,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The files go to the new folder that the setting ``spark.corpus.tokenFolder`` names. Without it
     they last until the application ends. A null text is just the end id.
     """
-    return stored_tokens(docs, spark.conf.get("spark.corpus.tokenFolder", None))
+    return stored_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
@@ -67,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how much it wrote."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(settings={TOKEN_FOLDER_SETTING: options.tokens}), options.data)
+    documents, tokens = written.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{documents} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
