@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.monitoring.reliability import task_outcomes
 from tillroll.operators.graphs import dependency_levels, nearest_starts
+from tillroll.operators.joins import look_up
 from tillroll.sources.tables import read_table
 from tillroll.storage import scratch
 
@@ -59,9 +60,10 @@ def early_starts(runs: DataFrame, definitions: DataFrame) -> DataFrame:
         F.col("succeeded_at").alias("dependency_succeeded_at"),
     )
     started, ready = F.col("started_at"), F.col("dependency_succeeded_at")
+    starts = outcomes.select(*_JOB, "execution_id", "task_name", started)
+    others = links.where(F.col("dependency") != F.col("task_name"))
     return (
-        outcomes.select(*_JOB, "execution_id", "task_name", started)
-        .join(links.where(F.col("dependency") != F.col("task_name")), [*_JOB, "task_name"])
+        look_up(starts, others, [*_JOB, "task_name"], spread_by="execution_id")
         .join(dependencies, [*_JOB, "execution_id", "dependency"])
         .where(~F.col("has_succeeded") | (ready > started))
         .select(*_JOB, "execution_id", "task_name", "dependency", started, ready)
