@@ -1,11 +1,8 @@
-"""What all operators assume about a table of documents, and the joins they share."""
+"""What all operators assume about a table of documents, and how they size their work."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The number of parts into which a join splits the rows of one key.
-_SALTS = 4096
-
 
 def identified(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id``, for the operators that refer to documents by it.
@@ -40,16 +37,3 @@ def text_bytes(rows: DataFrame) -> int:
 def task_count(rows: DataFrame, amount: int, per_task: int) -> int:
     """Enough tasks to occupy all cores, and to give none more than its share of the amount."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-amount // per_task))
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column, how: str = "inner"
-) -> DataFrame:
-    """Join rows to a table that has one row per key, however many rows share a key.
-
-    The rows of a key are salted by ``spread_by``. The table's row is copied only for the salts
-    that occur, so rare keys cost nothing extra and no list of busy keys is needed.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")

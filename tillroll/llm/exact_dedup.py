@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import id_and_text, identified, look_up, task_count
+from tillroll.llm.corpus import id_and_text, identified, task_count
 from tillroll.llm.words import WHITE_SPACE
+from tillroll.operators.joins import look_up
 from tillroll.storage.scratch import materialize, materialize_measured, release
 from tillroll.workers import Batches, map_batches
 

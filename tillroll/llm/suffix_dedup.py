@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import GOLDEN, binary_array, eight_bytes, flat_bytes, ranges, runs
-from tillroll.llm.corpus import id_and_text, identified, look_up, task_count, text_bytes
+from tillroll.llm.corpus import id_and_text, identified, task_count, text_bytes
 from tillroll.llm.multikey_sort import multikey_quicksort, sort_keys
 from tillroll.llm.sharing import (
     CELLS,
@@ -46,6 +46,7 @@ from tillroll.llm.spans import (
     with_spans,
 )
 from tillroll.llm.words import slices
+from tillroll.operators.joins import look_up
 from tillroll.storage.scratch import materialize, release
 from tillroll.workers import Batches, map_batches
 
