@@ -31,7 +31,8 @@ from tillroll.workers import Batches, map_batches
 _END = b""
 _LONGEST_TOKEN = 64
 _COUNTING_SLICE_BYTES = 4 * 2**20
-_STRIPES = 256
+_LEAST_STRIPES = 256
+_TRAINERS_PER_STRIPE = 64
 # Weights are averaged as 16-bit multiples of this, so that the order of adding does not matter.
 _WEIGHT_UNIT = 2.0**-11
 _PARTLY_SCORED = (
@@ -104,10 +105,12 @@ def train_language_model(
     maxent = MaxEnt(masses, table_bits)
 
     weights, trainers = maxent.zero_weights(), 1 + n_tokens // (stages * tokens_per_trainer)
+    stripes = min(max(_LEAST_STRIPES, trainers // _TRAINERS_PER_STRIPE), len(weights))
     for stage in range(stages):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(stages)) == stage)
         dealt = share.repartition(trainers, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"))
-        weights = _mixed_weights(dealt, slots, maxent, weights, learning_rate / (1 + stage / 2))
+        rate = learning_rate / (1 + stage / 2)
+        weights = _mixed_weights(dealt, slots, maxent, weights, rate, stripes)
     return LanguageModel(vocabulary, n_tokens, n_distinct, slots, masses, maxent, weights)
 
 
@@ -200,22 +203,25 @@ def _slot_masses(vocabulary: DataFrame, slots: Slots) -> np.ndarray:
 
 
 def _mixed_weights(
-    texts: DataFrame, slots: Slots, maxent: MaxEnt, weights: np.ndarray, rate: float
+    texts: DataFrame, slots: Slots, maxent: MaxEnt, weights: np.ndarray, rate: float, stripes: int
 ) -> np.ndarray:
-    """The average of the weights that the partitions reach, each starting from the given ones."""
+    """The average of the weights that the partitions reach, each starting from the given ones.
+
+    The weights are cut into ``stripes``, so that many tasks share the averaging.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((slots, maxent, weights))
     schema = "stripe int, weights binary"
-    trained = map_batches(texts, partial(_train, shared, rate), schema)
+    trained = map_batches(texts, partial(_train, shared, rate, stripes), schema)
     averaged = materialize(trained.groupBy("stripe").applyInArrow(_average, schema))
-    stripes = averaged.toArrow().sort_by("stripe")["weights"].combine_chunks()
+    means = averaged.toArrow().sort_by("stripe")["weights"].combine_chunks()
     release(averaged)
     shared.destroy()
-    if len(stripes) == 0:
+    if len(means) == 0:
         return weights
-    return flat_bytes(stripes)[0].view("<i2").reshape(weights.shape) * np.float32(_WEIGHT_UNIT)
+    return flat_bytes(means)[0].view("<i2").reshape(weights.shape) * np.float32(_WEIGHT_UNIT)
 
 
-def _train(shared: Broadcast, rate: float, batches: Batches) -> Batches:
+def _train(shared: Broadcast, rate: float, stripes: int, batches: Batches) -> Batches:
     slots, maxent, initial = shared.value
     weights = None
     for batch in slices(batches):
@@ -225,9 +231,9 @@ def _train(shared: Broadcast, rate: float, batches: Batches) -> Batches:
     if weights is not None:
         weights /= _WEIGHT_UNIT
         units = weights.round(out=weights).clip(-(2**15), 2**15 - 1, out=weights).astype("<i2")
-        bounds = np.arange(_STRIPES + 1) * units.size // _STRIPES
-        stripes = binary_array(units.ravel(), bounds * units.itemsize)
-        yield pa.record_batch({"stripe": np.arange(_STRIPES, dtype=np.int32), "weights": stripes})
+        bounds = np.arange(stripes + 1) * units.size // stripes
+        pieces = binary_array(units.ravel(), bounds * units.itemsize)
+        yield pa.record_batch({"stripe": np.arange(stripes, dtype=np.int32), "weights": pieces})
 
 
 def _average(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
