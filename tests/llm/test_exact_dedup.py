@@ -34,3 +34,8 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert_rows(exact_duplicates(documents(spark, [])), [])
+
+
+def test_blocks_that_begin_alike_are_matched_across_all_parts(spark):
+    rows = [(doc_id, f"{'header' * 20}{doc_id % 7}") for doc_id in range(200)]
+    assert_rows(exact_duplicates(documents(spark, rows)), brute_force(rows))
