@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # Many tiny queries spend their time on building expressions and compiling code.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the session's time zone, so the tests use one with summer time.
         "spark.sql.session.timeZone": "America/New_York",
     }
