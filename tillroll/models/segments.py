@@ -32,9 +32,11 @@ def segment_regions(sales: DataFrame, segments: int = 5) -> DataFrame:
 
     pairs = sales.groupBy("region", "category").agg(F.sum("orders").alias("orders"))
     mixes = scratch.materialize(pairs)
-    members = mixes.withColumn("segment", F.lit(0))
+    members, earlier = mixes.withColumn("segment", F.lit(0)), []
     while True:
-        regions = _distances(members, segments)
+        overlaps, centres = _with_centres(_overlaps(members, segments), segments)
+        scratch.release(*earlier)
+        regions, earlier = _distances(overlaps, centres), [overlaps]
         moves, leaders, worst_served = regions.agg(*progress).first()
         if None in leaders and worst_served is not None:
             target = F.when(region == worst_served, leaders.index(None)).otherwise(nearest)
@@ -43,6 +45,7 @@ def segment_regions(sales: DataFrame, segments: int = 5) -> DataFrame:
         else:
             break
         members = mixes.join(regions.select("region", target.alias("segment")), "region")
+    scratch.release(mixes)
 
     in_order = sorted(leader for leader in leaders if leader is not None)
     numbers = F.lit([0 if leader is None else in_order.index(leader) + 1 for leader in leaders])
@@ -69,24 +72,29 @@ def _overlaps(members: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _distances(members: DataFrame, segments: int) -> DataFrame:
-    """Per region: the ``distances`` to all centres, the ``distance`` to its own, the ``nearest``.
-
-    A centre, the weighted mean of mixes, is the mix of the segment's pooled orders. So distances
-    follow from dot products of whole numbers, which are exact, and to which unsold categories add
-    nothing. A segment's product with itself is the sum of its members' products with it.
-    """
-    orders, segment = F.col("total_orders"), F.col("segment")
+def _with_centres(overlaps: DataFrame, segments: int) -> tuple[DataFrame, dict]:
+    """A written copy, with each segment's ``orders`` and its product with itself as ``squares``."""
+    segment = F.col("segment")
 
     def per_segment(value: Column) -> Column:
         sums = [F.sum(F.when(segment == number, value)) for number in range(segments)]
         return F.array(*sums).cast("array<double>")
 
-    regions, centres = scratch.materialize_measured(
-        _overlaps(members, segments),
-        orders=per_segment(orders),
+    return scratch.materialize_measured(
+        overlaps,
+        orders=per_segment(F.col("total_orders")),
         squares=per_segment(F.col("overlaps")[segment]),
     )
+
+
+def _distances(regions: DataFrame, centres: dict) -> DataFrame:
+    """Per region: the ``distances`` to all centres, the ``distance`` to its own, the ``nearest``.
+
+    A centre, the weighted mean of mixes, is the mix of the segment's pooled orders. So distances
+    follow from dot products of whole numbers, which are exact, and to which unsold categories add
+    nothing. A segment's product with itself is the sum of its members' products with it.
+    """
+    orders, segment = F.col("total_orders"), F.col("segment")
     sizes, squares = (F.lit(centres[name]).cast("array<double>") for name in ("orders", "squares"))
 
     def distance(overlap: Column, number: Column) -> Column:
