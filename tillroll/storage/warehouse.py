@@ -187,6 +187,35 @@ class Warehouse:
             self._list_partitions(name, layout, [str(value)])
         return written.get["rows"]
 
+    def add_split_partition(
+        self,
+        rows: DataFrame,
+        target: Column,
+        tables: Mapping[str, Sequence[str]],
+        column: str,
+        value: int,
+    ) -> None:
+        """Like :meth:`replace_split`, but give each table the partition ``column = value``.
+
+        Repeating it with the same rows changes nothing.
+        """
+        first = next(iter(tables))
+        stored = self._layout(first)
+        if stored and not stored.location.endswith(f"/table={first}"):
+            raise ValueError(f"{first} was not stored together with the other tables")
+        location = stored.location.rpartition("/")[0] if stored else self.new_folder(first).path
+        routed = rows.withColumns({"table": target, column: F.lit(value)})
+        writer = routed.write.partitionBy("table", column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite")
+        for name, columns in tables.items():
+            schema = schema_of(routed.select(*columns, column))
+            layout = TableLayout(f"{location}/table={name}", schema, column)
+            files.make_folder(self.spark, layout.location)
+            if self.exists(name):
+                self._list_partitions(name, layout, [str(value)])
+            else:
+                self._commit(name, layout)
+
     def draft_partitions(self, name: str, rows: DataFrame, column: str) -> TableLayout:
         """Write rows for :meth:`take_partitions`, in few files for each value of the column."""
         folder = self.new_folder(name)

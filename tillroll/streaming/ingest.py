@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.validation import rejection_reason, valid_sales
+from tillroll.operators.validation import rejection_reason
 from tillroll.sources.tables import TRANSACTION_COLUMNS, stream_table
 from tillroll.storage.warehouse import Warehouse
 from tillroll.streaming import runner
@@ -23,10 +23,12 @@ def start_ingest(
     """Append each transaction to the clean table or, with its reason, to the quarantine."""
 
     def sort_out(batch: DataFrame, batch_id: int) -> None:
-        clean = valid_sales(batch).select(*_CLEAN_COLUMNS)
-        rejected = batch.withColumn("reason", rejection_reason()).dropna(subset="reason")
-        runner.append(warehouse, LIVE_TRANSACTIONS, clean, batch_id)
-        runner.append(warehouse, LIVE_QUARANTINE, rejected, batch_id)
+        checked = batch.withColumns(
+            {"reason": rejection_reason(), "sale_date": F.col("date").try_cast("date")}
+        )
+        target = F.when(F.isnull("reason"), LIVE_TRANSACTIONS).otherwise(LIVE_QUARANTINE)
+        tables = {LIVE_TRANSACTIONS: _CLEAN_COLUMNS, LIVE_QUARANTINE: [*batch.columns, "reason"]}
+        warehouse.add_split_partition(checked, target, tables, runner.BATCH_ID, batch_id)
 
     return runner.start(warehouse, "ingest", transactions, sort_out, "append", interval)
 
