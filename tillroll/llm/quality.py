@@ -14,13 +14,13 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import combine, gram_hashes, list_array, runs
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.words import WHITE_SPACE, Words, slices
-from tillroll.workers import Batches, map_batches
+from tillroll.workers import Batches, map_batches, ship_package
 
 GOOD, BAD = 1, -1
 
@@ -116,6 +116,7 @@ class QualityModel:
             parts = slices([pa.record_batch({"text": texts})])
             return pa.array(np.concatenate([[], *(self.scores(part["text"]) for part in parts)]))
 
+        ship_package(SparkSession.active())
         # Keeps Spark from copying the costly call into filters on its result.
         return quality_score.asNondeterministic()(text.cast("string"))
 
