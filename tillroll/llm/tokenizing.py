@@ -1,6 +1,7 @@
 """Turning batches of texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -27,7 +28,9 @@ _WORDWISE_SPLIT = {
 }
 
 _REMEMBERED_BYTES = 32 * 2**20
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 64
+_WORDS_PER_TEXT = 32
+_SEPARATOR = "~"
 _IDS = pa.list_(pa.int32())
 
 
@@ -67,9 +70,26 @@ class TextEncoder:
         new = np.flatnonzero(places[:-1] < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize_words(words.take(new))])
         return self._ids.take(places[:-1])
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """Like :meth:`_tokenize`, at half the cost: the tokenizer gets several words at a time.
+
+        A separator after each word shows where its ids end. Words that hold it go one by one.
+        """
+        alone = pc.match_substring(words, _SEPARATOR).to_numpy(zero_copy_only=False)
+        marked = pc.binary_join_element_wise(words.filter(~alone), _SEPARATOR.encode(), b" ")
+        groups = np.append(np.arange(0, len(marked), _WORDS_PER_TEXT), len(marked))
+        ids = self._tokenize(pc.binary_join(list_array(marked, groups), b" ")).values.to_numpy()
+        separates = np.isin(ids, self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids)
+        if separates.sum() != len(marked):
+            return self._tokenize(words)
+        bounds = np.append(0, np.flatnonzero(separates) - np.arange(len(marked)))
+        both = [list_array(ids[~separates], bounds), self._tokenize(words.filter(alone))]
+        places = np.where(alone, len(marked) + np.cumsum(alone), np.cumsum(~alone)) - 1
+        return pa.concat_arrays(both).take(places)
+
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         ids, lengths = [np.zeros(0, np.int32)], []
         for start in range(0, len(texts), _TEXTS_PER_CALL):
@@ -84,15 +104,18 @@ class TextEncoder:
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> TextEncoder:
     """The encoder for a tokenizer's JSON, kept from one task of a worker to the next."""
+    # A task owns one core, so the library must not start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
 
 
 def _works_word_by_word(definition: dict) -> bool:
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and splitters[:1] == [_WORDWISE_SPLIT]
         and all(splitter["type"] == "ByteLevel" for splitter in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(token.split() == [token] for token in added)
         and not definition["model"].get("dropout")
     )
