@@ -17,7 +17,7 @@ def tillroll(spark, tmp_path, capsys):
     common = ["--warehouse", str(tmp_path), "--conf", f"{zone}={spark.conf.get(zone)}"]
 
     def run(*command, env="production"):
-        source = [] if command[0] in ("sql", "task") else ["--data", data]
+        source = [] if command[0] in ("sql", "task", "archive", "document") else ["--data", data]
         cli.main([*command, *source, *common, "--env", env])
         return json.loads(capsys.readouterr().out)
 
@@ -67,3 +67,18 @@ def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_daily_loads_can_be_archived(tillroll):
+    tillroll("incremental", "--as-of", "2024-03-06T02:00")
+    assert tillroll("archive", "--as-of", "2024-03-07", "--keep-days", "1")["finished"]
+    counts = tillroll("sql", "SELECT count(*) AS n FROM sales.archived_transactions")
+    assert counts["first_rows"] == [{"n": len(SALES)}]
+    assert tillroll("sql", "SELECT * FROM sales.daily_transactions")["first_rows"] == []
+
+
+def test_a_catalog_load_feeds_a_dashboard_that_is_found_by_its_address(tillroll):
+    assert tillroll("catalog")["catalog"] == "spark_catalog"
+    tillroll("daily", "--only", "visualize")
+    document = tillroll("document", "/v/0/production/sales-dashboard", env="development")
+    assert document["charts"][0]["value"] == 50
