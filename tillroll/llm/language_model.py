@@ -106,9 +106,12 @@ def train_language_model(
 
     weights, trainers = maxent.zero_weights(), 1 + n_tokens // (stages * tokens_per_trainer)
     stripes = min(max(_LEAST_STRIPES, trainers // _TRAINERS_PER_STRIPE), len(weights))
+    # Every trainer sends a whole model, and their number shapes the average. So each document is
+    # assigned its trainer outright, by the number of tokens alone.
+    lot, trainer = F.xxhash64("doc_id"), F.pmod(F.hash("doc_id"), F.lit(trainers))
     for stage in range(stages):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(stages)) == stage)
-        dealt = share.repartition(trainers, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"))
+        share = texts.where(F.pmod(lot, F.lit(stages)) == stage)
+        dealt = share.repartitionById(trainers, trainer).sortWithinPartitions(lot)
         rate = learning_rate / (1 + stage / 2)
         weights = _mixed_weights(dealt, slots, maxent, weights, rate, stripes)
     return LanguageModel(vocabulary, n_tokens, n_distinct, slots, masses, maxent, weights)
