@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from tillroll.session import temporary_settings
 from tillroll.storage import files
 
-# Has Spark delete the shuffle files of a query as it ends, not at some later garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Delete the shuffle files of a query as it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held on both sides, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _copies: WeakKeyDictionary[DataFrame, files.OwnFolder] = WeakKeyDictionary()
 
@@ -52,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = files.OwnFolder(spark, application_folder(spark))
-    with temporary_settings(spark, _FREE_SHUFFLES):
+    with temporary_settings(spark, _FRUGAL_SETTINGS):
         rows.write.mode("append").parquet(folder.path)
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _copies[stored] = folder

@@ -18,9 +18,18 @@ _PACKAGE = Path(__file__).parent
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` with a function of this package."""
+    """``mapInArrow`` with a function of this package.
+
+    Workers outlive their tasks, so each task hands the memory that it has freed back to the system.
+    """
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def ship_package(spark: SparkSession) -> None:
