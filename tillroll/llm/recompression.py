@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillroll.llm.arrays import combine
+from tillroll.llm.arrays import combine, gram_hashes
 
 # A level shortens the sequence by about this factor.
 _SHRINKAGE = 4 / 3
+_WINDOWS_AT_ONCE = 2**16
 
 
 class _Symbols(NamedTuple):
@@ -34,12 +35,31 @@ class _Symbols(NamedTuple):
 
 
 def window_symbols(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For the window from each word on: the name of its symbol, and which occurrence that is.
+    """For the window from each word on: a key for its symbol, and which occurrence that is.
 
-    ``words`` are 64-bit names. The longest symbol is the best; without any, it is the first word.
+    ``words`` are 64-bit names. Where the window has room for it, the key also covers a quarter of
+    a window beside the symbol, so that a merely common phrase does not make two keys equal.
     """
+    keys, occurrences = np.empty_like(words), np.empty(len(words), np.int64)
+    margin = max(window // 4, 1)
+    for begin in range(0, len(words), _WINDOWS_AT_ONCE):
+        part = slice(begin, begin + _WINDOWS_AT_ONCE + window - 1)
+        best = _best_symbols(words[part], window)
+        places = np.arange(len(best.name))
+        after = best.end + margin <= places + window
+        before = ~after & (best.start - margin >= places)
+        beside = np.where(after, best.end, best.start - margin)
+        context = gram_hashes(words[part], margin).take(beside, mode="clip") * (after | before)
+        keys[part] = combine(best.name, context)
+        start = begin + best.start.astype(np.int64)
+        occurrences[part] = start * (window + 1) + best.end - best.start
+    return keys, occurrences
+
+
+def _best_symbols(words: np.ndarray, window: int) -> _Symbols:
+    """For the window from each word on, its longest symbol, or else its first word."""
     places = np.arange(len(words), dtype=np.int32)
-    symbols = _Symbols(words, places, places + 1, places, places + 1)
+    symbols = single = _Symbols(words, places, places + 1, places, places + 1)
     formed = []
     for level in range(2 + int(np.log(window) / np.log(_SHRINKAGE))):
         symbols, new_runs = _name_runs(symbols, words)
@@ -52,8 +72,7 @@ def window_symbols(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     number = len(words) + np.arange(len(length))
     merit = (length << 52) | ((usable.name >> 44).astype(np.int64) << 32) | number
     best = _greatest_covering(np.maximum(usable.high - window, 0), usable.low, merit, len(words))
-    occurrence = np.maximum(best, places) % 2**32
-    return np.concatenate([words, usable.name])[occurrence], occurrence
+    return _Symbols(*map(np.concatenate, zip(single, usable))).at(np.maximum(best, places) % 2**32)
 
 
 def _name_runs(symbols: _Symbols, words: np.ndarray) -> tuple[_Symbols, _Symbols]:

@@ -85,16 +85,16 @@ def _window_starts(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _symbols(window: int, batches: Batches) -> Records:
-    """One record for each occurrence of a symbol, spanning the windows for which it stands."""
+    """One record for each occurrence of a key, spanning the windows for which it stands."""
     for batch in slices(batches):
         words = Words.of(batch["text"])
         firsts, texts = _window_starts(words, window)
-        names, occurrences = window_symbols(words.hashes(), window)
-        starts, lengths = runs(occurrences[firsts], texts)
+        keys, occurrences = window_symbols(words.hashes(), window)
+        starts, lengths = runs(keys[firsts], occurrences[firsts])
         first = firsts[starts]
         yield make_records(
             _SYMBOL,
-            key=names[first],
+            key=keys[first],
             doc_id=batch["doc_id"].to_numpy()[texts[starts]],
             start=words.starts[first] - words.text_starts[texts[starts]],
             end=words.ends[first + lengths + window - 2] - words.text_starts[texts[starts]],
