@@ -1,9 +1,9 @@
 """Exact deduplication by deterministic block naming (Karp, Miller and Rosenberg, 1972).
 
-Texts are cut into blocks of fixed size, and each block is named by its rank among all distinct
-blocks. Adjacent names are then paired and ranked in the same way, which halves every document,
-until one name is left. No hash takes part, so different texts never get the same identity, and no
-sorted value is longer than a block.
+Texts are cut into blocks of fixed size. The blocks are sorted, and each is named by the place at
+which it first occurs in that order. Adjacent names are then paired and named in the same way, which
+halves every document, until one name is left. No hash takes part, so different texts never get the
+same identity, and no sorted value is longer than a block.
 """
 
 from functools import reduce
@@ -23,7 +23,8 @@ from tillroll.workers import Batches, map_batches
 
 _SORT_BYTES_PER_TASK = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-_RANKED = "doc_id bigint, place int, width int, part int, rank bigint, first binary, last binary"
+_SPLITTER_BYTES = 48
+_NAMED = "doc_id bigint, place int, width int, name bigint, content binary"
 
 
 def exact_duplicates(docs: DataFrame, block_bytes: int = 2048) -> DataFrame:
@@ -65,13 +66,14 @@ def content_identities(contents: DataFrame, block_bytes: int, total_bytes: int)
     """
     pieces, finished, written = _blocks(contents, block_bytes), [], []
     while True:
-        ranked, measured = materialize_measured(
-            _ranked(pieces, task_count(pieces, total_bytes, _SORT_BYTES_PER_TASK)),
+        in_parts, measured = materialize_measured(
+            _named_in_parts(pieces, task_count(pieces, total_bytes, _SORT_BYTES_PER_TASK)),
             unfinished=F.count_if(F.col("width") > 1),
         )
-        offsets = materialize(_part_offsets(ranked))
-        written += [ranked, offsets]
-        named = ranked.join(offsets, "part").withColumn("name", F.col("offset") + F.col("rank"))
+        first_names = materialize(_first_names(in_parts))
+        written += [in_parts, first_names]
+        named = in_parts.join(first_names, "name", "left")
+        named = named.withColumn("name", F.coalesce("first_name", "name"))
         identity = F.struct(F.lit(len(finished)).alias("level"), "name").alias("identity")
         finished.append(named.where("width = 1").select("doc_id", identity))
         if not measured["unfinished"]:
@@ -109,43 +111,36 @@ def _pairs(named: DataFrame) -> DataFrame:
     ).agg(F.concat_ws(",", *sides).cast("binary").alias("content"))
 
 
-def _ranked(pieces: DataFrame, parts: int) -> DataFrame:
-    """Sort the pieces, and rank the distinct ones in each part.
+def _named_in_parts(pieces: DataFrame, parts: int) -> DataFrame:
+    """Sort the pieces, and number the distinct ones of each part.
 
-    The parts are ranges of content and place, so a very common piece is spread over several.
+    The parts are ranges of the leading bytes and then the place, so the splitters are short and a
+    very common piece is spread over several parts.
     """
-    ranges = pieces.repartitionByRange(parts, "content", "doc_id", "place")
-    return map_batches(ranges.sortWithinPartitions("content"), _rank_part, _RANKED)
+    leading = F.substring("content", 1, _SPLITTER_BYTES)
+    ranges = pieces.repartitionByRange(parts, leading, "doc_id", "place")
+    return map_batches(ranges.sortWithinPartitions("content"), _name_part, _NAMED)
 
 
-def _rank_part(batches: Batches) -> Batches:
-    """Ranks from 1. The first and the last row of each batch keep their content."""
-    part, rank, previous = TaskContext.get().partitionId(), 0, None
-    for batch in batches:
-        content, row = batch["content"], np.arange(len(batch))
-        differs = pc.not_equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-        ranks = rank + np.cumsum(np.append(content[0].as_py() != previous, differs))
-        yield pa.record_batch(
-            {
-                **{name: batch[name] for name in ("doc_id", "place", "width")},
-                "part": np.full(len(batch), part, np.int32),
-                "rank": ranks,
-                "first": content.take(pa.array(row, mask=row > 0)),
-                "last": content.take(pa.array(row, mask=row < row[-1])),
-            }
-        )
-        rank, previous = ranks[-1], content[-1].as_py()
+def _name_part(batches: Batches) -> Batches:
+    """Add names. A piece that another part may have too keeps its ``content`` in one row.
 
-
-def _part_offsets(ranked: DataFrame) -> DataFrame:
-    """What turns the ranks within each part into ranks among all pieces."""
-    parts = (
-        ranked.where("first IS NOT NULL OR last IS NOT NULL")
-        .groupBy("part")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max("rank").alias("n"))
-    )
-    in_order = Window.orderBy("part")
-    continues = F.col("first").eqNullSafe(F.lag("last").over(in_order)).cast("int")
-    return parts.withColumn("new", F.col("n") - continues).select(
-        "part", (F.sum("new").over(in_order) - F.col("n")).alias("offset")
-    )
+    Such a piece begins like the first or the last piece of its batch.
+    """
+    name, previous = TaskContext.get().partitionId() << 32, None
+    for batch in batches:
+        content = batch["content"]
+        is_new = np.append(content[0].as_py() != previous, pc.not_equal(content[1:], content[:-1]))
+        names, leading = name + np.cumsum(is_new), pc.binary_slice(content, 0, _SPLITTER_BYTES)
+        at_edge = pc.is_in(leading, leading.take([0, len(batch) - 1]))
+        shown = pc.if_else(pc.and_(at_edge, is_new), content, None)
+        places = {column: batch[column] for column in ("doc_id", "place", "width")}
+        yield pa.record_batch({**places, "name": names, "content": shown})
+        name, previous = names[-1], content[-1].as_py()
+
+
+def _first_names(in_parts: DataFrame) -> DataFrame:
+    """For each ``name`` of a piece that an earlier part has named too, its ``first_name``."""
+    first_name = F.min("name").over(Window.partitionBy("content"))
+    shown = in_parts.dropna(subset="content").select("name", first_name.alias("first_name"))
+    return shown.where("first_name < name")
