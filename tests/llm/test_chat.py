@@ -3,16 +3,18 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import digest
 from tests.support import assert_rows, frame
-from tillroll.llm.chat import MARKERS, format_conversations, transcript_digests
+from tillroll.llm.chat import MARKERS, format_conversations, parse_turns, transcript_digests
 
 
 def turns(spark, rows):
     table = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
-    return table.withColumns(dict.fromkeys(["segment", "turns", "pieces"], F.lit("extra")))
+    clashing = ["segment", "part", "count", "end", "turns", "pieces"]
+    return table.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
 
 def source_digests(rows):
@@ -66,5 +68,16 @@ def test_an_endless_conversation_is_spread_over_segments(spark):
     assert_rows(transcript_digests(transcripts).drop("formatted_chars"), source_digests(rows))
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 5), (None, None)])
+def test_turns_with_equal_or_missing_numbers_are_spread_too(spark, conv_id, turn):
+    rows = [(conv_id, turn, ["user", "assistant"][n % 2], f"turn {n}") for n in range(130)]
+    rows += [(conv_id, turn, "assistant", "turn 5")] * 220 + [(2, 0, "user", "Hello")]
+    transcripts = format_conversations(turns(spark, rows), turns_per_segment=100)
+    sizes = transcripts.select("conv_id", "part", F.size(parse_turns(F.col("formatted"))))
+    parts = [(conv_id, part, size) for part, size in enumerate([100, 100, 100, 50])]
+    assert_rows(sizes, [*parts, (2, 0, 1)])
+    assert_rows(transcript_digests(transcripts).drop("formatted_chars"), source_digests(rows))
+
+
 def test_an_empty_table(spark):
     assert_rows(transcript_digests(format_conversations(turns(spark, []))), [])

@@ -14,6 +14,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.ordering import with_running_totals
+from tillroll.storage.scratch import materialize_counted
+
 # The markers of the template: around the messages of the usual roles, around the name and text
 # of any other role, at the start of a transcript, and between merged turns.
 _ROLE_MARKERS = {
@@ -29,34 +32,40 @@ _OPENERS = [opener for opener, _ in _ROLE_MARKERS.values()]
 _CLOSERS = [*(closer for _, closer in _ROLE_MARKERS.values()), _OTHER_END]
 MARKERS = (_START, _MORE, _OTHER_ROLE, _OTHER_TEXT, *_OPENERS, *_CLOSERS)
 
+_SEGMENT = ("conv_id", "segment")
+_TURN = ("turn", "role", "text")
+
 
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", turns_per_segment: int = 1024
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into transcripts.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and
-    ``length`` in code points of each text of ``loss_role``. A segment is a complete transcript of
-    ``turns_per_segment`` turn numbers, so an endless conversation is spread over many rows and
-    tasks, while an ordinary one is one row.
+    Returns ``conv_id``, ``segment``, ``part``, ``formatted`` and ``loss_spans``: the ``start``
+    (from 0) and ``length`` in code points of each text of ``loss_role``. A segment covers
+    ``turns_per_segment`` turn numbers. Where repeated or missing numbers give it more turns than
+    that, it is cut into parts of that many, counted from 0. Each part is a complete transcript, so
+    an endless conversation is spread over many rows and tasks, while an ordinary one is one row.
 
     A null text or role is empty. Turns with equal numbers are ordered by role and text, repeated
     rows are all kept, and turns without a number come last, in a segment of null. Rows without
     ``conv_id`` are one conversation. Other columns are ignored.
     """
+    if turns_per_segment < 1:
+        raise ValueError("a segment needs at least one turn")
     number = F.col("turn").cast("bigint")
+    segment = F.floor(number / turns_per_segment).alias("segment")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    segments = turns.groupBy("conv_id", F.floor(number / turns_per_segment).alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct(number.alias("turn"), role, text))).alias("turns")
-    )
+    rows = turns.select("conv_id", segment, number.alias("turn"), role, text)
     pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, loss_role)))
     return (
-        segments.withColumn("edges", _role_changes(F.col("turns")))
+        _collected_turns(rows, turns_per_segment)
+        .withColumn("edges", _role_changes(F.col("turns")))
         .withColumn("messages", _merged(F.col("turns"), F.col("edges")))
         .withColumn("pieces", pieces)
         .select(
-            "conv_id",
-            "segment",
+            *_SEGMENT,
+            "part",
             F.concat(F.lit(_START), F.array_join("pieces.text", "")).alias("formatted"),
             _loss_spans(F.col("pieces")).alias("loss_spans"),
         )
@@ -103,14 +112,15 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
         F.struct(
             F.isnull("segment").alias("unnumbered"),
             "segment",
+            "part",
             F.array_join(lines, "").alias("lines"),
             loss_text(formatted, F.col("loss_spans")).alias("loss"),
-        ).alias("part"),
+        ).alias("content"),
     )
     conversations = parsed.groupBy("conv_id").agg(
         F.sum("n_turns").alias("n_turns"),
         F.sum("n_chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("part")).alias("parts"),
+        F.sort_array(F.collect_list("content")).alias("parts"),
     )
     loss = F.array_join("parts.loss", "")
     return conversations.select(
@@ -123,6 +133,38 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     )
 
 
+def _collected_turns(rows: DataFrame, most: int) -> DataFrame:
+    """The sorted ``turns`` of each ``part`` of each segment: never more than ``most``."""
+    key = F.struct(*_SEGMENT)
+    crowded, count = materialize_counted(
+        rows.groupBy(*_SEGMENT).count().where(F.col("count") > most).select(key.alias("crowded"))
+    )
+    is_crowded = key == F.col("crowded")
+    ordinary = rows.join(crowded, is_crowded, "anti") if count else rows
+    whole = ordinary.groupBy(*_SEGMENT).agg(
+        F.lit(0).cast("bigint").alias("part"),
+        F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"),
+    )
+    if not count:
+        return whole
+    return whole.unionByName(_in_parts(rows.join(crowded, is_crowded, "semi"), most))
+
+
+def _in_parts(rows: DataFrame, most: int) -> DataFrame:
+    """Cut segments by the rank of their turns. Repeated rows travel as one, with their count."""
+    distinct = rows.groupBy(*_SEGMENT, *_TURN).count()
+    start, end, part = F.col("end") - F.col("count"), F.col("end"), F.col("part")
+    copies = F.least(end, (part + 1) * most) - F.greatest(start, part * most)
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN, copies.cast("int").alias("copies"))))
+    turns = F.transform(in_order, lambda row: F.array_repeat(row.dropFields("copies"), row.copies))
+    return (
+        with_running_totals(distinct, _TURN, {"end": F.col("count")}, within=_SEGMENT)
+        .withColumn("part", F.explode(F.sequence(F.floor(start / most), F.floor((end - 1) / most))))
+        .groupBy(*_SEGMENT, "part")
+        .agg(F.flatten(turns).alias("turns"))
+    )
+
+
 def _any_of(markers: list[str]) -> str:
     return "|".join(map(re.escape, markers))
 
