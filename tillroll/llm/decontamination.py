@@ -15,12 +15,13 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import gram_hashes
 from tillroll.llm.corpus import id_and_text
 from tillroll.llm.words import Words, slices
+from tillroll.operators.ordering import with_running_totals
 from tillroll.storage.scratch import materialize, materialize_measured, release
 from tillroll.workers import Batches, map_batches
 
@@ -50,9 +51,10 @@ def benchmark_matches(
     if not 0 <= error_percent < 100 or min_words < 1:
         raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
     distinct = id_and_text(items.select(F.col("item_id").alias("doc_id"), "text")).distinct()
-    so_far = F.sum(F.octet_length("text") + 8).over(Window.orderBy("doc_id", "text"))
+    summed = with_running_totals(distinct, distinct.columns, {"so_far": F.octet_length("text") + 8})
     blocks, measured = materialize_measured(
-        distinct.withColumn("block", F.floor(so_far / block_bytes)), used=F.collect_set("block")
+        summed.select(*distinct.columns, F.floor(F.col("so_far") / block_bytes).alias("block")),
+        used=F.collect_set("block"),
     )
     found = []
     for block in measured["used"] or [0]:
