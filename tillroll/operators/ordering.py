@@ -27,7 +27,9 @@ def sorted_slices(
         return stored, 1
     slices = -(-count // rows_per_slice)
     ranged = stored.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
-    return scratch.materialize(ranged), slices
+    sliced = scratch.materialize(ranged)
+    scratch.release(stored)
+    return sliced, slices
 
 
 def with_running_totals(
