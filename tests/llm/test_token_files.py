@@ -79,6 +79,17 @@ def test_files_read_back_in_order_of_id(spark, tmp_path, name):
     assert_rows(read_token_files(spark, path), expected)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_rows_of_one_id_are_spread_over_files_in_order_of_text(spark, tmp_path, doc_id):
+    texts, path = sorted(prose(n, 20) for n in range(60)), str(tmp_path / "tokens")
+    docs = documents(spark, [(doc_id, text) for text in reversed(texts)])
+    write_token_files(docs, path, tokenizer_file(), 1, part_bytes=2000)
+    assert spark.read.parquet(f"{path}/parts").count() >= 4
+    encoded = Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)
+    found = read_token_files(spark, path).orderBy("start").collect()
+    assert [row.ids for row in found] == [[*encoding.ids, 1] for encoding in encoded]
+
+
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path / "tokens"), tokenizer_file(), 1)
     assert_rows(read_token_files(spark, str(tmp_path / "tokens")), [])

@@ -28,6 +28,7 @@ _BLOCKS = (
 )
 _PARTS = "part int, part_start bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
+_SPLITTER_CHARS = 48
 
 
 def write_token_files(
@@ -50,7 +51,10 @@ def write_token_files(
     def encode(batches: Batches) -> Batches:
         return _encoded(_regrouped(batches, block_bytes), text_encoder(definition.value), end_id)
 
-    parts = texts.repartitionByRange(task_count(texts, text_bytes(texts), part_bytes), "doc_id")
+    # The start of the text spreads the rows of a common or missing id, and keeps their order.
+    leading = F.substring("text", 1, _SPLITTER_CHARS)
+    count = task_count(texts, text_bytes(texts), part_bytes)
+    parts = texts.repartitionByRange(count, "doc_id", leading)
     blocks = map_batches(parts.sortWithinPartitions("doc_id", "text"), encode, _BLOCKS)
     blocks.write.parquet(f"{path}/blocks", compression="none")
     definition.destroy()
