@@ -9,6 +9,7 @@ from tillroll.operators.sieve import may_be_among
 from tillroll.operators.summary import totals_by
 from tillroll.operators.validation import rejection_reason
 from tillroll.quality.duplicates import PRECEDENCE, repeated_ids
+from tillroll.session import small_tasks
 from tillroll.sources.tables import VALUE_COLUMNS, read_table, read_transactions
 from tillroll.storage import scratch
 
@@ -21,7 +22,8 @@ def revenue_bridge(transactions: DataFrame, changes: DataFrame) -> DataFrame:
     transaction to another region counts in both.
     """
     ids = repeated_ids(transactions).union(changes.select("id"))
-    eventful = may_be_among(*scratch.materialize_counted(ids))
+    with small_tasks(transactions):
+        eventful = may_be_among(*scratch.materialize_counted(ids))
     valid = rejection_reason().isNull().alias("valid")
     # A row that is neither repeated nor corrected is the same at every stage.
     stages = F.when(F.col("eventful"), F.lit(["received"])).otherwise(
