@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_rows, sale, write_tables
+from tests.support import arrow_table, assert_rows, frame, sale, write_tables
 from tillroll.jobs import JOBS
+from tillroll.operators import graphs
 from tillroll.session import small_tasks
 from tillroll.sources.tables import read_transactions
 
@@ -92,3 +93,20 @@ def test_small_tasks_follow_the_input_and_keep_smaller_sizes(busy_session, bulky
     with small_tasks(read_transactions(busy_session, bulky_dir)):
         assert conf.get("spark.sql.shuffle.partitions") == "20"
     assert conf.getAll == earlier
+
+
+def test_walking_a_graph_collects_nothing_for_a_broadcast(spark, events_of):
+    needed = {"a": "", "b": "a", "c": "b", "d": "ac", "e": "x"}
+    rows = [(0, node, name) for node, names in needed.items() for name in [None, *names]]
+    needs = frame(spark, "graph int, node string, needs string", rows)
+    start = frame(spark, "graph int, node string", [(0, "a")])
+
+    def walk():
+        levels = graphs.dependency_levels(needs, ["graph"]).select("node", "level")
+        assert_rows(levels, zip("abcde", [0, 1, 2, 3, None]))
+        reached = graphs.nearest_starts(needs, start, ["graph"]).select("node", "distance")
+        assert_rows(reached, zip("abcd", [0, 1, 2, 1]))
+
+    plans = [event.get("physicalPlanDescription", "") for event in events_of(walk)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)

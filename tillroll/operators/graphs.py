@@ -47,11 +47,9 @@ def dependency_levels(needs: DataFrame, graph: Sequence[str]) -> DataFrame:
     """
     keys, links = [*graph, "node"], needs.dropna(subset="needs")
     heads = _jumps(links, graph).where("at_head").drop("at_head")
+    need_counts = needs.groupBy(*keys).agg(F.count("needs").alias("need_count"))
     nodes = scratch.materialize(
-        needs.groupBy(*keys)
-        .agg(F.count("needs").alias("need_count"))
-        .join(heads, keys, "left")
-        .select(
+        _join(need_counts, heads, keys, "left").select(
             *keys,
             "need_count",
             F.coalesce("needs", "node").alias("head"),
@@ -59,20 +57,18 @@ def dependency_levels(needs: DataFrame, graph: Sequence[str]) -> DataFrame:
         )
     )
     # What a node with several needs waits for: the heads of their chains.
-    waiting = (
-        links.join(nodes.where("need_count > 1"), keys, "semi")
-        .join(nodes.withColumnRenamed("node", "needs"), [*graph, "needs"], "left")
-        .select(
-            *keys,
-            F.coalesce("head", "needs").alias("head"),
-            (F.zeroifnull("steps") + 1).alias("steps"),
-        )
+    several = _join(links, nodes.where("need_count > 1"), keys, "semi")
+    waiting = _join(several, nodes.withColumnRenamed("node", "needs"), [*graph, "needs"], "left")
+    waiting = waiting.select(
+        *keys,
+        F.coalesce("head", "needs").alias("head"),
+        (F.zeroifnull("steps") + 1).alias("steps"),
     )
-    unknown = links.select(*graph, "needs").toDF(*keys).subtract(nodes.select(*keys))
+    unknown = _join(links.select(*graph, "needs").toDF(*keys).distinct(), nodes, keys, "anti")
     free = nodes.where("need_count = 0").select(*keys, F.col("steps").alias("level"))
     sources = free.unionByName(unknown, allowMissingColumns=True).withColumnRenamed("node", "head")
     settled = _settle(sources, waiting, graph).withColumn("needs_unknown", F.isnull("level"))
-    return nodes.join(settled, [*graph, "head"], "left").select(
+    return _join(nodes, settled, [*graph, "head"], "left").select(
         *keys,
         "need_count",
         (F.col("level") + F.col("steps")).alias("level"),
@@ -88,7 +84,7 @@ def nearest_starts(needs: DataFrame, starts: DataFrame, graph: Sequence[str]) ->
     start. Each step goes on only from the nodes for which it found a better way.
     """
     walk = [name for name in starts.columns if name != "node"]
-    links = needs.dropna(subset="needs").join(starts, list(graph), "semi")
+    links = _join(needs.dropna(subset="needs"), starts.select(*graph).distinct(), graph, "semi")
     shortcuts = _jumps(links, graph).where("steps > 1").drop("at_head")
     ways = scratch.materialize(shortcuts.unionByName(links.withColumn("steps", F.lit(1))))
     way = F.struct(F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("start"))
@@ -96,7 +92,7 @@ def nearest_starts(needs: DataFrame, starts: DataFrame, graph: Sequence[str]) ->
     found = [frontier]
     while count:
         longer = F.col("way").withField("distance", F.col("way.distance") + F.col("steps"))
-        onward = frontier.withColumnRenamed("node", "needs").join(ways, [*graph, "needs"])
+        onward = _join(frontier.withColumnRenamed("node", "needs"), ways, [*graph, "needs"])
         frontier, count = scratch.materialize_counted(
             onward.select(*walk, "node", longer.alias("way"), F.lit(True).alias("is_new"))
             .union(scratch.gather(found).withColumn("is_new", F.lit(False)))
@@ -111,6 +107,15 @@ def nearest_starts(needs: DataFrame, starts: DataFrame, graph: Sequence[str]) ->
     return best.select(*walk, "node", "way.*")
 
 
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the executors alone.
+
+    Names compress so well that Spark would take the stored nodes of very many graphs for a small
+    table, and collect them for a broadcast anew at every step.
+    """
+    return left.join(right.hint("merge"), list(on), how)
+
+
 def _jumps(links: DataFrame, graph: Sequence[str]) -> DataFrame:
     """For each node with a single need, what it ``needs`` 1, 2, 4, ... ``steps`` up its chain.
 
@@ -129,7 +134,7 @@ def _jumps(links: DataFrame, graph: Sequence[str]) -> DataFrame:
         jump = F.struct("needs", "steps", "at_head")
         beyond = known.select(*graph, F.col("node").alias("needs"), jump.alias("next"))
         doubled, counts = scratch.materialize_measured(
-            open_jumps.join(beyond, [*graph, "needs"], "left").select(
+            _join(open_jumps, beyond, [*graph, "needs"], "left").select(
                 *graph,
                 "node",
                 F.coalesce("next.needs", "needs").alias("needs"),
@@ -157,7 +162,7 @@ def _settle(sources: DataFrame, waiting: DataFrame, graph: Sequence[str]) -> Dat
     while count:
         arrived, steps = F.col("arrived"), F.col("steps")
         state = scratch.materialize(
-            waiting.join(frontier.withColumn("arrived", F.lit(True)), [*graph, "head"], "left")
+            _join(waiting, frontier.withColumn("arrived", F.lit(True)), [*graph, "head"], "left")
             .withColumn("steps", F.when(arrived, steps + F.col("level")).otherwise(steps))
             .groupBy(*keys, F.when(arrived.isNull(), F.col("head")).alias("head"))
             .agg(F.when(F.every(steps.isNotNull()), F.max(steps)).alias("steps"))
@@ -171,7 +176,7 @@ def _settle(sources: DataFrame, waiting: DataFrame, graph: Sequence[str]) -> Dat
             .select(*graph, F.col("node").alias("head"), "level")
         )
         settled.append(frontier)
-        waiting = state.join(frontier.withColumnRenamed("head", "node"), keys, "anti")
+        waiting = _join(state, frontier.withColumnRenamed("head", "node"), keys, "anti")
         earlier = [state]
     scratch.release(*earlier)
     return scratch.gather(settled)
