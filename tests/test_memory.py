@@ -110,3 +110,14 @@ def test_walking_a_graph_collects_nothing_for_a_broadcast(spark, events_of):
     plans = [event.get("physicalPlanDescription", "") for event in events_of(walk)]
     assert any("Join" in plan for plan in plans)
     assert not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_no_task_holds_most_values_of_a_profile(busy_session, bulky_dir, events_of):
+    def profile():
+        found = JOBS["raw_column_profile"](busy_session, bulky_dir).collect()
+        assert sorted(row.distinct_count for row in found) == [1] * 4 + [BULKY_ROWS] * 2
+
+    tasks = task_metrics(events_of(profile))
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert max(written) < sum(written) / 2 and max(read) < sum(read) / 4

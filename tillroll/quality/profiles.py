@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import days, json_values
+from tillroll.session import small_tasks
 from tillroll.sources import exports
 from tillroll.sources.tables import TRANSACTION_COLUMNS, read_table, read_transactions
 from tillroll.storage import scratch
@@ -13,6 +14,7 @@ def profile_columns(transactions: DataFrame) -> DataFrame:
     """Nulls, distinct and odd values, and extremes of each column per month of arrival.
 
     One scan counts each column's distinct values, and all figures are then taken from those counts.
+    Ids and amounts hardly repeat, so that is done in tasks whose size does not follow the feed's.
     """
     month = days.month_start(F.col("received_at"))
     column_name = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in TRANSACTION_COLUMNS])
@@ -26,7 +28,7 @@ def profile_columns(transactions: DataFrame) -> DataFrame:
     finite = F.abs(number) < float("inf")
     is_null = F.col("id").isNull() & text.isNull() & number.isNull()
     is_odd = (F.trim(text) == "") | ~finite
-    return (
+    profile = (
         values.groupBy("month", "column_name")
         .agg(
             F.sum("occurrences").alias("row_count"),
@@ -39,6 +41,8 @@ def profile_columns(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("month", days.month_label(F.col("month")))
     )
+    with small_tasks(transactions):
+        return scratch.materialize(profile)
 
 
 def profile_json_fields(lines: DataFrame) -> DataFrame:
