@@ -11,7 +11,8 @@ from tests.support import arrow_table, assert_rows, frame, sale, write_tables
 from tillroll.jobs import JOBS
 from tillroll.operators import graphs
 from tillroll.session import small_tasks
-from tillroll.sources.tables import read_transactions
+from tillroll.sources.tables import read_transactions, stream_table
+from tillroll.streaming import ingest
 
 BULKY_ROWS = 4000
 
@@ -121,3 +122,13 @@ def test_no_task_holds_most_values_of_a_profile(busy_session, bulky_dir, events_
     written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
     read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
     assert max(written) < sum(written) / 2 and max(read) < sum(read) / 4
+
+
+def test_a_streamed_load_holds_no_rows_back(spark, warehouse, tmp_path, events_of):
+    rows = [sale(id=n, orders=n % 2) for n in range(6)]
+    data_dir = write_tables(tmp_path / "landing", raw_transactions=rows)
+    feed = stream_table(spark, data_dir, "raw_transactions")
+    tasks = task_metrics(events_of(lambda: ingest.start_ingest(warehouse, feed).awaitTermination()))
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
+    assert_rows(warehouse.read(ingest.LIVE_TRANSACTIONS).select("id"), [(1,), (3,), (5,)])
+    assert_rows(warehouse.read(ingest.LIVE_QUARANTINE).select("id"), [(0,), (2,), (4,)])
