@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tillroll.llm.arrays import mix
 from tillroll.llm.multikey_sort import multikey_quicksort, sort_keys
 from tillroll.llm.recompression import window_symbols
 from tillroll.llm.substring_dedup import remove_repeated_windows
-from tillroll.llm.suffix_dedup import remove_repeated_bytes
+from tillroll.llm.suffix_dedup import _Windows, remove_repeated_bytes
 
 
 def tangled_rows() -> list[tuple]:
@@ -63,7 +64,7 @@ def test_repeated_windows_equal_a_full_search(spark, window):
     assert_rows(found, without_repeated_windows(tangled_rows(), window))
 
 
-@pytest.mark.parametrize("length", [11, 50])
+@pytest.mark.parametrize("length", [8, 11, 50, 200])
 def test_repeated_bytes_equal_a_full_search(spark, length):
     found = remove_repeated_bytes(documents(spark, tangled_rows()), length)
     counted = found.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept")
@@ -94,6 +95,25 @@ def test_most_windows_share_their_symbol_with_a_neighbour():
     assert len(set(occurrences)) < len(occurrences) / 6
 
 
+def anchors_of(texts, length=50):
+    batch = pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts})
+    return np.concatenate(list(_Windows(length).anchors(iter([batch]))))
+
+
+def test_a_text_has_fewer_than_one_anchor_in_sixteen_bytes():
+    text = prose(3, 30_000).encode()
+    assert len(anchors_of([text])) < len(text) / 16
+
+
+@pytest.mark.parametrize("alphabet", [1, 2, 256])
+def test_equal_windows_get_the_same_anchor_in_any_surroundings(alphabet):
+    texts = np.random.default_rng(alphabet).integers(alphabet, size=(2000, 110), dtype=np.uint8)
+    alone = anchors_of([text[30:80].tobytes() for text in texts])
+    within = anchors_of([text.tobytes() for text in texts])
+    covering = within[(within["start"] <= 30) & (within["end"] >= 80)]
+    assert covering["key"].tolist() == alone["key"].tolist()
+
+
 @pytest.mark.parametrize("count", [0, 1, 3000])
 def test_multikey_quicksort_sorts(count):
     strings = np.random.default_rng(1).choice([0, 0, 0, 0, 1, 255], (count, 21)).astype(np.uint8)

cut_repeated_bytes: cover the text with fewer anchors

Symptom: Cutting repeated bytes from 0.51 GB of documents wrote and read 3808 MB of shuffle, 7.48 times the input.
Evidence: The anchor hashes (1185 MB), their spans (205 MB) and the suffixes (1037 MB) each cost one record per anchor, and picking anchors by least hash alone makes one every 14 bytes.
Fix: A window now prefers anchors whose least four-byte gram lies in their middle or at an end (open-closed minimizers). These lie further apart, and equal windows still pick the same one, so the cuts are unchanged.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1154 -> 928 s, shuffle 5.75 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 107 MB; at 6 GB of input CPU 9987 -> 9369 s, shuffle 82.04 -> 54.37 GB, spill 17.52 -> 0.33 GB, read 49.42 -> 46.54 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 422 -> 442 s, shuffle 1.07 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 134 MB.

@@ -1,9 +1,9 @@
 """Removing the long byte strings that an earlier document already contains, by suffix sorting.
 
 Sorting every suffix of a corpus would shuffle it dozens of times over, so the suffix array is
-sparse. Each window of ``min_bytes`` picks an anchor inside itself by its content alone (a
-minimizer), and the consecutive windows with one anchor form a stretch. Equal windows lie in
-stretches whose suffixes from the anchor begin alike.
+sparse. Each window of ``min_bytes`` picks an anchor inside itself by its content alone (an
+open-closed minimizer), and the consecutive windows with one anchor form a stretch. Equal windows
+lie in stretches whose suffixes from the anchor begin alike.
 
 1. Stretches whose anchor occurs in no other document are dropped, by a shuffle of hashes.
 2. Sampled splitters range-partition the others by their suffix, and then by document, so that even
@@ -51,6 +51,7 @@ from tillroll.storage.scratch import materialize, release
 from tillroll.workers import Batches, map_batches
 
 _ANCHOR = keyed_layout(**SPAN_FIELDS)
+_GRAM_BYTES = 4
 _PLACE_BITS = 17
 _WINDOWS_AT_ONCE = 2**16
 _STRETCHES_PER_BUCKET = 2**18
@@ -219,21 +220,42 @@ class _Windows:
                 hashes ^= eights[begin + ahead : end + self.reach + ahead]
                 hashes *= GOLDEN
                 hashes ^= hashes >> 32
-            anchors = _places_of_least(hashes, self.reach + 1)
+            # A window takes the anchor with the lowest rank, and among those with the least hash.
+            ranks = self._ranks(eights[begin : end + self.length - _GRAM_BYTES])
+            anchors = _places_of_least((ranks << 61) | (hashes >> 3), self.reach + 1)
             firsts, counts = runs(anchors, texts[begin:end])
             fits = texts[begin + firsts] >= 0
             firsts, anchors = begin + firsts[fits], anchors[firsts[fits]]
             yield texts[firsts], firsts, counts[fits], begin + anchors, hashes[anchors]
 
+    def _ranks(self, eights: np.ndarray) -> np.ndarray:
+        """Rank each possible anchor by the place of its least gram: middle 0, an end 1, else 2.
+
+        Anchors of rank 0 lie well apart, so windows that prefer them form fewer, longer stretches
+        than by the hash alone. A least gram that repeats, as in a run of spaces, has no place.
+        """
+        grams = eights.astype(f"u{_GRAM_BYTES}") * np.uint32(GOLDEN >> 32)
+        half = (self.anchor_length - _GRAM_BYTES) // 2
+        first, middle, last = grams[: -2 * half], grams[half:-half], grams[2 * half :]
+        side, rest = _least_of_runs(grams, half), _least_of_runs(grams, 2 * half)
+        in_middle = (middle < side[: -half - 1]) & (middle < side[half + 1 :])
+        at_end = (first < rest[1:]) | (last < rest[:-1])
+        return np.select([in_middle, at_end], [0, 1], 2).astype(np.uint64)
+
 
 def _places_of_least(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` hashes, the leftmost place of the least."""
-    least = ((hashes >> _PLACE_BITS) << _PLACE_BITS).view(np.int64) | np.arange(len(hashes))
-    covered = 1
+    placed = ((hashes >> _PLACE_BITS) << _PLACE_BITS).view(np.int64) | np.arange(len(hashes))
+    return _least_of_runs(placed, width) & (2**_PLACE_BITS - 1)
+
+
+def _least_of_runs(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each run of ``width`` values."""
+    least, covered = values, 1
     while covered < width:
         step = min(covered, width - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least & (2**_PLACE_BITS - 1)
+    return least
 
 
 def _sorted_and_later(strings: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
