@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -132,3 +133,15 @@ def test_a_streamed_load_holds_no_rows_back(spark, warehouse, tmp_path, events_o
     assert max(task["Peak Execution Memory"] for task in tasks) == 0
     assert_rows(warehouse.read(ingest.LIVE_TRANSACTIONS).select("id"), [(1,), (3,), (5,)])
     assert_rows(warehouse.read(ingest.LIVE_QUARANTINE).select("id"), [(0,), (2,), (4,)])
+
+
+def test_missed_runs_are_found_without_shuffling_a_row_per_day(spark, tmp_path, events_of):
+    jobs, days = range(10), [datetime(2024, 1, 1, 6) + timedelta(n) for n in range(365)]
+    schedules = [(job, job, "job", date(2024, 1, 1), "0 6 * * *") for job in jobs]
+    starts = [(0, job, "job", "production", None, day, None) for job in jobs for day in days]
+    data_dir = write_tables(tmp_path, job_schedules=schedules, job_executions=starts)
+    missed = JOBS["missed_scheduled_runs"](spark, data_dir).select("repo_id", "missed_day")
+    expected = [(job, date(2024, 12, 31)) for job in jobs]
+    tasks = task_metrics(events_of(lambda: assert_rows(missed, expected)))
+    written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert written < len(starts) / 10

@@ -1,8 +1,11 @@
-from datetime import date
+from datetime import date, timedelta
+
+import pytest
 
 from tests.support import assert_rows, at, frame
 from tillroll.monitoring.schedules import due_days, missed_days
 from tillroll.monitoring.usage import usage_by_hour
+from tillroll.session import temporary_settings
 
 # The days from Monday 1 to Sunday 14 January 2024 on which each text is due.
 DUE = {
@@ -40,6 +43,34 @@ def test_the_last_edit_holds_and_only_production_starts_count(spark):
     assert_rows(missed, [(date(2024, 1, 2),), (date(2024, 1, 5),)])
 
 
+def start(day, job_name="job", repo_id=1):
+    return 1, repo_id, job_name, "production", "schedule", day and at(f"{day} 06:00"), "success"
+
+
+# In Asunción, 1 October 2023 had no midnight.
+@pytest.mark.parametrize("zone", ["UTC", "America/Asuncion"])
+def test_days_are_missed_across_edits_and_the_ends_of_months(spark, zone):
+    early, late, edited_on = "0 6 * * *", "0 7 * * *", date(2024, 2, 10)
+    schedules = [(1, 1, "job", date(2023, 10, 30), early), (2, 1, "job", edited_on, late)]
+    days = [date(2023, 10, 30) + timedelta(n) for n in range(154)]
+    gaps = [day for day in days if day.month == 12 or day.day in (1, 9, 10, 29, 31)]
+    executions = [start(day) for day in days if day not in gaps] * 2 + [start(date(2022, 12, 5))]
+    tables = frame(spark, "job_schedules", schedules), frame(spark, "job_executions", executions)
+    with temporary_settings(spark, {"spark.sql.session.timeZone": zone}):
+        missed = missed_days(*tables, days[-1] + timedelta(1))
+        assert_rows(missed, [(1, "job", day, early if day < edited_on else late) for day in gaps])
+
+
+def test_nulls_match_no_start_and_a_repeated_edit_counts_once(spark):
+    daily, day = "0 6 * * *", date(2024, 1, 31)
+    jobs = [(1, "job"), (1, None), (None, "job")]
+    schedules = [(n, *job, day, daily) for n, job in enumerate(jobs)] * 2
+    schedules.append((9, 2, "job", None, daily))
+    executions = [start(None), start(day, job_name=None), start(day, repo_id=None)]
+    tables = frame(spark, "job_schedules", schedules), frame(spark, "job_executions", executions)
+    assert_rows(missed_days(*tables, date(2024, 2, 1)), [(*job, day, daily) for job in jobs])
+
+
 def test_runs_are_cut_at_the_hour_and_touching_runs_do_not_overlap(spark):
     def run(run_id, start, end, cost):
         times = {"started_at": at(f"2024-03-10 {start}"), "finished_at": at(f"2024-03-10 {end}")}

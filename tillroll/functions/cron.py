missed_scheduled_runs: match starts by month, not by day

Symptom: The report wrote and read 37.7 MB of shuffle for 17 MB of input.
Evidence: Both sides of the anti join had a row per job and day: 1.65 million days with a start (21.7 MB), and 1.72 million due days (14.8 MB) that one task had expanded from 22,468 schedules.
Fix: Starts are grouped into one row of day flags per job and month and joined to the schedules' months, which carry only the cron fields that decide a day. Months are spread into days after the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 315 -> 286 s, shuffle 0.56 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 503 -> 107 MB; at 6 GB of input CPU 926 -> 567 s, shuffle 3.37 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 218 MB; with hot keys, at 1 GB of input CPU 285 -> 254 s, shuffle 0.49 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 403 -> 107 MB.

@@ -41,6 +41,6 @@ def _allowed(field: Column, least: int, greatest: int) -> Column:
         last = F.coalesce(last, first)
         step = F.least(F.coalesce(step, F.lit(1)), F.lit(greatest + 1))
         sound = item.rlike(_ITEM) & first.between(least, last) & (last <= greatest) & (step > 0)
-        return F.when(sound, F.sequence(*(number.cast("int") for number in (first, last, step))))
+        return F.when(sound, F.sequence(*(number.cast("byte") for number in (first, last, step))))
 
     return F.flatten(F.transform(F.split(field, ","), numbers))

@@ -11,9 +11,27 @@ from tillroll.sources.tables import read_table
 _JOB = ("repo_id", "job_name")
 
 
-def due_days(schedules: DataFrame, as_of: date) -> DataFrame:
+def due_days(schedules: DataFrame, as_of: date, except_on: DataFrame | None = None) -> DataFrame:
     """Each ``day`` before ``as_of`` on which a job was due, with the ``schedule`` that held then.
 
+    The pairs of job and ``day`` in ``except_on`` are left out. They are matched month by month,
+    before the months are spread into days, so that no shuffle has a row for every day.
+    """
+    months = _by_month(_periods(schedules, as_of))
+    wanted = cron.is_due(F.col("parsed"), F.col("day"))
+    if except_on is not None:
+        months = months.join(_day_flags(except_on), [*_JOB, "month"], "left")
+        wanted &= F.bit_get(F.coalesce("day_flags", F.lit(0)), F.dayofmonth("day")) == 0
+    return (
+        months.withColumn("day", F.explode(F.sequence("first_day", "last_day")))
+        .where(wanted)
+        .select(*_JOB, "day", "schedule")
+    )
+
+
+def _periods(schedules: DataFrame, as_of: date) -> DataFrame:
+    """Each sound schedule that held before ``as_of``, ``parsed`` and with its ``last_day``.
+
     Of several edits on one day the last counts, so a job's window has a row per day at most.
     """
     next_edit = F.lead("valid_from").over(Window.partitionBy(*_JOB).orderBy("valid_from"))
@@ -23,18 +41,37 @@ def due_days(schedules: DataFrame, as_of: date) -> DataFrame:
         .agg(F.max_by("schedule", "schedule_id").alias("schedule"))
         .withColumn("last_day", F.date_sub(F.coalesce(next_edit, F.lit(as_of)), 1))
         .withColumn("parsed", F.explode(F.array_compact(F.array(cron.parse(F.col("schedule"))))))
-        .withColumn("day", F.explode(F.sequence("valid_from", "last_day")))
-        .where(cron.is_due(F.col("parsed"), F.col("day")))
-        .select(*_JOB, "day", "schedule")
+        .withColumn("parsed", F.col("parsed").dropFields("minute", "hour"))
     )
 
 
+def _by_month(periods: DataFrame) -> DataFrame:
+    """The periods cut into a row per ``month``, each from ``first_day`` to ``last_day``."""
+    first_month = F.trunc("valid_from", "month")
+    later_months = F.months_between(F.trunc("last_day", "month"), first_month).cast("int")
+    return (
+        periods.withColumn("offset", F.explode(F.sequence(F.lit(0), later_months)))
+        .withColumn("month", F.add_months(first_month, "offset"))
+        .withColumn("first_day", F.greatest("valid_from", "month"))
+        .withColumn("last_day", F.least("last_day", F.last_day("month")))
+    )
+
+
+def _day_flags(days: DataFrame) -> DataFrame:
+    """Per job and ``month`` its ``day_flags``, where bit n says that day n occurs.
+
+    Unlike ``collect_set``, which would sort all rows of a task, this holds one number per group.
+    """
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("day"))
+    month = F.trunc("day", "month").alias("month")
+    return days.groupBy(*_JOB, month).agg(F.bit_or(flag).alias("day_flags"))
+
+
 def missed_days(schedules: DataFrame, executions: DataFrame, as_of: date) -> DataFrame:
     """The due days without a start in production. A start by hand or a failed one counts too."""
     started = executions.where(F.col("environment") == "production")
-    run_days = started.select(*_JOB, F.col("started_at").cast("date").alias("day")).distinct()
-    missed = due_days(schedules, as_of).join(run_days, [*_JOB, "day"], "anti")
-    return missed.withColumnRenamed("day", "missed_day")
+    run_days = started.select(*_JOB, F.col("started_at").cast("date").alias("day"))
+    return due_days(schedules, as_of, except_on=run_days).withColumnRenamed("day", "missed_day")
 
 
 def missed_scheduled_runs(
