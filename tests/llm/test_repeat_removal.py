@@ -16,6 +16,9 @@ from tillroll.llm.multikey_sort import multikey_quicksort, sort_keys
 from tillroll.llm.recompression import window_symbols
 from tillroll.llm.substring_dedup import remove_repeated_windows
 from tillroll.llm.suffix_dedup import _Windows, remove_repeated_bytes
+from tillroll.session import temporary_settings
+
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def tangled_rows() -> list[tuple]:
@@ -71,6 +74,25 @@ def test_repeated_bytes_equal_a_full_search(spark, length):
     assert_rows(counted, without_earlier_strings(tangled_rows(), length))
 
 
+@pytest.mark.parametrize(
+    "rows", [tangled_rows(), [], [(1, None), (2, "")]], ids=["tangled", "no rows", "no text"]
+)
+def test_texts_are_not_shuffled_again_to_be_cut(spark, capsys, rows):
+    with temporary_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        found = remove_repeated_bytes(documents(spark, rows))
+        counted = found.select("doc_id", "n_bytes", "n_removed", F.size("spans"), "kept")
+        assert_rows(counted, without_earlier_strings(rows, 50))
+        found.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_texts_are_not_copied_for_a_few_spans(spark, capsys):
+    remove_repeated_bytes(documents(spark, [(n, prose(1, 45)) for n in range(3)])).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Bucketed" not in plan
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no text"])
 def test_tables_without_text(spark, remove, rows):

@@ -190,6 +190,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path):
     assert scratch.new_folder(spark).startswith(files.qualified(spark, shared) + "/")
 
 
+def test_a_bucketed_copy_has_all_rows_and_leaves_no_table_behind(spark):
+    rows, tables = [(None,), (1,), *((n,) for n in range(99))], spark.catalog.listTables("default")
+    copy = scratch.materialize_bucketed(frame(spark, "id bigint", rows).repartition(5), "id", 3)
+    assert_rows(copy, rows)
+    assert len(copy.inputFiles()) == 3
+    assert spark.catalog.listTables("default") == tables
+
+
 def test_released_scratch_results_free_their_files(spark):
     kept, released = (scratch.materialize(spark.range(9, numPartitions=3)) for _ in range(2))
     paths = released.inputFiles()

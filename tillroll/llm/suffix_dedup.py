cut_repeated_bytes: shuffle the texts once, not twice

Symptom: Cutting repeated bytes from 0.51 GB of documents still wrote and read 3367 MB of shuffle.
Evidence: All texts were shuffled by doc_id for two joins, 563 MB each time: to read the suspected passages, and again to cut the removed spans.
Fix: Unless the spans are small enough for Spark to broadcast, the texts are written once to scratch in buckets by doc_id, one per 16 MB of text. Both joins then shuffle only the spans.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1154 -> 928 s, shuffle 5.75 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 107 MB; at 6 GB of input CPU 9987 -> 9369 s, shuffle 82.04 -> 54.37 GB, spill 17.52 -> 0.33 GB, read 49.42 -> 46.54 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 422 -> 442 s, shuffle 1.07 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 134 MB.

@@ -47,12 +47,13 @@ from tillroll.llm.spans import (
 )
 from tillroll.llm.words import slices
 from tillroll.operators.joins import look_up
-from tillroll.storage.scratch import materialize, release
+from tillroll.storage.scratch import fits_broadcast, materialize, materialize_bucketed, release
 from tillroll.workers import Batches, map_batches
 
 _ANCHOR = keyed_layout(**SPAN_FIELDS)
 _GRAM_BYTES = 4
 _PLACE_BITS = 17
+_TEXT_BYTES_PER_BUCKET = 2**24
 _WINDOWS_AT_ONCE = 2**16
 _STRETCHES_PER_BUCKET = 2**18
 _STRETCHES_OPENED_AT_ONCE = 2**13
@@ -76,10 +77,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if not 8 <= min_bytes <= 2**12:
         raise ValueError("min_bytes must be from 8 to 4096")
     texts, windows = identified(id_and_text(docs)), _Windows(min_bytes)
-    buckets = bucket_count(texts, 2 * text_bytes(texts) // (windows.reach + 2))
+    size = text_bytes(texts)
+    buckets = bucket_count(texts, 2 * size // (windows.reach + 2))
     pack = partial(span_cells, buckets=buckets)
     anchors = shared_records(texts, windows.anchors, _ANCHOR, buckets, pack, CELLS, owner="doc_id")
     suspected = materialize(spans_by_document(anchors, buckets))
+    if not fits_broadcast(suspected):
+        # The texts are joined to spans here and again at the end. One shuffle serves both joins.
+        text_buckets = task_count(texts, size, _TEXT_BYTES_PER_BUCKET)
+        texts = materialize_bucketed(texts, "doc_id", text_buckets)
     suspects = materialize(passages(texts, suspected))
 
     count = map_batches(suspects, windows.count, "n bigint").agg(F.sum("n")).first()[0] or 0

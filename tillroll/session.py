@@ -65,6 +65,12 @@ def small_tasks(scan: DataFrame) -> Iterator[None]:
             yield
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a table by itself, or -1 if it never does."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    return -1 if "-" in limit else _in_bytes(limit)
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

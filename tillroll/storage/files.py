@@ -46,6 +46,12 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime(1970, 1, 1) + since_epoch
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of name."""
     system, location = _locate(spark, pattern)

@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import temporary_settings
+from tillroll.session import broadcast_limit, temporary_settings
 from tillroll.storage import files
 
 _FRUGAL_SETTINGS = {
@@ -76,6 +76,33 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows_written"]
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """:func:`materialize` in buckets: one shuffle by ``key`` serves all later joins on it.
+
+    Spark knows of buckets only from its catalog, so the copy is an external table until it has been
+    opened. Dropping that table leaves the files.
+    """
+    spark = rows.sparkSession
+    folder = files.OwnFolder(spark, application_folder(spark))
+    table = f"spark_catalog.default.tillroll_scratch_{uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    try:
+        with temporary_settings(spark, _FRUGAL_SETTINGS):
+            writer.saveAsTable(table, format="parquet", path=folder.path, compression="zstd")
+        stored = spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _copies[stored] = folder
+    return stored
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a result of :func:`materialize` is so small that a join will broadcast it."""
+    spark = stored.sparkSession
+    return files.total_bytes(spark, _copies[stored].path) <= broadcast_limit(spark)
+
+
 def gather(copies: Sequence[DataFrame]) -> DataFrame:
     """The union of results of :func:`materialize` with equal columns, as one scan."""
     reader = copies[0].sparkSession.read.schema(copies[0].schema)
