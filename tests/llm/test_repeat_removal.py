@@ -19,6 +19,7 @@ from tillroll.llm.suffix_dedup import _Windows, remove_repeated_bytes
 from tillroll.session import temporary_settings
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+PART_SIZE = "tillroll.llm.suffix_dedup._STRETCHES_OPENED_AT_ONCE"
 
 
 def tangled_rows() -> list[tuple]:
@@ -136,6 +137,32 @@ def test_equal_windows_get_the_same_anchor_in_any_surroundings(alphabet):
     assert covering["key"].tolist() == alone["key"].tolist()
 
 
+def findings_in_one_bucket(rows):
+    texts, windows = by_id(rows), _Windows(50)
+    starts = np.zeros(len(texts), np.int32)
+    batch = pa.record_batch({"doc_id": list(texts), "start": starts, "text": list(texts.values())})
+    return pa.Table.from_batches(windows.sort_bucket(windows.suffixes(iter([batch]))))
+
+
+def test_opening_a_bucket_in_parts_leaves_no_more_windows_undecided(monkeypatch):
+    rows = [(1, prose(4, 900)), (2, edited(prose(4, 900), *range(0, 900, 9)))]
+    at_once = findings_in_one_bucket(rows)["undecided"].drop_null()
+    monkeypatch.setattr(PART_SIZE, 5)
+    assert len(findings_in_one_bucket(rows)["undecided"].drop_null()) == len(at_once)
+
+
+@pytest.mark.parametrize("part_size", [2, 7, 100])
+def test_no_repeat_is_lost_where_an_anchor_overfills_a_part(monkeypatch, part_size):
+    monkeypatch.setattr(PART_SIZE, part_size)
+    rows, first_ids, removed = tangled_rows(), {}, set()
+    for found in findings_in_one_bucket(rows).sort_by("doc_id").to_pylist():
+        doc_id, start, end, undecided = found.values()
+        if undecided is None or first_ids.setdefault(undecided, doc_id) < doc_id:
+            removed.update((doc_id, at) for at in range(start, end))
+    expected = {doc_id: count for doc_id, _, count, *_ in without_earlier_strings(rows, 50)}
+    assert Counter(doc_id for doc_id, _ in removed) == Counter(expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 3000])
 def test_multikey_quicksort_sorts(count):
     strings = np.random.default_rng(1).choice([0, 0, 0, 0, 1, 255], (count, 21)).astype(np.uint8)

cut_repeated_bytes: settle more windows inside their bucket

Symptom: The comparison across bucket boundaries shuffled 98 MB in five steps, and had the task with the most memory.
Evidence: It got 757,500 undecided windows from 71 buckets. A bucket was opened in parts of a fixed size, and the anchors at both ends of every part were passed on.
Fix: Parts keep their size limit but end between anchors. Only a bucket's first and last anchor, and one too common for a part, stay undecided: 201,055 windows and 21 MB.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1154 -> 928 s, shuffle 5.75 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 107 MB; at 6 GB of input CPU 9987 -> 9369 s, shuffle 82.04 -> 54.37 GB, spill 17.52 -> 0.33 GB, read 49.42 -> 46.54 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 422 -> 442 s, shuffle 1.07 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 134 MB.

@@ -26,7 +26,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import GOLDEN, binary_array, eight_bytes, flat_bytes, ranges, runs
+from tillroll.llm.arrays import (
+    GOLDEN,
+    binary_array,
+    bounds_of,
+    eight_bytes,
+    flat_bytes,
+    ranges,
+    runs,
+)
 from tillroll.llm.corpus import id_and_text, identified, task_count, text_bytes
 from tillroll.llm.multikey_sort import multikey_quicksort, sort_keys
 from tillroll.llm.sharing import (
@@ -179,18 +187,21 @@ class _Windows:
         groups, sizes = runs(*sort_keys(keys[firsts, : self.anchor_length]).T)
         owners = doc_ids[firsts]
         contested = np.minimum.reduceat(owners, groups) < np.maximum.reduceat(owners, groups)
-        contested[[0, -1]] = True
-        firsts = firsts[np.repeat(contested, sizes)]
-        for begin in range(0, len(firsts), _STRETCHES_OPENED_AT_ONCE):
-            some = firsts[begin : begin + _STRETCHES_OPENED_AT_ONCE]
-            yield from self._compare_windows(keys[some], doc_ids[some], starts[some])
+        # The first and the last anchor may go on in another bucket, a common one in another part.
+        divided = sizes > _STRETCHES_OPENED_AT_ONCE
+        contested[[0, -1]] = divided[[0, -1]] = True
+        firsts, sizes = firsts[np.repeat(contested, sizes)], sizes[contested]
+        divided = np.repeat(divided[contested], sizes)
+        for part in _parts(sizes, _STRETCHES_OPENED_AT_ONCE):
+            some = firsts[part]
+            yield from self._compare_windows(keys[some], doc_ids[some], starts[some], divided[part])
 
     def _compare_windows(
-        self, keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
+        self, keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, divided: np.ndarray
     ) -> Batches:
         """Sort all windows of some sorted stretches.
 
-        The first and the last anchor may go on elsewhere, so their windows that are not removed
+        The anchor of a ``divided`` stretch may go on elsewhere, so its windows that are not removed
         here are undecided.
         """
         offsets, counts = _extents(keys)
@@ -206,9 +217,8 @@ class _Windows:
         first, last = removed[first], removed[first + number - 1]
         yield _findings(owners[first], places[first], places[last] + self.length)
 
-        anchors, kept = keys[:, : self.anchor_length], order[~later]
-        at_edge = (anchors == anchors[0]).all(axis=1) | (anchors == anchors[-1]).all(axis=1)
-        kept = kept[at_edge[stretch[kept]]]
+        kept = order[~later]
+        kept = kept[divided[stretch[kept]]]
         yield _findings(owners[kept], places[kept], places[kept] + self.length, windows[kept])
 
     def _stretches(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -264,6 +274,16 @@ def _least_of_runs(values: np.ndarray, width: int) -> np.ndarray:
     return least
 
 
+def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Cut groups of these sizes into slices of at ``most`` items, dividing only a larger group."""
+    bounds, begin = bounds_of(sizes), 0
+    while begin < bounds[-1]:
+        last_bound = bounds[np.searchsorted(bounds, begin + most, "right") - 1]
+        end = last_bound if last_bound > begin else begin + most
+        yield slice(begin, end)
+        begin = end
+
+
 def _sorted_and_later(strings: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted order, and in that order, which strings a smaller document has too."""
     keys = sort_keys(strings)
