@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import documents, prose
 from tests.support import arrow_table, assert_rows, frame, sale, write_tables
 from tillroll.jobs import JOBS
+from tillroll.llm.suffix_dedup import remove_repeated_bytes
 from tillroll.operators import graphs
 from tillroll.session import small_tasks
 from tillroll.sources.tables import read_transactions, stream_table
@@ -145,3 +147,18 @@ def test_missed_runs_are_found_without_shuffling_a_row_per_day(spark, tmp_path,
     tasks = task_metrics(events_of(lambda: assert_rows(missed, expected)))
     written = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert written < len(starts) / 10
+
+
+def test_the_anchors_of_a_common_passage_are_merged_before_their_shuffle(spark, events_of):
+    passage, copies = prose(1, 300), range(200)
+    docs, size = documents(spark, [(n, passage) for n in copies], 1), len(passage.encode())
+
+    def cut():
+        found = remove_repeated_bytes(docs).select("doc_id", "n_removed")
+        assert_rows(found, [(n, size if n else 0) for n in copies])
+
+    events = events_of(cut)
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    anchoring = min(stage["Stage ID"] for stage in stages if "MapInArrow" in str(stage))
+    (task,) = task_metrics(event for event in events if event.get("Stage ID") == anchoring)
+    assert 0 < task["Shuffle Write Metrics"]["Shuffle Bytes Written"] < len(copies) * size / 20

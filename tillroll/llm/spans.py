@@ -27,6 +27,12 @@ def spans_by_document(packed: DataFrame, buckets: int) -> DataFrame:
     return per_bucket(packed, _SPAN, buckets, _collect, _SPANS)
 
 
+def merge_shared_spans(records: np.ndarray) -> np.ndarray:
+    """Shared records, with those whose spans overlap or touch made one. Their keys become 0."""
+    spans = _merged(records)
+    return make_records(records.dtype, shared=True, **{name: spans[name] for name in _SPAN.names})
+
+
 def passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The ``doc_id``, ``start`` and binary ``text`` of every span."""
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))

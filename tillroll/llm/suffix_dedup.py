@@ -48,6 +48,7 @@ from tillroll.llm.sharing import (
 from tillroll.llm.spans import (
     SPAN_FIELDS,
     cut_texts,
+    merge_shared_spans,
     passages,
     span_cells,
     spans_by_document,
@@ -88,7 +89,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     size = text_bytes(texts)
     buckets = bucket_count(texts, 2 * size // (windows.reach + 2))
     pack = partial(span_cells, buckets=buckets)
-    anchors = shared_records(texts, windows.anchors, _ANCHOR, buckets, pack, CELLS, owner="doc_id")
+    anchors = shared_records(
+        texts, windows.anchors, _ANCHOR, buckets, pack, CELLS, owner="doc_id", merge=merge_shared_spans
+    )
     suspected = materialize(spans_by_document(anchors, buckets))
     if not fits_broadcast(suspected):
         # The texts are joined to spans here and again at the end. One shuffle serves both joins.
