cut_repeated_bytes: never broadcast the boundary windows

Symptom: Over 0.10 GB, peak task memory was 51 MB in one run and 68 MB in the next.
Evidence: Spark sometimes broadcast the first document of each undecided window, a table that grows with the corpus. That put an aggregate and two sorts into one task.
Fix: That table is always joined by sort and merge. The notes give the figures of all changes to this operator.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1154 -> 928 s, shuffle 5.75 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 3.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 107 MB; at 6 GB of input CPU 9987 -> 9369 s, shuffle 82.04 -> 54.37 GB, spill 17.52 -> 0.33 GB, read 49.42 -> 46.54 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 0.6 GB of input CPU 422 -> 442 s, shuffle 1.07 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 134 MB.

@@ -90,7 +90,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     buckets = bucket_count(texts, 2 * size // (windows.reach + 2))
     pack = partial(span_cells, buckets=buckets)
     anchors = shared_records(
-        texts, windows.anchors, _ANCHOR, buckets, pack, CELLS, owner="doc_id", merge=merge_shared_spans
+        texts, windows.anchors, _ANCHOR, buckets, pack, CELLS, "doc_id", merge=merge_shared_spans
     )
     suspected = materialize(spans_by_document(anchors, buckets))
     if not fits_broadcast(suspected):
@@ -115,7 +115,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 def _decided(findings: DataFrame) -> DataFrame:
     """The spans to remove: those that a bucket found, and those found across its boundaries."""
     undecided = findings.where("undecided IS NOT NULL")
-    firsts = undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id"))
+    # This table grows with the number of buckets, so it is never broadcast.
+    firsts = undecided.groupBy("undecided").agg(F.min("doc_id").alias("first_id")).hint("merge")
     later = look_up(undecided, firsts, "undecided", spread_by="doc_id").where("doc_id > first_id")
     found = findings.where("undecided IS NULL").drop("undecided")
     return found.unionByName(later.select(*found.columns))
